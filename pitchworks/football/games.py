@@ -78,5 +78,4 @@ def tallies(*names: str) -> list[Column]:
 
 def with_position(records: DataFrame, table: Sequence[str]) -> DataFrame:
     """Add `table_position` within each `table` to records with `points`, `gd` and `gf`."""
-    ranked = competition_rank(records, table, rank_score("points", "gd", "gf"), "table_position")
-    return ranked.select(*records.columns, "table_position")
+    return competition_rank(records, table, rank_score("points", "gd", "gf"), "table_position")

@@ -97,20 +97,35 @@ def age_curve(players: DataFrame, snapshots: DataFrame) -> DataFrame:
     return headcount.join(averages, "age")
 
 
-def skill_percentiles(snapshots: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Yearly percentiles of every rating, from sketches with a rank error of 1 / `accuracy`."""
-    values = (
+def skill_percentiles(snapshots: DataFrame) -> DataFrame:
+    """Yearly percentiles of every rating.
+
+    Ratings take about a hundred values, so a histogram is smaller and faster than a quantile
+    sketch, and it has no error.
+    """
+    attributes = ["overall_rating", "potential", *SKILLS]
+    histogram = (
         dated(snapshots)
-        .withColumn("year", F.year("day"))
-        .unpivot("year", ["overall_rating", "potential", *SKILLS], "attribute", "value")
+        .select(F.year("day").alias("year"), F.array(*attributes).alias("values"))
+        .select("year", F.posexplode("values").alias("at", "value"))
         .where(all_present("value"))
+        .groupBy("year", "at", "value")
+        .count()
     )
-    levels = F.percentile_approx("value", list(PERCENTILES.values()), accuracy)
-    return values.groupBy("year", "attribute").agg(
-        F.count("*").alias("n"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        *(levels[at].alias(name) for at, name in enumerate(PERCENTILES)),
+    group = Window.partitionBy("year", "at")
+    share = F.sum("count").over(group.orderBy("value")) / F.sum("count").over(group)
+    return (
+        histogram.withColumn("share", share)
+        .groupBy("year", F.lit(attributes)[F.col("at")].alias("attribute"))
+        .agg(
+            F.sum("count").alias("n"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            *(
+                F.min(F.when(F.col("share") >= level, F.col("value"))).alias(name)
+                for name, level in PERCENTILES.items()
+            ),
+        )
     )
 
 

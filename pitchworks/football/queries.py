@@ -270,7 +270,7 @@ def player_age_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_skill_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate yearly percentiles of every player skill."""
+    """Yearly percentiles of every player skill."""
     return players.skill_percentiles(*sources(spark, folder, PLAYER_ATTRIBUTES))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pitchworks.functions.expected_sql import day_of, has_text, loaded, non_blank
-from pitchworks.schemas import BOOKMAKERS, EVENT_KINDS, LEAGUE, MATCH, MATCH_CORE, SIDES, SLOTS, TEAM
+from pitchworks.schemas import BOOKMAKERS, EVENT_KINDS, LEAGUE, MATCH, MATCH_CORE, SIDES, SKILLS, SLOTS, TEAM
 
 _CORE = ", ".join(MATCH_CORE)
 
@@ -432,6 +432,18 @@ PLAYER_AGE_CURVE = f"""
            avg(overall_rating) AS mean_rating, median(overall_rating)::DOUBLE AS median_rating
     FROM snapshots JOIN births USING (player_api_id) WHERE day >= born GROUP BY 1"""
 
+APPROX_SKILL_PERCENTILES = f"""
+    WITH ranked AS (
+        SELECT *, cume_dist() OVER (PARTITION BY year, attribute ORDER BY value) AS share
+        FROM (UNPIVOT (SELECT year({day_of("date")})::INTEGER AS year,
+                              overall_rating, potential, {", ".join(SKILLS)}
+                       FROM player_attributes WHERE year IS NOT NULL)
+              ON COLUMNS(* EXCLUDE (year)) INTO NAME attribute VALUE value))
+    SELECT year, attribute, count(*) AS n, min(value) AS min_value, max(value) AS max_value,
+           min(value) FILTER (share >= 0.1) AS p10, min(value) FILTER (share >= 0.5) AS p50,
+           min(value) FILTER (share >= 0.9) AS p90, min(value) FILTER (share >= 0.99) AS p99
+    FROM ranked GROUP BY ALL"""
+
 FACT_MATCH_EVENTS = f"""
     WITH {GAMES}, {_EVENTS}
     SELECT match_id, kind, event_no, elapsed, team_api_id, player1, player2,

@@ -22,6 +22,9 @@ _TRUNCATED = """
        left({text}, length(string(substring(binary({text}), 1, {width} + 1))) - 1))
 """
 
+# rint sends halves to the even neighbour. A direct cast to decimal would go by way of text.
+_NEAREST_WHOLE = "IF(abs({number} - rint({number})) = 0.5, {number} + signum({number}) / 2, rint({number}))"
+
 
 def has_text(name: str) -> Column:
     """False for null, empty text and text of ASCII white space only; never null."""
@@ -55,7 +58,8 @@ def loaded_text(name: str, width: int = TEXT_BYTES) -> Column:
 
 def whole_number(name: str) -> Column:
     """The nearest whole number, halves away from zero; null if it has over 18 digits."""
-    return F.expr(f"try_cast({quoted(name)} AS {WHOLE_NUMBER.simpleString()})")
+    nearest = _NEAREST_WHOLE.format(number=quoted(name))
+    return F.expr(f"try_cast(try_cast({nearest} AS BIGINT) AS {WHOLE_NUMBER.simpleString()})")
 
 
 def folded(name: str) -> Column:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from pitchworks.functions.columns import ColumnLike
 
+# A <value> element: empty, or holding anything but another <value> tag.
+_EVENT = r"<value(?:\s*/>|>([^<]*+(?:<(?!/?value>)[^<]*+)*+)</value>)"
+
 
 def event_texts(markup: ColumnLike) -> Column:
     """The content of every complete <value> element in text order; empty for null."""
-    return F.regexp_extract_all(
-        F.coalesce(markup, F.lit("")), F.lit(r"(?s)<value(?:\s*/>|>(.*?)</value>)")
-    )
+    return F.regexp_extract_all(F.coalesce(markup, F.lit("")), F.lit(_EVENT))
 
 
 def child_text(event: ColumnLike, tag: str) -> Column:

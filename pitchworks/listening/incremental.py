@@ -17,7 +17,7 @@ from pitchworks.functions.dates import month_end, utc_day
 from pitchworks.listening import star
 from pitchworks.operators.joins import not_matching
 from pitchworks.plans.loads import load_table, set_aside_name, touched_partitions, upsert
-from pitchworks.schemas import EVENT_LOG, STAGING_EVENTS, USERS
+from pitchworks.schemas import STAGING_EVENTS, USERS
 from pitchworks.session import checkpoint
 from pitchworks.sources.batches import pending_batches
 from pitchworks.sources.warehouse import Position, Warehouse
@@ -73,7 +73,7 @@ class DailySongplays:
         self.fact = warehouse.table(DAILY_SONGPLAYS, "play_date")
         self.set_aside = warehouse.table(set_aside_name(DAILY_SONGPLAYS))
         self._catalogue = catalogue
-        nothing = _distinct_plays(warehouse.spark.createDataFrame([], EVENT_LOG.schema))
+        nothing = _distinct_plays(warehouse.spark.createDataFrame([], STAGING_EVENTS.source_schema))
         self.fact.create(self._fact_rows(nothing).schema)
         self.set_aside.create(nothing.schema)
 

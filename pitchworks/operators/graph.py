@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchworks.operators.joins import lookup
+from pitchworks.operators.joins import broadcast_if_few, lookup
 from pitchworks.session import checkpoint
 
 
@@ -68,7 +68,7 @@ def pagerank(
     scores = nodes.select("node", F.lit(1 / count).alias("score"))
     for _ in range(iterations):
         received = checkpoint(
-            links.join(scores, "node")
+            links.join(broadcast_if_few(scores, count), "node")
             .groupBy("target")
             .agg((F.sum(F.col("share") * F.col("score")) * damping).alias("received"))
         )

@@ -9,6 +9,17 @@ from pyspark.sql import functions as F
 
 from pitchworks.functions.columns import record
 
+# The most rows of a few ids or numbers each that are broadcast: some 10 MB.
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their known `count` is small; else leave it to Spark.
+
+    Spark cannot tell the size of a checkpoint, and would shuffle the other side to find out.
+    """
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
 
 def lookup(
     rows: DataFrame,
@@ -26,10 +37,9 @@ def lookup(
     names = on if isinstance(on, Mapping) else {name: name for name in on}
     # Adaptive execution splits a hot key only in a join that reads both sides straight from a
     # shuffle. Grouping by a struct keeps the join from reusing the aggregate's partitioning.
-    per_key = source.groupBy(record(**names).alias("_key")).agg(
-        *(value.alias(name) for name, value in values.items())
-    )
-    return rows.join(per_key.select("_key.*", *values), list(names), how)
+    key = record(**{f"part{at}": name for at, name in enumerate(names.values())})
+    per_key = source.groupBy(key.alias("_key")).agg(*(value.alias(name) for name, value in values.items()))
+    return rows.join(per_key.select("_key.*", *values).toDF(*names, *values), list(names), how)
 
 
 def matching(rows: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:

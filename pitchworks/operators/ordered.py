@@ -1,38 +1,54 @@
-"""Computations over each key's rows in order that never put a whole key into one task.
+"""Computations over each key's rows in order that never put a hot key into one task.
 
-A plain window sends all rows of a key to one task. Here the rows are first cut into slices of
-about equal size along (key, order). An ordinary key lies in one slice and a hot key in many.
-The window runs within each slice; a second window, over one summary row per key and slice,
-carries what is needed across the cuts.
+Ordinary keys go through a plain window. The rows of hot keys are cut into slices of about equal
+size along (key, order), and the same window runs within each slice. A second window, over one
+summary row per key and slice, then carries what is needed across the cuts.
 
 Keys must not be null, and `order` names columns that sort ascending.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pitchworks.functions.columns import ColumnLike, all_present, flag, record, total
+from pitchworks.functions.columns import ColumnLike, all_present, flag, record
 from pitchworks.operators.reshape import union_all
+from pitchworks.operators.skew import hot_key_rows, hot_keys, split_hot_keys
 from pitchworks.session import checkpoint
 
 _SLICE = "_slice"
 
+# An as-of probe is compared with each row of a history up to this long.
+_SHORT_HISTORY = 200
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number the slices. The cuts come from a sample, so a checkpoint holds them still."""
+# Computes an operator's result within the partitions of a window.
+_Windowed = Callable[[DataFrame, WindowSpec], DataFrame]
+
+
+def _per_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], compute: _Windowed) -> DataFrame:
+    """Compute within slices. The cuts come from a sample, so a checkpoint holds them still."""
     # The partition of origin lets a cut fall among equal rows, and is the same on a task retry.
-    ranged = rows.withColumn(_SLICE, F.spark_partition_id()).repartitionByRange(
-        *keys, *order, _SLICE
-    )
-    return checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    ranged = rows.withColumn(_SLICE, F.spark_partition_id()).repartitionByRange(*keys, *order, _SLICE)
+    sliced = ranged.withColumn(_SLICE, F.spark_partition_id())
+    return checkpoint(compute(sliced, Window.partitionBy(*keys, _SLICE).orderBy(*order)))
 
 
-def _within_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, _SLICE).orderBy(*order)
+def _per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    compute: _Windowed,
+    stitch: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Compute over whole ordinary keys, and over slices of hot keys, which `stitch` joins up."""
+    ordinary, hot = split_hot_keys(rows, keys)
+    result = compute(ordinary, Window.partitionBy(*keys).orderBy(*order))
+    if hot is None:
+        return result
+    return result.unionByName(stitch(_per_slice(hot, keys, order, compute)).select(result.columns))
 
 
 def _across_slices(keys: Sequence[str]) -> WindowSpec:
@@ -47,36 +63,31 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _with_carry(
-    rows: DataFrame, summaries: DataFrame, keys: Sequence[str], carry: Column
-) -> DataFrame:
-    """Add `_carry`, null in a key's first slice. Only keys that were cut join a row."""
-    continued = F.row_number().over(_across_slices(keys)) > 1
-    carried = summaries.select(*keys, _SLICE, F.when(continued, carry).alias("_carry"))
-    return rows.join(carried.where(all_present("_carry")), [*keys, _SLICE], "left").drop(_SLICE)
+def _with_carry(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], carry: Column) -> DataFrame:
+    """Add `_carry`, an expression over the one summary row of each key and slice."""
+    return rows.join(summaries.select(*keys, _SLICE, carry.alias("_carry")), [*keys, _SLICE], "left")
 
 
 def running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    amounts: Mapping[str, ColumnLike],
-    band: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, ColumnLike]
 ) -> DataFrame:
-    """Add a column per amount with its sum over the key's rows up to and including this one.
+    """Add a new column per amount: its sum over the key's rows up to and including this one."""
 
-    `band` stands in for the sampled slices where the caller knows an expression that never
-    falls along `order` and cuts every key small enough.
-    """
-    rows = _sliced(rows, keys, order) if band is None else rows.withColumn(_SLICE, band)
-    so_far, earlier = _so_far(_within_slice(keys, order)), _before(_across_slices(keys))
-    local = rows.withColumns({name: F.sum(value).over(so_far) for name, value in amounts.items()})
-    summaries = rows.groupBy(*keys, _SLICE).agg(
-        *(total(value).alias(name) for name, value in amounts.items())
-    )
-    carry = record(**{name: F.sum(name).over(earlier) for name in amounts})
-    sums = {name: F.zeroifnull(name) + F.zeroifnull(f"_carry.{name}") for name in amounts}
-    return _with_carry(local, summaries, keys, carry).withColumns(sums).drop("_carry")
+    def add_up(part: DataFrame, window: WindowSpec) -> DataFrame:
+        so_far = _so_far(window)
+        return part.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+
+    def add_earlier_slices(sliced: DataFrame) -> DataFrame:
+        summaries = sliced.groupBy(*keys, _SLICE).agg(
+            *(F.sum(amount).alias(name) for name, amount in amounts.items())
+        )
+        earlier = _before(_across_slices(keys))
+        carry = record(**{name: F.sum(name).over(earlier) for name in amounts})
+        return _with_carry(sliced, summaries, keys, carry).withColumns(
+            {name: F.expr(f"coalesce({name} + _carry.{name}, {name}, _carry.{name})") for name in amounts}
+        )
+
+    return _per_key(rows, keys, order, add_up, add_earlier_slices)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -91,51 +102,21 @@ def with_preceding(
     if count < 1:
         raise ValueError(f"count must be at least 1, not {count}")
 
-    def newest(values: Column) -> Column:
-        return F.reverse(F.slice(F.reverse(values), 1, count))
+    def look_back(part: DataFrame, window: WindowSpec) -> DataFrame:
+        return part.withColumns(
+            {
+                name: F.collect_list(value).over(window.rowsBetween(-count, -1)),
+                "_is_last": F.lead(F.lit(False), 1, True).over(window),
+            }
+        )
 
-    window = _within_slice(keys, order)
-    local = _sliced(rows, keys, order).withColumns(
-        {
-            name: F.collect_list(value).over(window.rowsBetween(-count, -1)),
-            "_is_last": F.lead(F.lit(False), 1, True).over(window),
-        }
-    )
-    tails = local.where("_is_last").withColumn("_tail", F.array_append(name, value))
-    carry = F.flatten(F.collect_list("_tail").over(_across_slices(keys).rowsBetween(-count, -1)))
-    return (
-        _with_carry(local, tails, keys, carry)
-        .withColumn(name, F.coalesce(newest(F.concat("_carry", name)), name))
-        .drop("_carry", "_is_last")
-    )
+    def reach_into_earlier_slices(sliced: DataFrame) -> DataFrame:
+        tails = F.collect_list(F.array_append(name, value))
+        carry = F.flatten(tails.over(_across_slices(keys).rowsBetween(-count, -1)))
+        newest = F.reverse(F.slice(F.reverse(F.concat("_carry", name)), 1, count))
+        return _with_carry(sliced, sliced.where("_is_last"), keys, carry).withColumn(name, newest)
 
-
-def as_of_join(probes: DataFrame, history: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Add to each probe the other columns of its key's latest `history` row at or before `time`.
-
-    `history` has at most one row per key and time. Probes that find none, or that lack a key or
-    a time, get nulls. Both sides are sorted into one timeline, so no probe is ever paired with
-    more than one history row.
-    """
-    values = [name for name in history.columns if name not in (*keys, time)]
-    changes = history.where(all_present(*keys, time)).select(
-        *keys, time, F.struct(*values).alias("_state"), F.lit(False).alias("_is_probe")
-    )
-    order = [time, "_is_probe"]
-    timeline = _sliced(
-        union_all([probes.withColumn("_is_probe", F.lit(True)), changes]), keys, order
-    )
-    known = F.last("_state", ignorenulls=True)
-    local = timeline.withColumn("_state", known.over(_so_far(_within_slice(keys, order))))
-    summaries = timeline.groupBy(*keys, _SLICE).agg(
-        F.max_by("_state", F.when(~F.col("_is_probe"), F.col(time))).alias("_state")
-    )
-    carry = known.over(_before(_across_slices(keys)))
-    return (
-        _with_carry(local.where("_is_probe"), summaries, keys, carry)
-        .withColumn("_state", F.coalesce("_state", "_carry"))
-        .select(*probes.columns, "_state.*")
-    )
+    return _per_key(rows, keys, order, look_back, reach_into_earlier_slices).drop("_is_last")
 
 
 def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: str) -> DataFrame:
@@ -145,55 +126,118 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: str)
     values of the first order column: `first_at`, `last_at` and the next run's start, `next_at`.
     """
     time = order[0]
-    window, across = _within_slice(keys, order), _across_slices(keys)
-    pieces = (
-        _sliced(rows.select(*dict.fromkeys([*keys, *order, state])), keys, order)
-        .withColumns(
-            {"previous_state": F.lag(state).over(window), "next_at": F.lead(time).over(window)}
+    spent = [name for name in order if name != state]
+
+    def find_runs(part: DataFrame, window: WindowSpec) -> DataFrame:
+        """Keep the rows at which a run starts or ends, and read each run off its two ends."""
+        edges = part.withColumns(
+            {
+                "_row": F.row_number().over(window).cast("long"),
+                "previous_state": F.lag(state).over(window),
+                "_ends": ~F.col(state).eqNullSafe(F.lead(state).over(window)),
+            }
         )
-        .withColumn("_starts", ~F.col(state).eqNullSafe(F.col("previous_state")))
-        .withColumn("_piece", F.count_if("_starts").over(_so_far(window)))
-        .withColumn("_ends", F.lead("_starts").over(window))
-        .groupBy(*keys, _SLICE, "_piece", state)
-        .agg(
-            F.count("*").alias("length"),
-            F.min(time).alias("first_at"),
-            F.max(time).alias("last_at"),
-            F.max(F.when(F.col("_starts"), F.col("previous_state"))).alias("previous_state"),
-            F.max(F.when(F.col("_ends"), F.col("next_at"))).alias("next_at"),
+        starts, ends = ~F.col(state).eqNullSafe(F.col("previous_state")), F.col("_ends")
+
+        def at_end(name: str) -> Column:
+            return F.when(ends, F.col(name)).otherwise(F.lead(name).over(window))
+
+        return (
+            edges.where(starts | ends)
+            .withColumns({"length": at_end("_row") - F.col("_row") + 1, "last_at": at_end(time)})
+            .where(starts)
+            .withColumns(
+                {
+                    "run_no": F.row_number().over(window).cast("long"),
+                    "first_at": F.col(time),
+                    "next_at": F.lead(time).over(window),
+                }
+            )
+            .drop("_row", "_ends", *spent)
         )
-    )
-    # A slice's first piece goes on with the last piece of the slice before if their states agree.
-    goes_on = flag(F.col("_first") == F.col("_state_before"))
-    cuts = (
+
+    needed = rows.select(*keys, *spent, state)
+    return _per_key(needed, keys, order, find_runs, lambda pieces: _join_cut_runs(pieces, keys, state))
+
+
+def _join_cut_runs(pieces: DataFrame, keys: Sequence[str], state: str) -> DataFrame:
+    """A slice's first run goes on with the last run of the slice before if their states agree."""
+    across = _across_slices(keys)
+    summaries = (
         pieces.groupBy(*keys, _SLICE)
         .agg(
-            F.count("*").alias("_pieces"),
+            F.count("*").alias("_runs"),
             F.min("first_at").alias("first_at"),
-            F.min_by(state, "_piece").alias("_first"),
-            F.max_by(state, "_piece").alias("_last"),
-        )
-        .withColumn("_state_before", F.lag("_last").over(across))
-        .select(
-            *keys,
-            _SLICE,
-            "_state_before",
-            F.lead("first_at").over(across).alias("_time_after"),
-            (F.sum(F.col("_pieces") - goes_on).over(_so_far(across)) - F.col("_pieces")).alias(
-                "_runs_before"
-            ),
+            F.min_by(state, "run_no").alias("_first"),
+            F.max_by(state, "run_no").alias("_last"),
         )
-        .where(F.isnotnull("_state_before") | F.isnotnull("_time_after"))
+        .withColumn("_before", F.lag("_last").over(across))
+    )
+    new_runs = F.col("_runs") - flag(F.col("_first") == F.col("_before"))
+    carry = record(
+        runs=F.sum(new_runs).over(_so_far(across)) - F.col("_runs"),
+        previous_state="_before",
+        next_at=F.lead("first_at").over(across),
     )
-    run_no = F.col("_piece") + F.zeroifnull("_runs_before")
     return (
-        pieces.join(cuts, [*keys, _SLICE], "left")
-        .groupBy(*keys, run_no.alias("run_no"), state)
+        _with_carry(pieces, summaries, keys, carry)
+        .groupBy(*keys, (F.col("run_no") + F.col("_carry.runs")).alias("run_no"), state)
         .agg(
             F.sum("length").alias("length"),
-            F.min_by(F.coalesce("previous_state", "_state_before"), _SLICE).alias("previous_state"),
+            F.min_by(F.coalesce("previous_state", "_carry.previous_state"), _SLICE).alias("previous_state"),
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
-            F.max_by(F.coalesce("next_at", "_time_after"), _SLICE).alias("next_at"),
+            F.max_by(F.coalesce("next_at", "_carry.next_at"), _SLICE).alias("next_at"),
+        )
+    )
+
+
+def as_of_join(probes: DataFrame, history: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Add to each probe the other columns of its key's latest `history` row at or before `time`.
+
+    `history` has at most one row per key and time. Probes that find none, or that lack a key or
+    a time, get nulls. Short histories are joined as validity periods. Long ones are sorted into
+    one timeline with their probes, so that the work never grows with the product of both sides.
+    """
+    keys = list(keys)
+    values = [name for name in history.columns if name not in (*keys, time)]
+    history = checkpoint(
+        history.where(all_present(*keys, time)).select(*keys, time, F.struct(*values).alias("_state"))
+    )
+    long = hot_keys(history, keys, min(_SHORT_HISTORY, hot_key_rows(history.sparkSession)))
+    if long is None:
+        joined = _by_period(probes, history, keys, time)
+    else:
+        joined = union_all(
+            method(probes.join(long, keys, how), history.join(long, keys, how), keys, time)
+            for method, how in ((_by_period, "left_anti"), (_by_timeline, "left_semi"))
         )
+    return joined.select(*probes.columns, "_state.*")
+
+
+def _by_period(probes: DataFrame, history: DataFrame, keys: list[str], time: str) -> DataFrame:
+    # Partitioned by a struct, so that the join gets its own shuffle, in which skew can be split.
+    until = F.lead(time).over(Window.partitionBy(F.struct(*keys)).orderBy(time))
+    periods = history.select(
+        *(F.col(key).alias(f"_{key}") for key in keys), F.col(time).alias("_from"), until.alias("_until"), "_state"
+    )
+    within = (F.col(time) >= F.col("_from")) & (F.isnull("_until") | (F.col(time) < F.col("_until")))
+    same_key = [F.col(key) == F.col(f"_{key}") for key in keys]
+    return probes.join(periods, [*same_key, within], "left").select(*probes.columns, "_state")
+
+
+def _by_timeline(probes: DataFrame, history: DataFrame, keys: list[str], time: str) -> DataFrame:
+    timeline = union_all([probes.withColumn("_is_probe", F.lit(True)), history])
+    known = F.last("_state", ignorenulls=True)
+    sliced = _per_slice(
+        timeline,
+        keys,
+        [time, "_is_probe"],
+        lambda part, window: part.withColumn("_state", known.over(_so_far(window))),
+    )
+    change_time = F.when(F.isnull("_is_probe"), F.col(time))
+    summaries = sliced.groupBy(*keys, _SLICE).agg(F.max_by("_state", change_time).alias("_state"))
+    carry = known.over(_before(_across_slices(keys)))
+    return _with_carry(sliced.where("_is_probe"), summaries, keys, carry).select(
+        *probes.columns, F.coalesce("_state", "_carry").alias("_state")
     )

@@ -9,23 +9,25 @@ from pyspark.sql import functions as F
 
 from pitchworks.functions.columns import ColumnLike
 from pitchworks.operators.ordered import running_totals
-from pitchworks.session import checkpoint
+from pitchworks.operators.skew import split_hot_keys
 
 
 def competition_rank(rows: DataFrame, keys: Sequence[str], score: Column, name: str) -> DataFrame:
     """Rank each group by a whole-number score, highest first. Ties go 1, 2, 2, 4.
 
-    A rank is one more than the number of better rows, so the rows themselves are never sorted:
-    they are counted per score, and the counts are added up. Bands as wide as the square root of
-    the score keep that sum spread out even if nearly all scores of a huge group differ.
+    The rows of a hot group are never sorted. A rank is one more than the number of better rows,
+    so they are counted per score and the counts are added up.
     """
-    scored = checkpoint(rows.withColumn("_deficit", -score))
-    tally = scored.groupBy(*keys, "_deficit").agg(F.count("*").alias("_tied"))
-    band = (F.signum("_deficit") * F.sqrt(F.abs("_deficit"))).cast("long")
-    ranks = running_totals(tally, keys, ["_deficit"], {"_through": "_tied"}, band).select(
-        *keys, "_deficit", (F.col("_through") - F.col("_tied") + 1).alias(name)
-    )
-    return scored.join(ranks, [*keys, "_deficit"], "left").drop("_deficit")
+    ordinary, hot = split_hot_keys(rows.withColumn("_deficit", -score), keys)
+    place = F.rank().over(Window.partitionBy(*keys).orderBy("_deficit"))
+    ranked = ordinary.withColumn(name, place.cast("long"))
+    if hot is not None:
+        tally = hot.groupBy(*keys, "_deficit").agg(F.count("*").alias("_tied"))
+        ranks = running_totals(tally, keys, ["_deficit"], {"_through": "_tied"}).select(
+            *keys, "_deficit", (F.col("_through") - F.col("_tied") + 1).alias(name)
+        )
+        ranked = ranked.unionByName(hot.join(ranks, [*keys, "_deficit"], "left"))
+    return ranked.drop("_deficit")
 
 
 def top_k(

@@ -24,11 +24,21 @@ class TableSpec:
     schema: T.StructType
     keys: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
+    delivery_fields: tuple[T.StructField, ...] = ()
 
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def source_schema(self) -> T.StructType:
+        """The table before loading: numbers not yet whole, plus what its delivery adds."""
+        fields = [
+            T.StructField(field.name, T.DoubleType()) if field.dataType == WHOLE_NUMBER else field
+            for field in self.schema
+        ]
+        return T.StructType([*fields, *self.delivery_fields])
+
 
 def _schema(*groups: tuple[str, T.DataType]) -> T.StructType:
     """A schema from groups of space-separated names that share a type."""
@@ -185,6 +195,7 @@ STAGING_EVENTS = TableSpec(
         ("useragent", TEXT),
         ("userid", ID),
     ),
+    delivery_fields=(T.StructField("log_date", T.DateType()),),
 )
 
 STAGING_SONGS = TableSpec(
@@ -199,18 +210,6 @@ STAGING_SONGS = TableSpec(
     ),
 )
 
-# Events as the app logs them: numbers not yet made whole, plus the day of the log file.
-EVENT_LOG = TableSpec(
-    "event_log",
-    T.StructType(
-        [
-            T.StructField(field.name, T.DoubleType()) if field.dataType == WHOLE_NUMBER else field
-            for field in STAGING_EVENTS.schema
-        ]
-        + [T.StructField("log_date", T.DateType())]
-    ),
-)
-
 SONGPLAYS = TableSpec(
     "songplays",
     _schema(

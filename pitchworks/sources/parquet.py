@@ -10,7 +10,10 @@ from pitchworks.schemas import TableSpec
 
 def named_sources(spark: SparkSession, folder: str, *specs: TableSpec) -> dict[str, DataFrame]:
     """The tables by name, with their values as exported."""
-    return {spec.name: spark.read.parquet(f"{folder}/{spec.name}.parquet") for spec in specs}
+    return {
+        spec.name: spark.read.schema(spec.source_schema).parquet(f"{folder}/{spec.name}.parquet")
+        for spec in specs
+    }
 
 
 def sources(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:

@@ -15,7 +15,7 @@ from pitchworks.listening.audience import PAID, user_events
 from pitchworks.listening.incremental import DAILY_SONGPLAYS, DailySongplays
 from pitchworks.listening.star import is_play
 from pitchworks.plans.loads import upsert
-from pitchworks.schemas import EVENT_LOG
+from pitchworks.schemas import STAGING_EVENTS
 from pitchworks.session import checkpoint
 from pitchworks.sources.warehouse import Position, Table, Warehouse
 from pitchworks.streaming.runner import Landing
@@ -28,7 +28,7 @@ _WEEK_MS = 7 * DAY_MS
 
 def start_songplays(warehouse: Warehouse, landing: Landing, catalogue: DataFrame) -> StreamingQuery:
     """Append each new play to the daily play fact, matched against the loaded `catalogue`."""
-    events = landing.parquet(warehouse.spark, EVENT_LOG).where(is_play())
+    events = landing.parquet(warehouse.spark, STAGING_EVENTS).where(is_play())
     return landing.start(events, warehouse, DAILY_SONGPLAYS, DailySongplays(warehouse, catalogue).add)
 
 
@@ -38,7 +38,7 @@ def start_hourly_traffic(warehouse: Warehouse, landing: Landing) -> StreamingQue
     The state is one row per hour and level, so it grows with the calendar and not with traffic.
     """
     counts = (
-        landing.parquet(warehouse.spark, EVENT_LOG)
+        landing.parquet(warehouse.spark, STAGING_EVENTS)
         .where(all_present("ts"))
         .groupBy(utc_hour("ts").alias("hour_start"), blank_as_unknown("level").alias("level"))
         .agg(
@@ -67,9 +67,9 @@ def start_listening_spells(
         raise ValueError(f"gap_minutes must be at least 1, not {gap_minutes}")
     gap_ms = gap_minutes * MINUTE_MS
     table = warehouse.table(LISTENING_SPELLS, "end_week")
-    no_events = warehouse.spark.createDataFrame([], EVENT_LOG.schema)
+    no_events = warehouse.spark.createDataFrame([], STAGING_EVENTS.source_schema)
     table.create(_join_stretches(_stretches(no_events, gap_ms), gap_ms).schema)
-    plays = user_events(landing.parquet(warehouse.spark, EVENT_LOG)).where(is_play())
+    plays = user_events(landing.parquet(warehouse.spark, STAGING_EVENTS)).where(is_play())
     extend = partial(_extend_spells, table, gap_ms)
     return landing.start(plays.select("userid", "ts", "level"), warehouse, LISTENING_SPELLS, extend)
 

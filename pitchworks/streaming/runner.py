@@ -36,7 +36,7 @@ class Landing:
 
     def parquet(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """The folder's Parquet files as a stream with the declared schema."""
-        return self.reader(spark).schema(spec.schema).parquet(self.path)
+        return self.reader(spark).schema(spec.source_schema).parquet(self.path)
 
     def start(
         self,
