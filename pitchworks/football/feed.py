@@ -12,13 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchworks.football.games import LEAGUE_SEASON
 from pitchworks.football.standings import in_seasons, standings, vetted
 from pitchworks.functions.cleansing import as_loaded, truncate_bytes
 from pitchworks.functions.dates import week_block
-from pitchworks.operators.joins import matching, not_matching
+from pitchworks.operators.joins import broadcast_if_few, matching, not_matching
 from pitchworks.operators.reshape import latest, once_per_id
-from pitchworks.plans.loads import touched_partitions
 from pitchworks.schemas import MATCH_CORE
 from pitchworks.session import checkpoint
 from pitchworks.sources.batches import pending_batches
@@ -98,12 +96,12 @@ class MatchStore:
         it again completes the summaries.
         """
         changes = checkpoint(self._changes(messages))
-        years = touched_partitions(changes, SEASON_YEAR)
+        years = dict(changes.groupBy(SEASON_YEAR).count().collect())
+        touched = broadcast_if_few(_with_season_key(changes), sum(years.values()))
         winners = changes.where("is_new").drop("is_new")
-        current = not_matching(self._matches.read(years), winners, ["id"]).unionByName(winners)
+        current = not_matching(self._matches.read(years), touched, ["id"]).unionByName(winners)
 
         key = ["league_id", "_season"]
-        touched = _with_season_key(changes.select(LEAGUE_SEASON))
         for table, summarise in self._summaries if years else ():
             kept = not_matching(_with_season_key(table.read(years)), touched, key).drop("_season")
             fresh = summarise(matching(_with_season_key(current), touched, key))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchworks.functions.columns import total
+from pitchworks.operators.reshape import in_order
 from pitchworks.schemas import EVENT_KINDS, MATCH, TEXT
 
 PLAYER_KEY = "player_api_id"
@@ -50,14 +51,17 @@ def season_totals(matches: DataFrame) -> DataFrame:
     )
 
 
+def _bucket(buckets: int) -> Column:
+    """The bucket that Spark files a row under."""
+    return F.pmod(F.hash(PLAYER_KEY), F.lit(buckets))
+
+
 def write_by_player(rows: DataFrame, table: str, buckets: int) -> None:
     """Store rows as a catalog table bucketed by player, so that joins on it need no shuffle.
 
-    Rebalancing gives a bucket one file, or many if it holds a player with a great many rows.
+    Sorting by bucket gives most buckets one or two files, and shares a crowded one among tasks.
     """
-    bucket = F.pmod(F.hash(PLAYER_KEY), F.lit(buckets))
-    gathered = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
-    writer = gathered.write.format("parquet").mode("overwrite")
+    writer = in_order(rows, _bucket(buckets)).write.format("parquet").mode("overwrite")
     writer.bucketBy(buckets, PLAYER_KEY).sortBy(PLAYER_KEY).saveAsTable(table)
 
 
@@ -69,7 +73,7 @@ def read_by_player(spark: SparkSession, table: str, buckets: int, max_skew: floa
     """
     bucketed = spark.table(table)
     plain = spark.read.schema(bucketed.schema).parquet(_location(spark, table))
-    sizes = plain.groupBy(F.pmod(F.hash(PLAYER_KEY), F.lit(buckets))).count()
+    sizes = plain.groupBy(_bucket(buckets)).count()
     largest, rows = sizes.agg(F.max("count"), F.sum("count")).first()
     return plain if rows and largest * buckets > max_skew * rows else bucketed
 

@@ -11,7 +11,7 @@ from pitchworks.functions.columns import all_present, total
 from pitchworks.operators.graph import pagerank
 from pitchworks.operators.ordered import as_of_join, runs
 from pitchworks.operators.ranking import top_k
-from pitchworks.operators.reshape import once_per_id, union_all
+from pitchworks.operators.reshape import once_per_id, side_by_side, union_all
 from pitchworks.schemas import COORDINATES, PLAYER_SLOTS, SIDES, SLOTS, lineup_columns
 from pitchworks.session import checkpoint
 
@@ -21,9 +21,9 @@ def lineups(axis: str = "") -> list[Column]:
     return [F.expr(f"array({', '.join(lineup_columns(side, axis))})") for side in SIDES]
 
 
-def _squads() -> list[Column]:
-    """The home and the away set of players, in order of id."""
-    return [F.sort_array(F.array_distinct(F.array_compact(lineup))) for lineup in lineups()]
+def _squad(lineup: Column) -> Column:
+    """The set of players in a line-up, in order of id."""
+    return F.sort_array(F.array_except(lineup, F.array(F.lit(None))))
 
 
 def appearances(matches: DataFrame, players: DataFrame) -> DataFrame:
@@ -97,8 +97,11 @@ def formation_results(matches: DataFrame) -> DataFrame:
 def teammate_partnerships(matches: DataFrame, top: int = 10) -> DataFrame:
     """Each team's `top` pairs of players by starts together. A line-up has at most 55 pairs."""
     later_players = F.slice("squad", F.col("at") + 2, len(SLOTS))
+    fielded = games(played_matches(matches, *PLAYER_SLOTS), lineup=lineups())
+    # With a team's line-ups side by side, its pairs are mostly summed up before they are shuffled.
     pairs = (
-        games(played_matches(matches, *PLAYER_SLOTS), squad=_squads())
+        side_by_side(fielded.select("team_api_id", "points", "lineup"), "team_api_id")
+        .withColumn("squad", _squad(F.col("lineup")))
         .select("team_api_id", "points", "squad", F.posexplode("squad").alias("at", "player_a"))
         .withColumn("player_b", F.explode(later_players))
         .groupBy("team_api_id", "player_a", "player_b")
@@ -112,7 +115,7 @@ def teammate_partnerships(matches: DataFrame, top: int = 10) -> DataFrame:
 
 def player_spells(matches: DataFrame) -> DataFrame:
     """Each player's career as unbroken spells at one team."""
-    home, away = _squads()
+    home, away = map(_squad, lineups())
     # A match recorded with one team on both sides is still one appearance per player.
     one_team = F.col("home_team_api_id") == F.col("away_team_api_id")
     away = F.when(one_team, F.array_except(away, home)).otherwise(away)

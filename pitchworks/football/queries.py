@@ -24,14 +24,13 @@ from pitchworks.football import (
     standings,
     tables,
 )
+from pitchworks.football.inputs import standings_input
 from pitchworks.football.standings import SEASON_PREFIX
-from pitchworks.functions.cleansing import as_loaded
 from pitchworks.plans.loads import load_query
 from pitchworks.schemas import (
     COUNTRY,
     LEAGUE,
     MATCH,
-    MATCH_CORE,
     MATCH_FEED,
     PLAYER,
     PLAYER_ATTRIBUTES,
@@ -62,13 +61,6 @@ MATCH_EXTRACT_COLUMNS = """
 """.split()
 
 
-def standings_input(spark: SparkSession, folder: str, season_prefix: str | None) -> list[DataFrame]:
-    """The loaded matches, leagues and teams. Seasons are picked first, so that the scan skips."""
-    matches, leagues, teams = sources(spark, folder, MATCH, LEAGUE, TEAM)
-    picked = standings.in_seasons(matches.select(MATCH_CORE), season_prefix)
-    return [as_loaded(rows) for rows in (picked, leagues, teams)]
-
-
 def league_standings(
     spark: SparkSession,
     folder: str,

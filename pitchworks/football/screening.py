@@ -46,7 +46,16 @@ def suspicious_matches(matches: DataFrame, snapshots: DataFrame, threshold: int
     By default one upset or one slip is not enough, but two are, and so is any contradiction.
     """
     core = [*LEAGUE_SEASON, *TEAM_IDS, *GOALS]
-    prepared = with_market(matches).withColumn("replay", replayed_goals())
+    home_players, away_players = map(F.array_compact, lineups())
+    scorers = F.transform(event_texts("goal"), lambda goal: child_number(goal, "player1"))
+    prepared = with_market(matches).withColumns(
+        {
+            "replay": replayed_goals(),
+            "home_players": home_players,
+            "away_players": away_players,
+            "scorers": F.array_distinct(F.array_compact(scorers)),
+        }
+    )
     screened = once_per_id(
         prepared,
         *core,
@@ -90,11 +99,8 @@ def _score_signals() -> dict[str, Column]:
 
 
 def _lineup_signals() -> dict[str, Column]:
-    home, away = map(F.array_compact, lineups())
+    home, away, scorers = F.col("home_players"), F.col("away_players"), F.col("scorers")
     starters = F.concat(home, away)
-    scorers = F.array_distinct(
-        F.array_compact(F.transform(event_texts("goal"), lambda goal: child_number(goal, "player1")))
-    )
     distinct_slots = F.size(F.array_distinct(home)) + F.size(F.array_distinct(away))
     return {
         "player_on_both_sides": F.arrays_overlap(home, away),

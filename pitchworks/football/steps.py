@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchworks.football import standings
-from pitchworks.football.queries import MATCH_EXTRACT_COLUMNS, standings_input
+from pitchworks.football.inputs import standings_input
+from pitchworks.football.queries import MATCH_EXTRACT_COLUMNS
 from pitchworks.functions import dates, scoring
 from pitchworks.operators.reshape import in_order
 from pitchworks.schemas import MATCH

@@ -86,8 +86,9 @@ def unmatched_play_repair(events: DataFrame, catalogue: DataFrame, seconds: int
         .withColumn("band", floor_div("duration", width))
         .withColumn("spelling", F.explode(_spellings("title")))
     )
+    # Spark's size estimates overlook the unfolded spellings, so it must not choose a broadcast.
     candidates = (
-        wanted.join(offered, ["act", "spelling", "band"])
+        wanted.join(offered.hint("merge"), ["act", "spelling", "band"])
         .where(F.abs(F.col("length") - F.col("duration")) <= seconds)
         .withColumn("edits", F.levenshtein("heard", "title"))
         .where(F.col("edits") <= 1)

@@ -90,7 +90,9 @@ class DailySongplays:
 
         usable = plays.where(star.is_identifiable())
         stored = self.fact.read(touched_partitions(usable, "play_date"))
-        self.fact.append(self._fact_rows(not_matching(usable, stored, ["event_key"])), position)
+        rows = self._fact_rows(not_matching(usable, stored, ["event_key"]))
+        # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
+        self.fact.append(rows.hint("rebalance", "play_date"), position)
 
     def _fact_rows(self, plays: DataFrame) -> DataFrame:
         carried = ("event_key", "log_date", "play_date")

@@ -10,9 +10,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchworks.functions.cleansing import as_loaded
 from pitchworks.functions.dates import week_block
 from pitchworks.listening import audience, catalogue, charts, incremental, star
+from pitchworks.listening.inputs import loaded_plays, star_input
 from pitchworks.plans.loads import load_table
 from pitchworks.schemas import (
     ARTISTS,
@@ -28,17 +28,6 @@ from pitchworks.sources.parquet import loaded_sources, sources
 from pitchworks.sources.warehouse import Warehouse
 
 
-def loaded_plays(spark: SparkSession, folder: str) -> DataFrame:
-    """The loaded play events. Plays are picked first, so that the scan skips other pages."""
-    [events] = sources(spark, folder, STAGING_EVENTS)
-    return as_loaded(events.where(star.is_play()))
-
-
-def star_input(spark: SparkSession, folder: str) -> list[DataFrame]:
-    """The loaded plays and the loaded song catalogue."""
-    return [loaded_plays(spark, folder), *loaded_sources(spark, folder, STAGING_SONGS)]
-
-
 def _dimension(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, reload: bool) -> DataFrame:
     load_table(warehouse, spec, rows, reload)
     return warehouse.read(spec.name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchworks.listening import star
-from pitchworks.listening.queries import loaded_plays, star_input
+from pitchworks.listening.inputs import loaded_plays, star_input
 
 
 def _timed(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchworks.functions.columns import ColumnLike, all_present, flag, record
-from pitchworks.operators.reshape import union_all
+from pitchworks.operators.reshape import side_by_side, union_all
 from pitchworks.operators.skew import hot_key_rows, hot_keys, split_hot_keys
 from pitchworks.session import checkpoint
 
@@ -30,9 +30,7 @@ _Windowed = Callable[[DataFrame, WindowSpec], DataFrame]
 
 def _per_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], compute: _Windowed) -> DataFrame:
     """Compute within slices. The cuts come from a sample, so a checkpoint holds them still."""
-    # The partition of origin lets a cut fall among equal rows, and is the same on a task retry.
-    ranged = rows.withColumn(_SLICE, F.spark_partition_id()).repartitionByRange(*keys, *order, _SLICE)
-    sliced = ranged.withColumn(_SLICE, F.spark_partition_id())
+    sliced = side_by_side(rows, *keys, *order).withColumn(_SLICE, F.spark_partition_id())
     return checkpoint(compute(sliced, Window.partitionBy(*keys, _SLICE).orderBy(*order)))
 
 

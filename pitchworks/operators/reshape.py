@@ -71,7 +71,16 @@ def repeat_rows(rows: DataFrame, times: ColumnLike, counter: str) -> DataFrame:
     )
 
 
+def _with_origin(rows: DataFrame) -> DataFrame:
+    """Add a tie-break that lets a partition end among equal rows and survives a task retry."""
+    return rows.withColumn("_origin", F.spark_partition_id())
+
+
 def in_order(rows: DataFrame, *order: ColumnLike) -> DataFrame:
     """A total sort that may spread equal rows over several neighbouring partitions."""
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.orderBy(*order, "_origin").drop("_origin")
+    return _with_origin(rows).orderBy(*order, "_origin").drop("_origin")
+
+
+def side_by_side(rows: DataFrame, *order: ColumnLike) -> DataFrame:
+    """The evenly filled partitions of `in_order`, without sorting within them."""
+    return _with_origin(rows).repartitionByRange(*order, "_origin").drop("_origin")

@@ -85,7 +85,7 @@ def upsert(
     touched = touched_partitions(changes, table.partition_by)
     table.create(changes.schema)
     merged = latest(table.read(touched).unionByName(changes), keys, order, sums)
-    table.replace_partitions(merged, touched, position)
+    table.replace_partitions(merged.hint("rebalance", table.partition_by), touched, position)
 
 
 def by_position(

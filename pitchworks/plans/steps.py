@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pitchworks.football.queries import league_standings
 from pitchworks.functions import cleansing
-from pitchworks.listening.queries import dim_artists, dim_songs, fact_songplays, loaded_plays
+from pitchworks.listening.inputs import loaded_plays
+from pitchworks.listening.queries import dim_artists, dim_songs, fact_songplays
 from pitchworks.plans.loads import load_query, load_table, run_sql
 from pitchworks.quality.checks import not_empty_report
 from pitchworks.schemas import (

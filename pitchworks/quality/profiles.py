@@ -149,15 +149,17 @@ def control_totals(tables: Mapping[str, DataFrame], distinct_rows: bool = False)
     def per_row(table: str, rows: DataFrame) -> DataFrame:
         def added_up(term: str, kind: type) -> str:
             names = [quoted(f.name) for f in rows.schema if isinstance(f.dataType, kind)]
-            terms = ", ".join(["0", *map(term.format, names)])
-            return f"aggregate(array({terms}), 0L, (so_far, term) -> so_far + ifnull(term, 0))"
+            return " + ".join(["0L", *map(term.format, names)])
 
-        counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-        return (counted if distinct_rows else rows.withColumn("_copies", F.lit(1))).select(
+        if distinct_rows:
+            counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+        else:
+            counted = rows.withColumn("_copies", F.lit(1))
+        return counted.select(
             F.lit(table).alias("table_name"),
             F.expr(added_up("int(isnull({}))", T.DataType)).alias("nulls"),
-            F.expr(added_up("octet_length({})", T.StringType)).alias("bytes"),
-            F.expr(added_up("bigint({})", T.DecimalType)).cast("decimal(19,0)").alias("decimals"),
+            F.expr(added_up("ifnull(octet_length({}), 0)", T.StringType)).alias("bytes"),
+            F.expr(added_up("ifnull({}, 0)", T.DecimalType)).alias("decimals"),
             "_copies",
         )
 

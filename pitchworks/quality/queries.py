@@ -10,7 +10,7 @@ from pitchworks.football.games import TEAM_IDS
 from pitchworks.football.standings import input_faults
 from pitchworks.football.tables import schedule_gaps
 from pitchworks.listening import star
-from pitchworks.listening.queries import star_input
+from pitchworks.listening.inputs import star_input
 from pitchworks.quality import checks, profiles
 from pitchworks.quality.checks import ForeignKey
 from pitchworks.schemas import (

@@ -53,9 +53,9 @@ class RecordFolder:
         if self.has(name) or not self._files.rename(draft, self._path(name)):
             raise FileExistsError(f"Another job has written {self._path(name).toString()}")
 
-    def last_number(self, series: str) -> int:
+    def last_number(self, series: str, at_least: int = 0) -> int:
         """The length of the gapless series of records `series`-1, `series`-2 and so on."""
-        found, step = 0, 1
+        found, step = at_least, 1
         while step:
             if self.has(f"{series}-{found + step}"):
                 found, step = found + step, step * 2

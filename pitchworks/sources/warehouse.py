@@ -29,16 +29,17 @@ class Table:
         self.path = path
         self.partition_by = partition_by
         self._versions = RecordFolder(spark, f"{path}/_versions")
+        self._known = {"number": 0, "schema": None, "folders": [], "position": None}
 
     def _current(self) -> dict:
-        number = self._versions.last_number("version")
-        if number == 0:
-            return {"number": 0, "schema": None, "folders": [], "position": None}
-        return self._versions.read(f"version-{number}")
+        number = self._versions.last_number("version", self._known["number"])
+        if number > self._known["number"]:
+            self._known = self._versions.read(f"version-{number}")
+        return self._known
 
     def exists(self) -> bool:
         """Whether the table has been created or written."""
-        return self._versions.has("version-1")
+        return self._current()["number"] > 0
 
     def folders(self) -> list[str]:
         """The Parquet folders that hold the table's rows now."""
@@ -88,9 +89,8 @@ class Table:
         self, rows: DataFrame, partitions: Collection, position: Position = None
     ) -> None:
         """Drop the rows of `partitions` and add `rows`, in one step."""
-        self.create(rows.schema)
         current = self._current()
-        schema = StructType.fromJson(current["schema"])
+        schema = StructType.fromJson(current["schema"]) if current["schema"] else rows.schema
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(
                 f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}"
@@ -105,8 +105,7 @@ class Table:
         if self.partition_by is None:
             rows.write.parquet(path)
             return [folder]
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(path)
+        rows.write.partitionBy(self.partition_by).parquet(path)
         return [f"{folder}/{name}" for name in subfolders(self.spark, path)]
 
     def _publish(
@@ -120,6 +119,7 @@ class Table:
             "position": before["position"] if position is None else position,
         }
         self._versions.add(f"version-{number}", version)
+        self._known = version
 
 
 def _partition_of(folder: str) -> str:
