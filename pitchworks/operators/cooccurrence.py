@@ -74,7 +74,10 @@ def _pair_counts(members: DataFrame, tile_items: int) -> DataFrame:
             F.least("strip", "facing").alias("low"),
             F.greatest("strip", "facing").alias("high"),
         )
-        .agg(F.min_by("items", "strip").alias("lows"), F.max_by("items", "strip").alias("highs"))
+        .agg(
+            F.expr("first(items) FILTER (WHERE strip <= facing)").alias("lows"),
+            F.expr("first(items) FILTER (WHERE strip >= facing)").alias("highs"),
+        )
     )
     return (
         tiles.withColumn("a", F.explode("lows"))

@@ -7,11 +7,10 @@ import random
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from pitchworks import schemas as s
+from tests.helpers import arrow_rows
 
 SOURCE_TABLES = (*s.FOOTBALL_EXPORTS, *s.LISTENING_EXPORTS, s.MATCH_FEED, s.PLAYER_RECORDS)
 
@@ -24,7 +23,7 @@ _TEXTS = [
     "back\\slash\\",
     "carriage\r\nreturn\r",
     "#hash",
-    " ",
+    "\N{NO-BREAK SPACE}",
     "Émile Ærø",
     "x" * 255 + "é",
     "x" * 254 + "😀" + "tail",
@@ -35,11 +34,6 @@ _PLAYERS = range(100, 130)
 _TEAMS = range(10, 18)
 
 
-def arrow_rows(spec: s.TableSpec, rows: Iterable[Mapping]) -> pa.Table:
-    """Rows of a source table; columns that a row does not name are null."""
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(spec.source_schema))
-
-
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     """Write all source tables into a folder; those not given are empty."""
     for spec in SOURCE_TABLES:

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -49,3 +53,17 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     columns = [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
     assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
     assert_rows(actual, expected)
+
+
+@contextmanager
+def started_together(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
+    """Run `check` with the parameters of every selected test that uses the requesting fixture.
+
+    Small Spark jobs mostly wait, so running them side by side shortens the suite severalfold.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {test.nodeid: pool.submit(check, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)

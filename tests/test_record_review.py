@@ -1,0 +1,90 @@
+"""Planted faults are found, and planted clubs are told apart. All records are made up for the tests."""
+
+from __future__ import annotations
+
+import pytest
+
+from pitchworks.football import queries
+from pitchworks.football.identity import resolve_clubs
+from pitchworks.football.screening import suspicious_matches
+from pitchworks.schemas import MATCH, PLAYER_ATTRIBUTES, PLAYER_SLOTS, TEAM
+from pitchworks.sources.parquet import sources
+from tests.comparing import assert_rows
+from tests.helpers import frame, match
+
+
+def _goals(*teams: int, scorer: int = 1, kind: str = "n") -> str:
+    events = (
+        f"<value><team>{team}</team><player1>{scorer + at}</player1><goal_type>{kind}</goal_type></value>"
+        for at, team in enumerate(teams)
+    )
+    return f"<goal>{''.join(events)}</goal>"
+
+
+def _detailed(match_id: int, score=(1, 0), **others) -> dict:
+    """A sound match, on a day of its own, in which the far stronger home side is the favourite."""
+    details = {"goal": _goals(1), "b365h": 1.2, "b365d": 6.0, "b365a": 15.0, "date": f"2015-8-{match_id}"}
+    return match(match_id, 1, 2, score, **{**dict(zip(PLAYER_SLOTS, range(22))), **details, **others})
+
+
+def test_contradictions_are_flagged_and_single_oddities_are_not(spark):
+    sound = [
+        _detailed(1),
+        _detailed(1),
+        _detailed(2, goal=_goals(2, kind="o")),
+        _detailed(3, (3, 0), goal=_goals(1, 1)[:-30]),
+        _detailed(4, (0, 1), goal=_goals(2)),
+        _detailed(5, home_player_2=0),
+        {"id": 6},
+    ]
+    flagged = {
+        "goals_contradict_score": _detailed(11, (2, 0)),
+        "events_of_another_team": _detailed(12, goal=_goals(9)),
+        "player_on_both_sides": _detailed(13, away_player_1=0),
+        "impossible_score": _detailed(14, (31, 0), goal=None),
+        "team_plays_itself": _detailed(15, away_team_api_id=1),
+        "entered_twice": _detailed(16, date="2015-08-01"),
+        "result_defies_lineups,result_defies_odds": _detailed(17, (0, 3), goal=None),
+        "player_listed_twice,scorers_not_in_lineups": _detailed(18, (2, 0), goal=_goals(1, 1, scorer=50), home_player_2=0),
+        "bookmakers_disagree,odds_defy_lineups": _detailed(19, b365h=15.0, b365a=1.2, bwh=4.0, bwd=6.0, bwa=1.5),
+    }
+    ratings = [
+        {"id": player, "player_api_id": player, "date": "2015-01-01", "overall_rating": 80 if player < 11 else 60}
+        for player in range(22)
+    ]
+    found = suspicious_matches(frame(spark, MATCH, [*sound, *flagged.values()]), frame(spark, PLAYER_ATTRIBUTES, ratings))
+    assert_rows(found.select("match_id", "reasons"), [(row["id"], why) for why, row in flagged.items()])
+
+
+def test_few_of_the_sample_matches_need_a_second_look(spark, folders):
+    [matches] = sources(spark, folders["sample"], MATCH)
+    assert 0 < queries.suspicious_matches(spark, folders["sample"]).count() < 0.02 * matches.count()
+
+
+def test_renames_and_new_ids_are_one_club_and_namesakes_are_not(spark):
+    rows = [(1, 7, "Ash"), (1, 7, "Ash United"), (2, 8, "Birch"), (3, 9, "Birch"), (4, None, "Cedar")]
+    rows += [(5, 11, "cedar "), (6, 12, "Dale"), (7, 13, "Dale"), (None, 7, None), (None, None, "Lost")]
+    teams = [dict(zip(TEAM.columns, (at, *row))) for at, row in enumerate(rows)]
+    early, late = {"date": "2010-08-01"}, {"date": "2015-08-01"}
+    matches = [match(1, 2, 3), match(2, 4, 6, **early), match(3, 5, 7, **late)]
+    resolved = resolve_clubs(frame(spark, TEAM, teams * 2), frame(spark, MATCH, matches))
+    assert_rows(
+        resolved.select("id", "club_id", "standings_name", "renamed", "re_registered", "has_namesake"),
+        [
+            *((at, 1, "Ash United", True, False, False) for at in (0, 1, 8)),
+            (2, 2, "Birch #2", False, False, True),
+            (3, 3, "Birch #3", False, False, True),
+            *((at, 4, "cedar ", False, True, False) for at in (4, 5)),
+            (6, 6, "Dale #6", False, False, True),
+            (7, 7, "Dale #7", False, False, True),
+            (9, None, None, False, False, False),
+        ],
+    )
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_clubs_and_standings_names_match_one_to_one(spark, folders, tables):
+    rows = queries.team_identity_resolution(spark, folders[tables]).collect()
+    pairs = {(row.club_id, row.standings_name) for row in rows}
+    assert len(pairs) == len(dict(pairs)) == len({name for _, name in pairs})
+    assert len(rows) == len({row.id for row in rows})
