@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pitchworks.football.games import LEAGUE_SEASON, TEAM_IDS, TEAM_SEASON, games, played_matches
 from pitchworks.football.players import with_player_name
 from pitchworks.functions.cleansing import has_text
-from pitchworks.functions.columns import all_present, flag, record, total
+from pitchworks.functions.columns import all_present, record, total
 from pitchworks.functions.markup import child_number, child_text, event_texts
 from pitchworks.functions.scoring import WIN_POINTS
 from pitchworks.operators.ranking import competition_rank
 from pitchworks.operators.reshape import once_per_id
+from pitchworks.operators.skew import spread
 from pitchworks.schemas import EVENT_KINDS
 
 # The codes in an event's goal_type and card_type.
@@ -124,7 +125,7 @@ def team_event_stats(matches: DataFrame) -> DataFrame:
         )
 
     summaries = played_matches(
-        matches.withColumns({name: event_teams(events) for name, events in counted.items()}),
+        spread(matches).withColumns({name: event_teams(events) for name, events in counted.items()}),
         F.array(*map(counts_of, TEAM_IDS)).alias("counts"),
         has_text("shoton").alias("detailed"),
         _last_possession().alias("shares"),

@@ -26,6 +26,8 @@ from pitchworks.football import (
 )
 from pitchworks.football.inputs import standings_input
 from pitchworks.football.standings import SEASON_PREFIX
+from pitchworks.functions.cleansing import as_loaded
+from pitchworks.operators.skew import spread
 from pitchworks.plans.loads import load_query
 from pitchworks.schemas import (
     COUNTRY,
@@ -118,7 +120,7 @@ def season_partitioned_matches(
 ) -> DataFrame:
     """Store the loaded matches by season, and sum up each season as stored."""
     path = f"{Warehouse(spark, target).path}/matches_by_season"
-    layout.write_by_season(*loaded_sources(spark, folder, MATCH), path)
+    layout.write_by_season(as_loaded(spread(*sources(spark, folder, MATCH))), path)
     return layout.season_totals(layout.read_by_season(spark, path))
 
 

@@ -14,6 +14,7 @@ from pitchworks.functions.dates import parse_day
 from pitchworks.functions.markup import child_number, event_texts
 from pitchworks.operators.joins import lookup
 from pitchworks.operators.reshape import once_per_id
+from pitchworks.operators.skew import spread
 from pitchworks.schemas import SIDES, SLOTS
 
 # 3 cannot be true, 2 is almost surely a recording error, and 1 is merely unusual.
@@ -48,7 +49,7 @@ def suspicious_matches(matches: DataFrame, snapshots: DataFrame, threshold: int
     core = [*LEAGUE_SEASON, *TEAM_IDS, *GOALS]
     home_players, away_players = map(F.array_compact, lineups())
     scorers = F.transform(event_texts("goal"), lambda goal: child_number(goal, "player1"))
-    prepared = with_market(matches).withColumns(
+    prepared = with_market(spread(matches)).withColumns(
         {
             "replay": replayed_goals(),
             "home_players": home_players,

@@ -10,9 +10,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchworks.functions.cleansing import as_loaded
 from pitchworks.functions.dates import week_block
 from pitchworks.listening import audience, catalogue, charts, incremental, star
 from pitchworks.listening.inputs import loaded_plays, star_input
+from pitchworks.operators.skew import spread
 from pitchworks.plans.loads import load_table
 from pitchworks.schemas import (
     ARTISTS,
@@ -38,7 +40,8 @@ def fact_songplays(
 ) -> DataFrame:
     """Rebuild the play fact by matching plays to the song catalogue."""
     warehouse = Warehouse(spark, target)
-    star.write_songplays(warehouse, *star_input(spark, folder), strict)
+    events, songs = sources(spark, folder, STAGING_EVENTS, STAGING_SONGS)
+    star.write_songplays(warehouse, as_loaded(spread(events).where(star.is_play())), as_loaded(songs), strict)
     return warehouse.read(SONGPLAYS.name)
 
 

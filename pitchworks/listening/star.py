@@ -102,9 +102,12 @@ def write_songplays(
     """
     if strict:
         require_not_null(not_null_report(timed_plays(events), SONGPLAYS))
-    set_aside = events.where(is_play() & ~is_identifiable())
-    warehouse.table(set_aside_name(SONGPLAYS.name)).replace(set_aside)
-    warehouse.table(SONGPLAYS.name).replace(songplays(events.where(is_identifiable()), catalogue))
+    warehouse.replace_all(
+        {
+            SONGPLAYS.name: songplays(events.where(is_identifiable()), catalogue),
+            set_aside_name(SONGPLAYS.name): events.where(is_play() & ~is_identifiable()),
+        }
+    )
 
 
 def star_tables(events: DataFrame, catalogue: DataFrame) -> dict[str, DataFrame]:

@@ -32,8 +32,7 @@ class Fitted:
         log.info("%s: %s", name, dict(self.metrics))
         values = [(key, None if value is None else float(value)) for key, value in self.metrics.items()]
         report = literal_rows(warehouse.spark, values, "metric string, value double")
-        for table, rows in {f"{name}_metrics": report, **self.tables}.items():
-            warehouse.table(table).replace(rows)
+        warehouse.replace_all({f"{name}_metrics": report, **self.tables})
         return self.rows
 
 

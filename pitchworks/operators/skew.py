@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys and the files that hold too many rows for one task."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ HOT_KEY_ROWS = 50_000
 # Bounds the broadcast. A key beyond the largest this many holds under 0.001% of the rows.
 MAX_HOT_KEYS = 100_000
 
+# So few rows are not worth a shuffle.
+_FEW_ROWS = 20_000
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The most rows of one key that are left to one task."""
@@ -41,3 +44,16 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
         return rows.limit(0), rows
     ordinary, crowded = (rows.join(hot, list(keys), how) for how in ("left_anti", "left_semi"))
     return ordinary.select(rows.columns), crowded.select(rows.columns)
+
+
+def spread(source: DataFrame) -> DataFrame:
+    """Deal out a source of a few files, ahead of costly work per row, if few tasks can read it.
+
+    One task reads a whole Parquet row group, and a single-file export often has only one.
+    """
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    if len(source.inputFiles()) >= cores:
+        return source
+    sizes = [row[1] for row in source.groupBy(F.spark_partition_id()).count().collect()]
+    lopsided = max(sizes, default=0) > max(_FEW_ROWS, 2 * sum(sizes) / cores)
+    return source.repartition(cores) if lopsided else source

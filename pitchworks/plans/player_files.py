@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchworks.operators.joins import not_matching
+from pitchworks.operators.skew import spread
 from pitchworks.schemas import PLAYER
 from pitchworks.session import checkpoint
 from pitchworks.sources.csv import STANDARD_CSV, CsvFormat
@@ -15,6 +16,7 @@ from pitchworks.sources.warehouse import Warehouse
 DELIVERED_PLAYERS = "delivered_players"
 REJECTED_FILES = "rejected_player_files"
 QUARANTINE = "player_quarantine"
+_QUARANTINE_COLUMNS = ["file_name", "record_no", "reason", "column_name", "raw_record"]
 
 
 def stage_player_files(
@@ -41,12 +43,12 @@ def sort_player_records(warehouse: Warehouse, records: DataFrame) -> None:
 
     `records` has `file_name`, `record_no` (1 is the header) and `raw_record`.
     """
-    data = records.where(F.col("record_no") != 1).select("file_name", "record_no", "raw_record")
+    data = spread(records).where(F.col("record_no") != 1).select("file_name", "record_no", "raw_record")
     judged = checkpoint(judge_raw(data, PLAYER.schema))
     bad = F.isnotnull("reason")
-    warehouse.table(QUARANTINE).replace(
-        judged.where(bad).select("file_name", "record_no", "reason", "column_name", "raw_record")
-    )
-    warehouse.table(DELIVERED_PLAYERS).replace(
-        judged.where(~bad).select("file_name", *PLAYER.columns)
+    warehouse.replace_all(
+        {
+            QUARANTINE: judged.where(bad).select(_QUARANTINE_COLUMNS),
+            DELIVERED_PLAYERS: judged.where(~bad).select("file_name", *PLAYER.columns),
+        }
     )

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams checkpoint every batch; let Spark drop the checkpoints that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a refresh generates more classes than the default cache of 100 keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression doubles the time to build a plan.

@@ -4,27 +4,35 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchworks.functions.cleansing import coerce
+from pitchworks.functions.columns import flag
+from pitchworks.operators.ordered import running_totals
 from pitchworks.schemas import TEXT
 
+# A record of more lines than this is taken for a quote that was never closed.
+_MAX_RECORD_LINES = 100_000
+
 
 @dataclass(frozen=True)
 class CsvFormat:
     """How the files are written.
 
-    Spark cannot split a file whose quoted fields may hold line breaks, so such exports should
-    come as a folder of parts. Without `quoted_line_breaks`, one large file is read by many tasks.
+    Spark gives a whole file to one task if its quoted fields may hold line breaks. Loads of files
+    over `split_above_bytes` take a costlier way that many tasks share. Turn `quoted_line_breaks`
+    off where there are none: Spark then splits files by itself.
     """
 
     delimiter: str = ","
     header: bool = True
     quoted_line_breaks: bool = True
+    split_above_bytes: int = 2**30
 
     def options(self) -> dict[str, str]:
-        """The options for Spark's CSV reader and writer."""
+        """The options for Spark's CSV reader, writer and functions."""
         return {
             "sep": self.delimiter,
             "header": str(self.header).lower(),
@@ -34,6 +42,17 @@ class CsvFormat:
             "ignoreTrailingWhiteSpace": "false",
         }
 
+    def is_record(self, text: str, fields: int) -> Column:
+        """Whether a column's text is exactly one record of that many fields."""
+        separator = rf"\Q{self.delimiter}\E"
+        # Quoted, with inner quotes doubled, or free of quotes, separators and line breaks.
+        field = rf'(?:(?:"[^"]*+")++|[^"{separator}\r\n]*+)'
+        return F.col(text).rlike(rf"\A{field}(?:{separator}{field}){{{fields - 1}}}\z")
+
+    def fields(self, text: Column | str, schema: T.StructType) -> Column:
+        """A record's fields as a struct of texts with the schema's names."""
+        return F.from_csv(text, text_schema(schema).toDDL(), self.options())
+
 
 STANDARD_CSV = CsvFormat()
 
@@ -51,15 +70,54 @@ def read_declared(
     Fields are read as text and cleansed before they are cast, so a blank number is null. A record
     with the wrong number of fields or a malformed number fails the action that reads it in full.
     """
-    reader = spark.read.schema(text_schema(schema)).options(**csv_format.options(), mode="FAILFAST")
-    return reader.csv(path).withColumns(
-        {field.name: coerce(field.name, field.dataType) for field in schema}
+    if csv_format.quoted_line_breaks and _has_file_over(spark, path, csv_format.split_above_bytes):
+        texts = _read_by_lines(spark, path, schema, csv_format)
+    else:
+        texts = spark.read.options(**csv_format.options(), mode="FAILFAST").csv(path, text_schema(schema))
+    return texts.withColumns({field.name: coerce(field.name, field.dataType) for field in schema})
+
+
+def _has_file_over(spark: SparkSession, path: str, size: int) -> bool:
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
+
+
+def _read_by_lines(spark: SparkSession, path: str, schema: T.StructType, csv_format: CsvFormat) -> DataFrame:
+    """Read files as splittable text. A line ends a record if the quotes so far are even."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place"),
+        F.regexp_count("value", F.lit('"')).alias("quotes"),
+    )
+    counted = running_totals(
+        lines, ["file_path"], ["file_block_start", "place"], {"so_far": "quotes", "line_no": F.lit(1)}
+    ).withColumns({"starts": F.expr("(so_far - quotes) % 2 = 0"), "ends": F.expr("so_far % 2 = 0")})
+    records = (
+        counted.where("starts AND ends")
+        .select("line_no", "value")
+        .unionByName(_join_lines(counted.where("NOT (starts AND ends)")))
+        .withColumn("value", F.regexp_replace("value", r"\r\z", ""))
+        .where((F.col("line_no") > int(csv_format.header)) & (F.col("value") != ""))
     )
+    refusal = F.raise_error(F.concat(F.lit("Malformed record: "), "value"))
+    sound = F.when(csv_format.is_record("value", len(schema)), F.col("value")).otherwise(refusal)
+    return records.select(F.inline(F.array(csv_format.fields(sound, schema))))
 
 
-def read_inferred(
-    spark: SparkSession, path: str, csv_format: CsvFormat = STANDARD_CSV
-) -> DataFrame:
+def _join_lines(pieces: DataFrame) -> DataFrame:
+    """The first `line_no` and the whole `value` of each record that spans several lines."""
+    numbered = running_totals(pieces, ["file_path"], ["line_no"], {"record": flag(F.col("starts"))})
+    records = numbered.groupBy("file_path", "record")
+    first_line = F.min("line_no").alias("line_no")
+    spans = records.agg(first_line, F.count("*").alias("lines"))
+    if endless := spans.where(F.col("lines") > _MAX_RECORD_LINES).first():
+        raise ValueError(f"Malformed record: unclosed quote in line {endless.line_no} of {endless.file_path}")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
+    return records.agg(first_line, F.array_join(in_order, "\n").alias("value")).select("line_no", "value")
+
+
+def read_inferred(spark: SparkSession, path: str, csv_format: CsvFormat = STANDARD_CSV) -> DataFrame:
     """Read with names from the header and types from a first pass over every record."""
     return spark.read.options(**csv_format.options(), inferSchema="true").csv(path)
 

@@ -12,9 +12,6 @@ from pitchworks.functions.columns import record
 from pitchworks.schemas import TEXT
 from pitchworks.sources.csv import STANDARD_CSV, CsvFormat, text_schema
 
-# One RFC 4180 field: quoted, with inner quotes doubled, or free of quotes and separators.
-_FIELD = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
-
 
 def read_deliveries(
     reader: DataFrameReader | DataStreamReader,
@@ -61,10 +58,9 @@ def judge_delivered(records: DataFrame, schema: T.StructType) -> DataFrame:
 
 def judge_raw(records: DataFrame, schema: T.StructType) -> DataFrame:
     """Judge records that are held as one `raw_record` text each."""
-    parsed = F.from_csv("raw_record", text_schema(schema).simpleString(), STANDARD_CSV.options())
-    fields = records.withColumn("_fields", parsed).select(*records.columns, "_fields.*")
-    shape = rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z"
-    return _judge(fields, schema, F.col("raw_record").rlike(shape))
+    parsed = records.withColumn("_fields", STANDARD_CSV.fields("raw_record", schema))
+    fields = parsed.select(*records.columns, "_fields.*")
+    return _judge(fields, schema, STANDARD_CSV.is_record("raw_record", len(schema)))
 
 
 def _judge(fields: DataFrame, schema: T.StructType, well_formed: Column) -> DataFrame:

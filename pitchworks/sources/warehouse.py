@@ -8,13 +8,14 @@ up the table. Nothing is ever deleted; `Table.folders` tells a retention job wha
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pitchworks.schemas import TableSpec
-from pitchworks.session import scratch_folder
+from pitchworks.session import concurrently, scratch_folder
 from pitchworks.sources.files import RecordFolder, subfolders
 
 # How far a job has read its input: a micro-batch number, or a date or time in ISO form.
@@ -146,6 +147,10 @@ class Warehouse:
         self.table(name).replace(rows)
         return self.read(name)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables side by side, each whole or not at all."""
+        concurrently(self.spark, [partial(self.table(name).replace, rows) for name, rows in tables.items()])
+
     def read_all(self, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
         """The current rows of several tables, by name."""
         return {spec.name: self.read(spec.name) for spec in specs}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from types import SimpleNamespace
 
 import pytest
@@ -19,7 +20,7 @@ from pitchworks.sources.database import Database
 from pitchworks.sources.files import RecordFolder
 from pitchworks.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
-from tests.helpers import frame
+from tests.helpers import configured, frame
 
 
 def _failing(spark):
@@ -104,6 +105,26 @@ class TestCsv:
             loads.stage_table(warehouse, COUNTRY, str(tmp_path / "c.csv"))
         assert_rows(warehouse.read("country"), [(5, "old")])
 
+    @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+    def test_a_large_file_is_split_even_inside_quoted_line_breaks(self, spark, tmp_path, hot_keys, line_end):
+        names = ["plain", 'a "q"; b', "two\nlines", '\n\n"\n1;"x"\r\n', "é" * 99]
+        rows = [(at, names[at % 5]) for at in range(400)]
+        with open(tmp_path / "c.csv", "w", newline="") as file:
+            csv.writer(file, delimiter=";", lineterminator=line_end).writerows([("id", "long\nname"), *rows])
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+            split = CsvFormat(delimiter=";", split_above_bytes=1000)
+            assert_rows(read_declared(spark, str(tmp_path / "c.csv"), COUNTRY.schema, split), rows)
+
+    @pytest.mark.parametrize(
+        "records",
+        ["1,a,b", '1,"open\n2,b', '1,5"\n2,6"', '1,"open' + "\n2,b" * 100_001],
+        ids=["extra field", "unclosed quote", "stray quotes", "endless record"],
+    )
+    def test_a_split_file_fails_on_malformed_records(self, spark, tmp_path, records):
+        (tmp_path / "c.csv").write_text(f"id,name\n{records}\n")
+        with pytest.raises(Exception, match="Malformed record"):
+            read_declared(spark, str(tmp_path / "c.csv"), COUNTRY.schema, CsvFormat(split_above_bytes=0)).collect()
+
     def test_exploring_shows_rows_and_names_each_columns_kind(self, spark, tmp_path, capsys):
         (tmp_path / "c.csv").write_text("a,b,c,d,e\n1,1,2015-08-08,, \n99999999999999999999,2.0,,,\n")
         columns = explore_files(spark, {"c": str(tmp_path / "c.csv")}).drop("table_name", "inferred_type")
