@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchworks.functions.columns import total
-from pitchworks.operators.reshape import in_order
+from pitchworks.operators.reshape import side_by_side
 from pitchworks.schemas import EVENT_KINDS, MATCH, TEXT
 
 PLAYER_KEY = "player_api_id"
@@ -59,9 +59,9 @@ def _bucket(buckets: int) -> Column:
 def write_by_player(rows: DataFrame, table: str, buckets: int) -> None:
     """Store rows as a catalog table bucketed by player, so that joins on it need no shuffle.
 
-    Sorting by bucket gives most buckets one or two files, and shares a crowded one among tasks.
+    Ranges of buckets give most buckets one or two files, and share a crowded one among tasks.
     """
-    writer = in_order(rows, _bucket(buckets)).write.format("parquet").mode("overwrite")
+    writer = side_by_side(rows, _bucket(buckets), "id").write.format("parquet").mode("overwrite")
     writer.bucketBy(buckets, PLAYER_KEY).sortBy(PLAYER_KEY).saveAsTable(table)
 
 

@@ -47,14 +47,14 @@ def appearances(matches: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def lineup_strength(matches: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Each side's mean and best player rating as they stood on match day."""
+def lineup_strength(matches: DataFrame, snapshots: DataFrame, days_before: int = 0) -> DataFrame:
+    """Each side's mean and best player rating as they stood on match day, or `days_before` it."""
     sides = per_side(once_per_id(dated(matches), "day", *TEAM_IDS, *PLAYER_SLOTS), lineup=lineups())
     slots = sides.select(
         F.col("id").alias("match_id"),
         "side",
         "team_api_id",
-        "day",
+        F.date_sub("day", days_before).alias("day"),
         F.explode_outer(F.array_compact("lineup")).alias("player_api_id"),
     )
     ratings = daily_ratings(snapshots).drop("potential")

@@ -109,7 +109,7 @@ def match_extract(
         loaded,
         MATCH_EXTRACT_COLUMNS,
         reload=True,
-        order_by=["date"],
+        order_by=["date", "id"],
         arguments={"season_prefix": season_prefix},
     )
     return table.read()

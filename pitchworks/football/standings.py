@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchworks.functions.cleansing import blank_as_null, has_text
-from pitchworks.functions.columns import flag, labels_where
+from pitchworks.functions.columns import flag, floor_div, labels_where, total
 from pitchworks.functions.dates import parse_day
 from pitchworks.functions.scoring import RANK_WEIGHTS, RankWeights, outcome, points_for, rank_score
 from pitchworks.operators.joins import lookup
 from pitchworks.operators.ordered import running_totals
 from pitchworks.operators.ranking import competition_rank
-from pitchworks.operators.reshape import in_order, once_per_id
+from pitchworks.operators.reshape import in_order, latest, once_per_id, union_all
 from pitchworks.plans.loads import set_aside_name
 from pitchworks.quality.checks import DataQualityError
 from pitchworks.schemas import MATCH_CORE, POINTS, SIDES
@@ -174,6 +174,32 @@ def write_points(
     warehouse.table(POINTS.name).replace(points if with_league_id else points.drop("league_id"))
 
 
+def balance(points: DataFrame, set_aside: DataFrame) -> DataFrame:
+    """Whether each league season of a points table that was written with `league_id` adds up.
+
+    It is `balanced` if the teams' closing records hold as many wins as losses and as many goals
+    for as against. They do not when namesakes have met, or a team is recorded against itself.
+    """
+    league_season, record = ["league_id", "season"], ["w", "l", "gf", "ga"]
+    played = F.col("w") + F.col("d") + F.col("l")
+    closing = latest(
+        points.select(*league_season, "team_name_stats", played.alias("played"), *record),
+        [*league_season, "team_name_stats"],
+        ["played"],
+    )
+    return (
+        union_all([closing, set_aside.select(*league_season, "id")])
+        .groupBy(league_season)
+        .agg(
+            F.count("team_name_stats").alias("teams"),
+            floor_div(total("played"), 2).alias("counted_matches"),
+            F.count("id").alias("set_aside_matches"),
+            *(total(name).alias(name) for name in record),
+        )
+        .withColumn("balanced", F.expr("w = l AND gf = ga"))
+    )
+
+
 def preview(points: DataFrame, count: int = 20) -> DataFrame:
     """The first rows, numbered, of a points table that was written with `league_id`."""
     order = [*POINTS_ORDER, "w", "d", "l", "gf", "ga"]

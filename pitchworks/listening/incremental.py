@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchworks.functions.cleansing import as_loaded
-from pitchworks.functions.columns import all_present, bucket_of
+from pitchworks.functions.columns import all_present, bucket_of, flag
 from pitchworks.functions.dates import month_end, utc_day
 from pitchworks.listening import star
 from pitchworks.operators.joins import not_matching
@@ -120,3 +120,25 @@ def daily_load_report(fact: DataFrame) -> DataFrame:
         F.count_distinct("playid").alias("playids"),
         F.count_distinct("userid").alias("listeners"),
     )
+
+
+def delivery_lag(log: DataFrame) -> DataFrame:
+    """For each UTC day, the share of its events that had been delivered by its end and a week on.
+
+    It tells how far a morning dashboard of the day before can be trusted. Events are told apart by
+    user, session, place in the session and time, so that a resent one does not count as late.
+    """
+    lag = F.datediff("log_date", utc_day("ts"))
+    return (
+        log.where(all_present("ts"))
+        .groupBy("userid", "sessionid", "iteminsession", "ts")
+        .agg(F.min("log_date").alias("log_date"), (F.count("*") - 1).alias("repeats"))
+        .groupBy(utc_day("ts").alias("event_date"))
+        .agg(
+            F.count("*").alias("events"),
+            F.sum("repeats").alias("repeats"),
+            F.avg(flag(lag <= 0)).alias("share_same_day"),
+            F.avg(flag(lag <= 7)).alias("share_within_week"),
+            F.max(lag).alias("longest_lag_days"),
+        )
+    )

@@ -82,8 +82,10 @@ def _examples(matches: DataFrame, player_snapshots: DataFrame, team_snapshots: D
             (F.col("scored").cast("long") - F.col("conceded")).alias("margin"),
         )
     )
-    team_days = with_tactics(_form(sides), team_snapshots, *_TACTICS)
-    strength = lineup_strength(matches, player_snapshots).drop("team_api_id")
+    # A snapshot of match day may have been taken after the match, so the day before counts.
+    eves = _form(sides).withColumn("day", F.date_sub("day", 1))
+    team_days = with_tactics(eves, team_snapshots, *_TACTICS).withColumn("day", F.date_add("day", 1))
+    strength = lineup_strength(matches, player_snapshots, days_before=1).drop("team_api_id")
     known = F.struct("margin", "form", "mean_rating", "rated", *_TACTICS)
     paired = (
         sides.join(team_days, ["team_api_id", "day"])

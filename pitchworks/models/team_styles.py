@@ -64,7 +64,7 @@ def _centres(profiles: DataFrame, clusters: int, restarts: int) -> list[list[flo
     vectors = profiles.select(feature_vector(STYLE_SCORES))
     fits = concurrently(
         profiles.sparkSession,
-        [partial(KMeans(k=clusters, seed=SEED + run).fit, vectors) for run in range(restarts)],
+        [partial(KMeans(k=clusters, maxIter=100, tol=1e-9, seed=SEED + run).fit, vectors) for run in range(restarts)],
     )
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]

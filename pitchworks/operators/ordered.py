@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchworks.functions.columns import ColumnLike, all_present, flag, record
-from pitchworks.operators.reshape import side_by_side, union_all
+from pitchworks.operators.reshape import union_all
 from pitchworks.operators.skew import hot_key_rows, hot_keys, split_hot_keys
 from pitchworks.session import checkpoint
 
@@ -29,8 +29,19 @@ _Windowed = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
 def _per_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], compute: _Windowed) -> DataFrame:
-    """Compute within slices. The cuts come from a sample, so a checkpoint holds them still."""
-    sliced = side_by_side(rows, *keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    """Compute within slices. The cuts come from a sample, so a checkpoint holds them still.
+
+    `rows` must come in the same order when a task is retried, as those of a checkpoint do, because
+    a row's place decides on which side of a cut among equal rows it falls.
+    """
+    # A fixed number: adaptive execution would merge slices of copies, which compress to nothing.
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = (
+        rows.withColumn(_SLICE, F.monotonically_increasing_id())
+        .repartitionByRange(count, *keys, *order, _SLICE)
+        .withColumn(_SLICE, F.spark_partition_id())
+        .repartitionById(count, _SLICE)
+    )
     return checkpoint(compute(sliced, Window.partitionBy(*keys, _SLICE).orderBy(*order)))
 
 
@@ -225,7 +236,7 @@ def _by_period(probes: DataFrame, history: DataFrame, keys: list[str], time: str
 
 
 def _by_timeline(probes: DataFrame, history: DataFrame, keys: list[str], time: str) -> DataFrame:
-    timeline = union_all([probes.withColumn("_is_probe", F.lit(True)), history])
+    timeline = checkpoint(union_all([probes.withColumn("_is_probe", F.lit(True)), history]))
     known = F.last("_state", ignorenulls=True)
     sliced = _per_slice(
         timeline,

@@ -6,11 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchworks.football import standings
 from pitchworks.football.games import TEAM_IDS
-from pitchworks.football.standings import input_faults
+from pitchworks.football.inputs import standings_input
 from pitchworks.football.tables import schedule_gaps
-from pitchworks.listening import star
+from pitchworks.listening import incremental, star
 from pitchworks.listening.inputs import star_input
+from pitchworks.plans.loads import set_aside_name
 from pitchworks.quality import checks, profiles
 from pitchworks.quality.checks import ForeignKey
 from pitchworks.schemas import (
@@ -22,11 +24,14 @@ from pitchworks.schemas import (
     PLAYER,
     PLAYER_ATTRIBUTES,
     PLAYER_SLOTS,
+    POINTS,
+    STAGING_EVENTS,
     TEAM,
     TEAM_ATTRIBUTES,
     TableSpec,
 )
 from pitchworks.sources.parquet import named_sources, sources
+from pitchworks.sources.warehouse import Warehouse
 
 FOOTBALL_LINKS = (
     ForeignKey(LEAGUE.name, ["country_id"], COUNTRY.name, "id"),
@@ -77,7 +82,7 @@ def check_references(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_standings_input(spark: SparkSession, folder: str) -> DataFrame:
     """Every match that would stop a strict standings run, with each reason."""
-    return input_faults(*sources(spark, folder, MATCH, TEAM))
+    return standings.input_faults(*sources(spark, folder, MATCH, TEAM))
 
 
 def check_schedule(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,6 +90,19 @@ def check_schedule(spark: SparkSession, folder: str) -> DataFrame:
     return schedule_gaps(*sources(spark, folder, MATCH))
 
 
+def check_points_table(spark: SparkSession, folder: str, season_prefix: str | None = None) -> DataFrame:
+    """Whether each league season of the points table adds up, and how many matches it leaves out."""
+    warehouse = Warehouse(spark)
+    inputs = standings_input(spark, folder, season_prefix)
+    standings.write_points(warehouse, *inputs, season_prefix, with_league_id=True)
+    return standings.balance(warehouse.read(POINTS.name), warehouse.read(set_aside_name(POINTS.name)))
+
+
+def log_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete each day's events were at the end of that day and a week later."""
+    return incremental.delivery_lag(*sources(spark, folder, STAGING_EVENTS))
+
+
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, blanks and distinct values in every column of the football tables."""
     return profiles.null_profile(spark, named_sources(spark, folder, *FOOTBALL_EXPORTS))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pitchworks.football.queries_sql import GAMES
+from pitchworks.football.queries_sql import GAMES, standings_steps
 from pitchworks.functions.expected_sql import has_text, loaded_text
 from pitchworks.listening.queries_sql import STAR
 from pitchworks.schemas import (
@@ -105,6 +105,25 @@ CHECK_SCHEDULE = f"""
            count(*) FILTER (late AND side = 'home') AS postponed
     FROM marked GROUP BY 1, 2"""
 
+CHECK_POINTS_TABLE = f"""
+    WITH {standings_steps("football_match", "")}
+    SELECT m.league_id, m.season, count(DISTINCT team_name_stats) AS teams,
+           count(id) // 2 AS counted_matches, exported - counted_matches AS set_aside_matches,
+           count(*) FILTER (outcome = 'W') AS w, count(*) FILTER (outcome = 'L') AS l,
+           coalesce(sum(goal_scored), 0)::BIGINT AS gf, coalesce(sum(goal_conceded), 0)::BIGINT AS ga,
+           w = l AND gf = ga AS balanced
+    FROM (SELECT league_id, season, count(*) AS exported FROM season_matches GROUP BY ALL) m
+    LEFT JOIN team_rows USING (league_id, season) GROUP BY 1, 2, exported"""
+
+LOG_DELIVERY_LAG = """
+    SELECT event_date, count(*) AS events, sum(deliveries - 1)::BIGINT AS repeats,
+           avg((log_date <= event_date)::INTEGER) AS share_same_day,
+           avg((log_date <= event_date + 7)::INTEGER) AS share_within_week,
+           max(log_date - event_date)::INTEGER AS longest_lag_days
+    FROM (SELECT epoch_ms(ts)::DATE AS event_date, min(log_date) AS log_date, count(*) AS deliveries
+          FROM staging_events WHERE ts IS NOT NULL GROUP BY userid, sessionid, iteminsession, ts)
+    GROUP BY 1"""
+
 NULL_PROFILE = _UNION.join(
     f"""SELECT '{spec.name}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
                count(*) - count({name}) AS "nulls",

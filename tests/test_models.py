@@ -67,7 +67,7 @@ def test_outcome_forecasts_beat_the_training_shares_without_seeing_ahead(spark,
     matches, players, teams = sources(spark, folders["sample"], MATCH, PLAYER_ATTRIBUTES, TEAM_ATTRIBUTES)
     rewritten = F.when(parse_day("date") >= last_day, 9).otherwise(0) + F.col("away_team_goal")
     altered = match_outcome.forecast_outcomes(
-        matches.withColumn("away_team_goal", rewritten), players.where(parse_day("date") <= last_day), teams
+        matches.withColumn("away_team_goal", rewritten), *(snapshots.where(parse_day("date") < last_day) for snapshots in (players, teams))
     )
     early = [row[1] for row in sql(f"{home_games} AND day BETWEEN '2015-07-01' AND '{last_day}'")]
     before, after = (frame.set_index("match_id").p_home[early] for frame in (rows, altered.rows.toPandas()))
