@@ -88,7 +88,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = dict(args.set)
     for name, value in settings.items():
         if name not in parameters:
-            raise SystemExit(f"{args.name} takes {', '.join(list(parameters)[2:]) or 'no settings'}, not {name}")
+            known = ", ".join(list(parameters)[2:]) or "no settings"
+            raise SystemExit(f"{args.name} takes {known}, not {name}")
         if value is not None and parameters[name].annotation.startswith("str"):
             settings[name] = str(value)
     rows = query(spark, args.tables, **settings)
@@ -119,7 +120,9 @@ def _set_up_listening(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh_listening(spark: SparkSession, args: argparse.Namespace) -> None:
     reload = args.dimensions == "reload"
-    refresh_listening(spark, args.input, args.target, reload, csv_format=_csv_format(args), strict=args.strict)
+    refresh_listening(
+        spark, args.input, args.target, reload, csv_format=_csv_format(args), strict=args.strict
+    )
 
 
 def _stage_players(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -169,7 +172,9 @@ def _parser() -> argparse.ArgumentParser:
     football.add_argument("--take-over", action="store_true", help="the active run is known to be dead")
 
     command("set-up-listening", _set_up_listening, "create the listening tables", target)
-    listening = command("refresh-listening", _refresh_listening, "load the listening star", files, csv, strict)
+    listening = command(
+        "refresh-listening", _refresh_listening, "load the listening star", files, csv, strict
+    )
     listening.add_argument("--dimensions", choices=("reload", "append"), default="reload")
 
     command("stage-players", _stage_players, "load player files that have no bad record", files, csv)

@@ -17,6 +17,7 @@ from pitchworks.functions.cleansing import as_loaded, truncate_bytes
 from pitchworks.functions.dates import week_block
 from pitchworks.operators.joins import broadcast_if_few, matching, not_matching
 from pitchworks.operators.reshape import latest, once_per_id
+from pitchworks.plans.loads import partition_sizes
 from pitchworks.schemas import MATCH_CORE
 from pitchworks.session import checkpoint
 from pitchworks.sources.batches import pending_batches
@@ -96,7 +97,7 @@ class MatchStore:
         it again completes the summaries.
         """
         changes = checkpoint(self._changes(messages))
-        years = dict(changes.groupBy(SEASON_YEAR).count().collect())
+        years = partition_sizes(changes, SEASON_YEAR)
         touched = broadcast_if_few(_with_season_key(changes), sum(years.values()))
         winners = changes.where("is_new").drop("is_new")
         current = not_matching(self._matches.read(years), touched, ["id"]).unionByName(winners)

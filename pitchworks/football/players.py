@@ -76,7 +76,8 @@ def current_profiles(players: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def age_curve(players: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The mean and exact median rating at each age in completed years."""
-    ratings = once_per_id(_rated(snapshots), "player_api_id", "day", "overall_rating")
+    observation = ["player_api_id", "day", "overall_rating"]
+    ratings = once_per_id(_rated(snapshots), *observation).groupBy(observation).count()
     born = F.min_by(parse_day("birthday"), "id")
     before_birthday = F.expr("(month(day), dayofmonth(day)) < (month(born), dayofmonth(born))")
     age = F.year("day") - F.year("born") - flag(before_birthday)
@@ -84,7 +85,7 @@ def age_curve(players: DataFrame, snapshots: DataFrame) -> DataFrame:
         lookup(ratings, players, ["player_api_id"], "inner", born=born)
         .where(F.col("day") >= F.col("born"))
         .groupBy(age.alias("age"), "player_api_id", "overall_rating")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     # Apart, because beside a distinct count Spark would keep one histogram per player.
     headcount = counted.groupBy("age").agg(

@@ -16,10 +16,11 @@ from pitchworks.football.games import TEAM_IDS, TEAM_SEASON, dated_matches, game
 from pitchworks.football.odds import by_result
 from pitchworks.functions.columns import record
 from pitchworks.operators.graph import connected_components
-from pitchworks.operators.joins import lookup, matching, not_matching
+from pitchworks.operators.joins import lookup
 from pitchworks.operators.linear import conjugate_gradient
 from pitchworks.operators.ordered import number_rows
 from pitchworks.operators.reshape import latest, union_all
+from pitchworks.operators.skew import hot_keys
 from pitchworks.session import checkpoint
 
 # The most rows that are rated within one task.
@@ -42,12 +43,12 @@ def _independent_groups(
     components. Returns the rows of the groups within the limit, and those of the others with
     `group_rows`, if there are any.
     """
-    crowded = checkpoint(links.groupBy("league_id").count().where(F.col("count") > limit))
+    crowded = hot_keys(links, ["league_id"], limit)
     whole_leagues = links.withColumn("group", F.lit(0).cast("long"))
-    if crowded.isEmpty():
+    if crowded is None:
         return whole_leagues, None
 
-    large = matching(links, crowded, ["league_id"])
+    large = links.join(crowded, "league_id", "left_semi")
     components = connected_components(large.select(*map(_league_team, ends)).toDF("a", "b"))
     roots = components.select("node.*", "component.team_api_id").toDF("league_id", ends[0], "group")
     parts = large.join(roots, ["league_id", ends[0]], "left").withColumn(
@@ -55,7 +56,7 @@ def _independent_groups(
     )
     parts = checkpoint(lookup(parts, parts, _GROUP, group_rows=F.count("*")))
     fits = F.col("group_rows") <= limit
-    small = not_matching(whole_leagues, crowded, ["league_id"]).unionByName(
+    small = whole_leagues.join(crowded, "league_id", "left_anti").unionByName(
         parts.where(fits).drop("group_rows")
     )
     return small, None if parts.where(~fits).isEmpty() else parts.where(~fits)

@@ -6,7 +6,6 @@ Each view runs the job's own code over all seasons and stops after the step that
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchworks.football import standings
 from pitchworks.football.inputs import standings_input

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -52,6 +53,16 @@ def bucket_of(buckets: Column | int, *values: ColumnLike) -> Column:
     return F.pmod(F.xxhash64(*values), F.lit(buckets)).cast("int")
 
 
+def fingerprint(names: Iterable[str]) -> Column:
+    """A 128-bit hash that stands in for whole rows when they are compared, with nulls equal.
+
+    Among a trillion different rows, the chance that any two share it is about 1e-15.
+    """
+    # The hash function skips nulls, so it is also told which columns are null.
+    values = ", ".join(f"{name}, isnull({name})" for name in map(quoted, names))
+    return F.expr(f"named_struct('high', xxhash64(1, {values}), 'low', xxhash64(2, {values}))")
+
+
 def labels_where(**conditions: Column) -> Column:
     """An array of the names of the conditions that hold, in the order given."""
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

@@ -65,6 +65,7 @@ def heavy_tracks(events: DataFrame, share: float = 0.002) -> DataFrame:
     return (
         plays.groupBy(F.when(F.col("code").isin(nominees), F.struct(*TRACK)).alias("track"))
         .agg(F.count("*").alias("plays"))
+        # One row per nominee is left, so this window is small.
         .withColumn("total_plays", F.sum("plays").over(Window.partitionBy()))
         .where(all_present("track") & (F.col("plays") / F.col("total_plays") >= share))
         .select("track.*", "plays", "total_plays")

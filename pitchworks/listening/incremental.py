@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchworks.functions.cleansing import as_loaded
-from pitchworks.functions.columns import all_present, bucket_of, flag
+from pitchworks.functions.columns import all_present, bucket_of, fingerprint, flag
 from pitchworks.functions.dates import month_end, utc_day
 from pitchworks.listening import star
 from pitchworks.operators.joins import not_matching
-from pitchworks.plans.loads import load_table, set_aside_name, touched_partitions, upsert
+from pitchworks.plans.loads import load_table, partition_sizes, set_aside_name, upsert
 from pitchworks.schemas import STAGING_EVENTS, USERS
 from pitchworks.session import checkpoint
 from pitchworks.sources.batches import pending_batches
@@ -29,6 +29,9 @@ USER_BUCKETS = 16
 # Which of a user's plays describes the user: the last in this order.
 _USER_ORDER = ["last_ts", "iteminsession", "level", "first_name", "last_name", "gender"]
 
+# The event columns that a fact row is made of.
+_FACT_INPUT = "page ts userid sessionid level artist song length location useragent".split()
+
 # Maps log_date to the delivery that it belongs to.
 Period = Callable[[str], Column]
 
@@ -65,7 +68,7 @@ def upsert_users(warehouse: Warehouse, log: DataFrame, period: Period = F.col) -
 class DailySongplays:
     """The play fact, partitioned by `play_date`, in which a resent event counts once.
 
-    Each row keeps a digest of its event. A resent event has the time of the original, so a batch
+    Each row keeps a fingerprint of its event. A resent event has the time of the original, so a batch
     is compared only with the days that it touches, and no event is ever too late.
     """
 
@@ -73,9 +76,9 @@ class DailySongplays:
         self.fact = warehouse.table(DAILY_SONGPLAYS, "play_date")
         self.set_aside = warehouse.table(set_aside_name(DAILY_SONGPLAYS))
         self._catalogue = catalogue
-        nothing = _distinct_plays(warehouse.spark.createDataFrame([], STAGING_EVENTS.source_schema))
-        self.fact.create(self._fact_rows(nothing).schema)
-        self.set_aside.create(nothing.schema)
+        no_events = warehouse.spark.createDataFrame([], STAGING_EVENTS.source_schema)
+        self.fact.create(self._fact_rows(_distinct_events(no_events, _FACT_INPUT)).schema)
+        self.set_aside.create(_distinct_events(no_events, STAGING_EVENTS.columns).schema)
 
     def catch_up(self, log: DataFrame, period: Period = F.col) -> None:
         """Add the deliveries that came after the last one added."""
@@ -84,31 +87,27 @@ class DailySongplays:
 
     def add(self, events: DataFrame, position: Position = None) -> None:
         """Append the plays that are not stored yet. Adding a batch again changes nothing."""
-        plays = checkpoint(_distinct_plays(events))
-        unusable = plays.where(~star.is_identifiable())
+        plays = events.where(star.is_play())
+        unusable = _distinct_events(plays.where(~star.is_identifiable()), STAGING_EVENTS.columns)
         self.set_aside.append(not_matching(unusable, self.set_aside.read(), ["event_key"]))
 
         usable = plays.where(star.is_identifiable())
-        stored = self.fact.read(touched_partitions(usable, "play_date"))
-        rows = self._fact_rows(not_matching(usable, stored, ["event_key"]))
+        days = partition_sizes(usable, utc_day("ts"))
+        new = not_matching(_distinct_events(usable, _FACT_INPUT), self.fact.read(days), ["event_key"])
         # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-        self.fact.append(rows.hint("rebalance", "play_date"), position)
+        self.fact.append(self._fact_rows(new).hint("rebalance", "play_date"), position)
+        for table in (self.fact, self.set_aside):
+            table.compact()
 
     def _fact_rows(self, plays: DataFrame) -> DataFrame:
-        carried = ("event_key", "log_date", "play_date")
-        return star.songplays(as_loaded(plays), self._catalogue, *carried)
+        dated = as_loaded(plays).withColumn("play_date", utc_day("ts"))
+        return star.songplays(dated, self._catalogue, "event_key", "log_date", "play_date")
 
 
-def _distinct_plays(events: DataFrame) -> DataFrame:
-    """Each play once, with its earliest `log_date`, its `play_date` and its digest `event_key`."""
-    fields = STAGING_EVENTS.columns
-    return (
-        events.where(star.is_play())
-        .groupBy(fields)
-        .agg(F.min("log_date").alias("log_date"))
-        .withColumn("event_key", F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256)))
-        .withColumn("play_date", utc_day("ts"))
-    )
+def _distinct_events(events: DataFrame, columns: list[str]) -> DataFrame:
+    """Each event once: `event_key` over all of its log fields, `columns`, and its first `log_date`."""
+    key = fingerprint(STAGING_EVENTS.columns).alias("event_key")
+    return events.groupBy(key, *columns).agg(F.min("log_date").alias("log_date"))
 
 
 def daily_load_report(fact: DataFrame) -> DataFrame:

@@ -62,10 +62,8 @@ def _centres(profiles: DataFrame, clusters: int, restarts: int) -> list[list[flo
     if clusters == 1:
         return [list(profiles.agg(*map(F.avg, STYLE_SCORES)).first())]
     vectors = profiles.select(feature_vector(STYLE_SCORES))
-    fits = concurrently(
-        profiles.sparkSession,
-        [partial(KMeans(k=clusters, maxIter=100, tol=1e-9, seed=SEED + run).fit, vectors) for run in range(restarts)],
-    )
+    tries = [KMeans(k=clusters, maxIter=100, tol=1e-9, seed=SEED + run) for run in range(restarts)]
+    fits = concurrently(profiles.sparkSession, [partial(k_means.fit, vectors) for k_means in tries])
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 

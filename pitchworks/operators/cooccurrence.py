@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchworks.functions.columns import bucket_of
-from pitchworks.operators.joins import lookup
 from pitchworks.operators.ranking import top_k
 from pitchworks.session import checkpoint
 
@@ -36,18 +35,14 @@ def top_companions(
     baskets = checkpoint(
         members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     )
-    largest = [F.desc("size"), "basket"]
-    giants = baskets.where(F.col("size") > tile_items).orderBy(largest).limit(MAX_GIANTS)
+    largest = baskets.where(F.col("size") > tile_items).orderBy(F.desc("size"), "basket").limit(MAX_GIANTS)
+    numbered = largest.select(F.posexplode(F.collect_list("basket")).alias("at", "basket"))
+    giants = F.broadcast(checkpoint(numbered))
 
-    ordinary = members.join(baskets.join(giants, "basket", "left_anti"), "basket")
-    pairs = _pair_counts(ordinary, tile_items)
+    pairs = _pair_counts(members.join(giants, "basket", "left_anti").join(baskets, "basket"), tile_items)
     if not giants.isEmpty():
-        bits = giants.select("basket", (F.row_number().over(Window.orderBy(largest)) - 1).alias("at"))
-        masks = (
-            members.join(F.broadcast(bits), "basket")
-            .groupBy("item")
-            .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("mask"))
-        )
+        mask = F.bit_or(F.expr("shiftleft(1L, at)"))
+        masks = members.join(giants, "basket").groupBy("item").agg(mask.alias("mask"))
         pairs = _with_giants(pairs, checkpoint(masks), top)
 
     strong = pairs.where(F.col("shared") >= min_shared)

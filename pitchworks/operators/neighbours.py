@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchworks.functions.columns import bucket_of
-from pitchworks.operators.joins import lookup
 from pitchworks.operators.ranking import top_k
 from pitchworks.session import checkpoint
 
-# Bounds the broadcast: this many centres of a few dozen doubles are some 10 MB.
+# Bounds both broadcasts, which hold one row per cell: some 10 MB for vectors of a few dozen doubles.
 MAX_CELLS = 32_768
 MIN_CELL_POINTS = 256
 
@@ -75,7 +74,8 @@ def _tiles(visits: DataFrame, tile_points: int) -> DataFrame:
     def strips(members: Column) -> Column:
         return F.greatest(F.ceil(F.count_if(members) / tile_points), F.lit(1)).cast("int")
 
-    sized = lookup(visits, visits, ["cell"], rows=strips(resident), columns=strips(~resident))
+    grids = visits.groupBy("cell").agg(strips(resident).alias("rows"), strips(~resident).alias("columns"))
+    sized = visits.join(F.broadcast(grids), "cell")
     own = bucket_of(F.when(resident, F.col("rows")).otherwise(F.col("columns")), "point")
     crossed = F.when(resident, F.col("columns")).otherwise(F.col("rows"))
     return sized.withColumn("other", F.explode(F.sequence(F.lit(0), crossed - 1))).select(

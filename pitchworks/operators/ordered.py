@@ -73,8 +73,12 @@ def _before(window: WindowSpec) -> WindowSpec:
 
 
 def _with_carry(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], carry: Column) -> DataFrame:
-    """Add `_carry`, an expression over the one summary row of each key and slice."""
-    return rows.join(summaries.select(*keys, _SLICE, carry.alias("_carry")), [*keys, _SLICE], "left")
+    """Add `_carry`, an expression over the one summary row of each key and slice.
+
+    Slices are ranges, so the broadcast holds at most `MAX_HOT_KEYS` rows plus one per slice.
+    """
+    carried = summaries.select(*keys, _SLICE, carry.alias("_carry"))
+    return rows.join(F.broadcast(carried), [*keys, _SLICE], "left")
 
 
 def running_totals(
@@ -228,7 +232,9 @@ def _by_period(probes: DataFrame, history: DataFrame, keys: list[str], time: str
     # Partitioned by a struct, so that the join gets its own shuffle, in which skew can be split.
     until = F.lead(time).over(Window.partitionBy(F.struct(*keys)).orderBy(time))
     periods = history.select(
-        *(F.col(key).alias(f"_{key}") for key in keys), F.col(time).alias("_from"), until.alias("_until"), "_state"
+        *(
+            F.col(key).alias(f"_{key}") for key in keys
+        ), F.col(time).alias("_from"), until.alias("_until"), "_state"
     )
     within = (F.col(time) >= F.col("_from")) & (F.isnull("_until") | (F.col(time) < F.col("_until")))
     same_key = [F.col(key) == F.col(f"_{key}") for key in keys]

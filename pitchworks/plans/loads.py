@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pitchworks.functions.columns import all_present, quoted
+from pitchworks.functions.columns import ColumnLike, all_present, quoted
+from pitchworks.operators.joins import broadcast_if_few
 from pitchworks.operators.reshape import in_order, latest
 from pitchworks.quality.checks import not_null_report, require_not_null
 from pitchworks.schemas import TableSpec
@@ -60,9 +61,9 @@ def load_table(
     store(warehouse.table(spec.name), rows.where(complete), reload, position)
 
 
-def touched_partitions(rows: DataFrame, column: str) -> list:
-    """The partitions that rows fall in. There are few: they are days, years or hash buckets."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+def partition_sizes(rows: DataFrame, partition: ColumnLike) -> dict:
+    """How many rows fall in each partition. There are few: they are days, years or hash buckets."""
+    return dict(rows.groupBy(partition).count().collect())
 
 
 def upsert(
@@ -76,16 +77,18 @@ def upsert(
     """Keep each key's last row in `order`, stored or new, and add up its `counters`.
 
     The table's partition column must follow from the keys. Only the partitions that the rows fall
-    in are read and rewritten.
+    in are rewritten, and a small batch shuffles none of their other rows.
     """
     if table.has_applied(position):
         return
     sums = {name: name for name in counters}
     changes = checkpoint(latest(rows, keys, order, sums))
-    touched = touched_partitions(changes, table.partition_by)
+    touched = partition_sizes(changes, table.partition_by)
     table.create(changes.schema)
-    merged = latest(table.read(touched).unionByName(changes), keys, order, sums)
-    table.replace_partitions(merged.hint("rebalance", table.partition_by), touched, position)
+    stored, changed = table.read(touched), broadcast_if_few(changes.select(*keys), sum(touched.values()))
+    kept, rivals = (stored.join(changed, list(keys), how) for how in ("left_anti", "left_semi"))
+    merged = latest(rivals.unionByName(changes), keys, order, sums).hint("rebalance", table.partition_by)
+    table.replace_partitions(kept.unionByName(merged), touched, position)
 
 
 def by_position(

@@ -10,7 +10,7 @@ from pitchworks.operators.skew import spread
 from pitchworks.schemas import PLAYER
 from pitchworks.session import checkpoint
 from pitchworks.sources.csv import STANDARD_CSV, CsvFormat
-from pitchworks.sources.deliveries import judge_delivered, judge_raw, read_deliveries
+from pitchworks.sources.deliveries import read_deliveries, vet_delivered, vet_raw
 from pitchworks.sources.warehouse import Warehouse
 
 DELIVERED_PLAYERS = "delivered_players"
@@ -24,9 +24,9 @@ def stage_player_files(
 ) -> None:
     """Load every file in `landing` that has no bad record, and list the others with the cause."""
     records = read_deliveries(warehouse.spark.read, landing, PLAYER.schema, csv_format)
-    judged = checkpoint(judge_delivered(records, PLAYER.schema).drop("split", "raw_record"))
+    vetted = checkpoint(vet_delivered(records, PLAYER.schema).drop("split", "raw_record"))
     rejected = (
-        judged.where(F.isnotnull("reason"))
+        vetted.where(F.isnotnull("reason"))
         .groupBy("file_name")
         .agg(
             F.count_if(F.col("reason") == "field_count").alias("bad_field_counts"),
@@ -34,7 +34,7 @@ def stage_player_files(
         )
     )
     warehouse.table(REJECTED_FILES).replace(rejected)
-    accepted = not_matching(judged, warehouse.read(REJECTED_FILES), ["file_name"])
+    accepted = not_matching(vetted, warehouse.read(REJECTED_FILES), ["file_name"])
     warehouse.table(DELIVERED_PLAYERS).replace(accepted.select("file_name", *PLAYER.columns))
 
 
@@ -44,11 +44,11 @@ def sort_player_records(warehouse: Warehouse, records: DataFrame) -> None:
     `records` has `file_name`, `record_no` (1 is the header) and `raw_record`.
     """
     data = spread(records).where(F.col("record_no") != 1).select("file_name", "record_no", "raw_record")
-    judged = checkpoint(judge_raw(data, PLAYER.schema))
+    vetted = checkpoint(vet_raw(data, PLAYER.schema))
     bad = F.isnotnull("reason")
     warehouse.replace_all(
         {
-            QUARANTINE: judged.where(bad).select(_QUARANTINE_COLUMNS),
-            DELIVERED_PLAYERS: judged.where(~bad).select("file_name", *PLAYER.columns),
+            QUARANTINE: vetted.where(bad).select(_QUARANTINE_COLUMNS),
+            DELIVERED_PLAYERS: vetted.where(~bad).select("file_name", *PLAYER.columns),
         }
     )

@@ -7,6 +7,9 @@ from pitchworks.schemas import ID, PLAYER, TEXT, WHOLE_NUMBER
 
 _FIELD = r'("(?:[^"]|"")*"|[^",\r\n]*)'
 _RECORD = "^" + ",".join([_FIELD] * len(PLAYER.columns)) + "$"
+_RAW_FIELDS = ", ".join(
+    f"regexp_extract(raw_record, '{_RECORD}', {at + 1})" for at in range(len(PLAYER.columns))
+)
 
 _PARSERS = {
     TEXT: loaded_text,
@@ -20,14 +23,14 @@ _FAULTS = " ".join(
 )
 
 # Every data record with its loaded values, and its reason and column if it is bad.
-JUDGED_RECORDS = f"""
+VETTED_RECORDS = f"""
     (SELECT *, {_VALUES}, CASE {_FAULTS} END AS column_name,
             CASE WHEN NOT regexp_matches(raw_record, '{_RECORD}') THEN 'field_count'
                  WHEN column_name IS NOT NULL THEN 'bad_number' END AS reason
      FROM (SELECT *, [if(field[1] = '"', replace(field[2:-2], '""', '"'), field) FOR field IN found] AS fields
-           FROM (SELECT *, [{", ".join(f"regexp_extract(raw_record, '{_RECORD}', {at})" for at in range(1, 8))}] AS found
+           FROM (SELECT *, [{_RAW_FIELDS}] AS found
                  FROM player_csv WHERE record_no <> 1)))"""
 
 CSV_REJECT_REPORT = f"""
     SELECT file_name, record_no, reason, column_name, raw_record
-    FROM {JUDGED_RECORDS} WHERE reason IS NOT NULL"""
+    FROM {VETTED_RECORDS} WHERE reason IS NOT NULL"""

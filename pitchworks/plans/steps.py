@@ -24,7 +24,7 @@ from pitchworks.schemas import (
     STAGING_SONGS,
     USERS,
 )
-from pitchworks.sources.deliveries import judge_raw
+from pitchworks.sources.deliveries import vet_raw
 from pitchworks.sources.parquet import loaded_sources, named_sources, sources
 from pitchworks.sources.warehouse import Warehouse
 
@@ -56,8 +56,8 @@ def truncate_columns(spark: SparkSession, folder: str) -> DataFrame:
 def coerce_types(spark: SparkSession, folder: str) -> DataFrame:
     """The good delivered player records, turned from text into their declared types."""
     [records] = sources(spark, folder, PLAYER_RECORDS)
-    judged = judge_raw(records.where(F.col("record_no") != 1), PLAYER.schema)
-    return judged.where(F.isnull("reason")).select("record_id", *PLAYER.columns)
+    vetted = vet_raw(records.where(F.col("record_no") != 1), PLAYER.schema)
+    return vetted.where(F.isnull("reason")).select("record_id", *PLAYER.columns)
 
 
 def sql_source(spark: SparkSession, folder: str, query: str = RESULTS_QUERY) -> DataFrame:

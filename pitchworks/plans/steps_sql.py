@@ -5,7 +5,7 @@ from __future__ import annotations
 from pitchworks.football.steps_sql import DROP_COLUMNS
 from pitchworks.functions.expected_sql import non_blank, truncated
 from pitchworks.listening.queries_sql import DIM_ARTISTS, FACT_SONGPLAYS, STAR
-from pitchworks.plans.queries_sql import JUDGED_RECORDS
+from pitchworks.plans.queries_sql import VETTED_RECORDS
 from pitchworks.schemas import (
     EVENT_KINDS,
     FOOTBALL_TABLES,
@@ -36,7 +36,7 @@ TRUNCATE_COLUMNS = f"""
     SELECT id, {", ".join(f"{truncated(kind)} AS {kind}" for kind in EVENT_KINDS)}
     FROM football_match"""
 COERCE_TYPES = f"""
-    SELECT record_id, {", ".join(PLAYER.columns)} FROM {JUDGED_RECORDS} WHERE reason IS NULL"""
+    SELECT record_id, {", ".join(PLAYER.columns)} FROM {VETTED_RECORDS} WHERE reason IS NULL"""
 
 SQL_SOURCE = "SELECT id, season, stage, home_team_goal, away_team_goal FROM football_match"
 INSERT_SELECT = f"""

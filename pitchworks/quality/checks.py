@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchworks.functions.cleansing import has_text
-from pitchworks.functions.columns import all_present, quoted, record
+from pitchworks.functions.columns import all_present, fingerprint, record
 from pitchworks.operators.reshape import literal_rows, once_per_id, union_all
 from pitchworks.schemas import TableSpec
 
@@ -73,7 +73,7 @@ def repeated_keys(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -
     """Every non-blank value that several rows hold in a declared key.
 
     `versions` counts the different whole rows among them, so it is 1 for plain copies. Only the
-    key and a hash of the row are shuffled, and all tables share those shuffles.
+    key and a fingerprint of the row are shuffled, and all tables share those shuffles.
     """
     keyed = union_all(_key_values(tables[spec.name], spec) for spec in specs)
     return (
@@ -86,17 +86,11 @@ def repeated_keys(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -
 
 def _key_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
     keys = (record(column_name=F.lit(key), key_value=F.col(key).cast("string")) for key in spec.keys)
-    return rows.select(_row_hash(rows).alias("content"), F.array(*keys).alias("keys")).select(
+    return rows.select(fingerprint(rows.columns).alias("content"), F.array(*keys).alias("keys")).select(
         F.lit(spec.name).alias("table_name"), F.inline("keys"), "content"
     )
 
 
-def _row_hash(rows: DataFrame) -> Column:
-    """The hash function skips nulls, so it is also told which columns are null."""
-    values = ", ".join(f"{name}, isnull({name})" for name in map(quoted, rows.columns))
-    return F.expr(f"xxhash64({values})")
-
-
 class ForeignKey(NamedTuple):
     """Columns of a child table whose ids should occur in one column of a parent table."""
 

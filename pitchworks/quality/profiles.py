@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchworks.functions.cleansing import has_text, loaded_text
-from pitchworks.functions.columns import quoted, total
+from pitchworks.functions.columns import fingerprint, quoted, total
 from pitchworks.operators.reshape import literal_rows, union_all
 
 _DIGEST_LENGTH = 64
@@ -143,38 +143,32 @@ def control_totals(tables: Mapping[str, DataFrame], distinct_rows: bool = False)
     """Totals over all cells of each table, by which a load can be reconciled with its source.
 
     Gives `row_count`, `null_cells`, `text_bytes` and `decimal_sum`. Counting `distinct_rows` as
-    well costs a shuffle of whole rows.
+    well costs a shuffle of one fingerprint per row.
     """
 
     def per_row(table: str, rows: DataFrame) -> DataFrame:
-        def added_up(term: str, kind: type) -> str:
-            names = [quoted(f.name) for f in rows.schema if isinstance(f.dataType, kind)]
-            return " + ".join(["0L", *map(term.format, names)])
-
-        if distinct_rows:
-            counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-        else:
-            counted = rows.withColumn("_copies", F.lit(1))
-        return counted.select(
+        def added_up(term: str, kind: type) -> Column:
+            names = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, kind)]
+            return F.expr(" + ".join(["0L", *map(term.format, names)]))
+
+        return rows.select(
             F.lit(table).alias("table_name"),
-            F.expr(added_up("int(isnull({}))", T.DataType)).alias("nulls"),
-            F.expr(added_up("ifnull(octet_length({}), 0)", T.StringType)).alias("bytes"),
-            F.expr(added_up("ifnull({}, 0)", T.DecimalType)).alias("decimals"),
-            "_copies",
+            added_up("int(isnull({}))", T.DataType).alias("nulls"),
+            added_up("ifnull(octet_length({}), 0)", T.StringType).alias("bytes"),
+            added_up("ifnull({}, 0)", T.DecimalType).alias("decimals"),
+            *([fingerprint(rows.columns).alias("content")] if distinct_rows else []),
         )
 
-    copies = F.col("_copies")
     spark = next(iter(tables.values())).sparkSession
     names = literal_rows(spark, [(table,) for table in tables], "table_name string")
-    totals = (
+    return (
         union_all([names, *(per_row(table, rows) for table, rows in tables.items())])
         .groupBy("table_name")
         .agg(
-            total(copies).alias("row_count"),
-            F.count(copies).alias("distinct_rows"),
-            total(copies * F.col("nulls")).alias("null_cells"),
-            total(copies * F.col("bytes")).alias("text_bytes"),
-            total(copies * F.col("decimals")).cast("decimal(38,0)").alias("decimal_sum"),
+            F.count("nulls").alias("row_count"),
+            *([F.count_distinct("content").alias("distinct_rows")] if distinct_rows else []),
+            total("nulls").alias("null_cells"),
+            total("bytes").alias("text_bytes"),
+            total("decimals").cast("decimal(38,0)").alias("decimal_sum"),
         )
     )
-    return totals if distinct_rows else totals.drop("distinct_rows")

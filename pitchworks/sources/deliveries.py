@@ -1,4 +1,4 @@
-"""Delivered CSV files, judged record by record so that bad ones can be set aside."""
+"""Delivered CSV files, vetted record by record so that bad ones can be set aside."""
 
 from __future__ import annotations
 
@@ -49,21 +49,21 @@ def _delivery_name(url: Column) -> Column:
     )
 
 
-def judge_delivered(records: DataFrame, schema: T.StructType) -> DataFrame:
-    """Judge what `read_deliveries` read. Adds `raw_record`, the fields written out as CSV."""
+def vet_delivered(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """Vet what `read_deliveries` read. Adds `raw_record`, the fields written out as CSV."""
     written_out = F.to_csv(F.struct(*schema.names), STANDARD_CSV.options())
     fields = records.withColumn("raw_record", F.coalesce("misfit", written_out))
-    return _judge(fields, schema, F.isnull("misfit")).drop("misfit")
+    return _vet(fields, schema, F.isnull("misfit")).drop("misfit")
 
 
-def judge_raw(records: DataFrame, schema: T.StructType) -> DataFrame:
-    """Judge records that are held as one `raw_record` text each."""
+def vet_raw(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """Vet records that are held as one `raw_record` text each."""
     parsed = records.withColumn("_fields", STANDARD_CSV.fields("raw_record", schema))
     fields = parsed.select(*records.columns, "_fields.*")
-    return _judge(fields, schema, STANDARD_CSV.is_record("raw_record", len(schema)))
+    return _vet(fields, schema, STANDARD_CSV.is_record("raw_record", len(schema)))
 
 
-def _judge(fields: DataFrame, schema: T.StructType, well_formed: Column) -> DataFrame:
+def _vet(fields: DataFrame, schema: T.StructType, well_formed: Column) -> DataFrame:
     """Load the text fields and add `reason` and `column_name`, both null for a good record."""
     numbers = {f.name: plain_number(f.name, f.dataType) for f in schema if f.dataType != TEXT}
     texts = {f.name: loaded_text(f.name) for f in schema if f.dataType == TEXT}

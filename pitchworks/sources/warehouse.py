@@ -8,6 +8,7 @@ up the table. Nothing is ever deleted; `Table.folders` tells a retention job wha
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from functools import partial
 
@@ -100,6 +101,12 @@ class Table:
         kept = [folder for folder in current["folders"] if _partition_of(folder) not in dropped]
         self._publish(current, schema, kept + self._write(rows), position)
 
+    def compact(self, max_folders: int = 50) -> None:
+        """Rewrite as one folder each partition that appends have scattered over too many."""
+        counts = Counter(map(_partition_of, self._current()["folders"]))
+        if scattered := [partition for partition, count in counts.items() if count > max_folders]:
+            self.replace_partitions(self.read(scattered), scattered)
+
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write=w{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
@@ -124,7 +131,8 @@ class Table:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """The value in `write=<id>/<column>=<value>`; empty for a table without partitions."""
+    return folder.partition("/")[2].partition("=")[2]
 
 
 class Warehouse:

@@ -13,7 +13,7 @@ from pitchworks.plans.loads import store, upsert
 from pitchworks.schemas import MATCH_FEED, PLAYER
 from pitchworks.session import checkpoint
 from pitchworks.sources.csv import STANDARD_CSV, CsvFormat
-from pitchworks.sources.deliveries import judge_delivered, read_deliveries
+from pitchworks.sources.deliveries import read_deliveries, vet_delivered
 from pitchworks.sources.warehouse import Warehouse
 from pitchworks.streaming.runner import Landing
 
@@ -45,7 +45,7 @@ def start_player_files(
     players = warehouse.table(CURRENT_PLAYERS, "bucket")
     quarantine = warehouse.table(REJECTED_PLAYERS)
     records = read_deliveries(landing.reader(warehouse.spark), landing.path, PLAYER.schema, csv_format)
-    judged = judge_delivered(records, PLAYER.schema).withColumn(
+    vetted = vet_delivered(records, PLAYER.schema).withColumn(
         "reason", F.coalesce("reason", F.when(F.isnull("id"), "no_id"))
     )
 
@@ -54,14 +54,15 @@ def start_player_files(
         batch = checkpoint(batch.withColumn("line", F.monotonically_increasing_id()))
         store(quarantine, _rejected(batch), reload=False, position=number)
         upsert(players, _accepted(batch), ["id"], ["file_name", "split", "line"], number, ["versions"])
+        quarantine.compact()
 
-    players.create(_accepted(judged.withColumn("line", F.lit(0).cast("long"))).schema)
-    quarantine.create(_rejected(judged).schema)
-    return landing.start(judged, warehouse, CURRENT_PLAYERS, apply_batch)
+    players.create(_accepted(vetted.withColumn("line", F.lit(0).cast("long"))).schema)
+    quarantine.create(_rejected(vetted).schema)
+    return landing.start(vetted, warehouse, CURRENT_PLAYERS, apply_batch)
 
 
-def _accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnull("reason")).select(
+def _accepted(vetted: DataFrame) -> DataFrame:
+    return vetted.where(F.isnull("reason")).select(
         *PLAYER.columns,
         "file_name",
         F.lit(1).cast("long").alias("versions"),
@@ -71,5 +72,5 @@ def _accepted(judged: DataFrame) -> DataFrame:
     )
 
 
-def _rejected(judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnotnull("reason")).select("file_name", "reason", "column_name", "raw_record")
+def _rejected(vetted: DataFrame) -> DataFrame:
+    return vetted.where(F.isnotnull("reason")).select("file_name", "reason", "column_name", "raw_record")

@@ -102,7 +102,11 @@ class AwkwardTables:
         return {
             **match,
             **{name: self._mostly(self._pick([3, 3, 7, 10]), chance=0.02) for name in s.COORDINATES},
-            **{name: self._mostly(self._pick(_PLAYERS), [None, 999]) for name in s.PLAYER_SLOTS if match_id % 7},
+            **{
+                name: self._mostly(self._pick(_PLAYERS), [None, 999])
+                for name in s.PLAYER_SLOTS
+                if match_id % 7
+            },
             **{kind: self._markup(kind, self._random.sample(goals, len(goals))) for kind in s.EVENT_KINDS},
             **{name: self._mostly(self._pick([1.5, 2.2, 3.1, 7.0]), odd_odds, 0.3) for name in s.ODDS},
         }
@@ -131,7 +135,9 @@ class AwkwardTables:
         odd_numbers = ["7.0", "NA", '"182,88"', "1e3", "9" * 19, "9" * 18 + ".5", ".5", "5.", "- 1"]
         names = ['"Lo, ""Zib""\nVa"', " pad ", "NA", "slash\\", '""', '" "', "é" * 200, '""""']
         records = []
-        for number, file_name in enumerate(["b.csv", "a+b %41=é.csv", "c.csv", "B.csv", "empty.csv", "d.csv"]):
+        for number, file_name in enumerate(
+            ["b.csv", "a+b %41=é.csv", "c.csv", "B.csv", "empty.csv", "d.csv"]
+        ):
             chance = 0.05 * (number % 2 == 0)
             lines = ["Any,Header"]
             for _ in range(0 if file_name == "empty.csv" else 25):
@@ -141,7 +147,12 @@ class AwkwardTables:
                 line = ",".join([a, b, self._pick(names), c, self._pick(names), d, e])
                 lines.append(self._mostly(line, [line + ",", "1,2", " "], 2 * chance))
             records += [
-                {"record_id": len(records) + at, "file_name": file_name, "record_no": at + 1, "raw_record": line}
+                {
+                    "record_id": len(records) + at,
+                    "file_name": file_name,
+                    "record_no": at + 1,
+                    "raw_record": line,
+                }
                 for at, line in enumerate(lines)
             ]
         return self._random.sample(records, len(records))
@@ -161,7 +172,10 @@ class AwkwardTables:
         pages = ["NextSong"] * 8 + ["Upgrade", "Upgrade", "Submit Upgrade", "Submit Upgrade", "Home"]
         return {
             **dict(zip(("artist", "song", "length"), self._track())),
-            **{name: self._mostly("same", _TEXTS, 0.03) for name in ("firstname", "lastname", "gender", "location")},
+            **{
+                name: self._mostly("same", _TEXTS, 0.03)
+                for name in ("firstname", "lastname", "gender", "location")
+            },
             "iteminsession": self._mostly(self._random.randint(0, 2), chance=0.3),
             "level": self._mostly(self._pick(["free", "paid"]), [*_BLANKS, "Paid", "unknown"]),
             "page": self._mostly(self._pick(pages), [None, "nextsong", "NextSong "]),
@@ -192,15 +206,24 @@ class AwkwardTables:
             {
                 **self._result(self._random.randrange(200, 280)),
                 "feed_id": feed_id,
-                "received_at": start + dt.timedelta(self._random.randrange(100), 0, self._pick([0, 1, 500_000])),
+                "received_at": start + dt.timedelta(
+                    self._random.randrange(100), 0, self._pick([0, 1, 500_000])
+                ),
             }
             for feed_id in range(90)
         ]
         events = [self._event() for _ in range(700)]
         resent = [{**event, "log_date": event["log_date"] + dt.timedelta(90)} for event in events[:40]]
         tables = {
-            "country": [{"id": 1, "name": "Northland"}, {"id": 2, "name": " "}, {"id": 3, "name": "Northland"}],
-            "league": [{"id": at, "country_id": at * at, "name": name} for at, name in enumerate(["Z", "One", "", "One"])],
+            "country": [
+                {"id": 1, "name": "Northland"},
+                {"id": 2, "name": " "},
+                {"id": 3, "name": "Northland"},
+            ],
+            "league": [
+                {"id": at, "country_id": at * at, "name": name}
+                for at, name in enumerate(["Z", "One", "", "One"])
+            ],
             "team": [
                 {"id": at, "team_api_id": team, "team_fifa_api_id": at % 9, "team_long_name": name}
                 for at, (team, name) in enumerate(teams)

@@ -56,7 +56,9 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
 
 
 @contextmanager
-def started_together(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
+def started_together(
+    request: pytest.FixtureRequest, check: Callable[..., None]
+) -> Iterator[dict[str, Future]]:
     """Run `check` with the parameters of every selected test that uses the requesting fixture.
 
     Small Spark jobs mostly wait, so running them side by side shortens the suite severalfold.

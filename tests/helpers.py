@@ -77,7 +77,14 @@ def play(userid: int | None = 1, ts: int | None = NOON, **others) -> dict:
 
 def song(**others) -> dict:
     """The catalogue row that `play` matches."""
-    return {"song_id": "S1", "artist_id": "A1", "artist_name": "Ann", "title": "Echo", "duration": 99.5, **others}
+    return {
+        "song_id": "S1",
+        "artist_id": "A1",
+        "artist_name": "Ann",
+        "title": "Echo",
+        "duration": 99.5,
+        **others,
+    }
 
 
 @contextmanager
@@ -107,7 +114,9 @@ def _stopped(table: str, after_writing: bool) -> Iterator[None]:
         if chosen:
             raise RuntimeError("stopped by the test")
 
-    with patch.object(Table, "replace_partitions", write_or_stop), pytest.raises(Exception, match="stopped by"):
+    with patch.object(Table, "replace_partitions", write_or_stop), pytest.raises(
+        Exception, match="stopped by"
+    ):
         yield
 
 

@@ -45,7 +45,17 @@ def test_halves_go_away_from_zero(evaluate):
 
 
 def test_plain_numbers_are_a_sign_and_digits(evaluate):
-    texts = [" +7 ", "-2.5", "7.0", "1e3", ".5", "9" * 18 + ".5", "9" * 19, "NA", "\N{ARABIC-INDIC DIGIT ONE}"]
+    texts = [
+        " +7 ",
+        "-2.5",
+        "7.0",
+        "1e3",
+        ".5",
+        "9" * 18 + ".5",
+        "9" * 19,
+        "NA",
+        "\N{ARABIC-INDIC DIGIT ONE}",
+    ]
     assert evaluate(cleansing.plain_number("v", ID), texts) == [7] + [None] * 8
     assert evaluate(cleansing.plain_number("v", WHOLE_NUMBER), texts) == [7, -3, 7] + [None] * 6
 

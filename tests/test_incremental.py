@@ -28,7 +28,9 @@ def test_a_late_message_never_overwrites_and_a_restart_goes_on(spark, warehouse)
     restarted = feed.MatchStore(warehouse)
     restarted.seed(frame(spark, MATCH, []))
     restarted.catch_up(frame(spark, MATCH_FEED, [*messages, message(1, 9, match(1, 1, 2, (7, 7)))]))
-    assert_rows(restarted.read().select("id", "home_team_goal", "feed_id"), [(1, 2, 2), (2, 1, None), (5, 1, 3)])
+    assert_rows(
+        restarted.read().select("id", "home_team_goal", "feed_id"), [(1, 2, 2), (2, 1, None), (5, 1, 3)]
+    )
     table = warehouse.table(feed.CURRENT_MATCHES)
     assert (table.folders(), table.position()) == (written, "2016-08-10 00:00:00")
 
@@ -41,11 +43,16 @@ def test_only_changed_league_seasons_are_recomputed_even_after_a_stop(spark, war
         return league_tables(matches)
 
     store = feed.MatchStore(warehouse, {"tables": summarise})
-    store.seed(frame(spark, MATCH, [match(1, 1, 2), match(2, 3, 4, league_id=2), match(3, 5, 6, league_id=3)]))
+    store.seed(
+        frame(spark, MATCH, [match(1, 1, 2), match(2, 3, 4, league_id=2), match(3, 5, 6, league_id=3)])
+    )
     moved_and_annulled = frame(
         spark,
         MATCH_FEED,
-        [message(1, 0, match(1, 1, 2, season="2016/2017")), message(2, 0, match(3, 5, 6, (None, None), league_id=3))],
+        [
+            message(1, 0, match(1, 1, 2, season="2016/2017")),
+            message(2, 0, match(3, 5, 6, (None, None), league_id=3)),
+        ],
     )
     with stopped_before_writing(feed.CURRENT_MATCHES):
         store.catch_up(moved_and_annulled)
@@ -78,7 +85,9 @@ def test_a_late_play_never_overwrites_a_user(spark, warehouse):
         incremental.upsert_users(warehouse, frame(spark, STAGING_EVENTS, log))
     assert_rows(warehouse.read(incremental.CURRENT_USERS).select("userid"), [(1,)])
     incremental.upsert_users(warehouse, frame(spark, STAGING_EVENTS, log))
-    assert_rows(warehouse.read(incremental.CURRENT_USERS).select("userid", "level"), [(1, "paid"), (2, "free")])
+    assert_rows(
+        warehouse.read(incremental.CURRENT_USERS).select("userid", "level"), [(1, "paid"), (2, "free")]
+    )
 
 
 @pytest.mark.parametrize("again", [False, True])

@@ -33,13 +33,23 @@ def test_play_ids_and_calendar_parts(loaded):
     }
     fact = star.songplays(*loaded([play(ts=ts) for ts in cases], []))
     assert_rows(fact.select("playid"), [case[-1:] for case in cases.values()])
-    assert_rows(star.times(fact), [(dt.datetime.fromisoformat(case[0]), *case[1:-1]) for case in cases.values()])
+    assert_rows(
+        star.times(fact), [(dt.datetime.fromisoformat(case[0]), *case[1:-1]) for case in cases.values()]
+    )
 
 
 def test_catalogue_rows_multiply_a_play_and_nulls_match_nothing(loaded):
-    events = [play(1), play(2, song="echo"), play(3, song=" "), play(4, length=100.5), play(5, page="nextsong")]
+    events = [
+        play(1),
+        play(2, song="echo"),
+        play(3, song=" "),
+        play(4, length=100.5),
+        play(5, page="nextsong"),
+    ]
     fact = star.songplays(*loaded(events, [song(), song(), song(song_id="S2"), song(title="")]))
-    assert_rows(fact.select("userid", "songid"), [(1, "S1"), (1, "S1"), (1, "S2"), (2, None), (3, None), (4, None)])
+    assert_rows(
+        fact.select("userid", "songid"), [(1, "S1"), (1, "S1"), (1, "S2"), (2, None), (3, None), (4, None)]
+    )
 
 
 def test_a_strict_fact_load_fails_before_it_writes(warehouse, loaded):
@@ -75,7 +85,8 @@ def test_listener_estimates_are_close_to_the_exact_counts(spark, folders, tables
     with duck(folders[tables]) as connection:
         exact = connection.execute(
             f"""SELECT artist, period, count(*), count(DISTINCT userid)
-                FROM (SELECT *, unnest([strftime(epoch_ms(ts), '%Y-%m'), 'all']) AS period FROM staging_events)
+                FROM (SELECT *, unnest([strftime(epoch_ms(ts), '%Y-%m'), 'all']) AS period
+                      FROM staging_events)
                 WHERE page = 'NextSong' AND userid IS NOT NULL AND ts IS NOT NULL AND {has_text("artist")}
                 GROUP BY ALL"""
         ).fetchall()

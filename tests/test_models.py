@@ -67,7 +67,9 @@ def test_outcome_forecasts_beat_the_training_shares_without_seeing_ahead(spark,
     matches, players, teams = sources(spark, folders["sample"], MATCH, PLAYER_ATTRIBUTES, TEAM_ATTRIBUTES)
     rewritten = F.when(parse_day("date") >= last_day, 9).otherwise(0) + F.col("away_team_goal")
     altered = match_outcome.forecast_outcomes(
-        matches.withColumn("away_team_goal", rewritten), *(snapshots.where(parse_day("date") < last_day) for snapshots in (players, teams))
+        matches.withColumn("away_team_goal", rewritten), *(
+            snapshots.where(parse_day("date") < last_day) for snapshots in (players, teams)
+        )
     )
     early = [row[1] for row in sql(f"{home_games} AND day BETWEEN '2015-07-01' AND '{last_day}'")]
     before, after = (frame.set_index("match_id").p_home[early] for frame in (rows, altered.rows.toPandas()))
@@ -76,8 +78,12 @@ def test_outcome_forecasts_beat_the_training_shares_without_seeing_ahead(spark,
 
 def test_goal_forecasts_beat_the_training_means(fit, sql, warehouse):
     rows, metrics = fit("team_goals_model")
-    [means] = sql(f"WITH {GAMES} SELECT avg(home_team_goal), avg(away_team_goal) FROM played WHERE day < '2015-07-01'")
-    goals, forecasts = rows[["home_goals", "away_goals"]].to_numpy(), rows[["home_expected", "away_expected"]].to_numpy()
+    [means] = sql(
+        f"WITH {GAMES} SELECT avg(home_team_goal), avg(away_team_goal) FROM played WHERE day < '2015-07-01'"
+    )
+    goals, forecasts = rows[["home_goals", "away_goals"]].to_numpy(), rows[
+        ["home_expected", "away_expected"]
+    ].to_numpy()
     error, baseline = np.square(goals - forecasts).mean(), np.square(goals - means).mean()
     assert (metrics["mse"], metrics["baseline_mse"]) == pytest.approx((error, baseline))
     assert error < baseline and (forecasts > 0).all()
@@ -98,7 +104,9 @@ def test_each_team_is_in_its_nearest_style(fit, sql, warehouse):
     profiles = np.array([known[team] for team in rows.team_api_id])
     centres = np.array([row[1:] for row in sorted(warehouse.read(team_styles.CENTRES).collect())])
     distances = np.linalg.norm(profiles[:, None] - centres, axis=2)
-    assert (distances.argmin(axis=1) == rows.cluster).all() and np.allclose(distances.min(axis=1), rows.distance)
+    assert (distances.argmin(axis=1) == rows.cluster).all() and np.allclose(
+        distances.min(axis=1), rows.distance
+    )
     assert np.square(rows.distance).sum() < 0.6 * np.square(profiles - profiles.mean(axis=0)).sum()
 
 
@@ -120,7 +128,9 @@ def test_recommendations_are_unheard_and_beat_popularity(fit, sql):
         assert list(own.rec_rank) == list(range(1, 11)) and own.score.is_monotonic_decreasing
         assert len(tracks & (audience.keys() - before[user])) == 10
         hits += len(tracks & after[user])
-        baseline += len(after[user].intersection([track for track in popular if track not in before[user]][:10]))
+        baseline += len(
+            after[user].intersection([track for track in popular if track not in before[user]][:10])
+        )
     assert (metrics["hits"], metrics["baseline_hits"]) == (hits, baseline) and hits > baseline
 
 
@@ -146,13 +156,17 @@ def test_similar_players_are_nearly_the_nearest(spark, folders, sql):
     true = [np.linalg.norm(profiles[row.player_api_id] - profiles[row.neighbour_id]) for row in rows]
     assert [row.distance for row in rows] == pytest.approx(true)
     everyone = np.array(list(profiles.values()))
-    assert sum(true) <= 1.1 * sum(np.sort(np.linalg.norm(everyone - one, axis=1))[1:6].sum() for one in everyone)
+    assert sum(true) <= 1.1 * sum(
+        np.sort(np.linalg.norm(everyone - one, axis=1))[1:6].sum() for one in everyone
+    )
 
 
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_odd_input_gives_finite_forecasts(spark, folders, tables):
     def run(name):
-        return getattr(queries, name)(spark, folders[tables]).drop("overall_rating", "player_api_id").toPandas()
+        return getattr(queries, name)(spark, folders[tables]).drop(
+            "overall_rating", "player_api_id"
+        ).toPandas()
 
     for rows in concurrently(spark, [partial(run, name) for name in MODELS]):
         assert rows.empty == (tables == "empty")

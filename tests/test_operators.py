@@ -171,6 +171,8 @@ def test_neighbours_are_nearly_the_true_ones_in_tiled_cells(spark):
     assert sum(distances) <= 1.02 * best
 
 
-@pytest.mark.parametrize(("vectors", "expected"), [([], []), ([[1]], []), ([[1], [4]], [(0, 1, 1, 3.0), (1, 1, 0, 3.0)])])
+@pytest.mark.parametrize(
+    ("vectors", "expected"), [([], []), ([[1]], []), ([[1], [4]], [(0, 1, 1, 3.0), (1, 1, 0, 3.0)])]
+)
 def test_with_few_points_all_others_are_neighbours(spark, vectors, expected):
     assert_rows(_neighbours(spark, vectors), expected)

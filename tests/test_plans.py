@@ -15,6 +15,7 @@ from pitchworks.listening import star
 from pitchworks.operators import joins, ordered, ranking, reshape
 from pitchworks.plans.loads import run_sql
 from pitchworks.schemas import MATCH, MATCH_CORE, PLAYER, PLAYER_ATTRIBUTES
+from pitchworks.session import checkpoint
 from pitchworks.sources.parquet import sources
 from tests.comparing import assert_rows
 from tests.helpers import configured, frame, match, plan_of
@@ -31,13 +32,17 @@ LARGE_CLUSTER = {
 @pytest.fixture
 def skewed(spark):
     """Rows of which half have key 0."""
-    return spark.range(20_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id % 500) AS key", "xxhash64(id) AS at")
+    return spark.range(20_000, numPartitions=8).selectExpr(
+        "if(id % 2 = 0, 0, id % 500) AS key", "xxhash64(id) AS at"
+    )
 
 
 def _catalogue_join(facts, keys):
     plays = facts.selectExpr("string(key) AS song", "string(key) AS artist", "key AS length", "at")
     names = ("title", "artist_name", "song_id", "artist_id")
-    songs = keys.selectExpr(*(f"string(key + at * {at}) AS {name}" for at, name in enumerate(names)), "key AS duration")
+    songs = keys.selectExpr(
+        *(f"string(key + at * {at}) AS {name}" for at, name in enumerate(names)), "key AS duration"
+    )
     return star.with_catalogue(plays, songs)
 
 
@@ -55,6 +60,7 @@ JOINS = {
     "lookup": lambda facts, keys: joins.lookup(facts, keys, ["key"], last=F.max("at")),
     "matching": lambda facts, keys: joins.matching(facts, keys, ["key"]),
     "as_of": lambda facts, keys: ordered.as_of_join(facts, keys.withColumn("v", F.lit(1)), ["key"], "at"),
+    "checkpoint": lambda facts, keys: facts.join(checkpoint(keys.groupBy("key").count()), "key"),
     "catalogue": _catalogue_join,
     "extract": _extract_query,
 }
@@ -70,7 +76,9 @@ def test_a_hot_join_key_is_split_when_nothing_can_be_broadcast(spark, skewed, jo
 
 
 def test_top_k_limits_each_task_before_the_shuffle(skewed):
-    assert re.search(r"WindowGroupLimit.*?Partial", plan_of(ranking.top_k(skewed, ["key"], ["at"], 3, "n")), re.S)
+    assert re.search(
+        r"WindowGroupLimit.*?Partial", plan_of(ranking.top_k(skewed, ["key"], ["at"], 3, "n")), re.S
+    )
 
 
 def test_a_sort_spreads_equal_rows(skewed, hot_keys):

@@ -29,7 +29,9 @@ def leagues(folders, tmp_path_factory):
             for home, away in itertools.permutations(group, 2):
                 day = dt.date(year, 8, draw.randint(1, 4))
                 score = (draw.randrange(3), draw.randrange(3))
-                matches.append(match(next(ids), home, away, score, league_id=league, season=str(year), date=str(day)))
+                matches.append(
+                    match(next(ids), home, away, score, league_id=league, season=str(year), date=str(day))
+                )
     return {**folders, "open": write_tables(tmp_path_factory.mktemp("open"), {MATCH.name: matches})}
 
 
@@ -40,7 +42,8 @@ def _results(folder: str, condition: str) -> list[tuple]:
     with duck(folder) as connection:
         return connection.execute(
             f"""WITH {GAMES}
-                SELECT league_id, season, home_team_api_id, away_team_api_id, sign(home_team_goal - away_team_goal)
+                SELECT league_id, season, home_team_api_id, away_team_api_id,
+                       sign(home_team_goal - away_team_goal)
                 FROM played WHERE {condition} ORDER BY day, id"""
         ).fetchall()
 

@@ -61,7 +61,10 @@ def test_a_restart_does_only_the_unfinished_tasks(spark, warehouse, without_matc
     late = {spec.name for spec in FOOTBALL_TABLES if run.finished_in(spec.name) != 1}
     assert late == {"football_match", "points"} and run.finished_in("check_not_empty") == 2
     assert warehouse.table("team").folders() == loaded_first
-    assert_rows(warehouse.read("points").select("stage", "team_name_stats", "cum_points"), [(1, "T1", 3), (1, "T2", 0)])
+    assert_rows(
+        warehouse.read("points").select("stage", "team_name_stats", "cum_points"),
+        [(1, "T1", 3), (1, "T2", 0)],
+    )
 
 
 def test_a_new_run_reloads_everything_and_names_an_empty_table(spark, warehouse, without_matches):
@@ -96,7 +99,9 @@ def test_only_one_run_is_active_unless_it_is_taken_over(warehouse):
         assert later.starts() == 1
 
 
-def test_the_listening_refresh_replaces_the_fact_and_reloads_or_appends_dimensions(spark, warehouse, tmp_path):
+def test_the_listening_refresh_replaces_the_fact_and_reloads_or_appends_dimensions(
+    spark, warehouse, tmp_path
+):
     export(tmp_path, STAGING_EVENTS, [play(), play(level="paid"), play(None), play(page="Home")])
     export(tmp_path, STAGING_SONGS, [song()])
     where = (spark, str(tmp_path), warehouse.path)
@@ -124,7 +129,9 @@ def test_the_listening_refresh_replaces_the_fact_and_reloads_or_appends_dimensio
 def test_queries_are_listed_and_run_by_name(spark, folders, tmp_path, capsys):
     main(["list"])
     assert "league_standings" in capsys.readouterr().out
-    main(f"query filter_season --tables {folders['sample']} --set prefix=2012 --output {tmp_path}/out".split())
+    main(
+        f"query filter_season --tables {folders['sample']} --set prefix=2012 --output {tmp_path}/out".split()
+    )
     assert_rows(spark.read.parquet(f"{tmp_path}/out").select("season").distinct(), [("2012/2013",)])
     with pytest.raises(SystemExit, match="takes prefix, not typo"):
         main(f"query filter_season --tables {folders['sample']} --set typo=1".split())

@@ -45,14 +45,25 @@ def test_contradictions_are_flagged_and_single_oddities_are_not(spark):
         "team_plays_itself": _detailed(15, away_team_api_id=1),
         "entered_twice": _detailed(16, date="2015-08-01"),
         "result_defies_lineups,result_defies_odds": _detailed(17, (0, 3), goal=None),
-        "player_listed_twice,scorers_not_in_lineups": _detailed(18, (2, 0), goal=_goals(1, 1, scorer=50), home_player_2=0),
-        "bookmakers_disagree,odds_defy_lineups": _detailed(19, b365h=15.0, b365a=1.2, bwh=4.0, bwd=6.0, bwa=1.5),
+        "player_listed_twice,scorers_not_in_lineups": _detailed(
+            18, (2, 0), goal=_goals(1, 1, scorer=50), home_player_2=0
+        ),
+        "bookmakers_disagree,odds_defy_lineups": _detailed(
+            19, b365h=15.0, b365a=1.2, bwh=4.0, bwd=6.0, bwa=1.5
+        ),
     }
     ratings = [
-        {"id": player, "player_api_id": player, "date": "2015-01-01", "overall_rating": 80 if player < 11 else 60}
+        {
+            "id": player,
+            "player_api_id": player,
+            "date": "2015-01-01",
+            "overall_rating": 80 if player < 11 else 60,
+        }
         for player in range(22)
     ]
-    found = suspicious_matches(frame(spark, MATCH, [*sound, *flagged.values()]), frame(spark, PLAYER_ATTRIBUTES, ratings))
+    found = suspicious_matches(
+        frame(spark, MATCH, [*sound, *flagged.values()]), frame(spark, PLAYER_ATTRIBUTES, ratings)
+    )
     assert_rows(found.select("match_id", "reasons"), [(row["id"], why) for why, row in flagged.items()])
 
 

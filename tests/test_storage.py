@@ -24,7 +24,9 @@ from tests.helpers import configured, frame
 
 
 def _failing(spark):
-    return spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    return spark.range(8).select(
+        F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("lost")).alias("id")
+    )
 
 
 class TestTable:
@@ -52,6 +54,15 @@ class TestTable:
         assert_rows(table.read([2]), [(2, "new")])
         assert untouched in table.folders() and table.partitions() == {"1", "2"}
 
+    @pytest.mark.parametrize("partition_by", [None, "part"])
+    def test_compacting_keeps_rows_and_position(self, spark, warehouse, partition_by):
+        table, rows = warehouse.table("t", partition_by), [(1, "a"), (1, "a"), (2, "b"), (1, "c")]
+        for position, row in enumerate(rows):
+            table.append(literal_rows(spark, [row], "part int, note string"), position)
+        table.compact(max_folders=2)
+        assert_rows(table.read(), rows)
+        assert (len(table.folders()), table.position()) == (2 if partition_by else 1, 3)
+
     def test_rows_of_another_shape_are_not_appended(self, spark, warehouse):
         warehouse.create([COUNTRY])
         with pytest.raises(ValueError, match="holds struct"):
@@ -78,7 +89,9 @@ def test_a_record_name_is_taken_once(spark, tmp_path):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda path: None)
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda path: None
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
@@ -123,12 +136,19 @@ class TestCsv:
     def test_a_split_file_fails_on_malformed_records(self, spark, tmp_path, records):
         (tmp_path / "c.csv").write_text(f"id,name\n{records}\n")
         with pytest.raises(Exception, match="Malformed record"):
-            read_declared(spark, str(tmp_path / "c.csv"), COUNTRY.schema, CsvFormat(split_above_bytes=0)).collect()
+            read_declared(
+                spark, str(tmp_path / "c.csv"), COUNTRY.schema, CsvFormat(split_above_bytes=0)
+            ).collect()
 
     def test_exploring_shows_rows_and_names_each_columns_kind(self, spark, tmp_path, capsys):
         (tmp_path / "c.csv").write_text("a,b,c,d,e\n1,1,2015-08-08,, \n99999999999999999999,2.0,,,\n")
         columns = explore_files(spark, {"c": str(tmp_path / "c.csv")}).drop("table_name", "inferred_type")
-        kinds = [(1, "a", 2, "integer"), (2, "b", 2, "fractional"), (3, "c", 1, "other"), (4, "d", 0, "empty")]
+        kinds = [
+            (1, "a", 2, "integer"),
+            (2, "b", 2, "fractional"),
+            (3, "c", 1, "other"),
+            (4, "d", 0, "empty"),
+        ]
         assert_rows(columns, [*kinds, (5, "e", 1, "other")])
         assert "2015-08-08" in capsys.readouterr().out
 
@@ -145,12 +165,16 @@ class TestPlayerDeliveries:
         assert_rows(warehouse.read(player_files.DELIVERED_PLAYERS), [loaded] * 2)
         assert_rows(warehouse.read(player_files.REJECTED_FILES), [("short.csv", 1, 0)])
 
-    def test_records_are_judged_alone(self, spark, warehouse):
+    def test_records_are_vetted_alone(self, spark, warehouse):
         texts = ["header", "1,2,a,3,b,4,5", "1,x,a,y,b,4,5", '1,2,a"a,3,b,4,5', "", "x,2,a,3,b,4"]
-        records = [{"file_name": "f", "record_no": at + 1, "raw_record": text} for at, text in enumerate(texts)]
+        records = [
+            {"file_name": "f", "record_no": at + 1, "raw_record": text} for at, text in enumerate(texts)
+        ]
         player_files.sort_player_records(warehouse, frame(spark, PLAYER_RECORDS, records))
         faults = warehouse.read(player_files.QUARANTINE).select("record_no", "reason", "column_name")
-        assert_rows(faults, [(3, "bad_number", "player_api_id"), *((at, "field_count", None) for at in (4, 5, 6))])
+        assert_rows(
+            faults, [(3, "bad_number", "player_api_id"), *((at, "field_count", None) for at in (4, 5, 6))]
+        )
         assert_rows(warehouse.read(player_files.DELIVERED_PLAYERS), [("f", 1, 2, "a", 3, "b", 4, 5)])
 
 
@@ -196,7 +220,10 @@ class TestDatabase:
         return database
 
     def _tables(self, database):
-        return [row[0] for row in database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'").collect()]
+        return [
+            row[0]
+            for row in database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'").collect()
+        ]
 
     def test_replacing_twice_equals_once(self, spark, database):
         rows = [(1, None), (1, None), (None, " é "), (9, "x")]

@@ -89,7 +89,10 @@ def test_a_late_event_corrects_its_own_hour(warehouse, land, run):
     run(listening.start_hourly_traffic, stop_at=listening.HOURLY_TRAFFIC)
     assert_rows(
         warehouse.read(listening.HOURLY_TRAFFIC).drop("month_end"),
-        [(dt.datetime(2018, 11, 1, 12), "free", 2, 1, 1, 100.2), (dt.datetime(2019, 1, 1, 12), "unknown", 1, 1, 0, 100.2)],
+        [
+            (dt.datetime(2018, 11, 1, 12), "free", 2, 1, 1, 100.2),
+            (dt.datetime(2019, 1, 1, 12), "unknown", 1, 1, 0, 100.2),
+        ],
     )
 
 
@@ -103,4 +106,6 @@ def test_a_late_play_joins_two_spells(warehouse, land, run):
     spells = warehouse.read(listening.LISTENING_SPELLS).selectExpr(
         f"first_ts - {NOON}", "last_ts - first_ts", "plays", "paid_plays"
     )
-    assert_rows(spells, [(0, 2 * gap, 3, 1), *((at, 0, 1, 0) for at in (3 * gap + 1, 90 * DAY_MS, -90 * DAY_MS))])
+    assert_rows(
+        spells, [(0, 2 * gap, 3, 1), *((at, 0, 1, 0) for at in (3 * gap + 1, 90 * DAY_MS, -90 * DAY_MS))]
+    )
