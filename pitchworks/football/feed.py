@@ -6,7 +6,7 @@ messages late, twice or in other batches therefore gives the same tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -23,7 +23,6 @@ from pitchworks.session import checkpoint
 from pitchworks.sources.batches import pending_batches
 from pitchworks.sources.warehouse import Position, Warehouse
 
-CURRENT_MATCHES = "current_matches"
 CURRENT_POINTS = "current_points"
 SEASON_YEAR = "season_year"
 
@@ -58,36 +57,30 @@ def _with_season_key(rows: DataFrame) -> DataFrame:
 
 
 class MatchStore:
-    """The current version of every match, and named `summaries` that are kept in step with it.
+    """The current version of every match, and optionally a summary that is kept in step with it.
 
-    All are partitioned by season, and a batch rewrites only the seasons that it changes.
+    The summary is table `name` and the matches are table `<name>_matches`, so jobs that share a
+    warehouse never advance each other's matches. Both are partitioned by season, and a batch
+    rewrites only the seasons that it changes.
     """
 
-    def __init__(self, warehouse: Warehouse, summaries: Mapping[str, Summary] | None = None):
-        self._warehouse = warehouse
-        self._matches = warehouse.table(CURRENT_MATCHES, SEASON_YEAR)
-        self._summaries = [
-            (warehouse.table(name, SEASON_YEAR), summarise)
-            for name, summarise in (summaries or {}).items()
-        ]
-
-    def read(self, name: str = CURRENT_MATCHES) -> DataFrame:
-        """The stored matches, or one of the summaries."""
-        return self._warehouse.read(name).drop(SEASON_YEAR)
+    def __init__(self, warehouse: Warehouse, name: str = "current", summarise: Summary | None = None):
+        self.matches = warehouse.table(f"{name}_matches", SEASON_YEAR)
+        self.summary = warehouse.table(name, SEASON_YEAR)
+        self._summarise = summarise
 
     def seed(self, matches: DataFrame) -> None:
         """Fill the tables that do not exist yet from a match export."""
-        if not self._matches.exists():
+        if not self.matches.exists():
             exported = once_per_id(matches, *MATCH_CORE[1:], F.lit(None).cast("long").alias("feed_id"))
-            self._matches.replace(_with_season_year(exported))
-        for table, summarise in self._summaries:
-            if not table.exists():
-                table.replace(_with_season_year(summarise(self._matches.read())))
+            self.matches.replace(_with_season_year(exported))
+        if self._summarise and not self.summary.exists():
+            self.summary.replace(_with_season_year(self._summarise(self.matches.read())))
 
     def catch_up(self, feed: DataFrame, weeks_per_batch: int = 1) -> None:
         """Apply, in whole weeks, the messages received since the last applied batch."""
         weeks = partial(week_block, weeks=weeks_per_batch)
-        for batch in pending_batches(feed, "received_at", weeks, self._matches.position()):
+        for batch in pending_batches(feed, "received_at", weeks, self.matches.position()):
             self.apply(batch.rows, batch.position)
 
     def apply(self, messages: DataFrame, position: Position = None) -> None:
@@ -100,19 +93,19 @@ class MatchStore:
         years = partition_sizes(changes, SEASON_YEAR)
         touched = broadcast_if_few(_with_season_key(changes), sum(years.values()))
         winners = changes.where("is_new").drop("is_new")
-        current = not_matching(self._matches.read(years), touched, ["id"]).unionByName(winners)
+        current = not_matching(self.matches.read(years), touched, ["id"]).unionByName(winners)
 
-        key = ["league_id", "_season"]
-        for table, summarise in self._summaries if years else ():
-            kept = not_matching(_with_season_key(table.read(years)), touched, key).drop("_season")
-            fresh = summarise(matching(_with_season_key(current), touched, key))
-            table.replace_partitions(kept.unionByName(_with_season_year(fresh)), years, position)
-        self._matches.replace_partitions(current, years, position)
+        if self._summarise and years:
+            key = ["league_id", "_season"]
+            kept = not_matching(_with_season_key(self.summary.read(years)), touched, key).drop("_season")
+            fresh = self._summarise(matching(_with_season_key(current), touched, key))
+            self.summary.replace_partitions(kept.unionByName(_with_season_year(fresh)), years, position)
+        self.matches.replace_partitions(current, years, position)
 
     def _changes(self, messages: DataFrame) -> DataFrame:
         """The messages that are news (`is_new`), and the stored rows that they supersede."""
         newest = checkpoint(_with_season_year(newest_versions(messages)))
-        held = self._matches.read().join(newest, "id", "left_semi")
+        held = self.matches.read().join(newest, "id", "left_semi")
         both = held.withColumn("is_new", F.lit(False)).unionByName(
             newest.withColumn("is_new", F.lit(True))
         )

@@ -40,6 +40,8 @@ from pitchworks.schemas import (
     TEAM,
     TEAM_ATTRIBUTES,
 )
+from pitchworks.session import checkpoint
+from pitchworks.sources.batches import CATCH_UP_WEEKS
 from pitchworks.sources.database import Database
 from pitchworks.sources.parquet import loaded_sources, sources
 from pitchworks.sources.warehouse import Warehouse
@@ -143,26 +145,26 @@ def distribute_player_tables(
 
 
 def merge_match_feed(
-    spark: SparkSession, folder: str, target: str | None = None, weeks_per_batch: int = 8
+    spark: SparkSession, folder: str, target: str | None = None, weeks_per_batch: int = CATCH_UP_WEEKS
 ) -> DataFrame:
     """Upsert the result messages into the stored matches, batch by batch."""
     matches, messages = sources(spark, folder, MATCH, MATCH_FEED)
     store = feed.MatchStore(Warehouse(spark, target))
     store.seed(matches)
     store.catch_up(messages, weeks_per_batch)
-    return store.read()
+    return store.matches.read().drop(feed.SEASON_YEAR)
 
 
 def standings_weekly_refresh(
-    spark: SparkSession, folder: str, target: str | None = None, weeks_per_batch: int = 8
+    spark: SparkSession, folder: str, target: str | None = None, weeks_per_batch: int = CATCH_UP_WEEKS
 ) -> DataFrame:
     """Keep a points table of all seasons current, recomputing only the league seasons that change."""
     matches, messages = sources(spark, folder, MATCH, MATCH_FEED)
     summary = feed.points_summary(*loaded_sources(spark, folder, LEAGUE, TEAM))
-    store = feed.MatchStore(Warehouse(spark, target), {feed.CURRENT_POINTS: summary})
+    store = feed.MatchStore(Warehouse(spark, target), feed.CURRENT_POINTS, summary)
     store.seed(matches)
     store.catch_up(messages, weeks_per_batch)
-    return store.read(feed.CURRENT_POINTS)
+    return store.summary.read().drop(feed.SEASON_YEAR)
 
 
 def standings_corrections_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,3 +329,13 @@ def suspicious_matches(spark: SparkSession, folder: str, threshold: int = 2) ->
 def team_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Which team rows are one club despite renames, and which namesakes are different clubs."""
     return identity.resolve_clubs(*sources(spark, folder, TEAM, MATCH))
+
+
+def standings_by_club(
+    spark: SparkSession, folder: str, season_prefix: str | None = SEASON_PREFIX
+) -> DataFrame:
+    """The points table with one name per resolved club, so that namesakes keep their own records."""
+    matches, leagues, _ = standings_input(spark, folder, season_prefix)
+    clubs = team_identity_resolution(spark, folder)
+    teams = checkpoint(clubs.selectExpr("team_api_id", "standings_name AS team_long_name"))
+    return standings.standings(standings.vetted(matches, teams), leagues)

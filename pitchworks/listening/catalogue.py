@@ -67,11 +67,8 @@ def unmatched_play_repair(events: DataFrame, catalogue: DataFrame, seconds: int
 
     width = 2 * seconds + 1
     reach = (floor_div(F.col("length").cast("long") + shift, width) for shift in (-seconds, seconds))
-    wanted = (
-        missed.withColumn("heard", folded("song"))
-        .withColumn("spelling", F.explode(_spellings("heard")))
-        .withColumn("band", F.explode(F.sequence(*reach)))
-    )
+    banded = missed.withColumns({"heard": folded("song"), "band": F.explode(F.sequence(*reach))})
+    wanted = banded.withColumn("spelling", F.explode(_spellings("heard")))
     songs = (
         listed.where(all_present(*listed.columns))
         .groupBy(
@@ -80,15 +77,12 @@ def unmatched_play_repair(events: DataFrame, catalogue: DataFrame, seconds: int
             F.col("length").cast("long").alias("duration"),
         )
         .agg(F.min("song_id").alias("song_id"))
-    )
-    offered = (
-        matching(songs, missed, ["act"])
         .withColumn("band", floor_div("duration", width))
-        .withColumn("spelling", F.explode(_spellings("title")))
     )
+    offered = matching(songs, banded, ["act", "band"]).withColumn("spelling", F.explode(_spellings("title")))
     # Spark's size estimates overlook the unfolded spellings, so it must not choose a broadcast.
     candidates = (
-        wanted.join(offered.hint("merge"), ["act", "spelling", "band"])
+        wanted.join(offered.hint("merge"), ["spelling", "band", "act"])
         .where(F.abs(F.col("length") - F.col("duration")) <= seconds)
         .withColumn("edits", F.levenshtein("heard", "title"))
         .where(F.col("edits") <= 1)

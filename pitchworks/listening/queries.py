@@ -26,6 +26,7 @@ from pitchworks.schemas import (
     USERS,
     TableSpec,
 )
+from pitchworks.sources.batches import CATCH_UP_WEEKS
 from pitchworks.sources.parquet import loaded_sources, sources
 from pitchworks.sources.warehouse import Warehouse
 
@@ -86,7 +87,7 @@ def dim_users_append(spark: SparkSession, folder: str, target: str | None = None
 
 
 def users_upsert(
-    spark: SparkSession, folder: str, target: str | None = None, weeks_per_batch: int = 12
+    spark: SparkSession, folder: str, target: str | None = None, weeks_per_batch: int = CATCH_UP_WEEKS
 ) -> DataFrame:
     """Keep one current row per user by upserting the log, batch by batch."""
     warehouse = Warehouse(spark, target)
@@ -96,7 +97,7 @@ def users_upsert(
 
 
 def songplays_incremental_load(
-    spark: SparkSession, folder: str, target: str | None = None, weeks_per_batch: int = 12
+    spark: SparkSession, folder: str, target: str | None = None, weeks_per_batch: int = CATCH_UP_WEEKS
 ) -> DataFrame:
     """Add the log, batch by batch, to a play fact stored by day, and sum up each day."""
     plays = incremental.DailySongplays(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,10 +25,10 @@ from pitchworks.schemas import (
     PLAYER_ATTRIBUTES,
     PLAYER_SLOTS,
     POINTS,
+    SOURCE_TABLES,
     STAGING_EVENTS,
     TEAM,
     TEAM_ATTRIBUTES,
-    TableSpec,
 )
 from pitchworks.sources.parquet import named_sources, sources
 from pitchworks.sources.warehouse import Warehouse
@@ -44,17 +44,18 @@ FOOTBALL_LINKS = (
 )
 
 
-def check_not_empty(
-    spark: SparkSession, folder: str, tables: Sequence[TableSpec] = FOOTBALL_EXPORTS
-) -> DataFrame:
-    """Whether each listed table has rows. `checks.require_not_empty` stops a run on it."""
-    return checks.not_empty_report(spark, named_sources(spark, folder, *tables))
+def check_not_empty(spark: SparkSession, folder: str, tables: Iterable[str] | None = None) -> DataFrame:
+    """Whether each listed table has rows; by default, each football export.
+
+    `checks.require_not_empty` stops a run on the report, as both refreshes do.
+    """
+    specs = FOOTBALL_EXPORTS if tables is None else [SOURCE_TABLES[name] for name in tables]
+    return checks.not_empty_report(spark, named_sources(spark, folder, *specs))
 
 
 def count_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The size of every football and listening export."""
-    report = check_not_empty(spark, folder, (*FOOTBALL_EXPORTS, *LISTENING_EXPORTS))
-    return report.select("table_name", "row_count")
+    """The size of every source table."""
+    return check_not_empty(spark, folder, SOURCE_TABLES).select("table_name", "row_count")
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:

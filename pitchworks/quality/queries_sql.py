@@ -12,13 +12,13 @@ from pitchworks.schemas import (
     PLAYER_SLOTS,
     SONGPLAYS,
     SONGS,
+    SOURCE_TABLES,
     TEXT,
     USERS,
     WHOLE_NUMBER,
 )
 
 _UNION = "\nUNION ALL "
-_EXPORTS = (*FOOTBALL_EXPORTS, *LISTENING_EXPORTS)
 
 CHECK_NOT_EMPTY = _UNION.join(
     f"""SELECT {position} AS position, '{spec.name}' AS table_name, count(*) AS row_count,
@@ -27,7 +27,7 @@ CHECK_NOT_EMPTY = _UNION.join(
 )
 
 COUNT_ROWS = _UNION.join(
-    f"SELECT '{spec.name}' AS table_name, count(*) AS row_count FROM {spec.name}" for spec in _EXPORTS
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SOURCE_TABLES
 )
 
 CHECK_NOT_NULL = f"WITH {STAR}\n" + _UNION.join(
@@ -145,7 +145,7 @@ _LOSSES = {
 LOAD_LOSS_REPORT = _UNION.join(
     f"""SELECT '{spec.name}' AS table_name, '{field.name}' AS column_name, {_LOSSES[field.dataType]}
         FROM (SELECT "{field.name}" AS cell FROM {spec.name})"""
-    for spec in _EXPORTS
+    for spec in (*FOOTBALL_EXPORTS, *LISTENING_EXPORTS)
     for field in spec.schema
     if field.dataType in _LOSSES
 )

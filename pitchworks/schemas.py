@@ -253,3 +253,8 @@ FOOTBALL_EXPORTS = (COUNTRY, LEAGUE, MATCH, TEAM, TEAM_ATTRIBUTES, PLAYER, PLAYE
 FOOTBALL_TABLES = (*FOOTBALL_EXPORTS, POINTS)
 LISTENING_EXPORTS = (STAGING_EVENTS, STAGING_SONGS)
 LISTENING_TABLES = (*LISTENING_EXPORTS, SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
+
+# The tables that a folder of sources may hold, by name.
+SOURCE_TABLES = {
+    spec.name: spec for spec in (*FOOTBALL_EXPORTS, MATCH_FEED, PLAYER_RECORDS, *LISTENING_EXPORTS)
+}

@@ -8,6 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A backlog is worked off this many weeks at a time. A job that is up to date reads only what is new.
+CATCH_UP_WEEKS = 12
+
 
 class Batch(NamedTuple):
     """Some rows, and the latest arrival among them in ISO form."""

@@ -28,7 +28,7 @@ def start_live_tables(warehouse: Warehouse, landing: Landing, matches: DataFrame
 
     A revised or annulled result is taken back by recomputing its league season.
     """
-    tables = MatchStore(warehouse, {LIVE_TABLES: league_tables})
+    tables = MatchStore(warehouse, LIVE_TABLES, league_tables)
     tables.seed(matches)
     messages = landing.parquet(warehouse.spark, MATCH_FEED)
     return landing.start(messages, warehouse, LIVE_TABLES, tables.apply)

@@ -29,7 +29,8 @@ _WEEK_MS = 7 * DAY_MS
 def start_songplays(warehouse: Warehouse, landing: Landing, catalogue: DataFrame) -> StreamingQuery:
     """Append each new play to the daily play fact, matched against the loaded `catalogue`."""
     events = landing.parquet(warehouse.spark, STAGING_EVENTS).where(is_play())
-    return landing.start(events, warehouse, DAILY_SONGPLAYS, DailySongplays(warehouse, catalogue).add)
+    plays = DailySongplays(warehouse, catalogue)
+    return landing.start(events, warehouse, DAILY_SONGPLAYS, lambda batch, _: plays.add(batch))
 
 
 def start_hourly_traffic(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
@@ -52,7 +53,7 @@ def start_hourly_traffic(warehouse: Warehouse, landing: Landing) -> StreamingQue
     table = warehouse.table(HOURLY_TRAFFIC, "month_end")
     table.create(counts.schema)
 
-    def apply_batch(changed: DataFrame, number: int) -> None:
+    def apply_batch(changed: DataFrame, _number: int) -> None:
         # Counts only grow, so the row with more events is the newer one.
         upsert(table, changed, ["hour_start", "level"], ["events"])
 

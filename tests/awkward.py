@@ -12,8 +12,6 @@ import pyarrow.parquet as pq
 from pitchworks import schemas as s
 from tests.helpers import arrow_rows
 
-SOURCE_TABLES = (*s.FOOTBALL_EXPORTS, *s.LISTENING_EXPORTS, s.MATCH_FEED, s.PLAYER_RECORDS)
-
 _BLANKS = [None, "", "  ", " \t\x0b\x0c"]
 _TEXTS = [
     *_BLANKS,
@@ -36,7 +34,7 @@ _TEAMS = range(10, 18)
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     """Write all source tables into a folder; those not given are empty."""
-    for spec in SOURCE_TABLES:
+    for spec in s.SOURCE_TABLES.values():
         pq.write_table(arrow_rows(spec, tables.get(spec.name, [])), folder / f"{spec.name}.parquet")
     return str(folder)
 

@@ -23,16 +23,19 @@ def test_a_late_message_never_overwrites_and_a_restart_goes_on(spark, warehouse)
     store = feed.MatchStore(warehouse)
     store.seed(frame(spark, MATCH, [match(1, 1, 2), match(2, 3, 4, season="2009/2010")]))
     store.catch_up(frame(spark, MATCH_FEED, messages))
-    written = warehouse.table(feed.CURRENT_MATCHES).folders()
+    written = store.matches.folders()
 
     restarted = feed.MatchStore(warehouse)
     restarted.seed(frame(spark, MATCH, []))
     restarted.catch_up(frame(spark, MATCH_FEED, [*messages, message(1, 9, match(1, 1, 2, (7, 7)))]))
     assert_rows(
-        restarted.read().select("id", "home_team_goal", "feed_id"), [(1, 2, 2), (2, 1, None), (5, 1, 3)]
+        restarted.matches.read().select("id", "home_team_goal", "feed_id"), [
+            (1, 2, 2),
+            (2, 1, None),
+            (5, 1, 3),
+        ]
     )
-    table = warehouse.table(feed.CURRENT_MATCHES)
-    assert (table.folders(), table.position()) == (written, "2016-08-10 00:00:00")
+    assert (store.matches.folders(), store.matches.position()) == (written, "2016-08-10 00:00:00")
 
 
 def test_only_changed_league_seasons_are_recomputed_even_after_a_stop(spark, warehouse):
@@ -42,7 +45,7 @@ def test_only_changed_league_seasons_are_recomputed_even_after_a_stop(spark, war
         recomputed.append({(row.league_id, row.season) for row in matches.collect()})
         return league_tables(matches)
 
-    store = feed.MatchStore(warehouse, {"tables": summarise})
+    store = feed.MatchStore(warehouse, "tables", summarise)
     store.seed(
         frame(spark, MATCH, [match(1, 1, 2), match(2, 3, 4, league_id=2), match(3, 5, 6, league_id=3)])
     )
@@ -54,15 +57,15 @@ def test_only_changed_league_seasons_are_recomputed_even_after_a_stop(spark, war
             message(2, 0, match(3, 5, 6, (None, None), league_id=3)),
         ],
     )
-    with stopped_before_writing(feed.CURRENT_MATCHES):
+    with stopped_before_writing("tables_matches"):
         store.catch_up(moved_and_annulled)
-    assert store.read().where("feed_id IS NOT NULL").isEmpty()
+    assert store.matches.read().where("feed_id IS NOT NULL").isEmpty()
 
     store.catch_up(moved_and_annulled)
     store.apply(moved_and_annulled)
     assert recomputed[1:] == [{(1, "2016/2017"), (3, "2015/2016")}] * 2
     assert_rows(
-        store.read("tables").select("league_id", "season", "team_api_id", "points"),
+        store.summary.read().select("league_id", "season", "team_api_id", "points"),
         [(1, "2016/2017", 1, 3), (1, "2016/2017", 2, 0), (2, "2015/2016", 3, 3), (2, "2015/2016", 4, 0)],
     )
 

@@ -9,6 +9,7 @@ from pitchworks.football.identity import resolve_clubs
 from pitchworks.football.screening import suspicious_matches
 from pitchworks.schemas import MATCH, PLAYER_ATTRIBUTES, PLAYER_SLOTS, TEAM
 from pitchworks.sources.parquet import sources
+from tests.awkward import write_tables
 from tests.comparing import assert_rows
 from tests.helpers import frame, match
 
@@ -99,3 +100,10 @@ def test_clubs_and_standings_names_match_one_to_one(spark, folders, tables):
     pairs = {(row.club_id, row.standings_name) for row in rows}
     assert len(pairs) == len(dict(pairs)) == len({name for _, name in pairs})
     assert len(rows) == len({row.id for row in rows})
+
+
+def test_namesakes_keep_their_own_records_in_the_standings_by_club(spark, tmp_path):
+    teams = [{"id": team, "team_api_id": team, "team_long_name": "Ash"} for team in (1, 2)]
+    folder = write_tables(tmp_path, {TEAM.name: teams, MATCH.name: [match(1, 1, 2, (2, 1))]})
+    table = queries.standings_by_club(spark, folder).select("table_position", "team_name_stats", "w", "gf")
+    assert_rows(table, [(1, "Ash #1", 1, 2), (2, "Ash #2", 0, 1)])
