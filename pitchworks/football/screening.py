@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchworks.football.events import event_teams, replayed_goals
-from pitchworks.football.games import GOALS, LEAGUE_SEASON, TEAM_IDS
+from pitchworks.football.games import GOALS, LEAGUE_SEASON, TEAM_IDS, per_side
 from pitchworks.football.lineups import lineup_strength, lineups
 from pitchworks.football.odds import by_result, with_market
-from pitchworks.functions.columns import labels_where
+from pitchworks.functions.columns import all_present, labels_where
 from pitchworks.functions.dates import parse_day
 from pitchworks.functions.markup import child_number, event_texts
-from pitchworks.operators.joins import lookup
+from pitchworks.operators.joins import lookup, matching
 from pitchworks.operators.reshape import once_per_id
 from pitchworks.operators.skew import spread
 from pitchworks.schemas import SIDES, SLOTS
+from pitchworks.session import checkpoint
 
 # 3 cannot be true, 2 is almost surely a recording error, and 1 is merely unusual.
 SIGNAL_WEIGHTS = {
@@ -24,10 +25,12 @@ SIGNAL_WEIGHTS = {
     "goals_contradict_score": 3,
     "player_on_both_sides": 2,
     "events_of_another_team": 2,
+    "lineup_of_another_team": 2,
     "entered_twice": 2,
     "player_listed_twice": 1,
     "scorers_not_in_lineups": 1,
     "bookmakers_disagree": 1,
+    "odds_without_margin": 1,
     "result_defies_odds": 1,
     "result_defies_lineups": 1,
     "odds_defy_lineups": 1,
@@ -38,7 +41,7 @@ ROUT_MARGIN = 3
 LONG_SHOT = 0.10
 CLEAR_FAVOURITE_EDGE = 0.35
 CLASS_GAP = 5.0
-MIN_RATED_PLAYERS = 8
+MOST_OF_A_SIDE = 8
 
 
 def suspicious_matches(matches: DataFrame, snapshots: DataFrame, threshold: int = 2) -> DataFrame:
@@ -67,9 +70,10 @@ def suspicious_matches(matches: DataFrame, snapshots: DataFrame, threshold: int
     fixtures = matches.withColumn("match_day", parse_day("date"))
     screened = lookup(screened, fixtures, ["match_day", *TEAM_IDS], first_id=F.min("id"))
 
-    rated = lineup_strength(matches, snapshots).where(F.col("rated") >= MIN_RATED_PLAYERS)
+    rated = lineup_strength(matches, snapshots).where(F.col("rated") >= MOST_OF_A_SIDE)
     home, away = (F.max(F.when(F.col("side") == side, F.col("mean_rating"))) for side in SIDES)
     screened = lookup(screened, rated, {"id": "match_id"}, rating_edge=home - away)
+    screened = lookup(screened, _guest_appearances(matches), ["id"], guests=F.count("*"))
 
     weights = F.create_map(*(F.lit(part) for item in SIGNAL_WEIGHTS.items() for part in item))
     return (
@@ -85,6 +89,17 @@ def suspicious_matches(matches: DataFrame, snapshots: DataFrame, threshold: int
     )
 
 
+def _guest_appearances(matches: DataFrame) -> DataFrame:
+    """The match `id` of each player's only start for a team, in a season spent at another."""
+    starts = per_side(matches, lineup=lineups()).withColumn("player", F.explode("lineup"))
+    stints = checkpoint(
+        starts.where(all_present("player"))
+        .groupBy("player", "season", "team_api_id")
+        .agg(F.min("id").alias("id"), (F.min("id") < F.max("id")).alias("regular"))
+    )
+    return matching(stints.where("NOT regular"), stints.where("regular"), ["player", "season"])
+
+
 def _score_signals() -> dict[str, Column]:
     # Markup that breaks off may lack goals, so it only contradicts a score that it exceeds.
     whole = F.col("goal").rlike(r"(</goal>|<goal\s*/>)\s*\z")
@@ -117,15 +132,17 @@ def _odds_signals() -> dict[str, Column]:
     prices = F.col("quotes.home_odds")
     return {
         "bookmakers_disagree": F.array_max(prices) > 2 * F.array_min(prices),
+        "odds_without_margin": F.array_min("quotes.overround") < 1,
         "result_defies_odds": chance < LONG_SHOT,
     }
 
 
 def _context_signals() -> dict[str, Column]:
-    """Signals that need other rows: the players' ratings, and other records of the fixture."""
+    """Signals that need other rows: the players' ratings and clubs, and other records of the fixture."""
     stronger_side = F.when(F.abs("rating_edge") >= CLASS_GAP, F.signum("rating_edge"))
     margin = F.col("home_team_goal").cast("long") - F.col("away_team_goal")
     return {
+        "lineup_of_another_team": F.col("guests") >= MOST_OF_A_SIDE,
         "entered_twice": F.col("id") > F.col("first_id"),
         "result_defies_lineups": stronger_side * margin <= -ROUT_MARGIN,
         "odds_defy_lineups": stronger_side * F.col("market_edge") <= -CLEAR_FAVOURITE_EDGE,

@@ -43,7 +43,9 @@ def test_contradictions_are_flagged_and_single_oddities_are_not(spark):
         "events_of_another_team": _detailed(12, goal=_goals(9)),
         "player_on_both_sides": _detailed(13, away_player_1=0),
         "impossible_score": _detailed(14, (31, 0), goal=None),
-        "team_plays_itself": _detailed(15, away_team_api_id=1),
+        "team_plays_itself": match(15, 1, 1),
+        "lineup_of_another_team": _detailed(20, away_team_api_id=3),
+        "odds_without_margin,player_listed_twice": _detailed(21, b365h=2.0, home_player_2=0),
         "entered_twice": _detailed(16, date="2015-08-01"),
         "result_defies_lineups,result_defies_odds": _detailed(17, (0, 3), goal=None),
         "player_listed_twice,scorers_not_in_lineups": _detailed(
