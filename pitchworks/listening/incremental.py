@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchworks.functions.cleansing import as_loaded
 from pitchworks.functions.columns import all_present, bucket_of, fingerprint, flag
-from pitchworks.functions.dates import month_end, utc_day
+from pitchworks.functions.dates import month_end, utc_day, utc_second
 from pitchworks.listening import star
 from pitchworks.operators.joins import not_matching
 from pitchworks.plans.loads import load_table, partition_sizes, set_aside_name, upsert
@@ -92,7 +92,7 @@ class DailySongplays:
         self.set_aside.append(not_matching(unusable, self.set_aside.read(), ["event_key"]))
 
         usable = plays.where(star.is_identifiable())
-        days = partition_sizes(usable, utc_day("ts"))
+        days = partition_sizes(usable, _play_date())
         new = not_matching(_distinct_events(usable, _FACT_INPUT), self.fact.read(days), ["event_key"])
         # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
         self.fact.append(self._fact_rows(new).hint("rebalance", "play_date"), position)
@@ -100,10 +100,14 @@ class DailySongplays:
             table.compact()
 
     def _fact_rows(self, plays: DataFrame) -> DataFrame:
-        dated = as_loaded(plays).withColumn("play_date", utc_day("ts"))
+        dated = as_loaded(plays).withColumn("play_date", _play_date())
         return star.songplays(dated, self._catalogue, "event_key", "log_date", "play_date")
 
 
+def _play_date() -> Column:
+    return utc_second("ts").cast("date")
+
+
 def _distinct_events(events: DataFrame, columns: list[str]) -> DataFrame:
     """Each event once: `event_key` over all of its log fields, `columns`, and its first `log_date`."""
     key = fingerprint(STAGING_EVENTS.columns).alias("event_key")

@@ -16,13 +16,14 @@ from pitchworks.listening.incremental import DAILY_SONGPLAYS, DailySongplays
 from pitchworks.listening.star import is_play
 from pitchworks.plans.loads import upsert
 from pitchworks.schemas import STAGING_EVENTS
-from pitchworks.session import checkpoint
+from pitchworks.session import checkpoint, configured
 from pitchworks.sources.warehouse import Position, Table, Warehouse
 from pitchworks.streaming.runner import Landing
 
 HOURLY_TRAFFIC = "hourly_traffic"
 LISTENING_SPELLS = "listening_spells"
 FIRST_ERROR_STATUS = 400
+_STATE_STORES = 8
 _WEEK_MS = 7 * DAY_MS
 
 
@@ -57,7 +58,9 @@ def start_hourly_traffic(warehouse: Warehouse, landing: Landing) -> StreamingQue
         # Counts only grow, so the row with more events is the newer one.
         upsert(table, changed, ["hour_start", "level"], ["events"])
 
-    return landing.start(counts, warehouse, HOURLY_TRAFFIC, apply_batch, "update")
+    # A stream takes its number of state stores from this setting, and writes each in every batch.
+    with configured(warehouse.spark, {"spark.sql.shuffle.partitions": str(_STATE_STORES)}):
+        return landing.start(counts, warehouse, HOURLY_TRAFFIC, apply_batch, "update")
 
 
 def start_listening_spells(

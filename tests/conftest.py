@@ -6,11 +6,10 @@ import os
 
 import pytest
 
-from pitchworks.operators.skew import HOT_KEY_SETTING
-from pitchworks.session import build_session
+from pitchworks.session import build_session, configured
 from pitchworks.sources.warehouse import Warehouse
 from tests.awkward import AwkwardTables, write_tables
-from tests.helpers import configured
+from tests.helpers import TINY_HOT_KEYS
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +46,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def hot_keys(spark):
-    """Treat a key of five rows as hot and keep tiny partitions apart, so that keys get cut."""
-    with configured(spark, {HOT_KEY_SETTING: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, TINY_HOT_KEYS):
         yield

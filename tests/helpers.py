@@ -13,9 +13,13 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from pitchworks.operators.skew import HOT_KEY_SETTING
 from pitchworks.schemas import LEAGUE, TEAM, TableSpec
 from pitchworks.sources.warehouse import Table
 
+# Treat a key of five rows as hot and keep tiny partitions apart, so that keys get cut.
+TINY_HOT_KEYS = {HOT_KEY_SETTING: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 # Noon UTC on 1 November 2018.
 NOON = 1_541_073_600_000
 
@@ -87,22 +91,6 @@ def song(**others) -> dict:
     }
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def _stopped(table: str, after_writing: bool) -> Iterator[None]:
     write = Table.replace_partitions

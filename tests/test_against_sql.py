@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from pitchworks.cli import known_queries
+from pitchworks.session import configured
 from tests.comparing import assert_matches_sql, started_together
+from tests.helpers import TINY_HOT_KEYS
 
 QUERIES = known_queries()
 
@@ -33,12 +36,21 @@ ORDERED = """
 """.split()
 
 
+def _compare(spark, folders, name: str, tables: str = "awkward") -> None:
+    assert_matches_sql(QUERIES[name](spark, folders[tables]), _sql_of(name), folders[tables])
+
+
+# Each lasts for its class, so that no comparison runs under the other's settings.
 @pytest.fixture(scope="class")
 def comparisons(request, spark, folders):
-    def compare(name: str, tables: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, folders[tables]), _sql_of(name), folders[tables])
+    with started_together(request, partial(_compare, spark, folders)) as outcomes:
+        yield outcomes
 
-    with started_together(request, compare) as outcomes:
+
+@pytest.fixture(scope="class")
+def hot_comparisons(request, spark, folders):
+    compare = partial(_compare, spark, folders)
+    with configured(spark, TINY_HOT_KEYS), started_together(request, compare) as outcomes:
         yield outcomes
 
 
@@ -48,6 +60,7 @@ class TestUsualSettings:
         comparisons[request.node.nodeid].result()
 
 
-@pytest.mark.parametrize("name", ORDERED)
-def test_cutting_hot_keys_changes_no_result(spark, folders, hot_keys, name):
-    assert_matches_sql(QUERIES[name](spark, folders["awkward"]), _sql_of(name), folders["awkward"])
+class TestHotKeys:
+    @pytest.mark.parametrize("name", ORDERED)
+    def test_cutting_keys_changes_no_result(self, request, hot_comparisons, name):
+        hot_comparisons[request.node.nodeid].result()

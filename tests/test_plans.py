@@ -15,10 +15,10 @@ from pitchworks.listening import star
 from pitchworks.operators import joins, ordered, ranking, reshape
 from pitchworks.plans.loads import run_sql
 from pitchworks.schemas import MATCH, MATCH_CORE, PLAYER, PLAYER_ATTRIBUTES
-from pitchworks.session import checkpoint
+from pitchworks.session import checkpoint, configured
 from pitchworks.sources.parquet import sources
 from tests.comparing import assert_rows
-from tests.helpers import configured, frame, match, plan_of
+from tests.helpers import frame, match, plan_of
 
 # No broadcasts, and thresholds at which a few thousand rows count as a skewed partition.
 LARGE_CLUSTER = {

@@ -20,7 +20,7 @@ from pitchworks.sources.database import Database
 from pitchworks.sources.files import RecordFolder
 from pitchworks.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
-from tests.helpers import configured, frame
+from tests.helpers import frame
 
 
 def _failing(spark):
@@ -124,7 +124,7 @@ class TestCsv:
         rows = [(at, names[at % 5]) for at in range(400)]
         with open(tmp_path / "c.csv", "w", newline="") as file:
             csv.writer(file, delimiter=";", lineterminator=line_end).writerows([("id", "long\nname"), *rows])
-        with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        with session.configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
             split = CsvFormat(delimiter=";", split_above_bytes=1000)
             assert_rows(read_declared(spark, str(tmp_path / "c.csv"), COUNTRY.schema, split), rows)
 
