@@ -1,26 +1,32 @@
 """Team ratings in which every team's value depends on its opponents'.
 
-Teams that never meet, directly or through others, do not affect each other. Each such group of
-bounded size is rated within one task, and all groups side by side. Larger groups take a slower
-path that gives the same result.
+Leagues do not affect each other. Each league of bounded size is rated within one task, and all of
+them side by side. Larger leagues take a slower way that gives the same result.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchworks.football.games import TEAM_IDS, TEAM_SEASON, dated_matches, games, played_matches, tallies
+from pitchworks.football.games import (
+    LEAGUE_SEASON,
+    TEAM_IDS,
+    TEAM_SEASON,
+    dated_matches,
+    games,
+    played_matches,
+    tallies,
+)
 from pitchworks.football.odds import by_result
-from pitchworks.functions.columns import record
 from pitchworks.operators.graph import connected_components
 from pitchworks.operators.joins import lookup
 from pitchworks.operators.linear import conjugate_gradient
 from pitchworks.operators.ordered import number_rows
 from pitchworks.operators.reshape import latest, union_all
-from pitchworks.operators.skew import hot_keys
+from pitchworks.operators.skew import split_hot_keys
 from pitchworks.session import checkpoint
 
 # The most rows that are rated within one task.
@@ -30,62 +36,57 @@ START_RATING = 1500.0
 _GROUP = ["league_id", "group"]
 
 
-def _league_team(team: str) -> Column:
-    return record(league_id="league_id", team_api_id=team)
-
-
-def _independent_groups(
-    links: DataFrame, ends: tuple[str, str], limit: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """Add a `group` to rows that link two teams, and split them by the size of that group.
+def elo_ratings(matches: DataFrame, k: float = 20.0, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """Each team's Elo rating after its last match of each season, carried through its league.
 
-    A league of at most `limit` rows is one group; a larger one falls apart into its connected
-    components. Returns the rows of the groups within the limit, and those of the others with
-    `group_rows`, if there are any.
+    A large league is rated one July-to-June year after the other. Any cut in time is exact; this
+    one is where a league that plays in groups draws them anew.
     """
-    crowded = hot_keys(links, ["league_id"], limit)
-    whole_leagues = links.withColumn("group", F.lit(0).cast("long"))
-    if crowded is None:
-        return whole_leagues, None
-
-    large = links.join(crowded, "league_id", "left_semi")
-    components = connected_components(large.select(*map(_league_team, ends)).toDF("a", "b"))
-    roots = components.select("node.*", "component.team_api_id").toDF("league_id", ends[0], "group")
-    parts = large.join(roots, ["league_id", ends[0]], "left").withColumn(
-        "group", F.coalesce("group", ends[0])
-    )
-    parts = checkpoint(lookup(parts, parts, _GROUP, group_rows=F.count("*")))
-    fits = F.col("group_rows") <= limit
-    small = whole_leagues.join(crowded, "league_id", "left_anti").unionByName(
-        parts.where(fits).drop("group_rows")
-    )
-    return small, None if parts.where(~fits).isEmpty() else parts.where(~fits)
+    home_score = by_result(F.lit(1.0), F.lit(0.5), F.lit(0.0)).alias("home_score")
+    whole_league = F.lit(0).cast("long").alias("group")
+    results = dated_matches(matches).select(*LEAGUE_SEASON, "day", "id", *TEAM_IDS, home_score, whole_league)
+    small, large = split_hot_keys(results, ["league_id"], group_rows)
+    rated = _replay(small, [], k)
+    if large is not None:
+        year, years = F.year(F.add_months("day", -6)), []
+        for (number,) in sorted(large.select(year).distinct().collect()):
+            years.append(checkpoint(_elo_span(large.where(year == number), years, k, group_rows)))
+        rated = rated.unionByName(_end_of(years))
+    return rated.select(*TEAM_SEASON, "matches", "rating")
 
 
-def elo_ratings(matches: DataFrame, k: float = 20.0, group_rows: int = GROUP_ROWS) -> DataFrame:
-    """Each team's Elo rating after its last match of each season, carried through its league."""
-    home_score = by_result(F.lit(1.0), F.lit(0.5), F.lit(0.0)).alias("home_score")
-    results = dated_matches(matches).select("league_id", "season", "day", "id", *TEAM_IDS, home_score)
-    return _elo_span(checkpoint(results), [], k, group_rows).select(*TEAM_SEASON, "matches", "rating")
+def _end_of(spans: list[DataFrame]) -> DataFrame:
+    """Each team's last state and total matches per season, over several rated spans."""
+    return latest(union_all(spans), TEAM_SEASON, ["day", "id"], {"matches": "matches"})
 
 
 def _elo_span(results: DataFrame, earlier: list[DataFrame], k: float, limit: int) -> DataFrame:
     """Rate a span of results, given the ratings of the `earlier` spans.
 
-    A group that is too large is rated in two halves, one after the other. In a shorter span
-    fewer teams meet, so the halves fall apart into groups that run side by side.
+    Teams that do not meet in the span, directly or through others, are rated side by side. A
+    group that is still too large is rated in two halves, which may fall apart in turn.
     """
-    small, large = _independent_groups(results, TEAM_IDS, limit)
-    rated = _replay(small, earlier, k)
+    small, large = split_hot_keys(results, ["league_id"], limit)
     if large is None:
+        return _replay(small, earlier, k)
+    grouped = _connected_groups(large)
+    fits = F.col("group_rows") <= limit
+    rated = _replay(small.unionByName(grouped.where(fits).drop("group_rows")), earlier, k)
+    if grouped.where(~fits).isEmpty():
         return rated
-    numbered = checkpoint(number_rows(large, _GROUP, ["day", "id"], "place"))
+    numbered = number_rows(grouped.where(~fits), _GROUP, ["day", "id"], "place")
     is_early = F.col("place") * 2 <= F.col("group_rows")
     early, late = (numbered.where(half).select(results.columns) for half in (is_early, ~is_early))
     opening = checkpoint(_elo_span(early, earlier, k, limit))
-    closing = _elo_span(late, [*earlier, opening], k, limit)
-    spans = union_all([rated, opening, closing])
-    return latest(spans, TEAM_SEASON, ["day", "id"], {"matches": "matches"})
+    return _end_of([rated, opening, _elo_span(late, [*earlier, opening], k, limit)])
+
+
+def _connected_groups(results: DataFrame) -> DataFrame:
+    """Set `group` to the smallest team that a result is connected with, and add `group_rows`."""
+    home = TEAM_IDS[0]
+    roots = connected_components(results.select(*TEAM_IDS).toDF("a", "b")).toDF(home, "group")
+    grouped = results.drop("group").join(roots, home, "left").withColumn("group", F.coalesce("group", home))
+    return checkpoint(lookup(grouped, grouped, _GROUP, group_rows=F.count("*")))
 
 
 def _replay(results: DataFrame, earlier: list[DataFrame], k: float) -> DataFrame:
@@ -131,15 +132,12 @@ def colley_ratings(
     For every team, (2 + matches) * rating - the sum of its opponents' ratings
     = 1 + (wins - losses) / 2. Both solvers find the distance from the mean rating of 0.5.
     """
-    meetings = checkpoint(
-        games(played_matches(matches))
-        .groupBy("league_id", "team_api_id", "opponent")
-        .agg(*tallies("played", "w", "l"))
-    )
-    small, large = _independent_groups(meetings, ("team_api_id", "opponent"), group_rows)
-    ratings = _solve_each_group(small, tolerance)
+    pairs = games(played_matches(matches)).groupBy("league_id", "team_api_id", "opponent")
+    meetings, large = split_hot_keys(pairs.agg(*tallies("played", "w", "l")), ["league_id"], group_rows)
+    ratings = _solve_each_league(meetings, tolerance)
     if large is not None:
         ratings = ratings.unionByName(_solve_together(large, tolerance))
+        meetings = meetings.unionByName(large)
     ratings = checkpoint(ratings)
     played = F.col("played")
     return (
@@ -156,8 +154,8 @@ def colley_ratings(
     )
 
 
-def _solve_each_group(meetings: DataFrame, tolerance: float) -> DataFrame:
-    """Conjugate gradients on each group's sparse equations, within its task."""
+def _solve_each_league(meetings: DataFrame, tolerance: float) -> DataFrame:
+    """Conjugate gradients on each league's sparse equations, within its task."""
 
     def solve(group: pa.Table) -> pa.Table:
         teams, own = np.unique(group["team_api_id"].to_numpy(), return_inverse=True)
@@ -176,19 +174,20 @@ def _solve_each_group(meetings: DataFrame, tolerance: float) -> DataFrame:
         league = pa.repeat(group["league_id"][0], len(teams))
         return pa.table({"league_id": league, "team_api_id": teams, "rating": rating})
 
-    return meetings.groupBy(_GROUP).applyInArrow(
+    return meetings.groupBy("league_id").applyInArrow(
         solve, "league_id bigint, team_api_id bigint, rating double"
     )
 
 
 def _solve_together(meetings: DataFrame, tolerance: float) -> DataFrame:
-    """The equations of all large groups as one system, solved across the cluster."""
-    node = _league_team("team_api_id").alias("node")
-    equations = meetings.groupBy(node).agg(
-        (F.sum("played") + 2).alias("diagonal"), ((F.sum("w") - F.sum("l")) / 2).alias("constant")
+    """The equations of all large leagues, solved across the cluster."""
+    equations = meetings.groupBy("league_id", "team_api_id").agg(
+        F.sum("played") + 2, (F.sum("w") - F.sum("l")) / 2
     )
-    couplings = meetings.select(
-        node, _league_team("opponent").alias("other"), (-F.col("played")).alias("weight")
+    couplings = meetings.select("league_id", "team_api_id", "opponent", -F.col("played"))
+    solved = conjugate_gradient(
+        equations.toDF("system", "node", "diagonal", "constant"),
+        couplings.toDF("system", "node", "other", "weight"),
+        tolerance,
     )
-    solved = conjugate_gradient(equations, couplings, tolerance)
-    return solved.select("node.*", (F.col("solution") + 0.5).alias("rating"))
+    return solved.select("system", "node", F.col("solution") + 0.5).toDF("league_id", "team_api_id", "rating")

@@ -5,36 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchworks.operators.joins import lookup
+from pitchworks.operators.joins import broadcast_if_few
 from pitchworks.session import checkpoint
 
+_UNKNOWN = ["system", "node"]
+
 
 def conjugate_gradient(
     equations: DataFrame, couplings: DataFrame, tolerance: float, max_iterations: int = 10_000
 ) -> DataFrame:
-    """`node` and `solution` of a symmetric, positive definite system.
+    """`system`, `node` and `solution` of symmetric, positive definite systems, solved as one.
 
-    `equations` has `node`, `diagonal` and `constant`; `couplings` has the other matrix entries as
-    `node`, `other` and `weight`. The diagonal serves as preconditioner. Each iteration is one
-    join and one aggregate, until no equation is off by more than `tolerance`.
+    `equations` has `system`, `node`, `diagonal` and `constant`; `couplings` has the other matrix
+    entries as `system`, `node`, `other` and `weight`. The diagonal serves as preconditioner. Each
+    iteration is one pass over the couplings, until no equation is off by more than `tolerance`.
     """
-    couplings = checkpoint(couplings)
+    equations, couplings = checkpoint(equations), checkpoint(couplings)
+    unknowns = equations.count()
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     diagonal = F.col("diagonal")
     state = equations.select(
-        "node",
+        *_UNKNOWN,
         "diagonal",
         F.lit(0.0).alias("solution"),
         F.col("constant").alias("residual"),
         (F.col("constant") / diagonal).alias("direction"),
     )
     for _ in range(max_iterations):
-        terms = couplings.join(state.select(F.col("node").alias("other"), "direction"), "other")
-        state = checkpoint(
-            lookup(state, terms, ["node"], image=F.sum(F.col("weight") * direction)).withColumn(
-                "image", F.zeroifnull(image) + diagonal * direction
-            )
+        directions = state.select("system", F.col("node").alias("other"), "direction")
+        pulls = (
+            couplings.join(broadcast_if_few(directions, unknowns), ["system", "other"])
+            .groupBy(_UNKNOWN)
+            .agg(F.sum(F.col("weight") * direction).alias("image"))
         )
+        pulled = state.join(broadcast_if_few(pulls, unknowns), _UNKNOWN, "left")
+        state = checkpoint(pulled.withColumn("image", F.zeroifnull(image) + diagonal * direction))
         worst, error, curvature, overlap, stretch = state.agg(
             F.max(F.abs(residual)),
             F.sum(residual * residual / diagonal),
@@ -43,12 +48,12 @@ def conjugate_gradient(
             F.sum(image * image / diagonal),
         ).first()
         if worst is None or worst <= tolerance:
-            return state.select("node", "solution")
+            return state.select(*_UNKNOWN, "solution")
         step = error / curvature
         next_error = max(error - 2 * step * overlap + step * step * stretch, 0.0)
         remaining = residual - step * image
         state = state.select(
-            "node",
+            *_UNKNOWN,
             "diagonal",
             (F.col("solution") + step * direction).alias("solution"),
             remaining.alias("residual"),

@@ -34,10 +34,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | No
     return F.broadcast(rows.sparkSession.createDataFrame(found, largest.schema).drop("_rows"))
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_hot_keys(
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys if there are any. Computes `rows` once."""
     rows = checkpoint(rows)
-    hot = hot_keys(rows, keys, hot_key_rows(rows.sparkSession))
+    hot = hot_keys(rows, keys, limit or hot_key_rows(rows.sparkSession))
     if hot is None:
         return rows, None
     if not keys:

@@ -37,6 +37,9 @@ def leagues(folders, tmp_path_factory):
 
 CASES = [("sample", 10**6), ("awkward", 10**6), ("empty", 10**6), ("open", 10)]
 
+# Here connected groups do not fit one task, and some seasons reach over several years.
+HALVED = [("open", 4), ("awkward", 30)]
+
 
 def _results(folder: str, condition: str) -> list[tuple]:
     with duck(folder) as connection:
@@ -48,7 +51,7 @@ def _results(folder: str, condition: str) -> list[tuple]:
         ).fetchall()
 
 
-@pytest.mark.parametrize(("tables", "group_rows"), CASES)
+@pytest.mark.parametrize(("tables", "group_rows"), CASES + HALVED)
 def test_elo_equals_a_replay_of_all_matches(spark, leagues, tables, group_rows):
     rating, played, closing = defaultdict(lambda: 1500.0), defaultdict(int), {}
     for league, season, home, away, sign in _results(leagues[tables], "day IS NOT NULL"):
