@@ -32,7 +32,8 @@ class Landing:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader that takes the folder's files a batch at a time."""
-        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        # By default Spark skips a file that was written a week before the newest one it has seen.
+        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
 
     def parquet(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """The folder's Parquet files as a stream with the declared schema."""

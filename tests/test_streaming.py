@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -54,11 +55,12 @@ def test_live_tables_take_back_revised_scores(spark, warehouse, land, run):
     assert_rows(table, [(1, 1, 0, 2), (2, 1, 3, 1)])
 
 
-def test_the_last_file_by_name_wins_whenever_it_lands(warehouse, inbox, run):
+def test_the_last_file_by_name_wins_and_no_file_is_too_old(warehouse, inbox, run):
     # Made-up deliveries, with one short record, one bad number and one missing id.
     (inbox / "b.csv").write_text("header\n1,,early,,,,\n1,,last,,,,\n2,x\n")
     run(football.start_player_files)
     (inbox / "a.csv").write_text("header\n1,,older,,,,\n2,,new,,,1e2,\n,,nobody,,,,\n3,,fine,,,,\n")
+    os.utime(inbox / "a.csv", (NOON // 1000, NOON // 1000))
     run(football.start_player_files, stop_at=football.CURRENT_PLAYERS)
     players = warehouse.read(football.CURRENT_PLAYERS).select("id", "player_name", "file_name", "versions")
     assert_rows(players, [(1, "last", "b.csv", 3), (3, "fine", "a.csv", 1)])
