@@ -178,7 +178,7 @@ def balance(points: DataFrame, set_aside: DataFrame) -> DataFrame:
     """Whether each league season of a points table that was written with `league_id` adds up.
 
     It is `balanced` if the teams' closing records hold as many wins as losses and as many goals
-    for as against. They do not when namesakes have met, or a team is recorded against itself.
+    for as against. A win between namesakes, or of a team over itself, upsets that.
     """
     league_season, record = ["league_id", "season"], ["w", "l", "gf", "ga"]
     played = F.col("w") + F.col("d") + F.col("l")

@@ -7,6 +7,8 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from pitchworks.operators import graph, joins, ordered, ranking, reshape
 from pitchworks.operators.cooccurrence import top_companions
 from pitchworks.operators.neighbours import nearest_neighbours
 from pitchworks.operators.reshape import literal_rows
-from pitchworks.operators.skew import split_hot_keys
+from pitchworks.operators.skew import split_hot_keys, spread
 from tests.comparing import assert_rows
 
 
@@ -102,6 +104,13 @@ class TestOrdered:
         assert_rows(ranking.competition_rank(rows, ["key"], F.col("time") % 11 - 5, "rank"), expected)
 
 
+def test_a_single_row_group_is_dealt_out_whole(spark, tmp_path):
+    pq.write_table(pa.table({"n": range(30_000)}), tmp_path / "one.parquet")
+    dealt = spread(spark.read.parquet(str(tmp_path))).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.n for row in dealt) == list(range(30_000))
+    assert max(Counter(row.task for row in dealt).values()) <= 60_000 / spark.sparkContext.defaultParallelism
+
+
 def test_latest_takes_the_whole_last_row_with_nulls_lowest(spark):
     rows = literal_rows(spark, [(1, None, "old", 2), (1, 0, None, 3)], "key int, at int, note string, n int")
     assert_rows(reshape.latest(rows, ["key"], ["at"], {"n": "n"}), [(1, 0, None, 5)])

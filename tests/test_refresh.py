@@ -135,3 +135,20 @@ def test_queries_are_listed_and_run_by_name(spark, folders, tmp_path, capsys):
     assert_rows(spark.read.parquet(f"{tmp_path}/out").select("season").distinct(), [("2012/2013",)])
     with pytest.raises(SystemExit, match="takes prefix, not typo"):
         main(f"query filter_season --tables {folders['sample']} --set typo=1".split())
+
+
+def test_player_files_are_explored_staged_and_streamed_by_command(warehouse, tmp_path, capsys):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    export(landing, PLAYER, [{"id": 1, "height": 182.5}], "good.csv")
+    # A made-up bad record, so that one file is rejected.
+    export(landing, PLAYER, [{"id": 2}, {"id": "abc"}], "bad.csv")
+    where = f"--input {landing} --target {warehouse.path}"
+
+    main(["explore", str(landing / "good.csv")])
+    assert "fractional" in capsys.readouterr().out
+    main(f"stage-players {where}".split())
+    assert "bad.csv" in capsys.readouterr().out
+    main(f"stream player-files {where}".split())
+    assert_rows(warehouse.read("delivered_players").select("id"), [(1,)])
+    assert_rows(warehouse.read("current_players").select("id"), [(1,), (2,)])
