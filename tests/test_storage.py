@@ -98,6 +98,13 @@ def test_a_cluster_must_name_its_shared_folder():
     assert session.scratch_folder(named).startswith("hdfs:///shared/pitchworks-")
 
 
+@pytest.mark.parametrize(
+    ("master", "alone"), [("local", True), ("local[8]", True), ("local-cluster[2,1,1024]", False)]
+)
+def test_only_a_plain_local_master_counts_as_one_process(master, alone):
+    assert session.is_single_process(SimpleNamespace(sparkContext=SimpleNamespace(master=master))) == alone
+
+
 class TestCsv:
     def test_fields_load_by_position_cleansed(self, spark, tmp_path):
         (tmp_path / "c.csv").write_text('name,id\n1,"a ""q"",\nb"\n ,  pad \n 3 ,"  "\n4,' + "é" * 200)
