@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
-import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from time import sleep, time
 
 from pitchworks.sources.files import RecordFolder
 from pitchworks.sources.warehouse import Warehouse
@@ -58,11 +58,11 @@ class RunLog:
         except FileExistsError as error:
             raise RunActiveError(f"Another run of {self.job} has just started") from error
         try:
-            self._run.add(f"start-{self.starts() + 1}", {"at": time.time()})
+            self._run.add(f"start-{self.starts() + 1}", {"at": time()})
             log.info("Start %d of run %s of %s", self.starts(), self.run_id, self.job)
             yield self
         finally:
-            self._turns.add(f"returned-{last + 1}", {"at": time.time()})
+            self._turns.add(f"returned-{last + 1}", {"at": time()})
 
     def starts(self) -> int:
         """How often this run has been started."""
@@ -86,5 +86,5 @@ class RunLog:
                     error.add_note(f"Task {task} failed; start run {self.run_id} again to resume")
                     raise
                 log.warning("Task %s failed, %d retries left: %s", task, retries_left, error)
-                time.sleep(self.retries.delay_seconds)
-        self._run.add(f"task-{task}", {"start": self.starts(), "at": time.time()})
+                sleep(self.retries.delay_seconds)
+        self._run.add(f"task-{task}", {"start": self.starts(), "at": time()})

@@ -80,7 +80,7 @@ def test_a_new_run_reloads_everything_and_names_an_empty_table(spark, warehouse,
 
 def test_a_task_is_retried_three_times_five_minutes_apart(warehouse, monkeypatch):
     pauses = []
-    monkeypatch.setattr("pitchworks.plans.run_log.time.sleep", pauses.append)
+    monkeypatch.setattr("pitchworks.plans.run_log.sleep", pauses.append)
     with RunLog(warehouse, "job").started() as run:
         with pytest.raises(ZeroDivisionError):
             run.once("hopeless", lambda: 1 / 0)
