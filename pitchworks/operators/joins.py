@@ -12,6 +12,9 @@ from pitchworks.functions.columns import record
 # The most rows of a few ids or numbers each that are broadcast: some 10 MB.
 BROADCAST_ROWS = 200_000
 
+# The 64-bit words of a key bitmap, which bound its broadcast to some 30 MB.
+_BITMAP_WORDS = 1 << 20
+
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark narrow rows for broadcast if their known `count` is small; else leave it to Spark.
@@ -50,3 +53,28 @@ def matching(rows: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame
 def not_matching(rows: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `source`; a null key never occurs."""
     return lookup(rows, source, on, "left_anti", _rows=F.count("*"))
+
+
+def presort(rows: DataFrame, source: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may occur in `source`, and those whose key surely does not.
+
+    No row is shuffled: a bitmap of fixed size over the keys of `source` is broadcast. Past some
+    ten million keys it fills up and lets more rows through, so an exact join must follow.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(hashed, F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58).cast("int"))
+    bitmap = source.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == bitmap["_word"]) & (bitmap["_bits"].bitwiseAND(bit) != 0)
+    maybe, never = (rows.join(F.broadcast(bitmap), is_set, how) for how in ("left_semi", "left_anti"))
+    return maybe, never
+
+
+def join_wide(rows: DataFrame, source: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that shuffles only those of the wide `rows` that may find a partner.
+
+    `source` is read twice, so it should be a stored table.
+    """
+    maybe, never = presort(rows, source, key)
+    joined = maybe.join(source, key, how)
+    return joined.unionByName(never, allowMissingColumns=True) if how in ("left", "left_anti") else joined
