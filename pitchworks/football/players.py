@@ -130,12 +130,12 @@ def skill_percentiles(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def similar_players(snapshots: DataFrame, count: int = 5) -> DataFrame:
+def similar_players(snapshots: DataFrame, count: int = 5, probes: int = 8) -> DataFrame:
     """For each player, `count` others whose latest complete skills are among the nearest."""
     complete = dated(snapshots.dropna(subset=["player_api_id", *SKILLS]))
     profiles = complete.groupBy(F.col("player_api_id").alias("point")).agg(
         F.max_by(F.array(*SKILLS), F.struct("day", "id")).alias("vector")
     )
-    return nearest_neighbours(profiles, count).toDF(
+    return nearest_neighbours(profiles, count, probes).toDF(
         "player_api_id", "neighbour_rank", "neighbour_id", "distance"
     )

@@ -33,6 +33,7 @@ from pitchworks.session import checkpoint
 GROUP_ROWS = 250_000
 
 START_RATING = 1500.0
+_MAX_STEPS = 1_000
 _GROUP = ["league_id", "group"]
 
 
@@ -46,11 +47,12 @@ def elo_ratings(matches: DataFrame, k: float = 20.0, group_rows: int = GROUP_ROW
     whole_league = F.lit(0).cast("long").alias("group")
     results = dated_matches(matches).select(*LEAGUE_SEASON, "day", "id", *TEAM_IDS, home_score, whole_league)
     small, large = split_hot_keys(results, ["league_id"], group_rows)
-    rated = _replay(small, [], k)
+    rated = _replay(small, None, k)
     if large is not None:
-        year, years = F.year(F.add_months("day", -6)), []
+        year, years, current = F.year(F.add_months("day", -6)), [], None
         for (number,) in sorted(large.select(year).distinct().collect()):
-            years.append(checkpoint(_elo_span(large.where(year == number), years, k, group_rows)))
+            years.append(checkpoint(_elo_span(large.where(year == number), current, k, group_rows)))
+            current = _carried(current, years[-1])
         rated = rated.unionByName(_end_of(years))
     return rated.select(*TEAM_SEASON, "matches", "rating")
 
@@ -60,25 +62,32 @@ def _end_of(spans: list[DataFrame]) -> DataFrame:
     return latest(union_all(spans), TEAM_SEASON, ["day", "id"], {"matches": "matches"})
 
 
-def _elo_span(results: DataFrame, earlier: list[DataFrame], k: float, limit: int) -> DataFrame:
-    """Rate a span of results, given the ratings of the `earlier` spans.
+def _carried(current: DataFrame | None, span: DataFrame) -> DataFrame:
+    """One row per team with its rating after a further span."""
+    team = ["league_id", "team_api_id"]
+    states = span.select(*team, "rating", "day", "id")
+    return checkpoint(latest(states if current is None else current.unionByName(states), team, ["day", "id"]))
+
+
+def _elo_span(results: DataFrame, current: DataFrame | None, k: float, limit: int) -> DataFrame:
+    """Rate a span of results, starting from the `current` ratings.
 
     Teams that do not meet in the span, directly or through others, are rated side by side. A
     group that is still too large is rated in two halves, which may fall apart in turn.
     """
     small, large = split_hot_keys(results, ["league_id"], limit)
     if large is None:
-        return _replay(small, earlier, k)
+        return _replay(small, current, k)
     grouped = _connected_groups(large)
     fits = F.col("group_rows") <= limit
-    rated = _replay(small.unionByName(grouped.where(fits).drop("group_rows")), earlier, k)
+    rated = _replay(small.unionByName(grouped.where(fits).drop("group_rows")), current, k)
     if grouped.where(~fits).isEmpty():
         return rated
     numbered = number_rows(grouped.where(~fits), _GROUP, ["day", "id"], "place")
     is_early = F.col("place") * 2 <= F.col("group_rows")
     early, late = (numbered.where(half).select(results.columns) for half in (is_early, ~is_early))
-    opening = checkpoint(_elo_span(early, earlier, k, limit))
-    return _end_of([rated, opening, _elo_span(late, [*earlier, opening], k, limit)])
+    opening = checkpoint(_elo_span(early, current, k, limit))
+    return _end_of([rated, opening, _elo_span(late, _carried(current, opening), k, limit)])
 
 
 def _connected_groups(results: DataFrame) -> DataFrame:
@@ -89,13 +98,13 @@ def _connected_groups(results: DataFrame) -> DataFrame:
     return checkpoint(lookup(grouped, grouped, _GROUP, group_rows=F.count("*")))
 
 
-def _replay(results: DataFrame, earlier: list[DataFrame], k: float) -> DataFrame:
+def _replay(results: DataFrame, current: DataFrame | None, k: float) -> DataFrame:
     """Play through each group's results in order. Gives each team's last state per season."""
     for team in TEAM_IDS:
-        if earlier:
+        if current is not None:
             on = {"league_id": "league_id", team: "team_api_id"}
             last_rating = F.max_by("rating", F.struct("day", "id"))
-            results = lookup(results, union_all(earlier), on, **{f"{team}_prior": last_rating})
+            results = lookup(results, current, on, **{f"{team}_prior": last_rating})
             results = results.fillna(START_RATING, [f"{team}_prior"])
         else:
             results = results.withColumn(f"{team}_prior", F.lit(START_RATING))
@@ -164,7 +173,10 @@ def _solve_each_league(meetings: DataFrame, tolerance: float) -> DataFrame:
         diagonal = 2 + np.bincount(own, played)
         residual = np.bincount(own, group["w"].to_numpy() - group["l"].to_numpy()) / 2
         rating, direction = np.full(len(teams), 0.5), residual / diagonal
+        steps = 0
         while np.abs(residual).max() > tolerance:
+            if (steps := steps + 1) > _MAX_STEPS + len(teams):
+                raise ArithmeticError(f"The ratings of league {group['league_id'][0]} do not converge")
             image = diagonal * direction - np.bincount(own, played * direction[other])
             error = residual @ (residual / diagonal)
             step = error / (direction @ image)

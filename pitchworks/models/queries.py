@@ -57,10 +57,14 @@ def team_style_clusters(
 
 
 def song_recommendations(
-    spark: SparkSession, folder: str, target: str | None = None, cut: dt.date = recommendations.CUT
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    cut: dt.date = recommendations.CUT,
+    probes: int = recommendations.PROBES,
 ) -> DataFrame:
     """Ten unheard tracks for each listener, learned from the plays before `cut`."""
-    fitted = recommendations.recommend_tracks(*sources(spark, folder, STAGING_EVENTS), cut)
+    fitted = recommendations.recommend_tracks(*sources(spark, folder, STAGING_EVENTS), cut, probes=probes)
     return fitted.publish(Warehouse(spark, target), "song_recommendations")
 
 

@@ -3,11 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,27 +12,28 @@ from pitchworks.functions.dates import start_millis
 from pitchworks.listening.audience import user_events
 from pitchworks.listening.charts import TRACK, track_plays
 from pitchworks.models.common import SEED, Fitted, measure
-from pitchworks.operators.joins import lookup
+from pitchworks.operators.neighbours import draw_centres, nearest_cells
 from pitchworks.operators.ordered import number_rows
 from pitchworks.operators.ranking import top_k
 from pitchworks.operators.reshape import literal_rows, repeat_rows, union_all
-from pitchworks.session import checkpoint
+from pitchworks.session import checkpoint, stored
 
 CUT = dt.date(2019, 3, 1)
-MAX_TASTE_GROUPS = 1000
+PROBES = 4
 
 _PAIR = ["user", "item"]
 _COLUMNS = "userid bigint, rec_rank int, artist string, song string, score double"
 
 
 def recommend_tracks(
-    events: DataFrame, cut: dt.date = CUT, count: int = 10, shortlist: int = 100
+    events: DataFrame, cut: dt.date = CUT, count: int = 10, probes: int = PROBES
 ) -> Fitted:
     """Give each listener `count` unheard tracks, learned from the plays before `cut`.
 
-    Implicit-feedback ALS learns the tastes. Scoring every track for every listener would not
-    scale, so listeners are clustered by taste and scored on their group's `shortlist` most heard
-    tracks. Whoever has heard nearly all of those gets the most popular unheard tracks as well.
+    Implicit-feedback ALS learns the tastes. Scoring every track for every listener would not scale,
+    so all tracks are filed in cells by the direction of their factors, about the square root of their
+    number. A listener is scored on every unheard track in the `probes` nearest cells, and on the most
+    popular unheard ones.
     """
     heard = checkpoint(
         user_events(track_plays(events))
@@ -58,7 +55,7 @@ def recommend_tracks(
     known = pairs.where("known").select(_PAIR)
     model = _learn_tastes(known)
     popular = checkpoint(_popular_unheard(users, known, tracks.count(), count))
-    candidates = _group_favourites(model, known, listeners, shortlist).unionByName(popular).distinct()
+    candidates = _near_taste(model, probes).join(known.union(popular), _PAIR, "left_anti").unionByName(popular)
     best = checkpoint(
         top_k(model.transform(candidates), ["user"], [F.desc("prediction"), "item"], count, "rec_rank")
     )
@@ -88,22 +85,19 @@ def _learn_tastes(known: DataFrame) -> ALSModel:
     return als.fit(known.withColumn("rating", F.lit(1.0)))
 
 
-def _group_favourites(model: ALSModel, known: DataFrame, listeners: int, size: int) -> DataFrame:
-    """For each user, the unheard ones among the `size` favourites of users with a like taste."""
-    factors = model.userFactors.select(
-        F.col("id").alias("user"), array_to_vector(F.col("features")).alias("factors")
-    )
-    tastes = checkpoint(Normalizer(inputCol="factors", outputCol="features").transform(factors))
-    groups = max(2, min(math.isqrt(listeners), MAX_TASTE_GROUPS))
-    clustering = KMeans(k=groups, maxIter=8, seed=SEED, predictionCol="group").fit(tastes)
-    members = checkpoint(clustering.transform(tastes).select("user", "group"))
-    audiences = known.join(members, "user").groupBy("group", "item").count()
-    favourites = top_k(audiences, ["group"], [F.desc("count"), "item"], size, "place")
-    return (
-        lookup(members, favourites, ["group"], items=F.collect_list("item"))
-        .select("user", F.explode("items").alias("item"))
-        .join(known, _PAIR, "left_anti")
-    )
+def _near_taste(model: ALSModel, probes: int) -> DataFrame:
+    """For each user, every track in the `probes` cells whose direction is nearest to the user's taste."""
+
+    def directions(factors: DataFrame, name: str) -> DataFrame:
+        length = F.sqrt(F.aggregate("features", F.lit(1e-30), lambda total, value: total + value * value))
+        vector = F.transform("features", lambda value: value / F.col("length"))
+        return checkpoint(factors.withColumn("length", length).select(F.col("id").alias(name), vector.alias("vector")))
+
+    users, tracks = directions(model.userFactors, "user"), directions(model.itemFactors, "item")
+    centres = draw_centres(tracks)
+    residents = tracks.select("item", nearest_cells(tracks, centres, 1)[0].alias("cell"))
+    searchers = users.select("user", F.explode(nearest_cells(users, centres, probes)).alias("cell"))
+    return searchers.join(stored(residents), "cell").select(_PAIR)
 
 
 def _popular_unheard(users: DataFrame, known: DataFrame, tracks: int, count: int) -> DataFrame:
@@ -112,5 +106,5 @@ def _popular_unheard(users: DataFrame, known: DataFrame, tracks: int, count: int
     They lie within the first `library` + `count` places, so the work is that of the plays.
     """
     depth = F.least(F.col("library") + count, F.lit(tracks))
-    unheard = repeat_rows(users, depth, "item").select(_PAIR).join(known, _PAIR, "left_anti")
+    unheard = repeat_rows(users, depth, "item", spread=True).select(_PAIR).join(known, _PAIR, "left_anti")
     return top_k(unheard, ["user"], ["item"], count, "place").select(_PAIR)

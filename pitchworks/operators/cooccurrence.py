@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchworks.functions.columns import bucket_of
 from pitchworks.operators.ranking import top_k
 from pitchworks.session import checkpoint
 
-# One bit of a 64-bit mask for each giant basket.
-MAX_GIANTS = 63
+# Masks are compared in blocks of at most about this many, or of this many baskets in all.
+_BLOCK_MASKS, _BLOCK_BASKETS = 1_000, 1_000_000
 
 
 def top_companions(
@@ -21,9 +25,9 @@ def top_companions(
     Keeps the `top` others that share at least `min_shared` baskets with an item, ranked by
     shared baskets and then by name.
 
-    Ordinary baskets are counted pair by pair, in tiles of about `tile_items` a side. The largest
-    baskets beyond that size never unfold into pairs: each item carries a mask of the giants it is
-    in, and two masks tell how many of them a pair shares.
+    Ordinary baskets are counted pair by pair, in tiles of about `tile_items` a side. Larger
+    baskets, however many, never unfold into pairs: each item carries a mask, the list of the giants it
+    is in, and two masks tell how many of them a pair shares.
     """
     members = checkpoint(members.select("basket", "item").distinct())
     items = checkpoint(
@@ -35,15 +39,14 @@ def top_companions(
     baskets = checkpoint(
         members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     )
-    largest = baskets.where(F.col("size") > tile_items).orderBy(F.desc("size"), "basket").limit(MAX_GIANTS)
-    numbered = largest.select(F.posexplode(F.collect_list("basket")).alias("at", "basket"))
-    giants = F.broadcast(checkpoint(numbered))
+    is_giant = F.col("size") > tile_items
+    giants = checkpoint(baskets.where(is_giant).select("basket", F.monotonically_increasing_id().alias("giant")))
 
-    pairs = _pair_counts(members.join(giants, "basket", "left_anti").join(baskets, "basket"), tile_items)
+    pairs = _pair_counts(members.join(baskets.where(~is_giant), "basket"), tile_items)
     if not giants.isEmpty():
-        mask = F.bit_or(F.expr("shiftleft(1L, at)"))
+        mask = F.sort_array(F.collect_list("giant"))
         masks = members.join(giants, "basket").groupBy("item").agg(mask.alias("mask"))
-        pairs = _with_giants(pairs, checkpoint(masks), top)
+        pairs = _with_giants(pairs, checkpoint(masks), min_shared, top)
 
     strong = pairs.where(F.col("shared") >= min_shared)
     best = top_k(strong, ["item"], [F.desc("shared"), "other"], top, "rank")
@@ -84,39 +87,53 @@ def _pair_counts(members: DataFrame, tile_items: int) -> DataFrame:
     )
 
 
-def _with_giants(pairs: DataFrame, masks: DataFrame, top: int) -> DataFrame:
+def _with_giants(pairs: DataFrame, masks: DataFrame, min_shared: int, top: int) -> DataFrame:
     """Add the giant baskets to the counted pairs, and the pairs that only giants can bring in."""
-    nominated = masks.join(_best_by_mask(masks, top + 1), "mask").where("item != other")
+    nominated = masks.join(_best_by_mask(masks.where(F.size("mask") >= min_shared), top + 1), "mask")
+    nominated = nominated.where("item != other")
+    in_giants = F.zeroifnull(F.array_size(F.array_intersect("mask", "other_mask")))
     return (
         pairs.unionByName(nominated.select("item", "other", F.lit(0).alias("shared")))
         .groupBy("item", "other")
         .agg(F.sum("shared").alias("shared"))
         .join(masks, "item", "left")
         .join(masks.toDF("other", "other_mask"), "other", "left")
-        .select("item", "other", (F.col("shared") + F.zeroifnull(_giants_shared())).alias("shared"))
+        .select("item", "other", (F.col("shared") + in_giants).alias("shared"))
     )
 
 
-def _giants_shared() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
-
-
 def _best_by_mask(masks: DataFrame, count: int) -> DataFrame:
     """For each mask, the `count` best companions if only giant baskets counted.
 
-    Items with one mask tie, so only the first `count` of them by name can be among the best.
+    Items with one mask tie, so only the first `count` of them by name can be among the best. Blocks of
+    masks meet in tiles, where a matrix product counts the shared giants and only the best come out.
     """
-    bits = F.expr(
-        f"filter(transform(sequence(0, {MAX_GIANTS - 1}), at -> shiftleft(1L, at) & mask), b -> b > 0)"
-    )
-    speakers = top_k(masks, ["mask"], ["item"], count, "place").withColumn("bit", F.explode(bits))
-    others = speakers.select(F.col("item").alias("other"), F.col("mask").alias("other_mask"), "bit")
-    met = (
-        speakers.where(F.col("place") == 1)
-        .select("mask", "bit")
-        .join(others, "bit")
-        .where("mask & other_mask & (bit - 1) = 0")
-    )
-    return top_k(met, ["mask"], [_giants_shared().desc(), "other"], count, "place").select(
-        "mask", "other"
-    )
+    speakers = checkpoint(top_k(masks, ["mask"], ["item"], count, "place"))
+    rows, baskets = speakers.agg(F.count("*"), F.sum(F.size("mask"))).first()
+    blocks = math.ceil(max(rows / _BLOCK_MASKS, (baskets or 1) / _BLOCK_BASKETS))
+    own, every = bucket_of(blocks, "mask"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    asking = speakers.where(F.col("place") == 1).select("item", "mask")
+
+    def best_in_tile(left: pa.Table, right: pa.Table) -> pa.Table:
+        right = right.sort_by("item")
+        sides = [side["mask"].combine_chunks() for side in (left, right)]
+        common = np.intersect1d(*(side.flatten() for side in sides))
+        shared = np.zeros((len(left), len(right)))
+        for start in range(0, len(common), _BLOCK_MASKS):
+            giants, matrices = common[start : start + _BLOCK_MASKS], []
+            for side in sides:
+                values, matrix = side.flatten().to_numpy(), np.zeros((len(side), len(giants)), np.float32)
+                present = np.isin(values, giants)
+                matrix[side.value_parent_indices().to_numpy()[present], np.searchsorted(giants, values[present])] = 1
+                matrices.append(matrix)
+            shared += matrices[0] @ matrices[1].T
+        best = np.argsort(-shared, axis=1, kind="stable")[:, :count]
+        row, place = np.nonzero(np.take_along_axis(shared, best, 1))
+        other = best[row, place]
+        return pa.table([left["item"].take(row), right["item"].take(other), shared[row, other]], ["item", "other", "n"])
+
+    kind = masks.schema["item"].dataType.simpleString()
+    left = asking.select("*", own.alias("row"), every.alias("column")).groupBy("row", "column")
+    right = speakers.select("item", "mask", every.alias("row"), own.alias("column")).groupBy("row", "column")
+    met = left.cogroup(right).applyInArrow(best_in_tile, f"item {kind}, other {kind}, n double")
+    return top_k(met, ["item"], [F.desc("n"), "other"], count, "place").join(asking, "item").select("mask", "other")

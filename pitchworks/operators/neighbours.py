@@ -29,12 +29,9 @@ def nearest_neighbours(
     tiles of about `tile_points` residents by as many searchers.
     """
     points = checkpoint(points.select("point", F.col("vector").cast("array<double>")))
-    total = points.count()
-    cells = min(math.isqrt(total), total // MIN_CELL_POINTS + 1, MAX_CELLS)
-    drawn = points.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(cells)
-    centres = np.array([row.vector for row in drawn.collect()])
+    centres = draw_centres(points)
     # Every cell holds at least its centre, so count + 1 cells always offer enough neighbours.
-    nearest = _nearest_cells(points, centres, max(probes, count + 1))
+    nearest = nearest_cells(points, centres, max(probes, count + 1))
     placed = checkpoint(points.withColumn("cells", nearest))
 
     # Among equal vectors only the lowest ids can be anybody's neighbours.
@@ -50,7 +47,16 @@ def nearest_neighbours(
     )
 
 
-def _nearest_cells(points: DataFrame, centres: np.ndarray, probes: int) -> Column:
+def draw_centres(points: DataFrame) -> np.ndarray:
+    """About the square root of the number of `points` of their distinct vectors, and at most `MAX_CELLS`."""
+    total = points.count()
+    cells = min(math.isqrt(total), total // MIN_CELL_POINTS + 1, MAX_CELLS)
+    drawn = points.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(cells)
+    return np.array([row.vector for row in drawn.collect()])
+
+
+def nearest_cells(points: DataFrame, centres: np.ndarray, probes: int) -> Column:
+    """The numbers of the `probes` centres nearest to a row's `vector`, nearest first."""
     shared = points.sparkSession.sparkContext.broadcast(centres)
 
     @F.pandas_udf("array<int>")

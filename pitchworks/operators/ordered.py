@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchworks.functions.columns import ColumnLike, all_present, flag, record
+from pitchworks.operators.joins import broadcast_if_few
 from pitchworks.operators.reshape import union_all
-from pitchworks.operators.skew import hot_key_rows, hot_keys, split_hot_keys
+from pitchworks.operators.skew import hot_key_rows, split_hot_keys
 from pitchworks.session import checkpoint
 
 _SLICE = "_slice"
@@ -75,16 +76,24 @@ def _before(window: WindowSpec) -> WindowSpec:
 def _with_carry(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], carry: Column) -> DataFrame:
     """Add `_carry`, an expression over the one summary row of each key and slice.
 
-    Slices are ranges, so the broadcast holds at most `MAX_HOT_KEYS` rows plus one per slice.
+    Slices are ranges, so the broadcast holds one row per slice, plus at most `MAX_HOT_KEYS` if the
+    carry into a key's first slice is not null.
     """
-    carried = summaries.select(*keys, _SLICE, carry.alias("_carry"))
+    carried = summaries.select(*keys, _SLICE, carry.alias("_carry")).where(F.isnotnull("_carry"))
     return rows.join(F.broadcast(carried), [*keys, _SLICE], "left")
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, ColumnLike]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    amounts: Mapping[str, ColumnLike],
+    may_be_hot: bool = True,
 ) -> DataFrame:
-    """Add a new column per amount: its sum over the key's rows up to and including this one."""
+    """Add a new column per amount: its sum over the key's rows up to and including this one.
+
+    A caller who knows that no key is hot can say so, and saves a checkpoint and a count.
+    """
 
     def add_up(part: DataFrame, window: WindowSpec) -> DataFrame:
         so_far = _so_far(window)
@@ -100,6 +109,8 @@ def running_totals(
             {name: F.expr(f"coalesce({name} + _carry.{name}, {name}, _carry.{name})") for name in amounts}
         )
 
+    if not may_be_hot:
+        return add_up(rows, Window.partitionBy(*keys).orderBy(*order))
     return _per_key(rows, keys, order, add_up, add_earlier_slices)
 
 
@@ -217,10 +228,12 @@ def as_of_join(probes: DataFrame, history: DataFrame, keys: Sequence[str], time:
     history = checkpoint(
         history.where(all_present(*keys, time)).select(*keys, time, F.struct(*values).alias("_state"))
     )
-    long = hot_keys(history, keys, min(_SHORT_HISTORY, hot_key_rows(history.sparkSession)))
-    if long is None:
+    short = min(_SHORT_HISTORY, hot_key_rows(history.sparkSession))
+    long = checkpoint(history.groupBy(keys).count().where(F.col("count") > short).drop("count"))
+    if long.isEmpty():
         joined = _by_period(probes, history, keys, time)
     else:
+        long = broadcast_if_few(long, long.count())
         joined = union_all(
             method(probes.join(long, keys, how), history.join(long, keys, how), keys, time)
             for method, how in ((_by_period, "left_anti"), (_by_timeline, "left_semi"))

@@ -12,13 +12,16 @@ from pitchworks.operators.ordered import running_totals
 from pitchworks.operators.skew import split_hot_keys
 
 
-def competition_rank(rows: DataFrame, keys: Sequence[str], score: Column, name: str) -> DataFrame:
+def competition_rank(
+    rows: DataFrame, keys: Sequence[str], score: Column, name: str, may_be_hot: bool = True
+) -> DataFrame:
     """Rank each group by a whole-number score, highest first. Ties go 1, 2, 2, 4.
 
     The rows of a hot group are never sorted. A rank is one more than the number of better rows,
     so they are counted per score and the counts are added up.
     """
-    ordinary, hot = split_hot_keys(rows.withColumn("_deficit", -score), keys)
+    rows = rows.withColumn("_deficit", -score)
+    ordinary, hot = split_hot_keys(rows, keys) if may_be_hot else (rows, None)
     place = F.rank().over(Window.partitionBy(*keys).orderBy("_deficit"))
     ranked = ordinary.withColumn(name, place.cast("long"))
     if hot is not None:

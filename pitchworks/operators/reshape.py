@@ -56,19 +56,19 @@ def latest(
     return picked.select(*keys, "_last.*", *sums)
 
 
-def repeat_rows(rows: DataFrame, times: ColumnLike, counter: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: ColumnLike, counter: str, spread: bool = False) -> DataFrame:
     """Each row `times` times (at least once), numbered from 1 in column `counter`.
 
-    The numbers unfold in two steps, so that a huge count never becomes one huge array.
+    The numbers unfold in two steps, so that a huge count never becomes one huge array. `spread` deals
+    the rows out between the steps, so that it does not stay in one task either.
     """
     times = as_column(times)
     starts = F.sequence(F.lit(1), times, F.lit(_LONGEST_ARRAY))
     end = F.least(F.col("_start") + (_LONGEST_ARRAY - 1), times)
-    return (
-        rows.withColumn("_start", F.explode(starts))
-        .withColumn(counter, F.explode(F.sequence("_start", end)))
-        .drop("_start")
-    )
+    parts = rows.withColumn("_start", F.explode(starts))
+    if spread:
+        parts = parts.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return parts.withColumn(counter, F.explode(F.sequence("_start", end))).drop("_start")
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:

@@ -140,7 +140,8 @@ def test_components_follow_a_long_shuffled_chain(spark):
 
 
 @pytest.mark.parametrize(("tile_items", "min_shared"), [(1000, 2), (12, 2), (12, 1), (2, 3)])
-def test_companions_are_exact_with_giant_and_tiled_baskets(spark, tile_items, min_shared):
+def test_companions_are_exact_with_giant_and_tiled_baskets(spark, monkeypatch, tile_items, min_shared):
+    monkeypatch.setattr("pitchworks.operators.cooccurrence._BLOCK_MASKS", 20)
     draw = random.Random(3)
     sizes = [45, 40, 30, *(draw.randint(1, 7) for _ in range(110))]
     baskets = [draw.sample(range(50 if size > 7 else 30), size) for size in sizes]
