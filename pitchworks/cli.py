@@ -23,12 +23,13 @@ from pitchworks.plans import steps as plan_steps
 from pitchworks.plans.explore import explore_files
 from pitchworks.plans.football_refresh import refresh_football
 from pitchworks.plans.listening_refresh import refresh_listening, set_up_listening
+from pitchworks.plans.loads import insert_query
 from pitchworks.plans.player_files import REJECTED_FILES, stage_player_files
 from pitchworks.plans.run_log import Retries
 from pitchworks.quality import queries as quality_queries
-from pitchworks.schemas import MATCH, STAGING_SONGS
+from pitchworks.schemas import FOOTBALL_TABLES, LISTENING_TABLES, MATCH, STAGING_SONGS
 from pitchworks.session import build_session
-from pitchworks.sources.csv import CsvFormat
+from pitchworks.sources.records import CsvFormat
 from pitchworks.sources.warehouse import Warehouse
 from pitchworks.streaming import football as football_streams
 from pitchworks.streaming import listening as listening_streams
@@ -45,6 +46,8 @@ _QUERY_MODULES = (
     plan_steps,
 )
 
+_DECLARED = {spec.name: spec for spec in (*FOOTBALL_TABLES, *LISTENING_TABLES)}
+
 # Each stream, and the tables of the target warehouse that it starts from.
 _STREAMS = {
     "live-tables": (football_streams.start_live_tables, [MATCH]),
@@ -79,7 +82,7 @@ def _setting(text: str) -> tuple[str, object]:
 
 
 def _csv_format(args: argparse.Namespace) -> CsvFormat:
-    return CsvFormat(args.delimiter, args.header, args.quoted_line_breaks)
+    return CsvFormat(args.delimiter, args.header_lines, "\r" if args.cr_only else "\n")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -131,6 +134,12 @@ def _stage_players(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse.read(REJECTED_FILES).show(truncate=False)
 
 
+def _insert(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, args.target)
+    tables = warehouse.read_all(spec for spec in _DECLARED.values() if warehouse.table(spec.name).exists())
+    insert_query(warehouse, _DECLARED[args.table], args.sql, tables, args.columns, args.reload, args.strict)
+
+
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     columns = explore_files(spark, {path: path for path in args.paths}, csv_format=_csv_format(args))
     print(columns.toPandas().to_string(index=False))
@@ -150,8 +159,8 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--input", required=True, help="folder of delivered files")
     csv = argparse.ArgumentParser(add_help=False)
     csv.add_argument("--delimiter", default=",")
-    for switch in ("--header", "--quoted-line-breaks"):
-        csv.add_argument(switch, action=argparse.BooleanOptionalAction, default=True)
+    csv.add_argument("--header-lines", type=int, default=CsvFormat.header_lines)
+    csv.add_argument("--cr-only", action="store_true", help="share large files among tasks at CR, not at LF")
     strict = argparse.ArgumentParser(add_help=False)
     strict.add_argument("--strict", action="store_true", help="fail instead of setting rows aside")
 
@@ -178,6 +187,12 @@ def _parser() -> argparse.ArgumentParser:
     listening.add_argument("--dimensions", choices=("reload", "append"), default="reload")
 
     command("stage-players", _stage_players, "load player files that have no bad record", files, csv)
+    insert = command("insert", _insert, "fill a declared table from SQL over the stored ones", target, strict)
+    insert.add_argument("table", choices=_DECLARED)
+    insert.add_argument("sql")
+    insert.add_argument("--columns", nargs="+", help="the target columns, in the order of the query's")
+    insert.add_argument("--reload", action="store_true", help="drop the table's rows first")
+
     command("explore", _explore, "look at CSV files without a schema", csv).add_argument("paths", nargs="+")
 
     stream = command("stream", _stream, "keep a table current from a landing folder", files)

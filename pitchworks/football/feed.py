@@ -7,19 +7,18 @@ messages late, twice or in other batches therefore gives the same tables.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchworks.football.standings import in_seasons, standings, vetted
+from pitchworks.football.standings import standings, vetted
 from pitchworks.functions.cleansing import as_loaded, truncate_bytes
 from pitchworks.functions.dates import week_block
-from pitchworks.operators.joins import broadcast_if_few, matching, not_matching
-from pitchworks.operators.reshape import latest, once_per_id
+from pitchworks.operators.joins import broadcast_if_few, not_matching, picked
+from pitchworks.operators.reshape import in_order, latest, once_per_id
 from pitchworks.plans.loads import partition_sizes
 from pitchworks.schemas import MATCH_CORE
-from pitchworks.session import checkpoint
+from pitchworks.session import checkpoint, stored
 from pitchworks.sources.batches import pending_batches
 from pitchworks.sources.warehouse import Position, Warehouse
 
@@ -43,7 +42,7 @@ def with_messages(matches: DataFrame, messages: DataFrame) -> DataFrame:
 
 def points_summary(leagues: DataFrame, teams: DataFrame) -> Summary:
     """The points table of all seasons, named from the loaded league and team tables."""
-    return lambda matches: standings(vetted(in_seasons(as_loaded(matches), None), teams), leagues)
+    return lambda matches: standings(vetted(as_loaded(matches), teams), leagues)
 
 
 def _with_season_year(rows: DataFrame) -> DataFrame:
@@ -51,6 +50,10 @@ def _with_season_year(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SEASON_YEAR, F.expr("ifnull(try_cast(left(season, 4) AS INT), 0)"))
 
 
+def _by_league(rows: DataFrame) -> DataFrame:
+    return in_order(rows, SEASON_YEAR, "league_id")
+
+
 def _with_season_key(rows: DataFrame) -> DataFrame:
     """Add the season as loading cuts it, which is the same in the matches and in any summary."""
     return rows.withColumn("_season", truncate_bytes("season"))
@@ -60,8 +63,8 @@ class MatchStore:
     """The current version of every match, and optionally a summary that is kept in step with it.
 
     The summary is table `name` and the matches are table `<name>_matches`, so jobs that share a
-    warehouse never advance each other's matches. Both are partitioned by season, and a batch
-    rewrites only the seasons that it changes.
+    warehouse never advance each other's matches. Both are partitioned by season and sorted by league. A
+    batch reads the leagues that it changes, and writes only its own matches and their league seasons.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "current", summarise: Summary | None = None):
@@ -73,14 +76,13 @@ class MatchStore:
         """Fill the tables that do not exist yet from a match export."""
         if not self.matches.exists():
             exported = once_per_id(matches, *MATCH_CORE[1:], F.lit(None).cast("long").alias("feed_id"))
-            self.matches.replace(_with_season_year(exported))
+            self.matches.replace(_by_league(_with_season_year(exported)))
         if self._summarise and not self.summary.exists():
-            self.summary.replace(_with_season_year(self._summarise(self.matches.read())))
+            self.summary.replace(_by_league(_with_season_year(self._summarise(self.matches.read()))))
 
     def catch_up(self, feed: DataFrame, weeks_per_batch: int = 1) -> None:
-        """Apply, in whole weeks, the messages received since the last applied batch."""
-        weeks = partial(week_block, weeks=weeks_per_batch)
-        for batch in pending_batches(feed, "received_at", weeks, self.matches.position()):
+        """Apply, in whole weeks, the messages that have landed since the last applied batch."""
+        for batch in pending_batches(feed, "received_at", week_block, self.matches.position(), weeks_per_batch):
             self.apply(batch.rows, batch.position)
 
     def apply(self, messages: DataFrame, position: Position = None) -> None:
@@ -93,19 +95,22 @@ class MatchStore:
         years = partition_sizes(changes, SEASON_YEAR)
         touched = broadcast_if_few(_with_season_key(changes), sum(years.values()))
         winners = changes.where("is_new").drop("is_new")
-        current = not_matching(self.matches.read(years), touched, ["id"]).unionByName(winners)
 
         if self._summarise and years:
-            key = ["league_id", "_season"]
-            kept = not_matching(_with_season_key(self.summary.read(years)), touched, key).drop("_season")
-            fresh = self._summarise(matching(_with_season_key(current), touched, key))
-            self.summary.replace_partitions(kept.unionByName(_with_season_year(fresh)), years, position)
-        self.matches.replace_partitions(current, years, position)
+            held, stale = (
+                picked(_with_season_key(table.read(years)), touched, ["league_id", "_season"]).drop("_season")
+                for table in (self.matches, self.summary)
+            )
+            fresh = self._summarise(stored(not_matching(held, touched, ["id"]).unionByName(winners)))
+            self.summary.replace_keys(_by_league(_with_season_year(fresh)), stale.select("league_id", "season"))
+            self.summary.compact()
+        self.matches.replace_keys(_by_league(winners), changes.where("NOT is_new").select("id"), position)
+        self.matches.compact()
 
     def _changes(self, messages: DataFrame) -> DataFrame:
         """The messages that are news (`is_new`), and the stored rows that they supersede."""
-        newest = checkpoint(_with_season_year(newest_versions(messages)))
-        held = self.matches.read().join(newest, "id", "left_semi")
+        newest = stored(_with_season_year(newest_versions(messages)))
+        held = picked(self.matches.read(), newest, ["id"])
         both = held.withColumn("is_new", F.lit(False)).unionByName(
             newest.withColumn("is_new", F.lit(True))
         )

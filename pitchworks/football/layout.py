@@ -11,23 +11,27 @@ from pitchworks.operators.reshape import side_by_side
 from pitchworks.schemas import EVENT_KINDS, MATCH, TEXT
 
 PLAYER_KEY = "player_api_id"
+_FOLDER_NAME_BYTES = 255
 
 
 def _season_folder(season: Column) -> Column:
-    """The season itself, or its digest if it is too long or too exotic for a folder name."""
-    return F.when(season.rlike(r"\A[ -~]{1,60}\z"), season).otherwise(F.sha2(season, 256))
+    """The season, URL-escaped unless it is printable ASCII. Only a name too long for a folder is a digest."""
+    name = F.when(season.rlike(r"\A[ -~]*\z"), season).otherwise(F.url_encode(season))
+    # Spark writes each of these characters as three.
+    on_disk = F.length(name) + 2 * F.regexp_count(name, F.lit(r"""["#%'*/:=?\\\[\]^{]"""))
+    return F.when(on_disk <= _FOLDER_NAME_BYTES - len("season="), name).otherwise(F.sha2(season, 256))
 
 
 def write_by_season(matches: DataFrame, path: str) -> None:
     """Store loaded matches as plain Parquet with one folder per season.
 
-    Only the seasons that occur in `matches` are replaced. Nothing is shuffled: each task writes
-    its own file per season.
+    Only the seasons that occur in `matches` are replaced. Rebalancing gives a small season one file and
+    shares a large one among tasks.
     """
     filed = matches.withColumn("season_text", F.col("season")).withColumn(
         "season", _season_folder(F.col("season"))
     )
-    writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = filed.hint("rebalance", "season").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("season").parquet(path)
 
 
@@ -36,7 +40,7 @@ def read_by_season(spark: SparkSession, path: str, season: str | None = None) ->
     schema = StructType(list(MATCH.schema)).add("season_text", TEXT)
     stored = spark.read.schema(schema).parquet(path)
     if season is not None:
-        stored = stored.where(F.col("season") == _season_folder(F.lit(season)))
+        stored = stored.where(F.col("season") == _season_folder(F.lit(season))).where(F.col("season_text") == season)
     return stored.withColumn("season", F.col("season_text")).selectExpr(*MATCH.columns)
 
 

@@ -6,11 +6,15 @@ cluster's shared folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchworks.football import (
+    chances,
+    dashboard,
     events,
     feed,
     form,
@@ -46,7 +50,7 @@ from pitchworks.sources.database import Database
 from pitchworks.sources.parquet import loaded_sources, sources
 from pitchworks.sources.warehouse import Warehouse
 
-# One season's matches with their league and team names, in Spark SQL.
+# The matches with their league and team names, in Spark SQL.
 MATCH_EXTRACT_QUERY = """
     WITH league_names AS (SELECT id, min(name) AS name FROM league GROUP BY id),
          team_names AS (SELECT team_api_id, min(team_long_name) AS name FROM team GROUP BY 1)
@@ -57,7 +61,6 @@ MATCH_EXTRACT_QUERY = """
     LEFT JOIN (SELECT /*+ REBALANCE */ * FROM league_names) l ON l.id = m.league_id
     LEFT JOIN (SELECT /*+ REBALANCE */ * FROM team_names) h ON h.team_api_id = m.home_team_api_id
     LEFT JOIN (SELECT /*+ REBALANCE */ * FROM team_names) a ON a.team_api_id = m.away_team_api_id
-    WHERE startswith(m.season, :season_prefix)
 """
 MATCH_EXTRACT_COLUMNS = """
     id league_id league_name stage season date match_api_id home_team_api_id home_team
@@ -99,22 +102,26 @@ def publish_points_database(spark: SparkSession, folder: str, url: str | None =
 
 
 def match_extract(
-    spark: SparkSession, folder: str, target: str | None = None, season_prefix: str = SEASON_PREFIX
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    season_prefix: str | None = SEASON_PREFIX,
+    query: str = MATCH_EXTRACT_QUERY,
+    table: str = "match_extract",
+    columns: Sequence[str] = tuple(MATCH_EXTRACT_COLUMNS),
+    reload: bool = True,
 ) -> DataFrame:
-    """Fill a table, in date order, from an SQL query for one season's named matches."""
-    specs = (MATCH, LEAGUE, TEAM)
-    loaded = dict(zip((spec.name for spec in specs), loaded_sources(spark, folder, *specs)))
-    table = Warehouse(spark, target).table("match_extract")
-    load_query(
-        table,
-        MATCH_EXTRACT_QUERY,
-        loaded,
-        MATCH_EXTRACT_COLUMNS,
-        reload=True,
-        order_by=["date", "id"],
-        arguments={"season_prefix": season_prefix},
-    )
-    return table.read()
+    """Fill `columns` of `table`, in date order, from an SQL query: by default one season's named matches.
+
+    The query sees the loaded `league` and `team`, and as `football_match` the matches of the seasons
+    with that prefix, or all without one.
+    """
+    matches, leagues, teams = sources(spark, folder, MATCH, LEAGUE, TEAM)
+    exported = {MATCH.name: standings.in_seasons(matches, season_prefix), LEAGUE.name: leagues, TEAM.name: teams}
+    loaded = {name: as_loaded(rows) for name, rows in exported.items()}
+    filled = Warehouse(spark, target).table(table)
+    load_query(filled, query, loaded, columns, reload, [name for name in ("date", "id") if name in columns])
+    return filled.read()
 
 
 def season_partitioned_matches(
@@ -173,6 +180,22 @@ def standings_corrections_diff(spark: SparkSession, folder: str) -> DataFrame:
     return tables.table_changes(matches, feed.with_messages(matches, messages))
 
 
+def dashboard_backfill(
+    spark: SparkSession, folder: str, target: str | None = None, morning: dt.date | None = None, hour: int = 7
+) -> DataFrame:
+    """Write each past morning's league dashboard, or one `morning`'s, from the results known by then."""
+    warehouse = Warehouse(spark, target)
+    dashboard.backfill(warehouse, *sources(spark, folder, MATCH, MATCH_FEED), morning, hour)
+    return warehouse.read(dashboard.DASHBOARD)
+
+
+def title_chances(
+    spark: SparkSession, folder: str, played_share: float = 0.5, trials: int = chances.TRIALS
+) -> DataFrame:
+    """Each team's chance of finishing first or last, from the halfway table and the market's odds."""
+    return chances.title_chances(*sources(spark, folder, MATCH), played_share, trials)
+
+
 def final_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The closing table of every league season."""
     return tables.final_tables(*sources(spark, folder, MATCH, TEAM))
@@ -270,9 +293,9 @@ def approx_skill_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return players.skill_percentiles(*sources(spark, folder, PLAYER_ATTRIBUTES))
 
 
-def similar_players(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
-    """For every player, others with nearly the same skills."""
-    return players.similar_players(*sources(spark, folder, PLAYER_ATTRIBUTES), count)
+def similar_players(spark: SparkSession, folder: str, count: int = 5, probes: int = 8) -> DataFrame:
+    """For every player, others with nearly the same skills, from the `probes` nearest cells."""
+    return players.similar_players(*sources(spark, folder, PLAYER_ATTRIBUTES), count, probes)
 
 
 def fact_match_events(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

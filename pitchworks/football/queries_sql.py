@@ -16,7 +16,7 @@ def standings_steps(source: str, season_prefix: str) -> str:
     """The common table expressions of the standings job, which end in `points`."""
     return f"""
     season_matches AS (
-        SELECT * FROM {loaded(MATCH, source, MATCH_CORE)} WHERE season LIKE '{season_prefix}%'),
+        SELECT * FROM {loaded(MATCH, source, MATCH_CORE)} WHERE coalesce(season, '') LIKE '{season_prefix}%'),
     named AS (
         SELECT m.*, {day_of("date")} AS day,
                (SELECT min(name) FROM {loaded(LEAGUE)} l WHERE l.id = m.league_id) AS league_name,
@@ -33,7 +33,7 @@ def standings_steps(source: str, season_prefix: str) -> str:
                CASE sign(goal_scored - goal_conceded) WHEN 1 THEN 'W' WHEN 0 THEN 'D' ELSE 'L' END
                    AS outcome
         FROM named, (VALUES (0), (1)) sides(side)
-        WHERE COLUMNS('^(league_id|stage|day|(home|away)_team(_goal)?)$') IS NOT NULL),
+        WHERE COLUMNS('^(league_id|season|stage|day|(home|away)_team(_goal)?)$') IS NOT NULL),
     records AS (
         SELECT *, gf - ga AS gd, 3 * w + d AS cum_points,
                cum_points * 10000 + gd * 50 + gf AS rank_score
@@ -165,6 +165,28 @@ MERGE_MATCH_FEED = f"""
                    UNION ALL SELECT {_CORE}, feed_id FROM match_feed)
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY feed_id DESC NULLS LAST) = 1"""
 
+DASHBOARD_BACKFILL = f"""
+    WITH messages AS (SELECT *, (received_at + INTERVAL 17 HOUR)::DATE AS arrival FROM match_feed),
+    known AS (
+        SELECT * FROM (SELECT DISTINCT arrival AS morning FROM messages),
+             (SELECT {_CORE}, NULL AS feed_id, NULL AS arrival FROM football_match
+              UNION ALL SELECT {_CORE}, feed_id, arrival FROM messages)
+        WHERE arrival IS NULL OR arrival <= morning
+        QUALIFY row_number() OVER (PARTITION BY morning, id ORDER BY feed_id DESC NULLS LAST) = 1),
+    sides AS (
+        SELECT morning, league_id, season, unnest([home_team_api_id, away_team_api_id]) AS team,
+               unnest([home_team_goal, away_team_goal]) AS scored,
+               unnest([away_team_goal, home_team_goal]) AS conceded
+        FROM known WHERE league_id IS NOT NULL AND {has_text("season")} AND home_team_api_id <> away_team_api_id),
+    records AS (
+        SELECT morning, league_id, season, team, count(*) AS played, sum(scored) AS gf, gf - sum(conceded) AS gd,
+               sum(if(scored > conceded, 3, (scored = conceded)::INTEGER)) AS points
+        FROM sides WHERE scored IS NOT NULL AND conceded IS NOT NULL GROUP BY 1, 2, 3, 4)
+    SELECT morning, league_id, season, (sum(played) // 2)::BIGINT AS matches, sum(gf)::BIGINT AS goals,
+           first(team ORDER BY points * 10000 + gd * 50 + gf DESC, team) AS leader,
+           first(points ORDER BY points * 10000 + gd * 50 + gf DESC, team)::BIGINT AS leader_points
+    FROM records GROUP BY 1, 2, 3"""
+
 LEAGUE_STANDINGS = f"""
     WITH {standings_steps("football_match", "2015")}
     SELECT * EXCLUDE (league_id) FROM points"""

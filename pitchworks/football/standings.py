@@ -23,6 +23,7 @@ from pitchworks.operators.joins import lookup
 from pitchworks.operators.ordered import running_totals
 from pitchworks.operators.ranking import competition_rank
 from pitchworks.operators.reshape import in_order, latest, once_per_id, union_all
+from pitchworks.operators.skew import hot_key_rows, hot_keys
 from pitchworks.plans.loads import set_aside_name
 from pitchworks.quality.checks import DataQualityError
 from pitchworks.schemas import MATCH_CORE, POINTS, SIDES
@@ -42,8 +43,8 @@ MATCH_ORDER = ["day", "home_team", "side", "id"]
 
 
 def in_seasons(matches: DataFrame, prefix: str | None) -> DataFrame:
-    """The matches whose season starts with `prefix`; without one, all that have a season."""
-    return matches.where(F.col("season").startswith(prefix) if prefix else has_text("season"))
+    """The matches whose season starts with `prefix`; without one, all of them."""
+    return matches.where(F.col("season").startswith(prefix)) if prefix else matches
 
 
 def with_league_name(rows: DataFrame, leagues: DataFrame) -> DataFrame:
@@ -67,6 +68,7 @@ def vetted(matches: DataFrame, teams: DataFrame) -> DataFrame:
     named = with_team_names(matches.select(*MATCH_CORE, parse_day("date").alias("day")), teams)
     faults = labels_where(
         no_league=F.isnull("league_id"),
+        no_season=~has_text("season"),
         no_stage=F.isnull("stage"),
         no_score=F.isnull("home_team_goal") | F.isnull("away_team_goal"),
         bad_date=F.isnull("day"),
@@ -81,12 +83,19 @@ def _strict_faults() -> Column:
     return F.concat("faults", labels_where(ambiguous_away_team=F.col("away_team_rows") > 1))
 
 
+def require_sound(vetted_matches: DataFrame, reason: str | None = None) -> None:
+    """Fail, naming the first match that a strict run refuses, for any fault or for that `reason`."""
+    faults = vetted_matches.select("id", F.explode(_strict_faults()).alias("reason"))
+    if first := (faults.where(F.col("reason") == reason) if reason else faults).orderBy("id", "reason").first():
+        raise DataQualityError(f"Match {first.id} cannot enter the standings: {first.reason}")
+
+
 def input_faults(matches: DataFrame, teams: DataFrame) -> DataFrame:
-    """One row per match and `reason` that would stop a strict run."""
+    """One row per match and `reason` that would stop a strict run of its season."""
     faults = once_per_id(
         vetted(matches, teams), "season", F.explode(_strict_faults()).alias("reason")
     )
-    return faults.withColumnRenamed("id", "match_id")
+    return faults.where(F.col("reason") != "no_season").withColumnRenamed("id", "match_id")
 
 
 def team_rows(vetted_matches: DataFrame) -> DataFrame:
@@ -121,18 +130,32 @@ def record_amounts() -> dict[str, Column]:
     }
 
 
-def running_records(rows: DataFrame) -> DataFrame:
+def running_records(rows: DataFrame, may_be_hot: bool = True) -> DataFrame:
     """Add to `team_rows` the name's totals in that league season through each row."""
     team_season = ["league_id", "season", "team_name_stats"]
-    totals = running_totals(rows, team_season, MATCH_ORDER, record_amounts())
+    totals = running_totals(rows, team_season, MATCH_ORDER, record_amounts(), may_be_hot)
     return totals.withColumn("gd", F.col("gf") - F.col("ga"))
 
 
 def standings(
     vetted_matches: DataFrame, leagues: DataFrame, weights: RankWeights = RANK_WEIGHTS
 ) -> DataFrame:
-    """The rows of the points table, with `league_id`, in no particular order."""
-    records = running_records(team_rows(vetted_matches)).select(
+    """The rows of the points table, with `league_id`, in no particular order.
+
+    A team or a stage can be hot only if its league season is, so one count settles the usual case.
+    """
+    rows, league_season = team_rows(vetted_matches), ["league_id", "season"]
+    hot = hot_keys(vetted_matches, league_season, hot_key_rows(rows.sparkSession) // 2)
+    if hot is None:
+        ranked = _ranked(rows, weights, may_be_hot=False)
+    else:
+        ordinary, crowded = (rows.join(hot, league_season, how) for how in ("left_anti", "left_semi"))
+        ranked = _ranked(ordinary, weights, may_be_hot=False).unionByName(_ranked(crowded, weights, may_be_hot=True))
+    return with_league_name(ranked, leagues).select("league_id", *POINTS_COLUMNS)
+
+
+def _ranked(rows: DataFrame, weights: RankWeights, may_be_hot: bool) -> DataFrame:
+    records = running_records(rows, may_be_hot).select(
         "league_id",
         "season",
         F.col("stage").cast("long").alias("stage"),
@@ -140,13 +163,13 @@ def standings(
         *record_amounts(),
         "gd",
     )
-    ranked = competition_rank(
+    return competition_rank(
         records,
         ["league_id", "season", "stage"],
         rank_score("cum_points", "gd", "gf", weights),
         "table_position",
+        may_be_hot,
     )
-    return with_league_name(ranked, leagues).select("league_id", *POINTS_COLUMNS)
 
 
 def write_points(
@@ -165,9 +188,7 @@ def write_points(
     """
     checked = checkpoint(vetted(in_seasons(matches, season_prefix), teams))
     if strict:
-        faults = checked.select("id", F.explode(_strict_faults()).alias("reason"))
-        if first := faults.orderBy("id", "reason").first():
-            raise DataQualityError(f"Match {first.id} cannot enter the standings: {first.reason}")
+        require_sound(checked)
     set_aside = checked.where(F.size("faults") > 0).select(*MATCH_CORE, "faults")
     warehouse.table(set_aside_name(POINTS.name)).replace(set_aside)
     points = in_order(standings(checked, leagues), *POINTS_ORDER)

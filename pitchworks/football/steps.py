@@ -23,9 +23,12 @@ def _matches(spark: SparkSession, folder: str) -> DataFrame:
     return standings_input(spark, folder, None)[0]
 
 
-def _named(spark: SparkSession, folder: str) -> DataFrame:
+def _named(spark: SparkSession, folder: str, refusing: str | None = None) -> DataFrame:
     matches, leagues, teams = standings_input(spark, folder, None)
-    return standings.with_league_name(standings.vetted(matches, teams), leagues)
+    vetted = standings.vetted(matches, teams)
+    if refusing:
+        standings.require_sound(vetted, refusing)
+    return standings.with_league_name(vetted, leagues)
 
 
 def _team_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,9 +65,9 @@ def first_token(spark: SparkSession, folder: str) -> DataFrame:
     return _matches(spark, folder).select("id", "date", dates.first_token("date").alias("token"))
 
 
-def parse_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Each match's day; null where the date text holds none."""
-    return _matches(spark, folder).select("id", "date", dates.parse_day("date").alias("day"))
+def parse_date(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Each match's day. A date text that holds none gives null, or with `strict` a failure."""
+    return _named(spark, folder, "bad_date" if strict else None).select("id", "date", "day")
 
 
 def lookup_league(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,9 +80,10 @@ def lookup_home_team(spark: SparkSession, folder: str) -> DataFrame:
     return _named(spark, folder).select("id", "home_team_api_id", "home_team")
 
 
-def lookup_away_team(spark: SparkSession, folder: str) -> DataFrame:
-    """Each match's away team name and number of team rows. A strict run refuses more than one."""
-    return _named(spark, folder).select("id", "away_team_api_id", "away_team", "away_team_rows")
+def lookup_away_team(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Each match's away team name and number of team rows. With `strict`, more than one is a failure."""
+    named = _named(spark, folder, "ambiguous_away_team" if strict else None)
+    return named.select("id", "away_team_api_id", "away_team", "away_team_rows")
 
 
 def project_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,30 +1,31 @@
 """Loading the listening star one log delivery at a time.
 
-Each table stores how far it has read together with its rows, so a job that is started again goes
+Each table stores what it has read together with its rows, so a job that is started again goes
 on after the last complete batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import filterfalse
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchworks.functions.cleansing import as_loaded
-from pitchworks.functions.columns import all_present, bucket_of, fingerprint, flag
+from pitchworks.functions.columns import all_present, fingerprint, flag
 from pitchworks.functions.dates import month_end, utc_day, utc_second
 from pitchworks.listening import star
-from pitchworks.operators.joins import not_matching
+from pitchworks.operators.joins import lookup, not_matching
 from pitchworks.plans.loads import load_table, partition_sizes, set_aside_name, upsert
 from pitchworks.schemas import STAGING_EVENTS, USERS
-from pitchworks.session import checkpoint
+from pitchworks.session import stored
 from pitchworks.sources.batches import pending_batches
 from pitchworks.sources.warehouse import Position, Warehouse
 
 CURRENT_USERS = "current_users"
 DAILY_SONGPLAYS = "songplays_by_day"
-USER_BUCKETS = 16
+USERS_JOURNAL = "users_by_delivery"
 
 # Which of a user's plays describes the user: the last in this order.
 _USER_ORDER = ["last_ts", "iteminsession", "level", "first_name", "last_name", "gender"]
@@ -37,11 +38,27 @@ Period = Callable[[str], Column]
 
 
 def append_users(warehouse: Warehouse, log: DataFrame, period: Period = month_end) -> None:
-    """Append each delivery's distinct users to the user dimension, removing nothing."""
+    """Append each delivery's distinct users to the user dimension, removing nothing.
+
+    A journal of what each delivery has brought is written first, so rows that land late for an old
+    delivery add only the users that it lacked.
+    """
     warehouse.create([USERS])
-    for batch in pending_batches(log, "log_date", period, warehouse.table(USERS.name).position()):
-        seen = checkpoint(star.users(as_loaded(batch.rows)))
-        load_table(warehouse, USERS, seen, position=batch.position)
+    journal, users = warehouse.table(USERS_JOURNAL, "entry"), warehouse.table(USERS.name)
+
+    def follow_journal() -> int:
+        entries = sorted(map(int, journal.partitions()))
+        for entry in filterfalse(users.has_applied, entries):
+            load_table(warehouse, USERS, journal.read([entry]), position=entry)
+        return len(entries)
+
+    entry = follow_journal()
+    for batch in pending_batches(log, "log_date", period, journal.position()):
+        seen = star.users(as_loaded(batch.rows).withColumn("delivery", period("log_date")), "delivery")
+        seen = seen.withColumns({"row_key": fingerprint(seen.columns), "entry": F.lit(entry)})
+        journal.create(seen.schema)
+        journal.append(not_matching(seen, journal.read(), ["row_key"]), batch.position)
+        entry = follow_journal()
 
 
 def _user_versions(events: DataFrame) -> DataFrame:
@@ -53,15 +70,14 @@ def _user_versions(events: DataFrame) -> DataFrame:
         "level",
         F.col("ts").alias("last_ts"),
         "iteminsession",
-        bucket_of(USER_BUCKETS, "userid").alias("bucket"),
     )
 
 
-def upsert_users(warehouse: Warehouse, log: DataFrame, period: Period = F.col) -> None:
+def upsert_users(warehouse: Warehouse, log: DataFrame, period: Period = F.col, periods_per_batch: int = 1) -> None:
     """Keep one row per user, from the user's latest play, however late that is delivered."""
-    table = warehouse.table(CURRENT_USERS, "bucket")
+    table = warehouse.table(CURRENT_USERS)
     table.create(_user_versions(log).schema)
-    for batch in pending_batches(log, "log_date", period, table.position()):
+    for batch in pending_batches(log, "log_date", period, table.position(), periods_per_batch):
         upsert(table, _user_versions(batch.rows), ["userid"], _USER_ORDER, batch.position)
 
 
@@ -80,22 +96,22 @@ class DailySongplays:
         self.fact.create(self._fact_rows(_distinct_events(no_events, _FACT_INPUT)).schema)
         self.set_aside.create(_distinct_events(no_events, STAGING_EVENTS.columns).schema)
 
-    def catch_up(self, log: DataFrame, period: Period = F.col) -> None:
-        """Add the deliveries that came after the last one added."""
-        for batch in pending_batches(log, "log_date", period, self.fact.position()):
+    def catch_up(self, log: DataFrame, period: Period = F.col, periods_per_batch: int = 1) -> None:
+        """Add whatever has landed since the last batch, for new days or old ones."""
+        for batch in pending_batches(log, "log_date", period, self.fact.position(), periods_per_batch):
             self.add(batch.rows, batch.position)
 
     def add(self, events: DataFrame, position: Position = None) -> None:
         """Append the plays that are not stored yet. Adding a batch again changes nothing."""
         plays = events.where(star.is_play())
         unusable = _distinct_events(plays.where(~star.is_identifiable()), STAGING_EVENTS.columns)
-        self.set_aside.append(not_matching(unusable, self.set_aside.read(), ["event_key"]))
+        self.set_aside.replace_keys(*_first_deliveries(unusable, self.set_aside.read()))
 
         usable = plays.where(star.is_identifiable())
         days = partition_sizes(usable, _play_date())
-        new = not_matching(_distinct_events(usable, _FACT_INPUT), self.fact.read(days), ["event_key"])
+        new, resent = _first_deliveries(_distinct_events(usable, _FACT_INPUT), self.fact.read(days))
         # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-        self.fact.append(self._fact_rows(new).hint("rebalance", "play_date"), position)
+        self.fact.replace_keys(self._fact_rows(new).hint("rebalance", "play_date"), resent, position)
         for table in (self.fact, self.set_aside):
             table.compact()
 
@@ -114,6 +130,13 @@ def _distinct_events(events: DataFrame, columns: list[str]) -> DataFrame:
     return events.groupBy(key, *columns).agg(F.min("log_date").alias("log_date"))
 
 
+def _first_deliveries(events: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events that are not `held` or came before the copy that is, and the keys of those later copies."""
+    dated = lookup(events, held, ["event_key"], held_since=F.min("log_date"))
+    first = stored(dated.where(F.isnull("held_since") | (F.col("log_date") < F.col("held_since"))))
+    return first.drop("held_since"), first.where(F.isnotnull("held_since")).select("event_key")
+
+
 def daily_load_report(fact: DataFrame) -> DataFrame:
     """Per day of `DailySongplays`: its rows, matched and late rows, play ids and listeners."""
     return fact.groupBy("play_date").agg(

@@ -6,8 +6,6 @@ cluster's shared folder.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchworks.functions.cleansing import as_loaded
@@ -42,7 +40,7 @@ def fact_songplays(
     """Rebuild the play fact by matching plays to the song catalogue."""
     warehouse = Warehouse(spark, target)
     events, songs = sources(spark, folder, STAGING_EVENTS, STAGING_SONGS)
-    star.write_songplays(warehouse, as_loaded(spread(events).where(star.is_play())), as_loaded(songs), strict)
+    star.write_songplays(warehouse, as_loaded(spread(events.where(star.is_play()))), as_loaded(songs), strict)
     return warehouse.read(SONGPLAYS.name)
 
 
@@ -91,8 +89,7 @@ def users_upsert(
 ) -> DataFrame:
     """Keep one current row per user by upserting the log, batch by batch."""
     warehouse = Warehouse(spark, target)
-    period = partial(week_block, weeks=weeks_per_batch)
-    incremental.upsert_users(warehouse, *sources(spark, folder, STAGING_EVENTS), period)
+    incremental.upsert_users(warehouse, *sources(spark, folder, STAGING_EVENTS), week_block, weeks_per_batch)
     return warehouse.read(incremental.CURRENT_USERS).select(*USERS.columns, "last_ts")
 
 
@@ -103,8 +100,7 @@ def songplays_incremental_load(
     plays = incremental.DailySongplays(
         Warehouse(spark, target), *loaded_sources(spark, folder, STAGING_SONGS)
     )
-    period = partial(week_block, weeks=weeks_per_batch)
-    plays.catch_up(*sources(spark, folder, STAGING_EVENTS), period)
+    plays.catch_up(*sources(spark, folder, STAGING_EVENTS), week_block, weeks_per_batch)
     return incremental.daily_load_report(plays.fact.read())
 
 

@@ -68,10 +68,10 @@ def songplays(events: DataFrame, catalogue: DataFrame, *carried: str) -> DataFra
     return matched.withColumnRenamed("useragent", "user_agent").select(*SONGPLAYS.columns, *carried)
 
 
-def users(events: DataFrame) -> DataFrame:
-    """Each distinct description of a user among the plays."""
-    seen = events.where(is_play()).select("userid", "firstname", "lastname", "gender", "level")
-    return seen.distinct().toDF(*USERS.columns)
+def users(events: DataFrame, *carried: str) -> DataFrame:
+    """Each distinct description of a user among the plays, with any `carried` event columns."""
+    seen = events.where(is_play()).select("userid", "firstname", "lastname", "gender", "level", *carried)
+    return seen.distinct().toDF(*USERS.columns, *carried)
 
 
 def songs(catalogue: DataFrame) -> DataFrame:

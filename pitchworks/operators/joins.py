@@ -6,12 +6,16 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from pitchworks.functions.columns import record
+from pitchworks.functions.columns import quoted, record
 
 # The most rows of a few ids or numbers each that are broadcast: some 10 MB.
 BROADCAST_ROWS = 200_000
 
+# The most key values that are collected and spelled out as a filter.
+_PUSHED_KEYS = 500
+
 # The 64-bit words of a key bitmap, which bound its broadcast to some 30 MB.
 _BITMAP_WORDS = 1 << 20
 
@@ -50,6 +54,16 @@ def matching(rows: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame
     return lookup(rows, source, on, "left_semi", _rows=F.count("*"))
 
 
+def picked(rows: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:
+    """As `matching`. If the first key is an integer with few values, they reach the scan of `rows` as a filter."""
+    key = on[0]
+    if isinstance(source.schema[key].dataType, IntegralType):
+        values = source.select(key).dropna().distinct().limit(_PUSHED_KEYS + 1).collect()
+        if len(values) <= _PUSHED_KEYS:
+            rows = rows.where(f"{quoted(key)} IN ({', '.join(str(value) for (value,) in values) or 'NULL'})")
+    return matching(rows, source, on)
+
+
 def not_matching(rows: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `source`; a null key never occurs."""
     return lookup(rows, source, on, "left_anti", _rows=F.count("*"))

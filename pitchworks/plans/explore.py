@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchworks.quality.profiles import column_kinds
 from pitchworks.session import concurrently
-from pitchworks.sources.csv import STANDARD_CSV, CsvFormat, read_inferred
+from pitchworks.sources.csv import read_inferred
+from pitchworks.sources.records import STANDARD_CSV, CsvFormat
 
 
 def explore_files(

@@ -13,7 +13,7 @@ from pitchworks.plans.run_log import Retries, RunLog
 from pitchworks.quality.checks import not_empty_report, require_not_empty
 from pitchworks.schemas import FOOTBALL_EXPORTS, FOOTBALL_TABLES, LEAGUE, MATCH, POINTS, TEAM, TableSpec
 from pitchworks.session import concurrently
-from pitchworks.sources.csv import STANDARD_CSV, CsvFormat
+from pitchworks.sources.records import STANDARD_CSV, CsvFormat
 from pitchworks.sources.warehouse import Warehouse
 
 

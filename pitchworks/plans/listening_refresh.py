@@ -19,7 +19,7 @@ from pitchworks.schemas import (
     USERS,
 )
 from pitchworks.session import concurrently
-from pitchworks.sources.csv import STANDARD_CSV, CsvFormat
+from pitchworks.sources.records import STANDARD_CSV, CsvFormat
 from pitchworks.sources.warehouse import Warehouse
 
 

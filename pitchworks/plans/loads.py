@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchworks.functions.columns import ColumnLike, all_present, quoted
-from pitchworks.operators.joins import broadcast_if_few
-from pitchworks.operators.reshape import in_order, latest
-from pitchworks.quality.checks import not_null_report, require_not_null
-from pitchworks.schemas import TableSpec
-from pitchworks.session import checkpoint
-from pitchworks.sources.csv import STANDARD_CSV, CsvFormat, read_declared
+from pitchworks.functions.columns import ColumnLike, all_present, labels_where, quoted
+from pitchworks.operators.joins import picked
+from pitchworks.operators.reshape import in_order, latest, literal_rows
+from pitchworks.quality.checks import DataQualityError, not_null_report, require_not_null
+from pitchworks.schemas import TEXT, TEXT_BYTES, TableSpec
+from pitchworks.session import concurrently, stored
+from pitchworks.sources.csv import read_declared
+from pitchworks.sources.records import STANDARD_CSV, CsvFormat
 from pitchworks.sources.warehouse import Position, Table, Warehouse
 
+FAILED_DELIVERIES = "failed_deliveries"
+
 
 def set_aside_name(table: str) -> str:
     """The name of the table that holds the rows kept out of `table`."""
@@ -39,6 +45,23 @@ def stage_table(
     warehouse.table(spec.name).replace(read_declared(warehouse.spark, path, spec.schema, csv_format))
 
 
+def stage_deliveries(warehouse: Warehouse, deliveries: Sequence[tuple[TableSpec, str, CsvFormat]]) -> None:
+    """`stage_table` for several tables side by side. Those that fail are listed with their reason."""
+
+    def attempt(spec: TableSpec, path: str, csv_format: CsvFormat) -> tuple | None:
+        try:
+            return stage_table(warehouse, spec, path, csv_format)
+        except SparkRuntimeException as error:
+            if error.getCondition() != "USER_RAISED_EXCEPTION":
+                raise
+            return spec.name, path, error.getMessageParameters()["errorMessage"]
+
+    warehouse.create([spec for spec, _, _ in deliveries])
+    failures = filter(None, concurrently(warehouse.spark, [partial(attempt, *delivery) for delivery in deliveries]))
+    listed = literal_rows(warehouse.spark, failures, "table_name string, path string, reason string")
+    warehouse.table(FAILED_DELIVERIES).replace(listed)
+
+
 def load_table(
     warehouse: Warehouse,
     spec: TableSpec,
@@ -76,19 +99,18 @@ def upsert(
 ) -> None:
     """Keep each key's last row in `order`, stored or new, and add up its `counters`.
 
-    The table's partition column must follow from the keys. Only the partitions that the rows fall
-    in are rewritten, and a small batch shuffles none of their other rows.
+    Only the rows of the batch's keys are written. A partition column must follow from the keys.
     """
     if table.has_applied(position):
         return
     sums = {name: name for name in counters}
-    changes = checkpoint(latest(rows, keys, order, sums))
-    touched = partition_sizes(changes, table.partition_by)
+    changes = stored(latest(rows, keys, order, sums))
     table.create(changes.schema)
-    stored, changed = table.read(touched), broadcast_if_few(changes.select(*keys), sum(touched.values()))
-    kept, rivals = (stored.join(changed, list(keys), how) for how in ("left_anti", "left_semi"))
-    merged = latest(rivals.unionByName(changes), keys, order, sums).hint("rebalance", table.partition_by)
-    table.replace_partitions(kept.unionByName(merged), touched, position)
+    partitions = partition_sizes(changes, table.partition_by) if table.partition_by else None
+    rivals = stored(picked(table.read(partitions), changes, keys))
+    merged = latest(rivals.unionByName(changes), keys, order, sums)
+    table.replace_keys(merged.sortWithinPartitions(*keys), rivals.select(*keys), position)
+    table.compact()
 
 
 def by_position(
@@ -131,7 +153,7 @@ def load_query(
     order_by: Sequence[str] = (),
     arguments: dict | None = None,
 ) -> None:
-    """Fill `target` from a caller's SQL, matching its columns to `columns` by position.
+    """Fill a table without declared rules from a caller's SQL, matching its columns to `columns` by position.
 
     A target that does not exist is created with the query's types. `reload` drops its old rows.
     """
@@ -141,3 +163,48 @@ def load_query(
     elif columns is not None:
         rows = rows.toDF(*columns)
     store(target, in_order(rows, *order_by) if order_by else rows, reload)
+
+
+class LoadRefused(DataQualityError):
+    """Of the rows `offered` to a table, `violations` break its rules."""
+
+    def __init__(self, table: str, rules: Sequence[str], offered: int, violations: int):
+        super().__init__(f"{violations} of {offered} rows break the rules of {table}: {'; '.join(rules)}")
+        self.offered, self.violations = offered, violations
+
+
+def _breaches(spec: TableSpec) -> dict[str, Column]:
+    """For each rule of a declared table, whether a row breaks it."""
+    texts = [field.name for field in spec.schema if field.dataType == TEXT]
+    return {
+        **{f"{name} is required": F.isnull(name) for name in spec.required},
+        **{f"{name} holds at most {TEXT_BYTES} bytes": F.octet_length(name) > TEXT_BYTES for name in texts},
+    }
+
+
+def insert_query(
+    warehouse: Warehouse,
+    spec: TableSpec,
+    query: str,
+    tables: Mapping[str, DataFrame],
+    columns: Sequence[str] | None = None,
+    reload: bool = False,
+    strict: bool = True,
+) -> int:
+    """Append a caller's SQL to a declared table, or `reload` it, and give the number of rows offered.
+
+    The query's columns go to `columns` by position and take their types. Text is neither cut nor
+    cleansed. One row without a required value or with too long a text raises `LoadRefused` and leaves
+    the table as it was. Without `strict`, such rows go to the table's set-aside table instead.
+    """
+    rows = stored(by_position(run_sql(warehouse.spark, query, tables), spec.schema, columns))
+    breaches = _breaches(spec)
+    is_bad = F.size(labels_where(**breaches)) > 0
+    broken = labels_where(**{rule: F.bool_or(breach) for rule, breach in breaches.items()})
+    offered, violations, rules = rows.agg(F.count("*"), F.count_if(is_bad), broken).first()
+    if not strict:
+        store(warehouse.table(set_aside_name(spec.name)), rows.where(is_bad), reload)
+    elif violations:
+        raise LoadRefused(spec.name, rules, offered, violations)
+    store(warehouse.table(spec.name), rows.where(~is_bad), reload)
+    return offered

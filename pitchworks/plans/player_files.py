@@ -9,8 +9,8 @@ from pitchworks.operators.joins import not_matching
 from pitchworks.operators.skew import spread
 from pitchworks.schemas import PLAYER
 from pitchworks.session import checkpoint
-from pitchworks.sources.csv import STANDARD_CSV, CsvFormat
-from pitchworks.sources.deliveries import read_deliveries, vet_delivered, vet_raw
+from pitchworks.sources.deliveries import vet_delivered, vet_raw
+from pitchworks.sources.records import STANDARD_CSV, CsvFormat, read_lines
 from pitchworks.sources.warehouse import Warehouse
 
 DELIVERED_PLAYERS = "delivered_players"
@@ -23,8 +23,8 @@ def stage_player_files(
     warehouse: Warehouse, landing: str, csv_format: CsvFormat = STANDARD_CSV
 ) -> None:
     """Load every file in `landing` that has no bad record, and list the others with the cause."""
-    records = read_deliveries(warehouse.spark.read, landing, PLAYER.schema, csv_format)
-    vetted = checkpoint(vet_delivered(records, PLAYER.schema).drop("split", "raw_record"))
+    lines = read_lines(warehouse.spark.read, landing, csv_format)
+    vetted = checkpoint(vet_delivered(lines, PLAYER.schema, csv_format).select("file_name", "reason", *PLAYER.columns))
     rejected = (
         vetted.where(F.isnotnull("reason"))
         .groupBy("file_name")

@@ -1,13 +1,47 @@
-"""Loading jobs over a folder of source tables."""
+"""Loading and upkeep jobs over a folder of source tables."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pitchworks.functions.columns import fingerprint, flag, total
+from pitchworks.functions.dates import utc_day, week_block
+from pitchworks.listening import star
+from pitchworks.listening.inputs import star_input
+from pitchworks.operators.reshape import union_all
 from pitchworks.plans import player_files
-from pitchworks.schemas import PLAYER_RECORDS
-from pitchworks.sources.parquet import sources
-from pitchworks.sources.warehouse import Warehouse
+from pitchworks.plans.loads import LoadRefused, insert_query
+from pitchworks.schemas import PLAYER_RECORDS, SONGPLAYS, STAGING_EVENTS, USERS, TableSpec
+from pitchworks.sources.batches import pending_batches
+from pitchworks.sources.parquet import named_sources, sources
+from pitchworks.sources.warehouse import TARGET_FILE_BYTES, Warehouse
+
+
+class SqlLoad(NamedTuple):
+    """A caller's query, and where its rows go."""
+
+    target: TableSpec
+    query: str
+    columns: Sequence[str] | None = None
+    reload: bool = False
+
+
+_USERS_QUERY = "SELECT DISTINCT userid, firstname, lastname, gender, level FROM plays WHERE userid IS NOT NULL"
+_PAIRS_QUERY = "SELECT DISTINCT {}, userid FROM staging_events WHERE userid IS NOT NULL"
+
+# Loads of the listening star, some of which offer rows that its tables must refuse.
+STAR_LOADS = (
+    SqlLoad(SONGPLAYS, "SELECT * FROM matched_plays WHERE playid IS NOT NULL AND userid IS NOT NULL", reload=True),
+    SqlLoad(SONGPLAYS, "SELECT * FROM matched_plays", reload=True),
+    SqlLoad(USERS, _USERS_QUERY),
+    SqlLoad(USERS, _PAIRS_QUERY.format("level"), ["level", "userid"]),
+    SqlLoad(USERS, _PAIRS_QUERY.format("lastname"), ["last_name", "userid"]),
+    SqlLoad(USERS, _USERS_QUERY, reload=True),
+)
 
 
 def csv_reject_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -15,3 +49,59 @@ def csv_reject_report(spark: SparkSession, folder: str, target: str | None = Non
     warehouse = Warehouse(spark, target)
     player_files.sort_player_records(warehouse, *sources(spark, folder, PLAYER_RECORDS))
     return warehouse.read(player_files.QUARANTINE)
+
+
+def declared_sql_loads(
+    spark: SparkSession, folder: str, target: str | None = None, loads: Sequence[SqlLoad] = STAR_LOADS
+) -> DataFrame:
+    """Run SQL loads in order, and show for each whether it was accepted and what its table then holds.
+
+    The queries see `staging_events` as stored, the loaded `plays`, and `matched_plays` with the fact's columns.
+    """
+    warehouse, (plays, catalogue) = Warehouse(spark, target), star_input(spark, folder)
+    tables = named_sources(spark, folder, STAGING_EVENTS)
+    tables |= {"plays": plays, "matched_plays": star.songplays(plays, catalogue)}
+    warehouse.create([load.target for load in loads])
+
+    def run(number: int, load: SqlLoad) -> DataFrame:
+        try:
+            offered, violations = insert_query(warehouse, load.target, load.query, tables, load.columns, load.reload), 0
+        except LoadRefused as refusal:
+            offered, violations = refusal.offered, refusal.violations
+        rows = warehouse.read(load.target.name)
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        return rows.select(
+            F.lit(number).alias("load_no"),
+            F.lit(load.target.name).alias("table_name"),
+            F.lit(offered).cast("long").alias("offered"),
+            F.lit(violations).cast("long").alias("violations"),
+            F.lit(not violations).alias("accepted"),
+            F.count("*").alias("row_count"),
+            total(sum(flag(F.isnull(name)) for name in rows.columns)).alias("null_cells"),
+            total(sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(0))).alias("text_bytes"),
+        )
+
+    return union_all(run(number, load) for number, load in enumerate(loads, start=1))
+
+
+def compact_event_log(
+    spark: SparkSession, folder: str, file_bytes: int = TARGET_FILE_BYTES, grace_seconds: float = 0
+) -> DataFrame:
+    """Append the events week by week to a new table by month, merge its small files, and sum up each month."""
+    [events] = sources(spark, folder, STAGING_EVENTS)
+    month = F.trunc(utc_day("ts"), "month")
+    table = Warehouse(spark).table("event_log", "month")
+    table.create(events.withColumn("month", month).schema)
+    for batch in pending_batches(events, "log_date", week_block):
+        table.append(batch.rows.withColumn("month", month), batch.position)
+    table.merge_small_files(file_bytes, grace_seconds)
+
+    months = table.read().groupBy("month").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(fingerprint(events.columns)).alias("distinct_rows"),
+        F.count_distinct("log_date").alias("log_dates"),
+    )
+    on_disk = spark.read.load(table.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    filed_under = F.regexp_extract("path", "/month=([^/]+)/[^/]+$", 1).try_cast("date")
+    files = on_disk.groupBy(filed_under.alias("folder")).agg(F.count("*").alias("files"))
+    return months.join(files, F.col("month").eqNullSafe(F.col("folder"))).drop("folder")

@@ -1,9 +1,10 @@
-"""What becomes of delivered player records, stated in DuckDB SQL over the source tables."""
+"""What the loading and upkeep jobs return, stated in DuckDB SQL over the source tables."""
 
 from __future__ import annotations
 
 from pitchworks.functions.expected_sql import has_text, loaded_text
-from pitchworks.schemas import ID, PLAYER, TEXT, WHOLE_NUMBER
+from pitchworks.listening.queries_sql import STAR
+from pitchworks.schemas import ID, PLAYER, SONGPLAYS, TEXT, USERS, WHOLE_NUMBER, TableSpec
 
 _FIELD = r'("(?:[^"]|"")*"|[^",\r\n]*)'
 _RECORD = "^" + ",".join([_FIELD] * len(PLAYER.columns)) + "$"
@@ -34,3 +35,43 @@ VETTED_RECORDS = f"""
 CSV_REJECT_REPORT = f"""
     SELECT file_name, record_no, reason, column_name, raw_record
     FROM {VETTED_RECORDS} WHERE reason IS NOT NULL"""
+
+COMPACT_EVENT_LOG = """
+    SELECT date_trunc('month', epoch_ms(ts))::DATE AS month, count(*) AS row_count,
+           count(DISTINCT e) AS distinct_rows, count(DISTINCT log_date) AS log_dates, 1::BIGINT AS files
+    FROM staging_events e GROUP BY 1"""
+
+
+def _offer(number: int, spec: TableSpec, reload: bool, query: str) -> str:
+    """What one load offers its table. Columns that its query lacks are null."""
+    sizes = [f"coalesce(strlen({field.name}), 0)" for field in spec.schema if field.dataType == TEXT]
+    broken = [*(f"{name} IS NULL" for name in spec.required), *(f"{size} > 256" for size in sizes)]
+    nulls = [f"({name} IS NULL)::INTEGER" for name in spec.columns]
+    return f"""
+        SELECT {number} AS load_no, '{spec.name}' AS table_name, {reload} AS reload, count(*) AS offered,
+               count(*) FILTER ({" OR ".join(broken)}) AS violations,
+               sum({" + ".join(nulls)}) AS null_cells, sum({" + ".join(sizes)}) AS text_bytes
+        FROM ({query} UNION ALL BY NAME FROM {spec.name} WHERE false)"""
+
+
+_KNOWN_USERS = "userid FROM staging_events WHERE userid IS NOT NULL"
+_OFFERS = [
+    _offer(1, SONGPLAYS, True, "FROM songplays"),
+    _offer(2, SONGPLAYS, True, "FROM all_songplays"),
+    _offer(3, USERS, False, "FROM users"),
+    _offer(4, USERS, False, f"SELECT DISTINCT level, {_KNOWN_USERS}"),
+    _offer(5, USERS, False, f"SELECT DISTINCT lastname AS last_name, {_KNOWN_USERS}"),
+    _offer(6, USERS, True, "FROM users"),
+]
+
+DECLARED_SQL_LOADS = f"""
+    WITH {STAR},
+    offers AS (
+        SELECT *, violations = 0 AS accepted,
+               count(*) FILTER (reload AND violations = 0) OVER (PARTITION BY table_name ORDER BY load_no) AS era
+        FROM ({" UNION ALL ".join(_OFFERS)}))
+    SELECT load_no, table_name, offered, violations, accepted,
+           coalesce(sum(offered) FILTER (accepted) OVER so_far, 0)::BIGINT AS row_count,
+           coalesce(sum(null_cells) FILTER (accepted) OVER so_far, 0)::BIGINT AS null_cells,
+           coalesce(sum(text_bytes) FILTER (accepted) OVER so_far, 0)::BIGINT AS text_bytes
+    FROM offers WINDOW so_far AS (PARTITION BY table_name, era ORDER BY load_no)"""

@@ -11,7 +11,7 @@ from pitchworks.football.queries import league_standings
 from pitchworks.functions import cleansing
 from pitchworks.listening.inputs import loaded_plays
 from pitchworks.listening.queries import dim_artists, dim_songs, fact_songplays
-from pitchworks.plans.loads import load_query, load_table, run_sql
+from pitchworks.plans.loads import insert_query, load_table, run_sql
 from pitchworks.quality.checks import not_empty_report
 from pitchworks.schemas import (
     EVENT_KINDS,
@@ -19,12 +19,10 @@ from pitchworks.schemas import (
     LISTENING_TABLES,
     MATCH,
     PLAYER,
-    PLAYER_RECORDS,
     POINTS,
     STAGING_SONGS,
     USERS,
 )
-from pitchworks.sources.deliveries import vet_raw
 from pitchworks.sources.parquet import loaded_sources, named_sources, sources
 from pitchworks.sources.warehouse import Warehouse
 
@@ -54,10 +52,10 @@ def truncate_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coerce_types(spark: SparkSession, folder: str) -> DataFrame:
-    """The good delivered player records, turned from text into their declared types."""
-    [records] = sources(spark, folder, PLAYER_RECORDS)
-    vetted = vet_raw(records.where(F.col("record_no") != 1), PLAYER.schema)
-    return vetted.where(F.isnull("reason")).select("record_id", *PLAYER.columns)
+    """Every player, turned into text and from there into the declared types. Text that is no number fails."""
+    [players] = sources(spark, folder, PLAYER)
+    texts = players.select(*(F.col(name).cast("string") for name in PLAYER.columns))
+    return texts.withColumns({field.name: cleansing.coerce(field.name, field.dataType) for field in PLAYER.schema})
 
 
 def sql_source(spark: SparkSession, folder: str, query: str = RESULTS_QUERY) -> DataFrame:
@@ -66,12 +64,10 @@ def sql_source(spark: SparkSession, folder: str, query: str = RESULTS_QUERY) ->
 
 
 def insert_select(spark: SparkSession, folder: str) -> DataFrame:
-    """A users table filled by position from a query for three of its columns."""
-    table = Warehouse(spark).table(USERS.name)
-    table.create(USERS.schema)
-    plays = {"plays": loaded_plays(spark, folder)}
-    load_query(table, USER_LEVELS_QUERY, plays, ["level", "last_name", "userid"])
-    return table.read()
+    """A users table filled by position from a query for three of its columns. Guests are set aside."""
+    warehouse, plays = Warehouse(spark), {"plays": loaded_plays(spark, folder)}
+    insert_query(warehouse, USERS, USER_LEVELS_QUERY, plays, ["level", "last_name", "userid"], strict=False)
+    return warehouse.read(USERS.name)
 
 
 def create_tables_if_absent(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pitchworks.football.steps_sql import DROP_COLUMNS
-from pitchworks.functions.expected_sql import non_blank, truncated
+from pitchworks.functions.expected_sql import loaded, non_blank, truncated
 from pitchworks.listening.queries_sql import DIM_ARTISTS, FACT_SONGPLAYS, STAR
-from pitchworks.plans.queries_sql import VETTED_RECORDS
 from pitchworks.schemas import (
     EVENT_KINDS,
     FOOTBALL_TABLES,
@@ -35,14 +34,13 @@ BLANK_AS_NULL = _each_song_text(non_blank)
 TRUNCATE_COLUMNS = f"""
     SELECT id, {", ".join(f"{truncated(kind)} AS {kind}" for kind in EVENT_KINDS)}
     FROM football_match"""
-COERCE_TYPES = f"""
-    SELECT record_id, {", ".join(PLAYER.columns)} FROM {VETTED_RECORDS} WHERE reason IS NULL"""
+COERCE_TYPES = f"SELECT * FROM {loaded(PLAYER)}"
 
 SQL_SOURCE = "SELECT id, season, stage, home_team_goal, away_team_goal FROM football_match"
 INSERT_SELECT = f"""
     WITH {STAR}
     SELECT DISTINCT userid, NULL::VARCHAR AS first_name, last_name, NULL::VARCHAR AS gender, level
-    FROM all_users"""
+    FROM users"""
 
 CREATE_TABLES_IF_ABSENT = _counts_with_only(PLAYER, FOOTBALL_TABLES)
 CREATE_TABLES_STRICT = _counts_with_only(STAGING_SONGS, LISTENING_TABLES)

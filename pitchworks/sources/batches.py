@@ -1,41 +1,69 @@
-"""Cutting an ever-growing input table into the batches that a job has not applied yet."""
+"""Cutting an ever-growing input table into the batches that a job has not applied yet.
+
+A job stores a receipt for each arrival day that it has applied: the day's number of rows and a
+checksum of the files that held them. A day whose receipt no longer fits is served again, so rows
+that land late for an old day are never missed.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from itertools import batched, groupby
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A backlog is worked off this many weeks at a time. A job that is up to date reads only what is new.
+from pitchworks.functions.columns import fingerprint
+
+# A backlog is worked off at most this many weeks at a time.
 CATCH_UP_WEEKS = 12
 
+Receipts = dict[str, str]
+
 
 class Batch(NamedTuple):
-    """Some rows, and the latest arrival among them in ISO form."""
+    """Some rows, and the receipts to store with them."""
 
     rows: DataFrame
-    position: str
+    position: Receipts
+
+
+def _origin(rows: DataFrame) -> Column:
+    """The version of the file that holds a row, which costs no reading; without files, the row itself."""
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return fingerprint(rows.columns)
+    return F.struct(file["file_path"], file["file_size"], file["file_modification_time"])
 
 
 def pending_batches(
-    rows: DataFrame, arrival: str, period: Callable[[str], Column], after: str | None = None
+    rows: DataFrame,
+    arrival: str,
+    period: Callable[[str], Column],
+    applied: Receipts | None = None,
+    periods_per_batch: int = 1,
 ) -> Iterator[Batch]:
-    """One batch per calendar `period` of date or time column `arrival`, oldest first.
+    """The new and changed days of date or time column `arrival`, by calendar `period`, oldest first.
 
-    Only rows that arrived `after` a stored position are served, so all rows of one arrival value
-    must have landed before a job reads any of them.
+    A batch holds up to `periods_per_batch` periods, and never all of several. A changed day is served
+    whole, so applying a row twice must be harmless.
     """
-    arrived = F.col(arrival)
-
-    def moment(text: str) -> Column:
-        return F.lit(text).cast(rows.schema[arrival].dataType)
-
-    if after is not None:
-        rows = rows.where(arrived > moment(after))
-    spans = rows.groupBy(period(arrival)).agg(
-        F.min(arrived).cast("string").alias("first"), F.max(arrived).cast("string").alias("last")
+    arrived, receipts = F.col(arrival), dict(applied or {})
+    day = arrived.cast("date").cast("string")
+    receipt = F.concat_ws(" ", F.count("*"), F.sum(F.hash(_origin(rows)).cast("decimal(20,0)")))
+    days = rows.groupBy(period(arrival).alias("period"), day.alias("day")).agg(
+        receipt.alias("receipt"),
+        F.min(arrived).cast("string").alias("first"),
+        F.max(arrived).cast("string").alias("last"),
     )
-    for first, last in sorted(spans.select("first", "last").collect()):
-        yield Batch(rows.where(arrived.between(moment(first), moment(last))), last)
+    pending = sorted(found for found in days.collect() if receipts.get(found.day) != found.receipt)
+    periods = [list(found) for _, found in groupby(pending, lambda found: found.period)]
+    for chosen in batched(periods, max(min(periods_per_batch, math.ceil(len(periods) / 2)), 1)):
+        served = [found for one in chosen for found in one]
+        receipts = receipts | {found.day: found.receipt for found in served}
+        first, last = (F.lit(text).cast(rows.schema[arrival].dataType) for text in (served[0].first, served[-1].last))
+        yield Batch(rows.where(arrived.between(first, last) & day.isin([found.day for found in served])), receipts)

@@ -1,65 +1,31 @@
-"""Reading and writing CSV with RFC 4180 quoting. A path is one file or a folder of files."""
+"""Tables from and to CSV, with the record rules of `records`. A path is one file or a folder of files."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import csv
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchworks.functions.cleansing import coerce
-from pitchworks.functions.columns import flag
-from pitchworks.operators.ordered import running_totals
-from pitchworks.schemas import TEXT
+from pitchworks.functions.columns import quoted
+from pitchworks.sources.records import STANDARD_CSV, CsvFormat, read_lines, records_of
 
-# A record of more lines than this is taken for a quote that was never closed.
-_MAX_RECORD_LINES = 100_000
+# The types that a column can be inferred to have, each with the texts that it adds to those before it.
+_NUMBERS = {
+    "bigint": r"[+-]?\d{1,18}",
+    "decimal(38,0)": r"[+-]?\d{1,38}",
+    "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity",
+}
+_INFERRED = {**_NUMBERS, "boolean": "(?i)true|false"}
 
 
-@dataclass(frozen=True)
-class CsvFormat:
-    """How the files are written.
-
-    Spark gives a whole file to one task if its quoted fields may hold line breaks. Loads of files
-    over `split_above_bytes` take a costlier way that many tasks share. Turn `quoted_line_breaks`
-    off where there are none: Spark then splits files by itself.
-    """
-
-    delimiter: str = ","
-    header: bool = True
-    quoted_line_breaks: bool = True
-    split_above_bytes: int = 2**30
-
-    def options(self) -> dict[str, str]:
-        """The options for Spark's CSV reader, writer and functions."""
-        return {
-            "sep": self.delimiter,
-            "header": str(self.header).lower(),
-            "multiLine": str(self.quoted_line_breaks).lower(),
-            "escape": '"',
-            "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false",
-        }
-
-    def is_record(self, text: str, fields: int) -> Column:
-        """Whether a column's text is exactly one record of that many fields."""
-        separator = rf"\Q{self.delimiter}\E"
-        # Quoted, with inner quotes doubled, or free of quotes, separators and line breaks.
-        field = rf'(?:(?:"[^"]*+")++|[^"{separator}\r\n]*+)'
-        return F.col(text).rlike(rf"\A{field}(?:{separator}{field}){{{fields - 1}}}\z")
-
-    def fields(self, text: Column | str, schema: T.StructType) -> Column:
-        """A record's fields as a struct of texts with the schema's names."""
-        return F.from_csv(text, text_schema(schema).toDDL(), self.options())
-
-
-STANDARD_CSV = CsvFormat()
-
-
-def text_schema(schema: T.StructType) -> T.StructType:
-    """The same columns, all as text."""
-    return T.StructType([T.StructField(name, TEXT) for name in schema.names])
+def _fields(records: DataFrame, names: list[str], csv_format: CsvFormat) -> DataFrame:
+    """The fields of the data records as text. A malformed record fails whatever action reads the rows."""
+    refusal = F.raise_error(F.concat(F.lit("Malformed record in "), "file_path", F.lit(": "), "raw_record"))
+    sound = F.when(csv_format.is_record("raw_record", len(names)), F.col("raw_record")).otherwise(refusal)
+    return records.where("NOT is_header").select(F.inline(F.array(csv_format.fields(sound, names))))
 
 
 def read_declared(
@@ -67,61 +33,47 @@ def read_declared(
 ) -> DataFrame:
     """Load fields by position into `schema`, whatever the header calls them.
 
-    Fields are read as text and cleansed before they are cast, so a blank number is null. A record
-    with the wrong number of fields or a malformed number fails the action that reads it in full.
+    Fields are read as text and cleansed before they are cast, so a blank number is null. A stray or
+    unclosed quote, a wrong number of fields or a malformed number fails the action that reads it.
     """
-    if csv_format.quoted_line_breaks and _has_file_over(spark, path, csv_format.split_above_bytes):
-        texts = _read_by_lines(spark, path, schema, csv_format)
-    else:
-        texts = spark.read.options(**csv_format.options(), mode="FAILFAST").csv(path, text_schema(schema))
+    texts = _fields(records_of(read_lines(spark.read, path, csv_format), csv_format), schema.names, csv_format)
     return texts.withColumns({field.name: coerce(field.name, field.dataType) for field in schema})
 
 
-def _has_file_over(spark: SparkSession, path: str, size: int) -> bool:
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
-
+def read_inferred(spark: SparkSession, path: str, csv_format: CsvFormat = STANDARD_CSV) -> DataFrame:
+    """Read with names from the header and types from a first pass over every record.
 
-def _read_by_lines(spark: SparkSession, path: str, schema: T.StructType, csv_format: CsvFormat) -> DataFrame:
-    """Read files as splittable text. A line ends a record if the quotes so far are even."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        "value",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("place"),
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
-    )
-    counted = running_totals(
-        lines, ["file_path"], ["file_block_start", "place"], {"so_far": "quotes", "line_no": F.lit(1)}
-    ).withColumns({"starts": F.expr("(so_far - quotes) % 2 = 0"), "ends": F.expr("so_far % 2 = 0")})
-    records = (
-        counted.where("starts AND ends")
-        .select("line_no", "value")
-        .unionByName(_join_lines(counted.where("NOT (starts AND ends)")))
-        .withColumn("value", F.regexp_replace("value", r"\r\z", ""))
-        .where((F.col("line_no") > int(csv_format.header)) & (F.col("value") != ""))
+    A column is a number or a boolean if all its values are, and else text. Empty fields are null.
+    """
+    records = records_of(read_lines(spark.read, path, csv_format), csv_format)
+    opening = records.agg(F.min_by("raw_record", "place")).first()[0] or '""'
+    first = next(csv.reader([opening], delimiter=csv_format.delimiter))
+    folded = [name.lower() for name in first]
+    names = [
+        name if csv_format.header_lines and name and folded.count(name.lower()) == 1 else f"_c{at}"
+        for at, name in enumerate(first)
+    ]
+    texts = _fields(records, names, csv_format)
+
+    cells = texts.selectExpr("posexplode(array(*)) AS (at, text)").where(F.col("text") != "")
+    kind = F.coalesce(
+        *(F.when(F.col("text").rlike(rf"\A(?:{pattern})\z"), kind) for kind, pattern in _INFERRED.items()),
+        F.lit("string"),
     )
-    refusal = F.raise_error(F.concat(F.lit("Malformed record: "), "value"))
-    sound = F.when(csv_format.is_record("value", len(schema)), F.col("value")).otherwise(refusal)
-    return records.select(F.inline(F.array(csv_format.fields(sound, schema))))
-
+    seen = dict(cells.groupBy("at").agg(F.collect_set(kind)).collect())
+    casts = (f"CAST(nullif({quoted(name)}, '') AS {_widest(seen.get(at, []))})" for at, name in enumerate(names))
+    return texts.selectExpr(*casts).toDF(*names)
 
-def _join_lines(pieces: DataFrame) -> DataFrame:
-    """The first `line_no` and the whole `value` of each record that spans several lines."""
-    numbered = running_totals(pieces, ["file_path"], ["line_no"], {"record": flag(F.col("starts"))})
-    records = numbered.groupBy("file_path", "record")
-    first_line = F.min("line_no").alias("line_no")
-    spans = records.agg(first_line, F.count("*").alias("lines"))
-    if endless := spans.where(F.col("lines") > _MAX_RECORD_LINES).first():
-        raise ValueError(f"Malformed record: unclosed quote in line {endless.line_no} of {endless.file_path}")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
-    return records.agg(first_line, F.array_join(in_order, "\n").alias("value")).select("line_no", "value")
 
-
-def read_inferred(spark: SparkSession, path: str, csv_format: CsvFormat = STANDARD_CSV) -> DataFrame:
-    """Read with names from the header and types from a first pass over every record."""
-    return spark.read.options(**csv_format.options(), inferSchema="true").csv(path)
+def _widest(kinds: list[str]) -> str:
+    if kinds and _NUMBERS.keys() >= set(kinds):
+        return max(kinds, key=list(_NUMBERS).index)
+    return kinds[0] if len(kinds) == 1 else "string"
 
 
 def write_csv(rows: DataFrame, path: str, csv_format: CsvFormat = STANDARD_CSV) -> None:
     """Export rows to a new folder of parts that the readers above read back unchanged."""
-    rows.write.options(**csv_format.options()).csv(path)
+    if csv_format.header_lines > 1:
+        raise ValueError("An export has one header line or none")
+    writer = rows.write.options(**csv_format.options())
+    writer.csv(path, header=csv_format.header_lines > 0, lineSep=csv_format.line_end)

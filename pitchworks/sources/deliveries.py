@@ -2,40 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamReader
 
 from pitchworks.functions.cleansing import has_text, loaded_text, plain_number
-from pitchworks.functions.columns import record
 from pitchworks.schemas import TEXT
-from pitchworks.sources.csv import STANDARD_CSV, CsvFormat, text_schema
+from pitchworks.sources.records import STANDARD_CSV, CsvFormat, records_of
 
 
-def read_deliveries(
-    reader: DataFrameReader | DataStreamReader,
-    landing: str,
-    schema: T.StructType,
-    csv_format: CsvFormat = STANDARD_CSV,
-) -> DataFrame:
-    """The data records in a landing folder as text, through `spark.read` or `spark.readStream`.
+def vet_delivered(lines: DataFrame, schema: T.StructType, csv_format: CsvFormat = STANDARD_CSV) -> DataFrame:
+    """Vet the data records in the lines of a landing folder, and add each one's `file_name`.
 
-    A delivery is either a plain file or, so that many tasks can read a large one, a folder
-    `file_name=<name>` of parts that sort in record order and each start with a header.
-    `misfit` holds the text of a record with the wrong number of fields.
+    A delivery is a plain file, or a folder `file_name=<name>` of parts that sort in record order and
+    each start with a header.
     """
-    records = (
-        reader.schema(text_schema(schema).add("misfit", TEXT))
-        .options(**csv_format.options(), columnNameOfCorruptRecord="misfit")
-        .option("recursiveFileLookup", "true")
-        .csv(landing)
-    )
-    return records.select(
-        _delivery_name(F.col("_metadata.file_path")).alias("file_name"),
-        record(path="_metadata.file_path", offset="_metadata.file_block_start").alias("split"),
-        *records.columns,
-    )
+    records = records_of(lines, csv_format).where("NOT is_header").drop("is_header")
+    return vet_raw(records.withColumn("file_name", _delivery_name(F.col("file_path"))), schema, csv_format)
 
 
 def _delivery_name(url: Column) -> Column:
@@ -49,22 +32,9 @@ def _delivery_name(url: Column) -> Column:
     )
 
 
-def vet_delivered(records: DataFrame, schema: T.StructType) -> DataFrame:
-    """Vet what `read_deliveries` read. Adds `raw_record`, the fields written out as CSV."""
-    written_out = F.to_csv(F.struct(*schema.names), STANDARD_CSV.options())
-    fields = records.withColumn("raw_record", F.coalesce("misfit", written_out))
-    return _vet(fields, schema, F.isnull("misfit")).drop("misfit")
-
-
-def vet_raw(records: DataFrame, schema: T.StructType) -> DataFrame:
-    """Vet records that are held as one `raw_record` text each."""
-    parsed = records.withColumn("_fields", STANDARD_CSV.fields("raw_record", schema))
-    fields = parsed.select(*records.columns, "_fields.*")
-    return _vet(fields, schema, STANDARD_CSV.is_record("raw_record", len(schema)))
-
-
-def _vet(fields: DataFrame, schema: T.StructType, well_formed: Column) -> DataFrame:
-    """Load the text fields and add `reason` and `column_name`, both null for a good record."""
+def vet_raw(records: DataFrame, schema: T.StructType, csv_format: CsvFormat = STANDARD_CSV) -> DataFrame:
+    """Add the loaded fields of each `raw_record`, with `reason` and `column_name`, both null if it is good."""
+    parsed = records.withColumn("_fields", csv_format.fields("raw_record", schema.names))
     numbers = {f.name: plain_number(f.name, f.dataType) for f in schema if f.dataType != TEXT}
     texts = {f.name: loaded_text(f.name) for f in schema if f.dataType == TEXT}
     first_bad = F.coalesce(
@@ -75,7 +45,8 @@ def _vet(fields: DataFrame, schema: T.StructType, well_formed: Column) -> DataFr
         F.isnotnull("column_name"), "bad_number"
     )
     return (
-        fields.withColumn("_well_formed", well_formed)
+        parsed.select(*records.columns, "_fields.*")
+        .withColumn("_well_formed", csv_format.is_record("raw_record", len(schema)))
         .withColumn("column_name", F.when(F.col("_well_formed"), first_bad))
         .withColumns({"reason": reason, **numbers, **texts})
         .drop("_well_formed")

@@ -21,6 +21,12 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself written in this run."""
+    files, folder = _locate(spark, path)
+    files.delete(folder, True)
+
+
 class RecordFolder:
     """A folder of small, named JSON records that are written once and never changed."""
 

@@ -2,25 +2,37 @@
 
 Spark's own overwrite deletes the old files before it computes the new ones. Here each write goes
 to a new folder, and only when it is complete does a small record name the folders that now make
-up the table. Nothing is ever deleted; `Table.folders` tells a retention job what to keep.
+up the table.
+
+Rows are replaced by key without rewriting their files: the write lists the keys that it supersedes,
+and readers leave out older rows with those keys until the table is compacted.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchworks.schemas import TableSpec
 from pitchworks.session import concurrently, scratch_folder
-from pitchworks.sources.files import RecordFolder, subfolders
+from pitchworks.sources.batches import Receipts
+from pitchworks.sources.files import RecordFolder, remove_folder, subfolders
+
+# How much of its input a job has applied: a batch number, or a receipt for each arrival day.
+Position = int | Receipts | None
+
+# How long superseded files stay for the readers that started before.
+GRACE_SECONDS = 3600
+TARGET_FILE_BYTES = 128 << 20
 
-# How far a job has read its input: a micro-batch number, or a date or time in ISO form.
-Position = int | str | None
+_SUPERSEDED = "superseded/"
 
 
 class Table:
@@ -31,7 +43,9 @@ class Table:
         self.path = path
         self.partition_by = partition_by
         self._versions = RecordFolder(spark, f"{path}/_versions")
-        self._known = {"number": 0, "schema": None, "folders": [], "position": None}
+        self._known = {"number": 0, "schema": None, "folders": [], "superseded": [], "keys": [], "position": None}
+        # The folders written through this object, each with the time since which it is no longer needed.
+        self._written: dict[str, float | None] = {}
 
     def _current(self) -> dict:
         number = self._versions.last_number("version", self._known["number"])
@@ -44,8 +58,9 @@ class Table:
         return self._current()["number"] > 0
 
     def folders(self) -> list[str]:
-        """The Parquet folders that hold the table's rows now."""
-        return [f"{self.path}/{folder}" for folder in self._current()["folders"]]
+        """The Parquet folders that the table needs now. Right after `rewrite` they hold just its rows."""
+        current = self._current()
+        return [f"{self.path}/{folder}" for folder in current["folders"] + current["superseded"]]
 
     def partitions(self) -> set[str]:
         """The values, as text, of the partitions that hold rows."""
@@ -58,7 +73,9 @@ class Table:
     def has_applied(self, position: Position) -> bool:
         """Whether the input up to `position` is in the table already."""
         reached = self.position()
-        return position is not None and reached is not None and position <= reached
+        if position is None or reached is None:
+            return False
+        return position.items() <= reached.items() if isinstance(position, dict) else position <= reached
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows of the table, or of some partitions. Later writes do not change the frame."""
@@ -71,63 +88,115 @@ class Table:
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
+        rows = self._scan(schema, folders)
+        if current["superseded"]:
+            keys = StructType([schema[name] for name in current["keys"]])
+            gone = self._scan(keys, current["superseded"], _SUPERSEDED)
+            same_key = [rows[name] == gone[name] for name in keys.names]
+            rows = rows.join(gone, [*same_key, rows["write"] < gone["write"]], "left_anti")
+        return rows.select(schema.names)
+
+    def _scan(self, schema: StructType, folders: list[str], prefix: str = "") -> DataFrame:
+        """The rows of some folders, with the zero-padded number of the version that added them as `write`."""
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{prefix}")
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return rows.withColumn("write", F.substring_index("write", "-", 1))
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._publish(self._current(), schema, [], None)
+            self._publish(self._current(), schema, None, folders=[])
 
     def replace(self, rows: DataFrame, position: Position = None) -> None:
         """Replace the table, rows and schema."""
-        self._publish(self._current(), rows.schema, self._write(rows), position)
+        current = self._current()
+        self._publish(current, rows.schema, position, folders=self._write(rows, self.partition_by), superseded=[])
 
     def append(self, rows: DataFrame, position: Position = None) -> None:
         """Add rows and leave the stored files untouched."""
         self.replace_partitions(rows, (), position)
 
+    def replace_keys(self, rows: DataFrame, keys: DataFrame, position: Position = None) -> None:
+        """Drop the rows that match a row of `keys` and add `rows`, in one step that rewrites no file."""
+        self.replace_partitions(rows, (), position, keys)
+
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection, position: Position = None
+        self, rows: DataFrame, partitions: Collection, position: Position = None, keys: DataFrame | None = None
     ) -> None:
-        """Drop the rows of `partitions` and add `rows`, in one step."""
+        """Drop the rows of `partitions` and of `keys`, and add `rows`, in one step."""
         current = self._current()
         schema = StructType.fromJson(current["schema"]) if current["schema"] else rows.schema
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(
                 f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}"
             )
+        changed = {}
+        if keys is not None and not keys.isEmpty():
+            if current["superseded"] and current["keys"] != keys.columns:
+                raise ValueError(f"{self.path} is replaced by {current['keys']}, not by {keys.columns}")
+            superseded = current["superseded"] + self._write(keys.distinct(), None, _SUPERSEDED)
+            changed = {"keys": keys.columns, "superseded": superseded}
         dropped = set(map(str, partitions))
         kept = [folder for folder in current["folders"] if _partition_of(folder) not in dropped]
-        self._publish(current, schema, kept + self._write(rows), position)
+        self._publish(current, schema, position, folders=kept + self._write(rows, self.partition_by), **changed)
+
+    def rewrite(self) -> None:
+        """Write the table anew without its superseded rows, in key order so that lookups skip most files."""
+        order = [*filter(None, [self.partition_by]), *self._current()["keys"]]
+        self.replace(self.read().orderBy(order) if order else self.read())
 
-    def compact(self, max_folders: int = 50) -> None:
-        """Rewrite as one folder each partition that appends have scattered over too many."""
+    def compact(self, max_folders: int = 50, grace_seconds: float = GRACE_SECONDS) -> None:
+        """Rewrite what more than `max_folders` writes have scattered, and `clean_up`. Cheap if nothing is due."""
+        if len(self._current()["superseded"]) > max_folders:
+            self.rewrite()
         counts = Counter(map(_partition_of, self._current()["folders"]))
         if scattered := [partition for partition, count in counts.items() if count > max_folders]:
             self.replace_partitions(self.read(scattered), scattered)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"write=w{uuid.uuid4().hex}"
+        self.clean_up(grace_seconds)
+
+    def merge_small_files(self, file_bytes: int = TARGET_FILE_BYTES, grace_seconds: float = GRACE_SECONDS) -> None:
+        """Rewrite each partition whose files average under half of `file_bytes`, and `clean_up`."""
+        for partition in sorted(self.partitions()):
+            folders = [f"{self.path}/{name}" for name in self._current()["folders"] if _partition_of(name) == partition]
+            files = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+            count, size = files.agg(F.count("*"), F.sum("length")).first()
+            if count > 1 and 2 * size < count * file_bytes:
+                self.replace_partitions(self.read([partition]).repartition(size // file_bytes or 1), [partition])
+        self.clean_up(grace_seconds)
+
+    def clean_up(self, grace_seconds: float = GRACE_SECONDS) -> None:
+        """Remove the folders that this object wrote and that the table has not needed for `grace_seconds`.
+
+        What earlier runs left is never touched; `folders` tells a retention job what to keep.
+        """
+        for folder, since in list(self._written.items()):
+            if since is not None and time.monotonic() - since >= grace_seconds:
+                remove_folder(self.spark, f"{self.path}/{folder}")
+                del self._written[folder]
+
+    def _write(self, rows: DataFrame, partition_by: str | None, prefix: str = "") -> list[str]:
+        folder = f"{prefix}write=w{self._known['number'] + 1:09d}-{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
-        if self.partition_by is None:
-            rows.write.parquet(path)
-            return [folder]
-        rows.write.partitionBy(self.partition_by).parquet(path)
-        return [f"{folder}/{name}" for name in subfolders(self.spark, path)]
-
-    def _publish(
-        self, before: dict, schema: StructType, folders: list[str], position: Position
-    ) -> None:
-        number = before["number"] + 1
+        rows.write.parquet(path, partitionBy=partition_by)
+        folders = [f"{folder}/{name}" for name in subfolders(self.spark, path)] if partition_by else [folder]
+        self._written |= dict.fromkeys([*folders, folder])
+        return folders
+
+    def _publish(self, before: dict, schema: StructType, position: Position, **changed: list[str]) -> None:
         version = {
-            "number": number,
+            **before,
+            **changed,
+            "number": before["number"] + 1,
             "schema": schema.toNullable().jsonValue(),
-            "folders": folders,
             "position": before["position"] if position is None else position,
         }
-        self._versions.add(f"version-{number}", version)
+        self._versions.add(f"version-{version['number']}", version)
         self._known = version
+        needed = {*version["folders"], *version["superseded"]}
+        needed |= {folder.partition("/")[0] for folder in needed}
+        for folder, since in self._written.items():
+            if since is None and folder not in needed:
+                self._written[folder] = time.monotonic()
 
 
 def _partition_of(folder: str) -> str:

@@ -8,19 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchworks.football.feed import MatchStore
 from pitchworks.football.tables import league_tables
-from pitchworks.functions.columns import bucket_of
 from pitchworks.plans.loads import store, upsert
 from pitchworks.schemas import MATCH_FEED, PLAYER
 from pitchworks.session import checkpoint
-from pitchworks.sources.csv import STANDARD_CSV, CsvFormat
-from pitchworks.sources.deliveries import read_deliveries, vet_delivered
+from pitchworks.sources.deliveries import vet_delivered
+from pitchworks.sources.records import STANDARD_CSV, CsvFormat, read_lines
 from pitchworks.sources.warehouse import Warehouse
 from pitchworks.streaming.runner import Landing
 
 LIVE_TABLES = "live_tables"
 CURRENT_PLAYERS = "current_players"
 REJECTED_PLAYERS = "current_players_quarantine"
-PLAYER_BUCKETS = 16
 
 
 def start_live_tables(warehouse: Warehouse, landing: Landing, matches: DataFrame) -> StreamingQuery:
@@ -42,34 +40,28 @@ def start_player_files(
     A player's row is the last record of the file whose name sorts last, whenever it arrives.
     `versions` counts all of the player's good records.
     """
-    players = warehouse.table(CURRENT_PLAYERS, "bucket")
-    quarantine = warehouse.table(REJECTED_PLAYERS)
-    records = read_deliveries(landing.reader(warehouse.spark), landing.path, PLAYER.schema, csv_format)
-    vetted = vet_delivered(records, PLAYER.schema).withColumn(
-        "reason", F.coalesce("reason", F.when(F.isnull("id"), "no_id"))
-    )
+    players, quarantine = warehouse.table(CURRENT_PLAYERS), warehouse.table(REJECTED_PLAYERS)
+    lines = read_lines(landing.reader(warehouse.spark), landing.path, csv_format)
+
+    def vet(batch: DataFrame) -> DataFrame:
+        vetted = vet_delivered(batch, PLAYER.schema, csv_format)
+        return vetted.withColumn("reason", F.coalesce("reason", F.when(F.isnull("id"), "no_id")))
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        # Ids rise in reading order, and one task reads a split from its start to its end.
-        batch = checkpoint(batch.withColumn("line", F.monotonically_increasing_id()))
-        store(quarantine, _rejected(batch), reload=False, position=number)
-        upsert(players, _accepted(batch), ["id"], ["file_name", "split", "line"], number, ["versions"])
+        vetted = checkpoint(vet(batch))
+        store(quarantine, _rejected(vetted), reload=False, position=number)
+        upsert(players, _accepted(vetted), ["id"], ["file_name", "file_path", "place"], number, ["versions"])
         quarantine.compact()
 
-    players.create(_accepted(vetted.withColumn("line", F.lit(0).cast("long"))).schema)
-    quarantine.create(_rejected(vetted).schema)
-    return landing.start(vetted, warehouse, CURRENT_PLAYERS, apply_batch)
+    nothing = vet(warehouse.spark.createDataFrame([], lines.schema).limit(0))
+    players.create(_accepted(nothing).schema)
+    quarantine.create(_rejected(nothing).schema)
+    return landing.start(lines, warehouse, CURRENT_PLAYERS, apply_batch)
 
 
 def _accepted(vetted: DataFrame) -> DataFrame:
-    return vetted.where(F.isnull("reason")).select(
-        *PLAYER.columns,
-        "file_name",
-        F.lit(1).cast("long").alias("versions"),
-        "split",
-        "line",
-        bucket_of(PLAYER_BUCKETS, "id").alias("bucket"),
-    )
+    versions = F.lit(1).cast("long").alias("versions")
+    return vetted.where(F.isnull("reason")).select(*PLAYER.columns, "file_name", versions, "file_path", "place")
 
 
 def _rejected(vetted: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@ from pitchworks.functions.dates import DAY_MS, MINUTE_MS, month_end, utc_hour, u
 from pitchworks.listening.audience import PAID, user_events
 from pitchworks.listening.incremental import DAILY_SONGPLAYS, DailySongplays
 from pitchworks.listening.star import is_play
+from pitchworks.operators.joins import lookup, picked
 from pitchworks.plans.loads import upsert
 from pitchworks.schemas import STAGING_EVENTS
-from pitchworks.session import checkpoint, configured
+from pitchworks.session import configured, stored
 from pitchworks.sources.warehouse import Position, Table, Warehouse
 from pitchworks.streaming.runner import Landing
 
@@ -79,16 +80,20 @@ def start_listening_spells(
 
 
 def _extend_spells(table: Table, gap_ms: int, plays: DataFrame, position: Position) -> None:
-    """Merge plays into the stored spells that end late enough to touch the earliest of them."""
+    """Merge plays into the stored spells within reach of the same user's new plays, and replace only those."""
     if table.has_applied(position):
         return
-    stretches = checkpoint(_stretches(plays, gap_ms))
+    stretches = stored(_stretches(plays, gap_ms))
     earliest = stretches.agg(F.min("first_ts")).first()[0]
     if earliest is None:
         return
     weeks = [week for week in table.partitions() if int(week) >= (earliest - gap_ms) // _WEEK_MS]
-    pieces = table.read(weeks).select(stretches.columns).unionByName(stretches)
-    table.replace_partitions(_join_stretches(pieces, gap_ms), weeks, position)
+    spells = picked(table.read(weeks), stretches, ["userid"])
+    reach = lookup(spells, stretches, ["userid"], since=F.min("first_ts") - gap_ms, until=F.max("last_ts") + gap_ms)
+    near = stored(reach.where("last_ts >= since AND first_ts <= until").select(stretches.columns))
+    joined = _join_stretches(near.unionByName(stretches), gap_ms).hint("rebalance", "end_week")
+    table.replace_keys(joined, near.select("userid", "first_ts"), position)
+    table.compact()
 
 
 def _stretches(plays: DataFrame, gap_ms: int) -> DataFrame:

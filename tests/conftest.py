@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
     """Folders of source tables: the given sample, awkward rows, and no rows at all."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.01", returncode=pytest.ExitCode.USAGE_ERROR)
     return {
         "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), AwkwardTables(seed=1).tables()),

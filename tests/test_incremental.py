@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 
 from pitchworks.football import feed
 from pitchworks.football.tables import league_tables
 from pitchworks.functions.cleansing import as_loaded
-from pitchworks.functions.dates import DAY_MS
-from pitchworks.listening import incremental
+from pitchworks.functions.dates import DAY_MS, week_block
+from pitchworks.listening import incremental, queries
 from pitchworks.schemas import MATCH, MATCH_FEED, STAGING_EVENTS, STAGING_SONGS
+from pitchworks.sources.batches import pending_batches
 from tests.comparing import assert_rows
-from tests.helpers import NOON, frame, match, message, play, song, stopped_before_writing
+from tests.helpers import NOON, arrow_rows, frame, match, message, play, song, stopped_before_writing
 
 DECEMBER = dt.date(2018, 12, 1)
 
@@ -35,7 +37,40 @@ def test_a_late_message_never_overwrites_and_a_restart_goes_on(spark, warehouse)
             (5, 1, 3),
         ]
     )
-    assert (store.matches.folders(), store.matches.position()) == (written, "2016-08-10 00:00:00")
+    assert (store.matches.folders(), max(store.matches.position())) == (written, "2016-08-10")
+
+
+def test_one_message_writes_one_match_and_one_league_season(spark, warehouse):
+    store = feed.MatchStore(warehouse, "tables", league_tables)
+    store.seed(frame(spark, MATCH, [match(at, 1, 2, league_id=at % 5) for at in range(20)]))
+    tables = (store.matches, store.summary)
+    before = [set(table.folders()) for table in tables]
+    store.apply(frame(spark, MATCH_FEED, [message(1, 0, match(6, 1, 2, (0, 3)))]))
+    for table, old, written, held in zip(tables, before, (1, 2), (20, 10)):
+        added = [folder for folder in set(table.folders()) - old if "/superseded/" not in folder]
+        assert old < set(table.folders())
+        assert (spark.read.parquet(*added).count(), table.read().count()) == (written, held)
+
+
+@pytest.mark.parametrize(("days", "sizes"), [([0, 6], [2]), ([0, 7], [1, 1]), (range(0, 210, 7), [12, 12, 6])])
+def test_several_weeks_always_make_several_batches(spark, days, sizes):
+    messages = frame(spark, MATCH_FEED, [message(day, day, match(1, 1, 2)) for day in days])
+    assert [batch.rows.count() for batch in pending_batches(messages, "received_at", week_block, None, 12)] == sizes
+
+
+@pytest.mark.parametrize("job", [queries.dim_users_append, queries.users_upsert, queries.songplays_incremental_load])
+def test_rows_that_land_late_for_old_days_give_the_table_of_a_fresh_run(spark, warehouse, tmp_path, job):
+    log = tmp_path / "staging_events.parquet"
+    log.mkdir()
+    pq.write_table(arrow_rows(STAGING_SONGS, [song()]), tmp_path / "staging_songs.parquet")
+    landings = [
+        [play(1), play(2, log_date=DECEMBER)],
+        [play(1), play(1, NOON + 1, level="paid"), play(2), play(3, log_date=dt.date(2018, 10, 31))],
+    ]
+    for at, events in enumerate(landings):
+        pq.write_table(arrow_rows(STAGING_EVENTS, events), log / f"{at}.parquet")
+        caught_up = job(spark, str(tmp_path), warehouse.path)
+    assert_rows(caught_up, job(spark, str(tmp_path)).collect())
 
 
 def test_only_changed_league_seasons_are_recomputed_even_after_a_stop(spark, warehouse):

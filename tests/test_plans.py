@@ -53,7 +53,7 @@ def _extract_query(facts, keys):
         "league": keys.selectExpr("key AS id", "at AS name"),
         "team": keys.selectExpr("key AS team_api_id", "at AS team_long_name"),
     }
-    return run_sql(facts.sparkSession, MATCH_EXTRACT_QUERY, tables, {"season_prefix": "2015"})
+    return run_sql(facts.sparkSession, MATCH_EXTRACT_QUERY, tables)
 
 
 JOINS = {
@@ -121,6 +121,15 @@ def test_one_season_is_read_and_rewritten_without_the_others(spark, tmp_path):
     assert_rows(one.select("id"), [(4,)])
 
 
+def test_season_folders_are_readable_and_hold_one_file(spark, tmp_path):
+    seasons = ["Saison été", "x" * 200, "é" * 100]
+    matches = frame(spark, MATCH, [match(at, 1, 2, season=seasons[at % 3]) for at in range(30)])
+    layout.write_by_season(as_loaded(matches.repartition(4)), str(tmp_path))
+    plain = {row.season for row in spark.read.parquet(str(tmp_path)).select("season").collect()}
+    assert {"Saison+%C3%A9t%C3%A9", "x" * 200} < plain and len(list(tmp_path.glob("*/*.parquet"))) == 3
+    assert [layout.read_by_season(spark, str(tmp_path), season).count() for season in seasons] == [10] * 3
+
+
 def test_bucketed_players_join_without_a_shuffle_unless_a_bucket_is_crowded(spark, folders):
     people, snapshots = sources(spark, folders["sample"], PLAYER, PLAYER_ATTRIBUTES)
     crowded = snapshots.withColumn("player_api_id", F.expr("if(id % 3 = 0, 1, player_api_id)"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -15,9 +16,10 @@ from pitchworks.plans import loads, player_files
 from pitchworks.plans.explore import explore_files
 from pitchworks.quality.checks import DataQualityError, not_empty_report, require_not_empty
 from pitchworks.schemas import COUNTRY, LEAGUE, PLAYER_RECORDS, USERS
-from pitchworks.sources.csv import CsvFormat, read_declared, write_csv
+from pitchworks.sources.csv import read_declared, write_csv
 from pitchworks.sources.database import Database
 from pitchworks.sources.files import RecordFolder
+from pitchworks.sources.records import CsvFormat
 from pitchworks.sources.warehouse import Warehouse
 from tests.comparing import assert_rows
 from tests.helpers import frame
@@ -63,6 +65,28 @@ class TestTable:
         assert_rows(table.read(), rows)
         assert (len(table.folders()), table.position()) == (2 if partition_by else 1, 3)
 
+    def test_keys_are_replaced_without_rewriting_until_compaction(self, spark, warehouse):
+        table = warehouse.table("t")
+        table.replace(spark.range(4).withColumn("version", F.lit(0)))
+        [first] = table.folders()
+        for version in range(1, 7):
+            table.replace_keys(spark.range(1).withColumn("version", F.lit(version)), spark.range(2))
+            assert table.read().count() == 3
+        for is_compacted in (False, True):
+            assert_rows(warehouse.read("t"), [(0, 6), (2, 0), (3, 0)])
+            assert (first in table.folders()) != is_compacted
+            table.compact(max_folders=1)
+
+    def test_only_superseded_folders_of_this_run_are_removed(self, spark, warehouse):
+        warehouse.save("t", spark.range(1))
+        table, folders = warehouse.table("t"), warehouse.table("t").folders()
+        for rows in (2, 3):
+            table.replace(spark.range(rows))
+            folders += table.folders()
+        for grace, remaining in ((60, [True, True, True]), (0, [True, False, True])):
+            table.clean_up(grace)
+            assert [Path(folder).exists() for folder in folders] == remaining
+
     def test_rows_of_another_shape_are_not_appended(self, spark, warehouse):
         warehouse.create([COUNTRY])
         with pytest.raises(ValueError, match="holds struct"):
@@ -113,7 +137,7 @@ class TestCsv:
 
     def test_other_formats_survive_a_round_trip(self, spark, tmp_path):
         rows, path = [(1, "a;b"), (2, 'say "c"')], str(tmp_path / "c.csv")
-        csv_format = CsvFormat(delimiter=";", header=False, quoted_line_breaks=False)
+        csv_format = CsvFormat(delimiter=";", header_lines=0)
         write_csv(literal_rows(spark, rows, "id bigint, name string"), path, csv_format)
         assert_rows(read_declared(spark, path, COUNTRY.schema, csv_format), rows)
 
@@ -121,18 +145,18 @@ class TestCsv:
     def test_one_bad_record_fails_the_load_and_keeps_the_old_rows(self, spark, warehouse, tmp_path, record):
         warehouse.save("country", literal_rows(spark, [(5, "old")], "id bigint, name string"))
         (tmp_path / "c.csv").write_text(f"id,name\n1,fine\n{record}\n")
-        with pytest.raises(Exception, match="Column id takes bigint|MALFORMED_RECORD"):
+        with pytest.raises(Exception, match="Column id takes bigint|Malformed record"):
             loads.stage_table(warehouse, COUNTRY, str(tmp_path / "c.csv"))
         assert_rows(warehouse.read("country"), [(5, "old")])
 
     @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-    def test_a_large_file_is_split_even_inside_quoted_line_breaks(self, spark, tmp_path, hot_keys, line_end):
+    def test_a_large_file_is_split_even_inside_quoted_line_breaks(self, spark, tmp_path, line_end):
         names = ["plain", 'a "q"; b', "two\nlines", '\n\n"\n1;"x"\r\n', "é" * 99]
         rows = [(at, names[at % 5]) for at in range(400)]
         with open(tmp_path / "c.csv", "w", newline="") as file:
             csv.writer(file, delimiter=";", lineterminator=line_end).writerows([("id", "long\nname"), *rows])
         with session.configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-            split = CsvFormat(delimiter=";", split_above_bytes=1000)
+            split = CsvFormat(delimiter=";")
             assert_rows(read_declared(spark, str(tmp_path / "c.csv"), COUNTRY.schema, split), rows)
 
     @pytest.mark.parametrize(
@@ -140,12 +164,10 @@ class TestCsv:
         ["1,a,b", '1,"open\n2,b', '1,5"\n2,6"', '1,"open' + "\n2,b" * 100_001],
         ids=["extra field", "unclosed quote", "stray quotes", "endless record"],
     )
-    def test_a_split_file_fails_on_malformed_records(self, spark, tmp_path, records):
+    def test_a_file_fails_on_malformed_records(self, spark, tmp_path, records):
         (tmp_path / "c.csv").write_text(f"id,name\n{records}\n")
         with pytest.raises(Exception, match="Malformed record"):
-            read_declared(
-                spark, str(tmp_path / "c.csv"), COUNTRY.schema, CsvFormat(split_above_bytes=0)
-            ).collect()
+            read_declared(spark, str(tmp_path / "c.csv"), COUNTRY.schema).collect()
 
     def test_exploring_shows_rows_and_names_each_columns_kind(self, spark, tmp_path, capsys):
         (tmp_path / "c.csv").write_text("a,b,c,d,e\n1,1,2015-08-08,, \n99999999999999999999,2.0,,,\n")

@@ -103,8 +103,10 @@ def test_a_late_play_joins_two_spells(warehouse, land, run):
     land(STAGING_EVENTS, *(play(ts=NOON + at) for at in (0, 2 * gap, 3 * gap + 1, 90 * DAY_MS, -90 * DAY_MS)))
     run(listening.start_listening_spells)
     assert warehouse.read(listening.LISTENING_SPELLS).count() == 5
+    before = set(warehouse.table(listening.LISTENING_SPELLS).folders())
     land(STAGING_EVENTS, play(ts=NOON + gap, level="paid"))
     run(listening.start_listening_spells, stop_at=listening.LISTENING_SPELLS)
+    assert before < set(warehouse.table(listening.LISTENING_SPELLS).folders())
     spells = warehouse.read(listening.LISTENING_SPELLS).selectExpr(
         f"first_ts - {NOON}", "last_ts - first_ts", "plays", "paid_plays"
     )
