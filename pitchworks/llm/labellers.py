@@ -108,7 +108,8 @@ KINDS = (
     Kind(
         "spelled_email", r"[\[( ]dot[\]) ]",
         r"\b[\w.+-]{1,64}+ ?[\[( ]at[\]) ] ?[\w-]{1,63}+(?: ?[\[( ]dot[\]) ] ?[\w-]{2,63}+){1,4}",
-        _like(r"\W(?:com|org|net|edu|gov|[a-z]{2})$"), _like(rf"\W{_any_of(MAIL_PROVIDERS)}\W"), _MAIL_CUES,
+        _like(rf"(?:[\[(]| at {_any_of(MAIL_PROVIDERS)}).*\W(?:com|org|net|edu|gov|[a-z]{{2}})$"),
+        _like(rf"\W{_any_of(MAIL_PROVIDERS)}\W"), _MAIL_CUES,
     ),
     Kind(
         "iban", r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b",

@@ -34,6 +34,7 @@ HARMLESS = [
     "commit 0123456789abcdef0123456789abcdef",
     "version 1.2.3.400 of 2015-08-08",
     "order 4111 1111 1111 1112",
+    "a look at the dot com years",
     "from 10 20 30 to Anna Bay",
     prose(1, 200).title(),
     "1" * 50_000 + ".1.1.1 " + "a" * 50_000 + "@",
