@@ -147,8 +147,7 @@ def _covered(texts: DataFrame, min_bytes: int, bucket_pieces: int, shares: tuple
     fields = "key binary, copies long, start long, size int, anchor_at int, anchor long, digest binary"
     pieces = stored(map_batches(texts, cut, fields))
     seen = pieces.groupBy("anchor").agg(F.sum("copies").alias("seen"))
-    # The few lone pieces that the bitmap lets through are sorted in vain, which changes nothing.
-    pieces, _ = presort(pieces, stored(seen.where(F.col("seen") > 1).drop("seen")), "anchor")
+    pieces = stored(pieces.join(stored(seen.where(F.col("seen") > 1).drop("seen")), "anchor", "left_semi"))
 
     source = F.min(F.struct("key", "start", "size", "anchor_at", "anchor")).alias("source")
     distinct = pieces.groupBy("digest").agg(source, F.sum("copies").alias("copies"))
