@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from pitchworks.functions.columns import flag, quoted
-from pitchworks.operators.joins import broadcast_if_few, presort
+from pitchworks.operators.joins import BROADCAST_ROWS, broadcast_if_few, presort
 from pitchworks.operators.reshape import literal_rows
 from pitchworks.session import stored
 
@@ -99,11 +99,11 @@ def records_of(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
     marks = F.when(is_odd, F.struct(csv_format.opens(line).alias("opens"), csv_format.closes(line).alias("closes")))
     # Spark may cut files differently each time that it reads them, so they are read only once.
     lines = stored(lines.withColumns({"row": F.monotonically_increasing_id(), "odd": marks}))
-    splits, any_open = _number_splits(lines)
+    splits, line_count, any_open = _number_splits(lines)
     numbered = lines.join(splits, _SPLIT).withColumn("line", F.col("row") + F.col("shift"))
     texts = numbered.select("file_path", "file_start", "line", "value")
     if any_open:
-        texts = _glue(texts, _lines_within_quotes(numbered), csv_format.line_end)
+        texts = _glue(texts, _lines_within_quotes(numbered), line_count, csv_format.line_end)
     return texts.select("*", F.posexplode(csv_format.records(line)).alias("part", "raw_record")).select(
         "file_path",
         F.struct("line", "part").alias("place"),
@@ -124,8 +124,8 @@ def _odd_lines(lines: DataFrame) -> DataFrame:
     return numbered.withColumn("parity", parity.over(so_far))
 
 
-def _number_splits(lines: DataFrame) -> tuple[DataFrame, bool]:
-    """One row for each split, and whether any line opens a quote.
+def _number_splits(lines: DataFrame) -> tuple[DataFrame, int, bool]:
+    """One row for each split, the number of lines, and whether any line opens a quote.
 
     `shift` turns a row id into a line number that runs through all files, `file_start` is that of the
     file's first line, and `open_line` that of the line whose quote is still open when the split starts.
@@ -147,7 +147,7 @@ def _number_splits(lines: DataFrame) -> tuple[DataFrame, bool]:
                 open_line = line + row - first_row if is_open else None
             line += count
     fields = "file_path string, split long, shift long, file_start long, open_line long"
-    return broadcast_if_few(literal_rows(lines.sparkSession, splits, fields), len(splits)), any_open
+    return broadcast_if_few(literal_rows(lines.sparkSession, splits, fields), len(splits)), line, any_open
 
 
 def _lines_within_quotes(numbered: DataFrame) -> DataFrame:
@@ -157,12 +157,18 @@ def _lines_within_quotes(numbered: DataFrame) -> DataFrame:
     first = F.when((F.col("turn") + parity) % 2 == 0, F.coalesce(F.lag("line").over(in_order), "open_line"))
     pairs = _odd_lines(numbered).withColumn("first", first)
     pairs = pairs.where(F.col("odd.closes") & (F.col("line") - F.col("first") < MAX_RECORD_LINES))
-    return stored(pairs.select("first", F.explode(F.sequence("first", "line")).alias("line")))
+    return pairs.select("first", F.explode(F.sequence("first", "line")).alias("line"))
 
 
-def _glue(texts: DataFrame, within_quotes: DataFrame, line_end: str) -> DataFrame:
+def _glue(texts: DataFrame, within_quotes: DataFrame, line_count: int, line_end: str) -> DataFrame:
     """Join the lines of each pair of quotes into one text."""
-    maybe, single = presort(texts, within_quotes, "line")
+    if line_count <= BROADCAST_ROWS:
+        marked = texts.join(F.broadcast(within_quotes), "line", "left")
+        paired, single = marked.where(F.isnotnull("first")), marked.where(F.isnull("first")).select(texts.columns)
+    else:
+        within_quotes = stored(within_quotes)
+        maybe, single = presort(texts, within_quotes, "line")
+        paired = maybe.join(within_quotes, "line", "left")
     in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
-    groups = maybe.join(within_quotes, "line", "left").groupBy("file_path", "file_start", F.coalesce("first", "line"))
+    groups = paired.groupBy("file_path", "file_start", F.coalesce("first", "line"))
     return single.union(groups.agg(F.array_join(in_order, line_end)))

@@ -38,7 +38,8 @@ def test_records_do_not_depend_on_the_cuts(spark, tmp_path, split_bytes):
         assert [row.raw_record for row in rows if row.file_path.endswith(name)] == expected
 
 
-def test_a_large_file_is_shared_among_tasks_even_for_inference(spark, tmp_path):
+def test_a_large_file_is_shared_among_tasks_even_for_inference(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pitchworks.sources.records.BROADCAST_ROWS", 0)
     draw = random.Random(1)
     rows = [(at, "x".join(draw.choices(["\n", "\r\n", "\r", '"', ";", "é"], k=3))) for at in range(300)]
     with open(tmp_path / "c.csv", "w", newline="", encoding="utf-8") as file:
