@@ -86,7 +86,7 @@ def _confirm(rule: _Rule, members: pa.RecordBatch, tiles: np.ndarray) -> list:
         ours = shingles[offsets[at] : offsets[at + 1]]
         # The likeliest partner often connects to most of the others, which then need no check.
         for turn in (partners[:1], partners[1:]):
-            if (turn := turn[labels[turn] != labels[at]]).size:
+            if ours.size and (turn := turn[(labels[turn] != labels[at]) & (sizes[turn] > 0)]).size:
                 theirs = shingles[ranges(offsets[turn], sizes[turn])]
                 found = ours[np.searchsorted(ours[:-1], theirs)] == theirs
                 common = np.add.reduceat(found, offsets_of(sizes[turn])[:-1], dtype=np.int64)
@@ -202,7 +202,7 @@ def near_duplicate_classes(
     right at the threshold shares no band once in 100,000 times; nothing else is left to chance.
 
     A text of fewer than `shingle_words` words is one shingle. Null and blank texts, and rows without
-    an id, are linked with nothing and kept. An id stands for one text; repeated rows each get their
+    an id, are linked with nothing and kept. Rows with the same id count as one document: each gets its
     row, with the same class. Other columns are ignored.
     """
     if not 0 < threshold <= 1:

@@ -33,7 +33,7 @@ from pitchworks.session import stored
 # The most distinct pieces that are sorted as one bucket.
 BUCKET_PIECES = 1_000
 
-# The anchor's share of `min_bytes` in each round of cutting. In the last, a bucket is one string.
+# The anchor's share of `min_bytes` in each pass of cutting. In the last, a bucket is one string.
 _ANCHOR_SHARES = (0.2, 0.9, 1.0)
 # Anchors are chosen for this many suffixes at a time, whatever the length of a text.
 _SLAB = 1 << 16

@@ -68,5 +68,10 @@ def test_one_row_of_each_class_stays(spark):
     assert_rows(kept.select("doc_id", "text"), [(1, "A b"), (3, "c"), (4, None), (5, ""), (None, "c")])
 
 
+def test_rows_with_one_id_and_different_texts_share_a_class(spark):
+    docs = documents(spark, [prose(1, 99), None, prose(1, 100), "", "other"], [1, 1, 2, 2, 2])
+    assert [row.component_id for row in near_duplicate_classes(docs).collect()] == [1] * 5
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
