@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pitchworks.operators.joins import broadcast_if_few, lookup
-from pitchworks.session import checkpoint
+from pitchworks.session import checkpoint, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -64,15 +64,17 @@ def pagerank(
     # A link of no weight to itself keeps a node that nobody points at in every pass.
     loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
     links = checkpoint(shares.unionByName(loops))
-    count = max(nodes.count(), 1)
-    scores = nodes.select("node", F.lit(1 / count).alias("score"))
-    for _ in range(iterations):
-        received = checkpoint(
+    count = nodes.count()
+    scores = nodes.select("node", F.lit(1 / max(count, 1)).alias("score"))
+    for _ in range(iterations if count else 0):
+        passed_on = Observation()
+        received = stored(
             links.join(broadcast_if_few(scores, count), "node")
             .groupBy("target")
             .agg((F.sum(F.col("share") * F.col("score")) * damping).alias("received"))
+            .observe(passed_on, F.sum("received").alias("sum"))
         )
-        spread_evenly = 1 - (received.agg(F.sum("received")).first()[0] or 0.0)
+        spread_evenly = 1 - passed_on.get["sum"]
         scores = received.select(
             F.col("target").alias("node"),
             (F.col("received") + spread_evenly / count).alias("score"),

@@ -15,7 +15,7 @@ from pitchworks.operators.joins import picked
 from pitchworks.operators.reshape import in_order, latest, literal_rows
 from pitchworks.quality.checks import DataQualityError, not_null_report, require_not_null
 from pitchworks.schemas import TEXT, TEXT_BYTES, TableSpec
-from pitchworks.session import concurrently, stored
+from pitchworks.session import concurrently, stored, tidily
 from pitchworks.sources.csv import read_declared
 from pitchworks.sources.records import STANDARD_CSV, CsvFormat
 from pitchworks.sources.warehouse import Position, Table, Warehouse
@@ -42,7 +42,8 @@ def stage_table(
     warehouse: Warehouse, spec: TableSpec, path: str, csv_format: CsvFormat = STANDARD_CSV
 ) -> None:
     """Replace a table's rows with a CSV export. One bad record fails it and keeps the old rows."""
-    warehouse.table(spec.name).replace(read_declared(warehouse.spark, path, spec.schema, csv_format))
+    with tidily(warehouse.spark):
+        warehouse.table(spec.name).replace(read_declared(warehouse.spark, path, spec.schema, csv_format))
 
 
 def stage_deliveries(warehouse: Warehouse, deliveries: Sequence[tuple[TableSpec, str, CsvFormat]]) -> None:

@@ -7,13 +7,18 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchworks.sources.files import remove_folder
+
 T = TypeVar("T")
 
+_stored_folders: ContextVar[list[str]] = ContextVar("stored_folders")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SETTINGS = {
@@ -97,10 +102,24 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
+    _stored_folders.get([]).append(folder)
     rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def tidily(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `stored` makes within the block when it ends. No frame may outlive it."""
+    made: list[str] = []
+    outer = _stored_folders.set(made)
+    try:
+        yield
+    finally:
+        _stored_folders.reset(outer)
+        for folder in made:
+            remove_folder(spark, folder)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side.
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from pitchworks.schemas import TableSpec
+from pitchworks.session import tidily
 from pitchworks.sources.warehouse import Warehouse
 
 
@@ -48,9 +49,14 @@ class Landing:
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Start a job's stream. Its progress is kept beside its tables, so a restart goes on."""
+
+        def apply_tidily(batch: DataFrame, number: int) -> None:
+            with tidily(warehouse.spark):
+                apply_batch(batch, number)
+
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(apply_batch)
+            stream.writeStream.foreachBatch(apply_tidily)
             .outputMode(output_mode)
             .option("checkpointLocation", f"{warehouse.path}/_streams/{job}")
             .trigger(**trigger)

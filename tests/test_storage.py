@@ -112,6 +112,13 @@ def test_a_record_name_is_taken_once(spark, tmp_path):
     assert records.read("n-3") == {"number": 3}
 
 
+def test_a_tidy_block_removes_only_its_own_scratch_tables(spark):
+    outside = session.stored(spark.range(1)).inputFiles()[0]
+    with session.tidily(spark):
+        inside = session.stored(spark.range(1)).inputFiles()[0]
+    assert Path.from_uri(outside).exists() and not Path.from_uri(inside).parent.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(
         master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda path: None
