@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -102,7 +103,7 @@ class _Cutter:
 def _cut(min_bytes: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     cutter = _Cutter(min_bytes, anchor_bytes)
     for batch in batches:
-        if pieces := list(cutter.pieces(batch["data"].to_pylist())):
+        for pieces in batched(cutter.pieces(batch["data"].to_pylist()), _SLAB):
             text, *columns = zip(*pieces)
             yield [*batch.select(["key", "copies"]).take(list(text)).columns, *columns]
 
