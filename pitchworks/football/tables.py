@@ -17,7 +17,7 @@ from pitchworks.football.games import (
     with_position,
 )
 from pitchworks.functions.cleansing import blank_as_null, blank_as_unknown
-from pitchworks.functions.columns import all_present, flag, total
+from pitchworks.functions.columns import all_present, bucket_of, flag, total
 from pitchworks.functions.dates import parse_day
 from pitchworks.operators.joins import lookup
 from pitchworks.operators.reshape import union_all
@@ -25,6 +25,7 @@ from pitchworks.session import checkpoint
 
 _RECORD = ("w", "d", "l", "gf", "ga", "gd", "points")
 _SHORT_RECORD = ("played", "points", "gf", "gd")
+_STRIP_TEAMS = 200
 
 
 def league_tables(matches: DataFrame) -> DataFrame:
@@ -48,14 +49,24 @@ def home_away_tables(matches: DataFrame) -> DataFrame:
     return with_position(by_venue.groupBy(*table, "team_api_id").agg(*tallies(*_RECORD)), table)
 
 
+def _teams_by_steps(rows: DataFrame, step: str) -> DataFrame:
+    """Every team of a league season at each of its steps. A large league unfolds in strips, side by side."""
+    teams, strip = rows.select(TEAM_SEASON).distinct(), [*LEAGUE_SEASON, "strip"]
+    teams = lookup(teams, teams, LEAGUE_SEASON, strip=F.ceil(F.count("*") / _STRIP_TEAMS))
+    teams = teams.withColumn("strip", bucket_of(F.col("strip"), "team_api_id"))
+    steps = rows.select(*LEAGUE_SEASON, step).distinct().join(teams.select(strip).distinct(), LEAGUE_SEASON)
+    # A fixed number: adaptive execution would merge the strips, which are small until they unfold.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return teams.repartition(tasks, *strip).join(steps, strip).drop("strip")
+
+
 def _tables_after_each(played_games: DataFrame, step: str) -> DataFrame:
     """The table of a league season after each of its values of `step`, with all of its teams.
 
     A team's window holds one row per stage or month, however many matches it plays.
     """
     gains = checkpoint(played_games.groupBy(*TEAM_SEASON, step).agg(*tallies(*_SHORT_RECORD)))
-    steps = gains.select(*LEAGUE_SEASON, step).distinct()
-    grid = gains.select(TEAM_SEASON).distinct().join(steps, LEAGUE_SEASON)
+    grid = _teams_by_steps(gains, step)
     so_far = Window.partitionBy(TEAM_SEASON).orderBy(step)
     records = grid.join(gains, [*TEAM_SEASON, step], "left").select(
         *LEAGUE_SEASON,

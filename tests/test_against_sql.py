@@ -60,6 +60,11 @@ class TestUsualSettings:
         comparisons[request.node.nodeid].result()
 
 
+def test_unfolding_a_league_in_strips_changes_no_table(spark, folders, monkeypatch):
+    monkeypatch.setattr("pitchworks.football.tables._STRIP_TEAMS", 2)
+    _compare(spark, folders, "standings_movement")
+
+
 class TestHotKeys:
     @pytest.mark.parametrize("name", ORDERED)
     def test_cutting_keys_changes_no_result(self, request, hot_comparisons, name):
