@@ -34,7 +34,7 @@ _OUTPUT_ROWS = 200
 
 
 class _Page(NamedTuple):
-    """A parsed page. One that is only lent to a slice has no `lines`."""
+    """A parsed page. Lines that cannot be content are empty, and a page that is only lent has none."""
 
     slice: int
     key: bytes
@@ -107,17 +107,18 @@ def _partner(page: _Page, around: Iterable[_Page]) -> tuple[_Page | None, set[in
     return max(fitting, key=lambda pair: len(os.path.commonprefix([page.key, pair[0].key])), default=(None, set()))
 
 
+def _may_be_content(place: int) -> bool:
+    """Whether the markup leaves it open that a line is content. Of a header, only an article's headline can be."""
+    is_headline = place & HEADLINE and place & (ARTICLE | MAIN)
+    return not place & (FURNITURE | FORM if is_headline else FURNITURE | FORM | HEADER)
+
+
 def _main_text(page: _Page, shared: set[int]) -> str:
     """Delete the shared lines, and then what the markup places outside the article."""
     own = [
         (line, place)
         for at, (line, place) in enumerate(zip(page.lines, page.places))
-        if at not in shared or (place & ARTICLE and place & PROSE)
-    ]
-    own = [
-        (line, place)
-        for line, place in own
-        if not place & (FURNITURE | FORM) and (not place & HEADER or (place & HEADLINE and place & (ARTICLE | MAIN)))
+        if line and (at not in shared or (place & ARTICLE and place & PROSE))
     ]
     size = sum(len(line) for line, _ in own)
     for mark in (ARTICLE, MAIN):
@@ -192,7 +193,8 @@ def extract_main_text(pages: DataFrame, slices: int | None = None) -> DataFrame:
             for key, page_id, url, markup in zip(*batch.to_pydict().values()):
                 lines = text_lines(markup.decode(errors="replace"))
                 hashes = [xxh3_64_intdigest(line.text.encode()) >> 1 for line in lines]
-                places, texts = [line.place for line in lines], [line.text for line in lines]
+                places = [line.place for line in lines]
+                texts = [line.text if _may_be_content(line.place) else "" for line in lines]
                 own, others = ranges.of(key)
                 parsed.append(_Page(own, key, page_id, url, hashes, places, texts))
                 parsed += [_Page(other, key, page_id, url, hashes, None, None) for other in others]

@@ -77,6 +77,15 @@ def test_a_copy_is_no_partner(spark):
     assert [(row.text, row.partner_id) for row in extracted(spark, pages)] == [(story, 3), (story, 3), ("Other.", 1)]
 
 
+def test_a_copy_with_other_comments_is_no_partner_either(spark):
+    articles = ["Our story.", "Our story.", "Another."]
+    pages = [
+        (at, f"//a.example/{at}", f'{bare_page(article)}<div id="comments">{prose(at, 50)}</div>')
+        for at, article in enumerate(articles)
+    ]
+    assert [row.text for row in extracted(spark, pages)] == articles
+
+
 def test_markup_settles_what_differencing_cannot(spark):
     def page(at: int) -> str:
         return f"""<body class="nav-open"><form><header><h1>Site</h1></header><div class="top-ad">Buy {at}</div>
@@ -91,7 +100,7 @@ def test_markup_settles_what_differencing_cannot(spark):
 
 def test_odd_rows_and_an_empty_table(spark):
     long = prose(1, 50_000)
-    pages = [(None, None, "<nav>x</nav>a"), (1, None, "a"), (2, "http://a/", None), (3, "http://a/", ""), (4, "?", long)]
+    pages = [(None, None, "<nav>x</nav>a"), (1, None, "a"), (2, "//a/", None), (3, "//a/", ""), (4, "?", long)]
     assert [(row.text, row.partner_id) for row in extracted(spark, pages)] == [
         (text, None) for text in ("a", "a", "", "", long)
     ]
