@@ -7,12 +7,13 @@ articles really share.
 
 Pages are ordered by host and path and cut into even slices, so a large host spans many tasks. The
 few pages at the edge of a slice lend their line hashes to the next, and results do not depend on
-where the cuts fall. Only text lines are shuffled, once.
+where the cuts fall. Only text lines are shuffled, once and compressed.
 """
 
 from __future__ import annotations
 
 import os
+import zlib
 from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
@@ -196,16 +197,20 @@ def extract_main_text(pages: DataFrame, slices: int | None = None) -> DataFrame:
                 places = [line.place for line in lines]
                 texts = [line.text if _may_be_content(line.place) else "" for line in lines]
                 own, others = ranges.of(key)
-                parsed.append(_Page(own, key, page_id, url, hashes, places, texts))
-                parsed += [_Page(other, key, page_id, url, hashes, None, None) for other in others]
+                parsed.append((own, key, page_id, url, hashes, places, zlib.compress("\n".join(texts).encode(), 1)))
+                parsed += [(other, key, page_id, url, hashes, None, None) for other in others]
             yield list(zip(*parsed))
 
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        ordered = (_Page(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
+        ordered = (
+            _Page(*row, packed and zlib.decompress(packed).decode().split("\n"))
+            for batch in batches
+            for *row, packed in zip(*batch.to_pydict().values())
+        )
         return (list(zip(*rows)) for rows in batched(_differenced(ordered), _OUTPUT_ROWS))
 
     id_type = keyed.schema["page_id"].dataType.simpleString()
     named = f"page_id {id_type}, url string"
-    fields = f"slice int, key binary, {named}, hashes array<long>, places array<tinyint>, lines array<string>"
+    fields = f"slice int, key binary, {named}, hashes array<long>, places array<tinyint>, lines binary"
     ordered = map_batches(keyed, parse, fields).repartitionById(count, "slice").sortWithinPartitions("key")
     return map_batches(ordered, difference, f"{named}, text string, partner_id {id_type}, n_shared long")
