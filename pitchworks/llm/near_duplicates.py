@@ -141,7 +141,8 @@ class _Linker:
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         """Confirmed links `a`, `b` between the labels of the members (`doc_id`, `tile`, `label`) of tiles."""
-        members = tiles.join(self._sketches, "doc_id").select("doc_id", "tile", "label", "n_shingles", "registers")
+        members = join_wide(self._sketches, stored(tiles), "doc_id")
+        members = members.select("doc_id", "tile", "label", "n_shingles", "registers")
         fields = "doc_id long, tile long, label long, n_shingles long, registers binary"
         likely = stored(map_groups(members, "tile", partial(_screen, self._rule), fields))
         with_texts = join_wide(self._texts, likely, "doc_id")
