@@ -8,13 +8,14 @@ lowest rank, and a merge costs three leaf updates however long the word is.
 from __future__ import annotations
 
 import json
+import re
+import unicodedata
 from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +23,19 @@ from pitchworks.llm.arrays import as_lists, from_lists, offsets_of, ranges, run_
 from pitchworks.llm.tasks import annotate, utf8
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-_CLASS = regex.compile(r"(\p{L})|(\p{N})|(\s)|.")
-_CONTRACTION = regex.compile(r"'(?:s|t|re|ve|m|ll|d)")
+_CATEGORIES = {"L": _LETTER, "N": _NUMBER, "Z": _SPACE}
+_CONTRACTION = re.compile(r"'(?:s|t|re|ve|m|ll|d)")
+
+# The tokenizers library cuts words by Unicode 16.0. These are the letters and digits added since 15.0,
+# which Python's own tables may lack.
+_NEW_LETTERS = """
+    1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D4A-10D65 10D6F-10D85 10EC2-10EC4 11380-11389 1138B 1138E
+    11390-113B5 113B7 113D1 113D3 11BC0-11BE0 13460-143FA 16100-1611D 16D40-16D6C 18CFF 1E5D0-1E5ED 1E5F0
+    2EBF0-2EE5D
+"""
+_NEW_DIGITS = "10D40-10D49 116D0-116E3 11BF0-11BF9 16130-16139 16D70-16D79 1CCF0-1CCF9 1E5F1-1E5FA"
+# The control characters that are white space.
+_CONTROL_SPACES = "9-D 85"
 
 # A word is merged once for each batch that it occurs in.
 _BATCH_BYTES = 3 << 20
@@ -31,6 +43,22 @@ _BATCH_BYTES = 3 << 20
 _LOCKSTEP_BYTES = 127
 
 
+def _code_points(listed: str) -> list[int]:
+    bounds = [[int(bound, 16) for bound in span.split("-")] for span in listed.split()]
+    return [point for span in bounds for point in range(span[0], span[-1] + 1)]
+
+
+_LISTED_CLASSES = {
+    point: kind
+    for kind, listed in ((_LETTER, _NEW_LETTERS), (_NUMBER, _NEW_DIGITS), (_SPACE, _CONTROL_SPACES))
+    for point in _code_points(listed)
+}
+
+
+def _class_of(point: int) -> int:
+    return _LISTED_CLASSES.get(point) or _CATEGORIES.get(unicodedata.category(chr(point))[0], _OTHER)
+
+
 def _byte_characters() -> list[str]:
     """The character that stands for each byte in a vocabulary: itself if printable, else one from U+0100."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -47,8 +75,8 @@ def _word_offsets(parts: list[str]) -> np.ndarray:
     joined = "".join(parts)
     points = np.frombuffer(joined.encode("utf-32-le"), "<i4")
     classes = np.bincount(points).astype(bool).astype(np.int8)
-    for point in np.flatnonzero(classes):
-        classes[point] = _CLASS.match(chr(point)).lastindex or _OTHER
+    for point in np.flatnonzero(classes).tolist():
+        classes[point] = _class_of(point)
     kind = np.append(classes[points], np.int8(_OTHER))
     opens = np.zeros(len(kind), bool)
     opens[offsets_of(list(map(len, parts)))] = True
@@ -83,7 +111,7 @@ class Tokenizer:
         ids, characters = spec["model"]["vocab"], _byte_characters()
         self._added = {added["content"]: added["id"] for added in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._byte_ids = np.array([ids[character] for character in characters], np.int32)
         # An id that merges with nothing and decodes to nothing.
         self._blank = max([*ids.values(), *self._added.values()]) + 1

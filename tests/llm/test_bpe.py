@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import batched
 
 import pytest
 import tokenizers
@@ -40,6 +41,14 @@ def test_words_of_every_tree_height_and_with_tied_ranks(tokenizer, expected_ids)
     assert tokenizer.encode([text.encode() for text in texts]).to_pylist() == expected_ids(texts)
 
 
+def test_every_character_ends_words_as_in_the_library():
+    splitter = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
+    for points in batched([*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200)], 5_000):
+        text = "".join(f"a{character}1{character}!" for character in map(chr, points))
+        offsets = bpe._word_offsets([text])
+        assert (offsets[1:] - offsets[:-1]).tolist() == [len(word) for word, _ in splitter.pre_tokenize_str(text)]
+
+
 def test_odd_and_repeated_rows_make_the_round_trip(spark, tokenizer, expected_ids):
     texts = [*ODD_TEXTS, "it's", "it's"]
     both = bpe.decode(bpe.encode(documents(spark, texts), tokenizer), tokenizer)
