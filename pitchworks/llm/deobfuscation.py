@@ -26,6 +26,8 @@ LOOKALIKES = {
 }
 # What is put between letters to hide a word: punctuation, a soft hyphen and zero-width characters.
 SPACERS = ".,-_~*/'\u00b7\u00ad\u200b\u200c\u200d\u2060\ufeff"
+# Look-alikes that are no punctuation. At the edge of a word, the language model alone decides on them.
+_SIGNS = "$@"
 
 _LOOKALIKE_COST = 3.0
 # A spacer mostly breaks words, but within a word that is spelled out it mostly means nothing.
@@ -92,8 +94,8 @@ class _Lattice:
         spacers = np.bincount(span, spacer & ~repeat, len(sizes))
         spelled_out = ((spacers > 1) & (3 * spacers > sizes))[span]
         break_cost = np.select(
-            [spacer & spelled_out, spacer, inner, digit],
-            [_UNUSUAL_COST, _USUAL_COST, _INNER_COST, _DIGIT_COST],
+            [spacer & spelled_out, spacer, inner, digit, np.isin(points, list(map(ord, _SIGNS)))],
+            [_UNUSUAL_COST, _USUAL_COST, _INNER_COST, _DIGIT_COST, _LOOKALIKE_COST],
             _EDGE_COST,
         )
 

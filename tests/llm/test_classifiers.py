@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitchworks.llm.deobfuscation import deobfuscate
+from pitchworks.llm.deobfuscation import deobfuscate, fit_character_model
 from pitchworks.llm.quality import FactorisationMachine, fit_quality, score_quality
 from pitchworks.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from pitchworks.llm.training import SparseRows, labelled_sample
@@ -80,6 +80,12 @@ def test_disguised_words_are_restored_and_plain_ones_kept(spark, toxicity_model)
     assert restored == [*DISGUISES.values(), plain.replace(".", ""), ""]
 
 
+def test_a_sign_at_the_edge_of_a_word_is_a_letter_only_where_one_fits(spark):
+    model = fit_character_model(documents(spark, ["useless while whole mole pale tale sale smile idea home " * 50]))
+    restored = deobfuscate(documents(spark, ["usele$$", "ide@", "@home", "$HOME", "home!!"]), model)
+    assert in_order(restored, "restored") == ["useless", "idea", "home", "home", "home"]
+
+
 def test_disguised_insults_are_dropped_though_none_was_seen_in_training(spark, toxicity_model):
     clean = prose(501, 60)
     docs = documents(spark, [clean, f"{clean} 1d10t, l o s e r $tup!d", f"{clean} in 2015, 3 or 4!", None])
