@@ -7,13 +7,16 @@ with a null or empty text pass every filter and end with no tokens, and an empty
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchworks.functions.columns import quoted
 from pitchworks.llm import bpe, decontamination, near_duplicates, personal_data, toxicity
 from pitchworks.llm.queries import CUT_OFF, default_tokenizer, table
-from pitchworks.session import stored
+from pitchworks.session import scratch_folder, tidily
+from pitchworks.sources.files import RecordFolder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +60,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read again.
+
+    Results go below `target`, by default a new folder in the cluster's shared one. Given the same
+    target again, a run goes on after its last finished stage, so changed tables need a new one. A
+    stage's working tables are removed as soon as its result is written.
+    """
+    target = target or scratch_folder(spark)
+    records = RecordFolder(spark, f"{target}/_stages")
+    finished = records.last_number("stage", 0)
+    if finished and records.read("stage-1")["tables"] != sf_dir:
+        raise ValueError(f"{target} holds a run over other tables than {sf_dir}")
     docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for number, (name, stage) in enumerate(STAGES, start=1):
+        if number > finished:
+            folder = f"{name}-{uuid.uuid4().hex}"
+            with tidily(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{target}/{folder}", compression="zstd")
+            records.add(f"stage-{number}", {"tables": sf_dir, "folder": folder})
+        docs = spark.read.parquet(f"{target}/{records.read(f'stage-{number}')['folder']}")
     return docs
