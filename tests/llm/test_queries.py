@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -125,3 +126,24 @@ def test_the_whole_pipeline_on_the_sample_and_on_empty_tables(spark, sample, tex
     for name in ("documents", "labels", "benchmark"):
         queries.table(spark, sample, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, sample, texts, tmp_path, monkeypatch):
+    working_files = []
+
+    def copy(spark, docs, sf_dir):
+        working = stored(docs)
+        working_files.append(working.inputFiles()[0])
+        return working
+
+    def fail(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error(F.lit("stopped")).cast("string"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", copy), ("second", fail)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, sample, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fail), ("second", copy)])
+    assert in_order(corpus_pipeline.run(spark, sample, str(tmp_path)), "text") == texts
+    assert [Path.from_uri(file).exists() for file in working_files] == [False, False]
+    with pytest.raises(ValueError, match="other tables"):
+        corpus_pipeline.run(spark, "elsewhere", str(tmp_path))
