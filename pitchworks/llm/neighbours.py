@@ -1,11 +1,14 @@
 """Approximate nearest neighbours from randomly rotated one-bit codes (Gao and Long, 2024).
 
-A vector is stored as the signs of its rotated direction from the centre, with two correction
-scalars: its distance from the centre, and how well the signs align with its direction. Those give an
-unbiased estimate of its inner product with a query, and a bound on the error. Only vectors whose
-lower bound beats the best distances found so far are reranked with their exact values.
-
-Blocks of queries meet blocks of the index in tiles, so neither side is broadcast or collected.
+A vector is stored as the signs of its rotated direction from the centre of its cell, with two
+correction scalars: its distance from that centre, and how well the signs align with its direction.
+Those give an unbiased estimate of its inner product with a query, and a bound on the error. Only
+vectors whose lower bound beats the best distances found so far are reranked with their exact values.
+
+A query first searches the landmarks of its own cell, which shows how far away its neighbours can be
+at most, and then every cell within that reach. No neighbour is lost that way: clustered vectors
+visit few cells, and vectors without any structure visit all. Within a cell, blocks of queries meet
+blocks of the index in tiles, so a crowded cell spans many tasks and neither side is broadcast.
 """
 
 from __future__ import annotations
@@ -20,15 +23,21 @@ from pyspark.sql import functions as F
 
 from pitchworks.functions.columns import bucket_of
 from pitchworks.llm.arrays import from_lists
+from pitchworks.llm.cells import PAIRS_AT_ONCE, Cells
 from pitchworks.llm.tasks import annotate
 from pitchworks.session import stored
 
-# The centre is the median of at most this many vectors.
-SAMPLE_ROWS = 2_000
-# The most vector components on either side of a tile: 8 MB.
+# The most vector components that the centres are fitted on: 32 MB. This also bounds the number of cells.
+SAMPLE_VALUES = 1 << 22
+# The components in a cell of average size, as far as the sample can supply centres.
+CELL_VALUES = 1 << 19
+# The components on either side of a tile: 8 MB.
 BLOCK_VALUES = 1 << 20
+# About this many vectors of each cell serve as its landmarks.
+LANDMARKS = 512
 
-_PAIRS_AT_ONCE = 1 << 20
+_SAMPLES_PER_CELL = 32
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -36,22 +45,21 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 class Quantiser:
-    """A centre, and a random rotation into a space with one axis for each bit of a code."""
+    """A random rotation into a space with one axis for each bit of a code. It takes offsets from a centre."""
 
-    def __init__(self, centre: np.ndarray, bits: int, seed: int):
-        self.centre, self.bits = centre, 64 * math.ceil(max(bits, len(centre)) / 64)
-        gaussian = np.random.default_rng(seed).normal(size=(self.bits, len(centre)))
+    def __init__(self, dimension: int, bits: int, seed: int):
+        self.dimension, self.bits = dimension, 64 * math.ceil(max(bits, dimension) / 64)
+        gaussian = np.random.default_rng(seed).normal(size=(self.bits, dimension))
         self._rotation = np.linalg.qr(gaussian).Q.T
 
-    def _directions(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _directions(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rotated unit directions from the centre, and the distances from it."""
-        offsets = vectors - self.centre
         radii = np.linalg.norm(offsets, axis=1)
         return offsets / np.where(radii > 0, radii, 1)[:, None] @ self._rotation, radii
 
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def encode(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The packed code, the radius and the alignment of each vector."""
-        directions, radii = self._directions(vectors)
+        directions, radii = self._directions(offsets)
         alignments = np.abs(directions).sum(axis=1) / math.sqrt(self.bits)
         return np.packbits(directions > 0, axis=1), radii, np.where(alignments > 0, alignments, 1).clip(max=1)
 
@@ -69,11 +77,11 @@ class Quantiser:
 
 @dataclass(frozen=True)
 class BitIndex:
-    """`rows` holds `vec_id`, `vector`, `code`, `radius` and `alignment` for each of `size` vectors."""
+    """`rows` holds `vec_id`, `vector`, `cell`, `code`, `radius` and `alignment` for each vector."""
 
+    cells: Cells
     quantiser: Quantiser
     rows: DataFrame
-    size: int
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -83,56 +91,119 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & finite & F.exists("vector", lambda value: value != 0))
 
 
-def build_index(vectors: DataFrame, bits: int = 256, sample_rows: int = SAMPLE_ROWS, seed: int = 0) -> BitIndex:
+def build_index(
+    vectors: DataFrame,
+    bits: int = 256,
+    cell_values: int = CELL_VALUES,
+    sample_values: int = SAMPLE_VALUES,
+    seed: int = 0,
+) -> BitIndex:
     """Code every row of `vectors` (`vec_id`, `embedding`) in `bits`, or one bit a component if that is more.
 
-    The centre and the dimension, which is the commonest length, come from `sample_rows` vectors. Rows
-    without an id take no part, nor do vectors that are null, zero or of another length, or that hold
-    null or non-finite components. Other columns are ignored.
+    There is a cell for every `cell_values` components, with centres fitted on a sample of about
+    `sample_values` at most. Rows without an id take no part, nor do vectors that are null, zero or not
+    of the commonest length, or that hold null or non-finite components. Other columns are ignored.
     """
     rows = _usable(vectors)
-    sample = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(sample_rows).toArrow()["vector"]
-    lengths = np.diff(from_lists(sample)[0])
-    dimension = int(np.bincount(lengths, minlength=1).argmax())
-    centre = np.median(_matrix(sample.filter(lengths == dimension)), axis=0) if dimension else np.zeros(1)
-    quantiser = Quantiser(centre, bits, seed)
+    lengths = rows.groupBy(F.size("vector").alias("length")).count()
+    dimension, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+    rows = rows.where(F.size("vector") == dimension)
+    count = math.ceil(min(size * dimension / cell_values, sample_values / dimension / _SAMPLES_PER_CELL)) or 1
+    sample = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(count * _SAMPLES_PER_CELL).toArrow()["vector"]
+    cells = Cells(_matrix(sample) if size else np.zeros((1, 1)), count, seed)
+    quantiser = Quantiser(dimension, bits, seed)
 
     def encode(batch: pa.Array) -> list:
-        codes, radii, alignments = quantiser.encode(_matrix(batch))
-        return [[code.tobytes() for code in codes], radii, alignments]
+        matrix = _matrix(batch)
+        cell = cells.of(matrix)
+        codes, radii, alignments = quantiser.encode(matrix - cells.centres[cell])
+        return [cell, [code.tobytes() for code in codes], radii, alignments]
+
+    coded = annotate(rows, encode, "cell long, code binary, radius double, alignment double", "vector")
+    return BitIndex(cells, quantiser, stored(coded))
 
-    rows = rows.where(F.size("vector") == dimension)
-    coded = stored(annotate(rows, encode, "code binary, radius double, alignment double", "vector"))
-    return BitIndex(quantiser, coded, coded.count())
 
+def _blocks_by_cell(rows: DataFrame, block_rows: float, name: str) -> DataFrame:
+    """The number of blocks that the rows of each cell fill. The cells are few enough to be broadcast."""
+    return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
 
-def _search_tile(quantiser: Quantiser, queries: pa.Table, block: pa.Table, k: int, confidence: float) -> dict:
-    """The `k` nearest of one block of the index for each of one block of queries."""
-    found = {"query_id": [], "vec_id": [], "score": []}
-    if not (queries.num_rows and block.num_rows):
+
+@dataclass(frozen=True)
+class _Search:
+    """The settings of a search, which tasks are sent, and its steps."""
+
+    cells: Cells
+    quantiser: Quantiser
+    k: int
+    confidence: float
+    block_values: int
+
+    def visits(self, queries: DataFrame, rows: DataFrame) -> DataFrame:
+        """Each query (`vec_id`, `vector`) once for every `cell` that may hold one of its nearest `rows`."""
+        at_home = stored(annotate(queries, lambda batch: [self.cells.of(_matrix(batch))], "cell long", "vector"))
+        landmarks = rows.join(F.broadcast(_blocks_by_cell(rows, max(LANDMARKS, 4 * self.k), "one_in")), "cell")
+        landmarks = landmarks.where(bucket_of(F.col("one_in"), "vec_id") == 0).drop("one_in")
+        last = self.nearest(at_home, landmarks).where(F.col("rank") == self.k)
+        reaches = last.select(F.col("query_id").alias("vec_id"), "score")
+
+        def in_reach(batch: pa.Array, reach: pa.Array) -> list:
+            return [self.cells.within(_matrix(batch), reach.to_numpy())]
+
+        bounded = at_home.drop("cell").join(reaches, "vec_id", "left")
+        planned = annotate(bounded, in_reach, "cells array<long>", "vector", F.coalesce("score", F.lit(math.inf)))
+        return stored(planned).select("vec_id", "vector", F.explode("cells").alias("cell"))
+
+    def nearest(self, visits: DataFrame, rows: DataFrame) -> DataFrame:
+        """The `k` nearest of `rows` for each query, among the cells that it visits."""
+        block_rows = self.block_values / self.quantiser.dimension
+        grid = _blocks_by_cell(visits, block_rows, "query_blocks")
+        grid = stored(grid.join(_blocks_by_cell(rows, block_rows, "index_blocks"), "cell"))
+
+        def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+            own_block = bucket_of(F.col(f"{own}s"), "vec_id", "vector").alias(own)
+            other_blocks = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
+            return side.join(F.broadcast(grid), "cell").select(*side.columns, own_block, other_blocks)
+
+        tile = ["cell", "query_block", "index_block"]
+        left = tiled(visits, "query_block", "index_block").groupBy(tile)
+        right = tiled(rows, "index_block", "query_block").groupBy(tile)
+        found = left.cogroup(right).applyInArrow(
+            lambda queries, block: pa.table(self._search_tile(queries, block), _FOUND),
+            "query_id long, vec_id long, score double",
+        )
+        once = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self.k)
+
+    def _search_tile(self, queries: pa.Table, block: pa.Table) -> dict[str, list]:
+        """The `k` nearest of one block of a cell for each of one block of queries."""
+        found, k = {name: [] for name in _FOUND.names}, self.k
+        if not (queries.num_rows and block.num_rows):
+            return found
+        ids, vectors = block["vec_id"].to_numpy(), _matrix(block["vector"])
+        codes = np.frombuffer(b"".join(block["code"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        scalars = block["radius"].to_numpy(), block["alignment"].to_numpy()
+        centre = self.cells.centres[block["cell"][0].as_py()]
+
+        def distances(query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            return np.sqrt(((vectors[rows] - query) ** 2).sum(axis=1))
+
+        for part in queries.to_batches(max(PAIRS_AT_ONCE // len(ids), 1)):
+            asked = _matrix(part["vector"])
+            estimates, errors = self.quantiser.estimate(asked - centre, codes, *scalars)
+            for query_id, query, estimate, error in zip(part["vec_id"].to_pylist(), asked, estimates, errors):
+                chosen = np.flatnonzero(ids != query_id)
+                if len(chosen) > 3 * k:
+                    likely = chosen[np.argpartition(estimate[chosen], 3 * k)[: 3 * k]]
+                    # Copies of the centre have no error, so rounding must not decide between them.
+                    to_beat = np.sort(distances(query, likely))[k - 1] ** 2 * (1 + 1e-9)
+                    chosen = np.union1d(likely, chosen[~((estimate - self.confidence * error)[chosen] > to_beat)])
+                exact = distances(query, chosen)
+                nearest = np.lexsort((ids[chosen], exact))[:k]
+                found["query_id"] += [query_id] * len(nearest)
+                found["vec_id"] += ids[chosen[nearest]].tolist()
+                found["score"] += exact[nearest].tolist()
         return found
-    ids, vectors = block["vec_id"].to_numpy(), _matrix(block["vector"])
-    codes = np.frombuffer(b"".join(block["code"].to_pylist()), np.uint8).reshape(len(ids), -1)
-    scalars = block["radius"].to_numpy(), block["alignment"].to_numpy()
-
-    def distances(query: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return np.sqrt(((vectors[rows] - query) ** 2).sum(axis=1))
-
-    for part in queries.to_batches(max(_PAIRS_AT_ONCE // len(ids), 1)):
-        asked = _matrix(part["vector"])
-        estimates, errors = quantiser.estimate(asked, codes, *scalars)
-        for query_id, query, estimate, error in zip(part["vec_id"].to_pylist(), asked, estimates, errors):
-            chosen = np.flatnonzero(ids != query_id)
-            if len(chosen) > 3 * k:
-                likely = chosen[np.argpartition(estimate[chosen], 3 * k)[: 3 * k]]
-                to_beat = np.sort(distances(query, likely))[k - 1] ** 2
-                chosen = np.union1d(likely, chosen[~((estimate - confidence * error)[chosen] > to_beat)])
-            exact = distances(query, chosen)
-            nearest = np.lexsort((ids[chosen], exact))[:k]
-            found["query_id"] += [query_id] * len(nearest)
-            found["vec_id"] += ids[chosen[nearest]].tolist()
-            found["score"] += exact[nearest].tolist()
-    return found
 
 
 def search(
@@ -146,25 +217,6 @@ def search(
     Unusable queries get no rows, and with fewer than `k` candidates a query gets them all. An id that
     is repeated, on either side, counts once with its smallest distance.
     """
-    quantiser, dimension = index.quantiser, len(index.quantiser.centre)
-    asked = stored(_usable(queries).where(F.size("vector") == dimension).distinct())
-    query_blocks, index_blocks = (
-        max(math.ceil(count * dimension / block_values), 1) for count in (asked.count(), index.size)
-    )
-
-    def tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        rows = rows.withColumn(own, bucket_of(own_blocks, "vec_id", "vector"))
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-
-    def search_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        return pa.table(_search_tile(quantiser, left, right, k, confidence), schema)
-
-    tile = ["query_block", "index_block"]
-    left = tiled(asked, "query_block", query_blocks, "index_block", index_blocks).groupBy(tile)
-    right = tiled(index.rows, "index_block", index_blocks, "query_block", query_blocks).groupBy(tile)
-    found = left.cogroup(right).applyInArrow(search_tile, "query_id long, vec_id long, score double")
-    once = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    steps = _Search(index.cells, index.quantiser, k, confidence, block_values)
+    asked = _usable(queries).where(F.size("vector") == index.quantiser.dimension).distinct()
+    return steps.nearest(steps.visits(asked, index.rows), index.rows)

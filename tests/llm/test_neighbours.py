@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from pitchworks.llm.cells import Cells
 from pitchworks.llm.neighbours import Quantiser, build_index, search
 from tests.llm.corpora import with_clashes
 
@@ -15,22 +16,44 @@ def embeddings(spark, rows):
     return with_clashes(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
 
 
+def scattered() -> np.ndarray:
+    random = np.random.default_rng(1)
+    return random.normal(size=(3000, 32)) * random.uniform(0.5, 2, (3000, 1)) + 5
+
+
+def clustered() -> np.ndarray:
+    random = np.random.default_rng(2)
+    return random.normal(1e6, 10, (20, 32))[random.integers(20, size=3000)] + random.normal(size=(3000, 32))
+
+
+@pytest.mark.parametrize("make, most_visited", [(scattered, 1), (clustered, 0.15)])
+def test_cells_in_reach_hold_every_neighbour(make, most_visited):
+    vectors = make()
+    cells = Cells(vectors[:1500], 60, seed=0)
+    distances = np.array([np.linalg.norm(vectors - query, axis=1) for query in vectors[::10]])
+    reaches, cell = np.sort(distances)[:, 10], cells.of(vectors)
+    visited = np.array([np.isin(cell, some) for some in cells.within(vectors[::10], reaches)])
+    assert visited[distances <= reaches[:, None]].all() and visited.mean() <= most_visited
+    assert len(cells.within(vectors[:1], np.array([math.inf]))[0]) == len(cells.centres)
+
+
 def test_estimates_are_unbiased_and_within_their_bounds():
     random = np.random.default_rng(0)
     vectors, queries = random.normal(3, 2, (2000, 40)), random.normal(3, 2, (50, 40))
-    quantiser = Quantiser(vectors.mean(axis=0), 128, seed=1)
-    codes, *scalars = quantiser.encode(vectors)
-    estimates, errors = quantiser.estimate(queries, codes, *scalars)
+    quantiser, centre = Quantiser(40, 128, seed=1), vectors.mean(axis=0)
+    codes, *scalars = quantiser.encode(vectors - centre)
+    estimates, errors = quantiser.estimate(queries - centre, codes, *scalars)
     misses = (estimates - ((queries[:, None] - vectors) ** 2).sum(axis=2)) / errors
     assert codes.shape == (2000, 16)
     assert abs(misses.mean()) < 0.05 and 0.9 < misses.std() < 1.05
 
 
-def test_recall_and_exact_scores_over_many_tiles(spark):
-    random = np.random.default_rng(1)
-    vectors = random.normal(size=(3000, 32)) * random.uniform(0.5, 2, (3000, 1)) + 5
+@pytest.mark.parametrize("make, cell_values", [(scattered, 96_000), (scattered, 8_000), (clustered, 2_000)])
+def test_recall_and_exact_scores_over_many_tiles(spark, make, cell_values):
+    vectors = make()
     table = embeddings(spark, list(enumerate(vectors.tolist())))
-    found = search(build_index(table), table.where("vec_id % 3 = 0"), block_values=20_000).collect()
+    index = build_index(table, cell_values=cell_values)
+    found = search(index, table.where("vec_id % 3 = 0"), block_values=20_000).collect()
     distances = np.array([np.linalg.norm(vectors - query, axis=1) for query in vectors[::3]])
     nearest = {(3 * at, int(other)) for at, row in enumerate(distances) for other in row.argsort()[1:11]}
     assert len(found) == len(nearest)
@@ -44,6 +67,13 @@ def test_a_crowd_of_copies_ties_by_id(spark):
     assert sorted(map(tuple, found.collect())) == [(3, 1, 1, 0.0), (3, 2, 5, 0.0), (3, 3, 7, 0.0)]
 
 
+def test_copies_that_are_the_centre_of_their_cell_tie_by_id(spark):
+    table = embeddings(spark, [(at, [0.1, 0.7 + 9 * (at % 2)]) for at in range(400)])
+    queries = embeddings(spark, [(-at, [at / 7, 0.3]) for at in range(1, 20)])
+    found = search(build_index(table, cell_values=400), queries, k=2).collect()
+    assert len(found) == 38 and {(row["rank"], row.vec_id) for row in found} == {(1, 0), (2, 2)}
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf], [1.0]]
     rows = [(1, [1.0, 0.0]), (2, [4.0, 4.0]), (2, [4.0, 4.0]), (None, [1.0, 1.0]), *enumerate(unusable, start=3)]
