@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pitchworks.football.standings import standings, vetted
 from pitchworks.functions.cleansing import as_loaded, truncate_bytes
 from pitchworks.functions.dates import week_block
-from pitchworks.operators.joins import broadcast_if_few, not_matching, picked
+from pitchworks.operators.joins import broadcast_if_few, matching, not_matching, picked
 from pitchworks.operators.reshape import in_order, latest, once_per_id
 from pitchworks.plans.loads import partition_sizes
 from pitchworks.schemas import MATCH_CORE
@@ -24,6 +24,7 @@ from pitchworks.sources.warehouse import Position, Warehouse
 
 CURRENT_POINTS = "current_points"
 SEASON_YEAR = "season_year"
+_PLACE = ["id", SEASON_YEAR, "league_id"]
 
 # Computes rows with a league_id and a season from all matches of some league seasons.
 Summary = Callable[[DataFrame], DataFrame]
@@ -65,11 +66,15 @@ class MatchStore:
     The summary is table `name` and the matches are table `<name>_matches`, so jobs that share a
     warehouse never advance each other's matches. Both are partitioned by season and sorted by league. A
     batch reads the leagues that it changes, and writes only its own matches and their league seasons.
+
+    Table `<name>_places`, in id order, tells in which seasons and leagues to look for a match. It is
+    only added to, ahead of the matches, so after any stop it still names the place of every stored one.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "current", summarise: Summary | None = None):
         self.matches = warehouse.table(f"{name}_matches", SEASON_YEAR)
         self.summary = warehouse.table(name, SEASON_YEAR)
+        self._places = warehouse.table(f"{name}_places")
         self._summarise = summarise
 
     def seed(self, matches: DataFrame) -> None:
@@ -77,6 +82,8 @@ class MatchStore:
         if not self.matches.exists():
             exported = once_per_id(matches, *MATCH_CORE[1:], F.lit(None).cast("long").alias("feed_id"))
             self.matches.replace(_by_league(_with_season_year(exported)))
+        if not self._places.exists():
+            self._places.replace(in_order(self.matches.read().select(_PLACE), "id"))
         if self._summarise and not self.summary.exists():
             self.summary.replace(_by_league(_with_season_year(self._summarise(self.matches.read()))))
 
@@ -96,6 +103,9 @@ class MatchStore:
         touched = broadcast_if_few(_with_season_key(changes), sum(years.values()))
         winners = changes.where("is_new").drop("is_new")
 
+        if years:
+            self._places.append(winners.select(_PLACE))
+            self._places.compact()
         if self._summarise and years:
             held, stale = (
                 picked(_with_season_key(table.read(years)), touched, ["league_id", "_season"]).drop("_season")
@@ -107,10 +117,17 @@ class MatchStore:
         self.matches.replace_keys(_by_league(winners), changes.where("NOT is_new").select("id"), position)
         self.matches.compact()
 
+    def _stored_versions(self, wanted: DataFrame) -> DataFrame:
+        """The stored matches with the ids of `wanted`, read from only their seasons and leagues."""
+        places = stored(picked(self._places.read(), wanted, ["id"]))
+        rows = self.matches.read(partition_sizes(places, SEASON_YEAR))
+        without_league = matching(rows.where(F.isnull("league_id")), places, ["id"])
+        return without_league.unionByName(picked(rows, places, ["league_id", "id"]))
+
     def _changes(self, messages: DataFrame) -> DataFrame:
         """The messages that are news (`is_new`), and the stored rows that they supersede."""
         newest = stored(_with_season_year(newest_versions(messages)))
-        held = picked(self.matches.read(), newest, ["id"])
+        held = self._stored_versions(newest)
         both = held.withColumn("is_new", F.lit(False)).unionByName(
             newest.withColumn("is_new", F.lit(True))
         )

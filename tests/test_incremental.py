@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -52,6 +53,17 @@ def test_one_message_writes_one_match_and_one_league_season(spark, warehouse):
         assert (spark.read.parquet(*added).count(), table.read().count()) == (written, held)
 
 
+def test_a_match_is_found_wherever_it_moved_without_reading_other_seasons(spark, warehouse):
+    store = feed.MatchStore(warehouse)
+    store.seed(frame(spark, MATCH, [match(1, 1, 2), match(2, 3, 4, season="2009/2010")]))
+    moves = [{"league_id": None}, {"season": "2016/2017", "league_id": 7}, {"season": None}, {"league_id": 8}]
+    with mock.patch.object(store.matches, "read", wraps=store.matches.read) as read:
+        for feed_id, move in enumerate(moves, start=1):
+            store.apply(frame(spark, MATCH_FEED, [message(feed_id, 0, match(1, 1, 2, **move))]))
+    assert all(2009 not in call.args[0] for call in read.call_args_list)
+    assert_rows(store.matches.read().select("id", "league_id", "feed_id"), [(1, 8, 4), (2, 1, None)])
+
+
 @pytest.mark.parametrize(("days", "sizes"), [([0, 6], [2]), ([0, 7], [1, 1]), (range(0, 210, 7), [12, 12, 6])])
 def test_several_weeks_always_make_several_batches(spark, days, sizes):
     messages = frame(spark, MATCH_FEED, [message(day, day, match(1, 1, 2)) for day in days])
