@@ -1,7 +1,8 @@
 """Finding passages of test sets in training documents, with an FM-index per training shard.
 
 Each task cuts its documents into shards of a few megabytes, indexes the words of a shard and
-searches it for every window of the benchmark. The documents are never shuffled.
+searches it for every window of the benchmark. Nothing is shuffled unless the benchmark is so large
+that it takes several passes, whose hits are then joined to their documents.
 """
 
 from __future__ import annotations
@@ -82,13 +83,13 @@ class _Windows:
         return window, indexed[positions]
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[pa.Table, bool]]:
-    """The distinct items in blocks of about `block_bytes`, and whether there is more than one block."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+    """The distinct items in one or more blocks of about `block_bytes`."""
     item_id = F.col("item_id").cast("string")
     items = benchmark.select(item_id.alias("item_id"), utf8("text").alias("data")).distinct()
     count = max(1, math.ceil(items.agg(total(F.length("data") + 16)).first()[0] / block_bytes))
     for block in range(count):
-        yield items.where(bucket_of(count, "item_id", "data") == block).toArrow(), count > 1
+        yield items.where(bucket_of(count, "item_id", "data") == block).toArrow()
 
 
 def _joined_spans(spans: pa.Array) -> list:
@@ -100,6 +101,29 @@ def _joined_spans(spans: pa.Array) -> list:
     return [as_lists(np.searchsorted(starts >> 32, np.arange(len(spans) + 1)), merged)]
 
 
+def _with_hits(docs: DataFrame, benchmark: DataFrame, window_words: int, block_bytes: int) -> DataFrame:
+    """Each document as the struct `row`, with `n_words`, `n_hit`, `spans` and unsorted `item_ids`."""
+    lists = ("spans", "item_ids")
+
+    def searched(rows: DataFrame, items: pa.Table) -> DataFrame:
+        fields = f"n_words long, {_SPANS}, item_ids array<string>"
+        return annotate(rows, _Windows(items, window_words).search, fields, utf8("row.text"), batch_bytes=SHARD_BYTES)
+
+    rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text")).alias("key"))
+    blocks = _blocks(benchmark, block_bytes)
+    first = next(blocks)
+    if others := [stored(searched(rows, items).where(F.size("spans") > 0).select("key", *lists)) for items in blocks]:
+        gathered = (F.flatten(F.collect_set(name)).alias(f"other_{name}") for name in lists)
+        earlier = stored(reduce(DataFrame.union, others).groupBy("key").agg(*gathered))
+        hits = searched(join_wide(rows, earlier, "key", "left"), first)
+        hits = hits.withColumns({name: F.concat(name, F.coalesce(f"other_{name}", F.array())) for name in lists})
+        hits = annotate(hits, _joined_spans, _SPANS, "spans")
+    else:
+        hits = searched(rows, first)
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda hit, span: hit + span["end"] - span["start"])
+    return hits.withColumn("n_hit", n_hit)
+
+
 def benchmark_overlap(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 13, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -116,28 +140,9 @@ def benchmark_overlap(
     hits words but is not listed. Repeated items count once; repeated documents each get their row.
     Other columns of either table are ignored.
     """
-    texts = docs.select("doc_id", utf8("text").alias("data"))
-    fields = f"n_words long, {_SPANS}, item_ids array<string>"
-    passes = []
-    for items, several in _blocks(benchmark, block_bytes):
-        hits = annotate(texts, _Windows(items, window_words).search, fields, "data", batch_bytes=SHARD_BYTES)
-        hits = hits.withColumn("row", F.struct("doc_id", F.xxhash64("data"))).drop("data")
-        if passes:
-            hits = hits.where(F.size("spans") > 0)
-        passes.append(stored(hits) if several else hits)
-    hits = _combined(passes) if len(passes) > 1 else passes[0]
-    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda hit, span: hit + span["end"] - span["start"])
+    hits = _with_hits(docs.select("doc_id", "text"), benchmark, window_words, block_bytes)
     item_ids = F.array_sort(F.array_distinct(F.array_compact("item_ids")))
-    return hits.select("doc_id", "n_words", n_hit.alias("n_hit"), "spans", item_ids.alias("item_ids"))
-
-
-def _combined(passes: list[DataFrame]) -> DataFrame:
-    """The rows of the first pass, with the hits of all passes."""
-    hits = reduce(DataFrame.union, passes).where(F.size("spans") > 0)
-    hits = hits.groupBy("row").agg(*(F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "item_ids")))
-    hits = annotate(hits, _joined_spans, _SPANS, "spans")
-    rows = passes[0].select("row", "doc_id", "n_words").join(hits, "row", "left")
-    return rows.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
+    return hits.select("row.doc_id", "n_words", "n_hit", "spans", item_ids.alias("item_ids"))
 
 
 def is_contaminated(percent: int = 5) -> Column:
@@ -145,12 +150,11 @@ def is_contaminated(percent: int = 5) -> Column:
     return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 5) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, percent: int = 5, window_words: int = 13, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The rows of `docs`, unchanged, that are not contaminated. Each text is judged whatever its id."""
-    texts = docs.select(F.struct("doc_id", F.xxhash64("text")).alias("doc_id"), F.struct("*").alias("row"))
-    overlap = benchmark_overlap(texts.select("doc_id", "row.text"), benchmark)
-    contaminated = stored(overlap.where(is_contaminated(percent)).select("doc_id"))
-    return join_wide(texts, contaminated, "doc_id", "left_anti").select("row.*")
+    return _with_hits(docs, benchmark, window_words, block_bytes).where(~is_contaminated(percent)).select("row.*")
 
 
 def remove_spans(docs: DataFrame, spans: str = "spans") -> DataFrame:

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from pitchworks.llm.decontamination import BLOCK_BYTES, benchmark_overlap, drop_contaminated, remove_spans
 from pitchworks.llm.fm_index import FMIndex
+from pitchworks.session import stored
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, plain_words, prose
 
 LONG, SHORT = prose(1, 40), "Two Words"
@@ -73,12 +74,19 @@ def test_empty_tables(spark):
     assert in_order(benchmark_overlap(documents(spark, [LONG]), benchmark(spark, [])), "n_hit") == [0]
 
 
-def test_a_twentieth_of_the_words_contaminates(spark):
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 300])
+def test_a_twentieth_of_the_words_contaminates(spark, block_bytes):
     docs = documents(spark, [f"{SHORT} {prose(4, 38)}", f"{SHORT} {prose(4, 39)}", None, SHORT], [0, 1, 2, None])
-    kept = drop_contaminated(docs, benchmark(spark))
+    kept = drop_contaminated(docs, benchmark(spark), block_bytes=block_bytes)
     assert kept.columns == docs.columns and in_order(kept, "doc_id") == [1, 2]
 
 
+def test_a_small_benchmark_takes_one_scan_and_no_exchange(spark, capsys):
+    drop_contaminated(stored(documents(spark, [LONG])), benchmark(spark)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_spans_are_cut_out_of_the_text(spark):
     docs = documents(spark, ["Né two words, then TWO words.", None]).select("doc_id", "text")
     cut = remove_spans(docs.join(benchmark_overlap(docs, benchmark(spark)), "doc_id"))
