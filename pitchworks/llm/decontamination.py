@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchworks.functions.columns import bucket_of, total
-from pitchworks.llm.arrays import as_lists, merge_spans, offsets_of, owners, ranges
+from pitchworks.llm.arrays import as_lists, merge_spans, mix, offsets_of, owners, ranges
 from pitchworks.llm.fm_index import FMIndex
 from pitchworks.llm.tasks import annotate, utf8
 from pitchworks.llm.words import ALPHANUMERIC, Vocabulary, split_words, true_runs
@@ -37,7 +37,8 @@ class _Windows:
     def __init__(self, items: pa.Table, window_words: int):
         words = split_words(items["data"].to_pylist(), ALPHANUMERIC)
         self._vocabulary = Vocabulary(words.hashes)
-        self._item_ids = items["item_id"].combine_chunks()
+        ids = items["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+        self._item_ids = ids.dictionary
         sizes = np.minimum(words.counts, window_words)
         counts = np.where(sizes > 0, words.counts - sizes + 1, 0)
         item = owners(offsets_of(counts))
@@ -47,9 +48,13 @@ class _Windows:
         self._phrases, window = np.unique(phrases, axis=0, return_inverse=True)
         self._sizes = np.count_nonzero(self._phrases, axis=1)
         self._shortest = self._sizes.min(initial=window_words)
-        held = np.unique(window << 32 | item)
+        held = np.unique(window << 32 | ids.indices.to_numpy()[item])
         self._item_offsets = offsets_of(np.bincount(held >> 32))
         self._items = (held & 0xFFFFFFFF).astype(np.int32)
+        # One window stands for all with the same items, so a prompt that many items share lists them once.
+        item_sets = np.add.reduceat(mix(self._items.astype(np.uint64) + 1), self._item_offsets[:-1])
+        _, first, same = np.unique(item_sets, return_index=True, return_inverse=True)
+        self._stand_ins = first[same]
 
     def search(self, shard: pa.Array) -> list:
         """Each text's number of words, its spans of hit words and the ids of the items hit."""
@@ -65,7 +70,7 @@ class _Windows:
         shift = text_starts[owners(span_offsets)]
         spans = pa.StructArray.from_arrays([first - shift, last - shift], ["start", "end"])
 
-        hits = np.unique((np.searchsorted(text_starts, starts, "right") - 1) << 32 | window)
+        hits = np.unique((np.searchsorted(text_starts, starts, "right") - 1) << 32 | self._stand_ins[window])
         text, window = hits >> 32, hits & 0xFFFFFFFF
         holders = self._item_offsets[window + 1] - self._item_offsets[window]
         items = self._items[ranges(self._item_offsets[window], holders)]
@@ -154,7 +159,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, percent: int = 5, window_words: int = 13, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows of `docs`, unchanged, that are not contaminated. Each text is judged whatever its id."""
-    return _with_hits(docs, benchmark, window_words, block_bytes).where(~is_contaminated(percent)).select("row.*")
+    nameless = benchmark.select(F.lit(None).alias("item_id"), "text")
+    return _with_hits(docs, nameless, window_words, block_bytes).where(~is_contaminated(percent)).select("row.*")
 
 
 def remove_spans(docs: DataFrame, spans: str = "spans") -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pitchworks.llm.decontamination import BLOCK_BYTES, benchmark_overlap, drop_contaminated, remove_spans
+from pitchworks.llm.decontamination import BLOCK_BYTES, _Windows, benchmark_overlap, drop_contaminated, remove_spans
 from pitchworks.llm.fm_index import FMIndex
 from pitchworks.session import stored
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, plain_words, prose
@@ -69,6 +72,16 @@ def test_overlap_matches_a_plain_scan(spark, block_bytes):
     assert sorted(got) == sorted((number, *scanned(texts[number])) for number in ids)
 
 
+def test_a_prompt_that_all_items_share_takes_little_memory():
+    ids = list(map(str, range(1_000)))
+    windows = _Windows(pa.table({"item_id": ids, "data": [f"{prose(7, 112)} {item}".encode() for item in ids]}), 13)
+    tracemalloc.start()
+    _, _, item_ids = windows.search(pa.array([prose(7, 112).encode()] * 100))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert item_ids.to_pylist() == [ids] * 100 and peak < 20 << 20
+
+
 def test_empty_tables(spark):
     assert benchmark_overlap(documents(spark, []), benchmark(spark)).isEmpty()
     assert in_order(benchmark_overlap(documents(spark, [LONG]), benchmark(spark, [])), "n_hit") == [0]
