@@ -41,6 +41,8 @@ _CONTROL_SPACES = "9-D 85"
 _BATCH_BYTES = 3 << 20
 # Longer words are too rare to gain from being merged side by side.
 _LOCKSTEP_BYTES = 127
+# The leaves of the trees that are merged side by side, few enough to stay in the processor's cache.
+_LOCKSTEP_LEAVES = 1 << 16
 
 
 def _code_points(listed: str) -> list[int]:
@@ -74,7 +76,8 @@ def _word_offsets(parts: list[str]) -> np.ndarray:
     """
     joined = "".join(parts)
     points = np.frombuffer(joined.encode("utf-32-le"), "<i4")
-    classes = np.bincount(points).astype(bool).astype(np.int8)
+    classes = np.zeros(points.max(initial=127) + 1, np.int8)
+    classes[:128] = classes[points[points > 127]] = 1
     for point in np.flatnonzero(classes).tolist():
         classes[point] = _class_of(point)
     kind = np.append(classes[points], np.int8(_OTHER))
@@ -158,12 +161,14 @@ class Tokenizer:
         sizes = np.diff(offsets)
         symbols = self._byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         for height in range(2, _LOCKSTEP_BYTES.bit_length() + 1):
-            alike = np.flatnonzero(sizes >> (height - 1) == 1)
-            places = ranges(offsets[alike], sizes[alike])
-            cells = ranges(np.arange(len(alike)) << height, sizes[alike])
-            block = np.full(len(alike) << height, self._blank)
-            block[cells] = symbols[places]
-            symbols[places] = self._merge_in_lockstep(block, height)[cells]
+            of_height, at_once = np.flatnonzero(sizes >> (height - 1) == 1), _LOCKSTEP_LEAVES >> height
+            for start in range(0, len(of_height), at_once):
+                alike = of_height[start : start + at_once]
+                places = ranges(offsets[alike], sizes[alike])
+                cells = ranges(np.arange(len(alike)) << height, sizes[alike])
+                block = np.full(len(alike) << height, self._blank)
+                block[cells] = symbols[places]
+                symbols[places] = self._merge_in_lockstep(block, height)[cells]
         for long in np.flatnonzero(sizes > _LOCKSTEP_BYTES):
             word = symbols[offsets[long] : offsets[long + 1]]
             word[:] = self._merge_word(word.tolist())
