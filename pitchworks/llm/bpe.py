@@ -19,12 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchworks.llm.arrays import as_lists, from_lists, offsets_of, ranges, run_starts
+from pitchworks.llm.arrays import GOLDEN, as_lists, from_lists, offsets_of, ranges, run_starts
 from pitchworks.llm.tasks import annotate, utf8
+from pitchworks.llm.words import Vocabulary, slabs
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _CATEGORIES = {"L": _LETTER, "N": _NUMBER, "Z": _SPACE}
 _CONTRACTION = re.compile(r"'(?:s|t|re|ve|m|ll|d)")
+# White space after any other character always starts a word.
+_WORD_END = re.compile(r"(?<=\S)[ \t\r\n]")
 
 # The tokenizers library cuts words by Unicode 16.0. These are the letters and digits added since 15.0,
 # which Python's own tables may lack.
@@ -37,8 +40,8 @@ _NEW_DIGITS = "10D40-10D49 116D0-116E3 11BF0-11BF9 16130-16139 16D70-16D79 1CCF0
 # The control characters that are white space.
 _CONTROL_SPACES = "9-D 85"
 
-# A word is merged once for each batch that it occurs in.
-_BATCH_BYTES = 3 << 20
+# The characters that are encoded together. A word is merged once for each slab that it occurs in.
+_SLAB = 3 << 19
 # Longer words are too rare to gain from being merged side by side.
 _LOCKSTEP_BYTES = 127
 # The leaves of the trees that are merged side by side, few enough to stay in the processor's cache.
@@ -126,23 +129,24 @@ class Tokenizer:
 
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
         self._merged = np.array([ids[left + right] for left, right in merges], np.int32)
-        pairs = np.array([*(ids[left] << 32 | ids[right] for left, right in merges), 2**63 - 1])
-        self._ranks = np.argsort(pairs)
-        self._pairs = pairs[self._ranks]
+        self._pairs = np.array([ids[left] << 32 | ids[right] for left, right in merges], np.uint64)
+        self._mergeable = Vocabulary(self._pairs * GOLDEN)
+        self._ranks = np.full(self._mergeable.size + 1, len(merges))
+        self._ranks[self._mergeable.numbers(self._pairs * GOLDEN)] = np.arange(len(merges))
         self._rank_of: dict[int, int] = {}
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
         """The token ids of each text."""
         split = [self._added_pattern.split(text.decode(errors="replace")) for text in texts]
         parts = [part for text in split for part in text[0::2]]
-        encoded = [part.encode() for part in parts]
-        offsets = _word_offsets(parts)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(encoded))]
-        words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
-        word_offsets, ids = from_lists(self._encode_words(words.dictionary.to_pylist()).take(words.indices))
-
-        part_offsets = word_offsets[np.searchsorted(offsets, offsets_of(list(map(len, encoded))))]
-        added = np.array([len(text) // 2 for text in split])
+        counts, encoded = np.zeros(len(parts), np.int64), [np.empty(0, np.int32)]
+        for numbers, slab in slabs(parts, _WORD_END, _SLAB):
+            offsets, ids = self._encode_slab(slab)
+            np.add.at(counts, numbers, np.diff(offsets))
+            encoded.append(ids)
+
+        part_offsets, ids = offsets_of(counts), np.concatenate(encoded)
+        added = np.array([len(text) // 2 for text in split], np.int64)
         first_parts = offsets_of(added + 1)
         added_ids = [self._added[token] for text in split for token in text[1::2]]
         ids = np.insert(ids, part_offsets[ranges(first_parts[:-1] + 1, added)], added_ids)
@@ -155,11 +159,20 @@ class Tokenizer:
         joined = pc.binary_join(as_lists(offsets, self._spellings.take(ids)), b"")
         return [data.decode(errors="replace") for data in joined.to_pylist()]
 
-    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
-        """The token ids of each word."""
-        offsets = offsets_of(list(map(len, words)))
-        sizes = np.diff(offsets)
-        symbols = self._byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+    def _encode_slab(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The offsets and token ids of texts that hold no added token."""
+        encoded = [part.encode() for part in parts]
+        offsets = _word_offsets(parts)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(encoded))]
+        words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
+        word_offsets, ids = from_lists(self._encode_words(words.dictionary).take(words.indices))
+        return word_offsets[np.searchsorted(offsets, offsets_of(list(map(len, encoded))))], ids
+
+    def _encode_words(self, words: pa.LargeBinaryArray) -> pa.ListArray:
+        """The token ids of each word of an array that is no slice of another."""
+        sizes = pc.binary_length(words).to_numpy()
+        offsets = offsets_of(sizes)
+        symbols = self._byte_ids[np.frombuffer(words.buffers()[2], np.uint8, offsets[-1])]
         for height in range(2, _LOCKSTEP_BYTES.bit_length() + 1):
             of_height, at_once = np.flatnonzero(sizes >> (height - 1) == 1), _LOCKSTEP_LEAVES >> height
             for start in range(0, len(of_height), at_once):
@@ -179,7 +192,7 @@ class Tokenizer:
     def _merge_word(self, symbols: list[int]) -> list[int]:
         """Merge one word. A merged pair takes the place of its left half and blanks the right one."""
         if not self._rank_of:
-            self._rank_of = dict(zip(self._pairs.tolist(), self._ranks.tolist()))
+            self._rank_of = {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
         symbols = [*symbols, self._blank]
         width, no_rank = len(symbols), len(self._merged)
         before, after = [width - 1, *range(width - 1)], [*range(1, width), 0]
@@ -212,8 +225,7 @@ class Tokenizer:
 
         def leaves(at: np.ndarray) -> np.ndarray:
             pairs = symbols[at] << 32 | symbols[after[at]]
-            found = np.searchsorted(self._pairs, pairs)
-            return np.where(self._pairs[found] == pairs, self._ranks[found], no_rank) << 32 | at
+            return self._ranks[self._mergeable.numbers(pairs.view(np.uint64) * GOLDEN)] << 32 | at
 
         levels = [leaves(cells)]
         for _ in range(height):
@@ -224,8 +236,9 @@ class Tokenizer:
             gone = after[at]
             symbols[at], symbols[gone] = self._merged[best >> 32], self._blank
             after[at], before[after[gone]] = after[gone], at
-            nodes = np.concatenate([before[at], gone, at])
-            levels[0][nodes] = leaves(nodes)
+            paired = np.concatenate([before[at], at])
+            levels[0][paired], levels[0][gone] = leaves(paired), no_rank << 32
+            nodes = np.concatenate([paired, gone])
             for below, level in zip(levels, levels[1:]):
                 level[nodes >> 1] = np.minimum(below[nodes], below[nodes ^ 1])
                 nodes >>= 1
@@ -238,13 +251,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFra
     A null or empty text has no tokens, and no text is truncated. The spelling of an added token,
     such as an end-of-text mark, becomes that token; none is added otherwise.
     """
-    return annotate(
-        docs,
-        lambda texts: [tokenizer.encode(texts.to_pylist())],
-        "token_ids array<int>",
-        utf8(text),
-        batch_bytes=_BATCH_BYTES,
-    )
+    return annotate(docs, lambda texts: [tokenizer.encode(texts.to_pylist())], "token_ids array<int>", utf8(text))
 
 
 def decode(docs: DataFrame, tokenizer: Tokenizer, token_ids: str = "token_ids") -> DataFrame:
@@ -264,4 +271,4 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> Dat
         ids = tokenizer.encode(texts.to_pylist())
         return [ids, tokenizer.decode(ids)]
 
-    return annotate(docs, both, "token_ids array<int>, decoded string", utf8(text), batch_bytes=_BATCH_BYTES)
+    return annotate(docs, both, "token_ids array<int>, decoded string", utf8(text))

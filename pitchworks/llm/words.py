@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from typing import AnyStr, NamedTuple
 
 import numpy as np
 
@@ -71,6 +71,32 @@ def split_words(texts: Sequence[bytes], word_bytes: bytes) -> Words:
     return Words(hashes, starts, ends, np.searchsorted(starts, text_starts), text_starts)
 
 
+def _parts(text: AnyStr, cut: re.Pattern[AnyStr], size: int) -> Iterator[AnyStr]:
+    start = 0
+    while found := cut.search(text, start + size):
+        yield text[start : found.start()]
+        start = found.start()
+    yield text[start:]
+
+
+def slabs(texts: Sequence[AnyStr], cut: re.Pattern[AnyStr], size: int) -> Iterator[tuple[np.ndarray, list[AnyStr]]]:
+    """All of the texts in order, about `size` characters at a time: each part's text number, and the parts.
+
+    A longer text is cut just before matches of `cut`, so that working arrays do not grow with it.
+    """
+    numbers, parts, filled = [], [], 0
+    for number, text in enumerate(texts):
+        for part in _parts(text, cut, size):
+            if parts and filled + len(part) > size:
+                yield np.array(numbers), parts
+                numbers, parts, filled = [], [], 0
+            numbers.append(number)
+            parts.append(part)
+            filled += len(part)
+    if parts:
+        yield np.array(numbers), parts
+
+
 class Vocabulary:
     """Numbers a set of word hashes from 1. Any other word is 0."""
 

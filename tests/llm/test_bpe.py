@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from itertools import batched
+from unittest.mock import patch
 
 import pytest
 import tokenizers
@@ -35,6 +36,12 @@ def test_any_mix_of_spaces_contractions_and_marks(tokenizer, expected_ids, texts
     assert tokenizer.decode(ids) == texts
 
 
+@given(texts=st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), max_size=3), slab=st.integers(1, 9))
+def test_tokens_do_not_depend_on_where_long_texts_are_cut(tokenizer, expected_ids, texts, slab):
+    with patch.object(bpe, "_SLAB", slab):
+        assert tokenizer.encode([text.encode() for text in texts]).to_pylist() == expected_ids(texts)
+
+
 def test_words_of_every_tree_height_and_with_tied_ranks(tokenizer, expected_ids):
     letters = prose(1, 200).replace(" ", "").replace(".", "")
     texts = [source[:size] for size in range(1, 300) for source in (letters, "a" * 300, "=" * 300)]
