@@ -7,6 +7,7 @@ cost plus its cost under a character 4-gram model of the corpus is least. Costs
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
@@ -15,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchworks.llm.arrays import offsets_of, ranges, run_starts
+from pitchworks.llm.arrays import offsets_of, ranges, run_offsets, run_starts
 from pitchworks.llm.tasks import annotate, map_batches, utf8
-from pitchworks.llm.words import hash_spans, true_runs
+from pitchworks.llm.words import hash_spans, slabs, true_runs
 
 # The letters that each symbol may be written for. An asterisk masks a vowel.
 LOOKALIKES = {
@@ -45,6 +46,12 @@ _NOTHING, _BREAK = 0, ord(" ")
 _MAX_SPAN = 96
 _PLANE = 0xFFFF
 
+# Texts are read this many bytes at a time, and cut where no word goes on, not even one that is spelled out.
+_SLAB = 3 << 19
+_WORD_END = re.compile(rb"\n|(?<=[A-Za-z]{2}) ")
+# The characters that are decoded side by side. A masked one can keep over a hundred paths open.
+_LATTICE_CHARACTERS = 1 << 15
+
 
 def _symbol_table() -> np.ndarray:
     points = np.arange(_PLANE + 1)
@@ -68,8 +75,8 @@ def _code_points(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """How often each symbol follows each context of up to three letters of its word."""
     counts = np.zeros(_CONTEXTS * _SYMBOLS, np.int64)
-    for batch in batches:
-        symbols = _SYMBOL_OF[_code_points(batch["data"].to_pylist())[0]]
+    for _, parts in (slab for batch in batches for slab in slabs(batch["data"].to_pylist(), _WORD_END, _SLAB)):
+        symbols = _SYMBOL_OF[_code_points(parts)[0]]
         grams, earlier = symbols.astype(np.int32), np.roll(symbols, 1)
         in_word = earlier > 0
         for place in (1, 2, 3):
@@ -147,15 +154,26 @@ class CharacterModel:
 
     def restore(self, texts: Sequence[bytes]) -> list[str]:
         """The likeliest plain form of each text: lower-case words, with spaces for all else."""
+        restored = [[] for _ in texts]
+        for numbers, parts in slabs(texts, _WORD_END, _SLAB):
+            for number, plain in zip(numbers, self._restore_slab(parts)):
+                restored[number].append(plain)
+        return ["".join(parts) for parts in restored]
+
+    def _restore_slab(self, texts: Sequence[bytes]) -> list[str]:
         points, offsets = _code_points(texts)
         letter = _SYMBOL_OF[points] > 0
         starts, sizes = _doubtful_spans(points, letter)
         hashes = hash_spans(points.tobytes(), 2 * starts, 2 * sizes)
         _, distinct, same = np.unique(hashes, return_index=True, return_inverse=True)
-        read = self._decode(points[ranges(starts[distinct], sizes[distinct])], sizes[distinct])
 
         plain = np.where(letter, points, _BREAK)
-        plain[ranges(starts, sizes)] = read[ranges(offsets_of(sizes[distinct])[same], sizes)]
+        by_size = distinct[np.argsort(sizes[distinct])]
+        for first, last in pairwise(run_offsets(run_starts(np.cumsum(sizes[by_size]) // _LATTICE_CHARACTERS))):
+            spans = by_size[first:last]
+            places = ranges(starts[spans], sizes[spans])
+            plain[places] = self._decode(points[places], sizes[spans])
+        plain[ranges(starts, sizes)] = plain[ranges(starts[distinct][same], sizes)]
         joined = plain.astype("<u2").tobytes().decode("utf-16-le")
         return [joined[start : end - 1].replace(chr(_NOTHING), "") for start, end in pairwise(offsets)]
 

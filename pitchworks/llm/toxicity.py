@@ -7,6 +7,7 @@ cannot buy off insults.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,13 +21,15 @@ from pitchworks.llm.arrays import as_lists, from_lists, mix, owners, run_starts
 from pitchworks.llm.deobfuscation import CharacterModel, deobfuscate, fit_character_model
 from pitchworks.llm.tasks import annotate, map_batches, utf8
 from pitchworks.llm.training import SAMPLE_BYTES, SAMPLE_ROWS, Adam, SparseRows, labelled_sample, logit, sigmoid
-from pitchworks.llm.words import NOT_SPACE, Vocabulary, eight_bytes, split_words
+from pitchworks.llm.words import NOT_SPACE, Vocabulary, eight_bytes, slabs, split_words
 from pitchworks.session import stored
 
 # The model weighs at most this many terms: those that most clearly favour toxic documents.
 MAX_TERMS = 2_000
 
 _STEM_BYTES = (4, 5, 6, 7)
+# Terms are counted in this many bytes of restored text at a time.
+_SLAB, _WORD_END = 1 << 18, re.compile(b" ")
 # Rates are per this many words, and a text counts as that much longer, so one word cannot dominate.
 _RATE_WORDS = 100
 # A term's odds start from this many imagined documents of the usual mix.
@@ -49,9 +52,13 @@ def _terms(restored: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _rates(restored: list[bytes], terms: Vocabulary) -> SparseRows:
     """How often each text uses each term, for its length. Saying one term over and over adds little."""
-    hashes, holder, n_words = _terms(restored)
-    numbers = terms.numbers(hashes)
-    cells, counts = np.unique(holder[numbers > 0] << 32 | numbers[numbers > 0], return_counts=True)
+    n_words, uses = np.zeros(len(restored), np.int64), [np.empty(0, np.int64)]
+    for texts, parts in slabs(restored, _WORD_END, _SLAB):
+        hashes, holder, part_words = _terms(parts)
+        numbers = terms.numbers(hashes)
+        uses.append(texts[holder[numbers > 0]] << 32 | numbers[numbers > 0])
+        np.add.at(n_words, texts, part_words)
+    cells, counts = np.unique(np.concatenate(uses), return_counts=True)
     rates = np.tanh(counts * _RATE_WORDS / (n_words[cells >> 32] + _RATE_WORDS))
     offsets = np.searchsorted(cells >> 32, np.arange(len(restored) + 1))
     return SparseRows(offsets, (cells & 0xFFFFFFFF).astype(np.int32), rates.astype(np.float32))

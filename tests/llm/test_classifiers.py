@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pitchworks.llm import deobfuscation, toxicity
 from pitchworks.llm.deobfuscation import deobfuscate, fit_character_model
 from pitchworks.llm.quality import FactorisationMachine, fit_quality, score_quality
 from pitchworks.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
@@ -80,6 +82,28 @@ def test_disguised_words_are_restored_and_plain_ones_kept(spark, toxicity_model)
     assert restored == [*DISGUISES.values(), plain.replace(".", ""), ""]
 
 
+def test_restored_words_and_their_rates_do_not_depend_on_where_long_texts_are_cut(toxicity_model, monkeypatch):
+    texts = [" or ".join(DISGUISES).encode(), b"", "\n".join([*DISGUISES, prose(7, 40)]).encode()]
+
+    def read() -> tuple:
+        restored = [plain.encode() for plain in toxicity_model.characters.restore(texts)]
+        return restored, [values.tolist() for values in toxicity._rates(restored, toxicity_model.terms)]
+
+    whole = read()
+    for module, name in ((deobfuscation, "_SLAB"), (deobfuscation, "_LATTICE_CHARACTERS"), (toxicity, "_SLAB")):
+        monkeypatch.setattr(module, name, 3)
+    assert read() == whole
+
+
+def test_a_text_full_of_masks_is_restored_in_bounded_memory(toxicity_model):
+    masked = np.random.default_rng(1).choice(np.frombuffer(b"****abcdk", np.uint8), 200_000).tobytes()
+    tracemalloc.start()
+    toxicity_model.characters.restore([masked])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 << 20
+
+
 def test_a_sign_at_the_edge_of_a_word_is_a_letter_only_where_one_fits(spark):
     model = fit_character_model(documents(spark, ["useless while whole mole pale tale sale smile idea home " * 50]))
     restored = deobfuscate(documents(spark, ["usele$$", "ide@", "@home", "$HOME", "home!!"]), model)
