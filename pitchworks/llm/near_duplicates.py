@@ -229,12 +229,16 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
-    """One row of `docs`, with all its columns, for each class of `near_duplicate_classes`."""
+    """One row of `docs`, with all its columns, for each class of `near_duplicate_classes`.
+
+    Of several rows with the id that is kept, the one with the longest text stays, and then the last in text order.
+    """
     classes = near_duplicate_classes(docs, threshold, shingle_words).where(F.isnotnull("doc_id"))
     by_id = classes.groupBy("doc_id", "kept").count()
     surplus = stored(by_id.where(~F.col("kept") | (F.col("count") > 1)))
     kept = join_wide(docs, surplus, "doc_id", "left_anti")
     if not surplus.where("kept").isEmpty():
         repeated = join_wide(docs, surplus.where("kept"), "doc_id", "left_semi")
-        kept = kept.unionByName(repeated.dropDuplicates(["doc_id"]))
+        fullest = F.max_by(F.struct("*"), F.struct(F.length("text"), "text")).alias("row")
+        kept = kept.unionByName(repeated.groupBy("doc_id").agg(fullest).select("row.*"))
     return kept.select(*map(quoted, docs.columns))

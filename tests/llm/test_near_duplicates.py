@@ -73,5 +73,10 @@ def test_rows_with_one_id_and_different_texts_share_a_class(spark):
     assert [row.component_id for row in near_duplicate_classes(docs).collect()] == [1] * 5
 
 
+def test_an_id_with_several_texts_keeps_its_longest(spark):
+    docs = documents(spark, [None, "", "a b", "a c", "z", None, None], [1, 1, 1, 1, 1, 2, 2])
+    assert_rows(drop_near_duplicates(docs).select("doc_id", "text"), [(1, "a c"), (2, None)])
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
