@@ -7,7 +7,10 @@ with a null or empty text pass every filter and end with no tokens, and an empty
 
 from __future__ import annotations
 
+import argparse
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from pitchworks.functions.columns import quoted
 from pitchworks.llm import bpe, decontamination, near_duplicates, personal_data, toxicity
 from pitchworks.llm.queries import CUT_OFF, default_tokenizer, table
-from pitchworks.session import scratch_folder, tidily
+from pitchworks.session import build_session, scratch_folder, tidily
 from pitchworks.sources.files import RecordFolder
 
 
@@ -60,6 +63,15 @@ STAGES = [
 ]
 
 
+def _records(spark: SparkSession, target: str) -> RecordFolder:
+    return RecordFolder(spark, f"{target}/_stages")
+
+
+def _result(spark: SparkSession, target: str, number: int) -> DataFrame:
+    folder = _records(spark, target).read(f"stage-{number}")["folder"]
+    return spark.read.parquet(f"{target}/{folder}")
+
+
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is written as Parquet and read again.
 
@@ -68,7 +80,7 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     stage's working tables are removed as soon as its result is written.
     """
     target = target or scratch_folder(spark)
-    records = RecordFolder(spark, f"{target}/_stages")
+    records = _records(spark, target)
     finished = records.last_number("stage", 0)
     if finished and records.read("stage-1")["tables"] != sf_dir:
         raise ValueError(f"{target} holds a run over other tables than {sf_dir}")
@@ -79,5 +91,34 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
             with tidily(spark):
                 stage(spark, docs, sf_dir).write.parquet(f"{target}/{folder}", compression="zstd")
             records.add(f"stage-{number}", {"tables": sf_dir, "folder": folder})
-        docs = spark.read.parquet(f"{target}/{records.read(f'stage-{number}')['folder']}")
+        docs = _result(spark, target, number)
     return docs
+
+
+def outcomes(spark: SparkSession, target: str) -> DataFrame:
+    """Each `doc_id` of the run in `target`, and the stage that it was `dropped_by`; null if none so far.
+
+    Only ids are read. An id of several rows is listed once, and counts as dropped when its last row goes.
+    """
+    records = _records(spark, target)
+    if not (finished := records.last_number("stage")):
+        raise FileNotFoundError(f"No stage has finished in {target}")
+    given = table(spark, records.read("stage-1")["tables"], "documents")
+    results = [given, *(_result(spark, target, number) for number in range(1, finished + 1))]
+    ids = (rows.select("doc_id", F.lit(number).alias("passed")) for number, rows in enumerate(results))
+    names = F.lit([name for name, _ in STAGES[:finished]])
+    return reduce(DataFrame.union, ids).groupBy("doc_id").agg(F.get(names, F.max("passed")).alias("dropped_by"))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and show how many documents each stage dropped."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="the folder of documents, labels and benchmark")
+    parser.add_argument("--target", required=True, help="the folder for the result of each stage")
+    options, spark = parser.parse_args(arguments), build_session()
+    run(spark, options.tables, options.target)
+    outcomes(spark, options.target).groupBy("dropped_by").count().orderBy(F.desc("count")).show()
+
+
+if __name__ == "__main__":
+    main()
