@@ -128,6 +128,19 @@ def test_the_whole_pipeline_on_the_sample_and_on_empty_tables(spark, sample, tex
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
+def test_outcomes_name_the_stage_that_dropped_each_document(spark, sample, texts, tmp_path, monkeypatch):
+    def without(doc_id: int):
+        return lambda spark, docs, sf_dir: docs.where(F.col("doc_id") != doc_id)
+
+    with pytest.raises(FileNotFoundError):
+        corpus_pipeline.outcomes(spark, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", without(3)), ("second", without(5))])
+    corpus_pipeline.run(spark, sample, str(tmp_path))
+    outcomes = corpus_pipeline.outcomes(spark, str(tmp_path))
+    assert outcomes.count() == len(texts)
+    assert_rows(outcomes.dropna(), [(3, "first"), (5, "second")])
+
+
 def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, sample, texts, tmp_path, monkeypatch):
     working_files = []
 
