@@ -18,7 +18,7 @@ from pitchworks.operators.joins import broadcast_if_few, matching, not_matching,
 from pitchworks.operators.reshape import in_order, latest, once_per_id
 from pitchworks.plans.loads import partition_sizes
 from pitchworks.schemas import MATCH_CORE
-from pitchworks.session import checkpoint, stored
+from pitchworks.session import checkpoint, stored, tidily
 from pitchworks.sources.batches import pending_batches
 from pitchworks.sources.warehouse import Position, Warehouse
 
@@ -90,7 +90,8 @@ class MatchStore:
     def catch_up(self, feed: DataFrame, weeks_per_batch: int = 1) -> None:
         """Apply, in whole weeks, the messages that have landed since the last applied batch."""
         for batch in pending_batches(feed, "received_at", week_block, self.matches.position(), weeks_per_batch):
-            self.apply(batch.rows, batch.position)
+            with tidily(feed.sparkSession):
+                self.apply(batch.rows, batch.position)
 
     def apply(self, messages: DataFrame, position: Position = None) -> None:
         """Upsert one batch and recompute the league seasons that it changes, old and new.

@@ -19,7 +19,7 @@ from pitchworks.listening import star
 from pitchworks.operators.joins import lookup, not_matching
 from pitchworks.plans.loads import load_table, partition_sizes, set_aside_name, upsert
 from pitchworks.schemas import STAGING_EVENTS, USERS
-from pitchworks.session import stored
+from pitchworks.session import stored, tidily
 from pitchworks.sources.batches import pending_batches
 from pitchworks.sources.warehouse import Position, Warehouse
 
@@ -99,7 +99,8 @@ class DailySongplays:
     def catch_up(self, log: DataFrame, period: Period = F.col, periods_per_batch: int = 1) -> None:
         """Add whatever has landed since the last batch, for new days or old ones."""
         for batch in pending_batches(log, "log_date", period, self.fact.position(), periods_per_batch):
-            self.add(batch.rows, batch.position)
+            with tidily(log.sparkSession):
+                self.add(batch.rows, batch.position)
 
     def add(self, events: DataFrame, position: Position = None) -> None:
         """Append the plays that are not stored yet. Adding a batch again changes nothing."""

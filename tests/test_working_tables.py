@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 
+from pitchworks.football.queries import merge_match_feed
+from pitchworks.listening.queries import songplays_incremental_load
 from pitchworks.plans import loads
 from pitchworks.schemas import USERS
 from tests.comparing import assert_rows
@@ -12,7 +16,7 @@ from tests.comparing import assert_rows
 @pytest.fixture
 def shared(tmp_path, monkeypatch):
     folder = tmp_path / "shared"
-    monkeypatch.setattr("pitchworks.session.shared_folder", lambda spark: str(folder))
+    monkeypatch.setattr("pitchworks.session.scratch_folder", lambda spark: str(folder / uuid.uuid4().hex))
     return folder
 
 
@@ -31,3 +35,9 @@ def test_neither_a_refused_nor_an_accepted_insert_leaves_its_rows_behind(spark,
     loads.insert_query(warehouse, USERS, "SELECT id FROM given WHERE id > 0", tables, ["userid"])
     assert_rows(warehouse.read(USERS.name).select("userid"), [(1,)])
     assert not any(shared.iterdir())
+
+
+@pytest.mark.parametrize("job", [merge_match_feed, songplays_incremental_load])
+def test_each_batch_of_a_catch_up_removes_its_working_tables(spark, folders, shared, job):
+    assert job(spark, folders["awkward"]).collect()
+    assert not any(shared.iterdir())
