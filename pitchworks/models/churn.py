@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchworks.functions.dates import utc_day
@@ -42,8 +42,7 @@ def forecast_churn(events: DataFrame, cut: dt.date = CUT, silent_days: int = SIL
     seen = _outcomes(training)
     if 0 < seen["churners"] < seen["users"]:
         regression = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-5)
-        current = regression.fit(training).transform(current)
-        chance = vector_to_array(F.col("probability"))[1]
+        chance = _chance(regression.fit(training))
     else:
         chance = F.lit((seen["churners"] + 1) / (seen["users"] + 2))
 
@@ -56,6 +55,17 @@ def forecast_churn(events: DataFrame, cut: dt.date = CUT, silent_days: int = SIL
     return Fitted(rows, metrics)
 
 
+def _chance(model: LogisticRegressionModel) -> Column:
+    """The model's probability of label 1 for a row's `features`.
+
+    Its own `transform` sends its training summary to the tasks, and with it the session, which cannot
+    be serialised once any job in it has used an `Observation`.
+    """
+    features, weights = vector_to_array(F.col("features")), model.coefficients.toArray().tolist()
+    margin = sum(features[at] * weight for at, weight in enumerate(weights)) + model.intercept
+    return 1 / (1 + F.exp(-margin))
+
+
 def _outcomes(users: DataFrame) -> dict[str, int]:
     return measure(users, users=F.count("*"), churners=F.count_if(F.col("label") == 1))
 

@@ -8,6 +8,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from pitchworks.football.queries import similar_players
@@ -149,6 +150,12 @@ def test_churn_forecasts_rank_well_and_ignore_later_events(spark, folders, fit,
     assert np.allclose(rows.userid.map(blind), rows.p_churn, atol=1e-6)
 
 
+def test_churn_is_forecast_in_a_session_that_has_observed_metrics(spark, fit):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    rows, metrics = fit("listener_churn_model")
+    assert rows.p_churn.between(0, 1).all() and metrics["area_under_roc"] >= 0.7
+
+
 def test_similar_players_are_nearly_the_nearest(spark, folders, sql):
     profiles = _latest_complete(sql, "player_attributes", "player_api_id", SKILLS)
     rows = similar_players(spark, folders["sample"]).collect()
