@@ -1,27 +1,40 @@
 """Each team's chance of finishing first or last, by playing out the rest of its season many times.
 
 The result of a match in a trial is a hash of the two, so both sides see the same one wherever their
-rows are, and no league has to be gathered in one task.
+rows are, and no league has to be gathered in one task. A team's points in all trials travel as one
+packed array, so the number of its rows does not grow with the trials.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pitchworks.football.games import GOALS, LEAGUE_SEASON, TEAM_IDS, TEAM_SEASON, games
 from pitchworks.football.odds import with_market
 from pitchworks.functions.cleansing import has_text
-from pitchworks.functions.columns import all_present, total
+from pitchworks.functions.columns import all_present, bucket_of, total
 from pitchworks.functions.scoring import DRAW_POINTS, WIN_POINTS
 from pitchworks.operators.joins import lookup
-from pitchworks.operators.reshape import once_per_id, union_all
+from pitchworks.operators.reshape import in_order, once_per_id
 from pitchworks.schemas import ODDS
-from pitchworks.session import checkpoint
+from pitchworks.session import stored
 
 # A chance is then estimated with a standard error of at most 0.016.
 TRIALS = 1_000
 
+# About so many final scores, teams times trials, are ranked at once. A larger league is cut into strips of teams.
+STRIP_SCORES = 2_000_000
+
+_STRIP = [*LEAGUE_SEASON, "strip"]
+_LOTS_AT_ONCE = 16_000
+_XXH64_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)
+
 
 def _fixtures(matches: DataFrame, played_share: float) -> DataFrame:
     """Each side's game in every scheduled match, with whether it `is_open` and the market's chances."""
@@ -34,34 +47,119 @@ def _fixtures(matches: DataFrame, played_share: float) -> DataFrame:
     return sides.select(*TEAM_SEASON, "id", "side", "is_open", "points", "p_win", "p_draw")
 
 
-def title_chances(matches: DataFrame, played_share: float = 0.5, trials: int = TRIALS) -> DataFrame:
+def title_chances(
+    matches: DataFrame, played_share: float = 0.5, trials: int = TRIALS, strip_scores: int = STRIP_SCORES
+) -> DataFrame:
     """Points after `played_share` of the stages, expected final points, and chances of the top and bottom.
 
     Later matches and those without a score are open. Teams that tie for a place share it equally.
     """
-    sides, is_open = checkpoint(_fixtures(matches, played_share)), F.col("is_open")
+    sides, is_open = stored(_fixtures(matches, played_share)), F.col("is_open")
     expected = F.when(is_open, F.col("p_win") * WIN_POINTS + F.col("p_draw") * DRAW_POINTS).otherwise(F.col("points"))
-    teams = sides.groupBy(TEAM_SEASON).agg(
-        F.count_if(is_open).alias("open_matches"),
-        total(F.when(~is_open, F.col("points"))).alias("points"),
-        F.sum(expected).alias("mean_final_points"),
+    teams = stored(
+        sides.groupBy(TEAM_SEASON).agg(
+            F.count_if(is_open).alias("open_matches"),
+            total(F.when(~is_open, F.col("points"))).alias("points"),
+            F.sum(expected).alias("mean_final_points"),
+        )
     )
+    strips = F.ceil(F.count("*") * trials / strip_scores).cast("int")
+    large = F.broadcast(teams.groupBy(LEAGUE_SEASON).agg(strips.alias("strips")).where("strips > 1"))
+    return teams.join(_chances(sides, large, trials), TEAM_SEASON)
 
-    lot = F.xxhash64("id", "trial") / 2.0**64 * F.when(F.col("side") == "home", 1).otherwise(-1) + 0.5
-    won = F.when(lot < F.col("p_win"), WIN_POINTS).when(lot < F.col("p_win") + F.col("p_draw"), DRAW_POINTS)
-    stakes = union_all([sides.where(is_open).drop("points"), teams.select(*TEAM_SEASON, "points")])
-    # Rows multiply only after they are dealt out, and a team's stay close enough to be summed at once.
-    tasks = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    finals = (
-        stakes.repartitionByRange(tasks, *TEAM_SEASON, "id")
-        .withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
-        .groupBy(*TEAM_SEASON, "trial")
-        .agg(total(F.coalesce("points", won)).alias("final"))
+
+def _played_out(sides: DataFrame, trials: int) -> DataFrame:
+    """Each team's `points` in every trial, packed as the narrowest unsigned integers that hold them.
+
+    A team whose games fall into several batches or tasks gets a row from each; they add up.
+    """
+    keys = [*_STRIP, "team_api_id"]
+
+    def play(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first, second, third, fifth = _XXH64_PRIMES
+        numbers, step = np.arange(1, trials + 1, dtype=np.uint64) * first, _LOTS_AT_ONCE // trials or 1
+
+        def draw(seeds: np.ndarray) -> np.ndarray:
+            """The XXH64 of each trial's number under each seed, scaled to lie between -0.5 and 0.5."""
+            state = (seeds.view(np.uint64) + (fifth + 4)) ^ numbers
+            state = (state << 23 | state >> 41) * second + third
+            state = (state ^ state >> 33) * second
+            state = (state ^ state >> 29) * third
+            return (state ^ state >> 32).view(np.int64) * 2.0**-64
+
+        for batch in batches:
+            is_open, banked = batch["is_open"].to_numpy(), batch["banked"].to_numpy()
+            seed, sign, win, unbeaten = (batch[[name]].to_numpy() for name in ("seed", "sign", "p_win", "p_unbeaten"))
+            rows = []
+            for team, own in batch.groupby(keys, sort=False).indices.items():
+                points, to_play = np.full(trials, banked[own].sum()), own[is_open[own]]
+                for start in range(0, len(to_play), step):
+                    at = to_play[start : start + step]
+                    lots = draw(seed[at]) * sign[at] + 0.5
+                    points += (lots < win[at]).sum(axis=0, dtype=np.int32) * (WIN_POINTS - DRAW_POINTS)
+                    points += (lots < unbeaten[at]).sum(axis=0, dtype=np.int32) * DRAW_POINTS
+                rows.append((*team, points.astype(np.min_scalar_type(points.max())).tobytes()))
+            yield pd.DataFrame(rows, columns=[*keys, "points"])
+
+    stakes = in_order(sides, *TEAM_SEASON).select(
+        *keys,
+        "is_open",
+        F.when(F.col("is_open"), 0).otherwise(F.col("points")).alias("banked"),
+        F.xxhash64("id").alias("seed"),
+        F.when(F.col("side") == "home", 1.0).otherwise(-1.0).alias("sign"),
+        "p_win",
+        (F.col("p_win") + F.col("p_draw")).alias("p_unbeaten"),
     )
-    table, tally = [*LEAGUE_SEASON, "trial"], F.struct("final", "count")
-    placed = lookup(finals, finals.groupBy(*table, "final").count(), table, first=F.max(tally), last=F.min(tally))
-    chances = (
-        F.avg(F.when(F.col("final") == F.col(f"{end}.final"), 1 / F.col(f"{end}.count")).otherwise(0)).alias(f"p_{end}")
-        for end in ("first", "last")
+    return stakes.mapInPandas(play, f"{_ddl(sides, keys)}, points binary")
+
+
+def _chances(sides: DataFrame, large: DataFrame, trials: int) -> DataFrame:
+    """Each team's `p_first` and `p_last`. `large` gives the `strips` of the league seasons that have several.
+
+    Every trial holds two contests: one for the most points and, with points negated, one for the fewest.
+    The strips of a large league first agree on each contest's best score and on how many teams share it.
+    """
+
+    def scores_of(strip: pa.Table) -> tuple[pa.Table, np.ndarray]:
+        _, firsts, teams = np.unique(strip["team_api_id"].to_numpy(), return_index=True, return_inverse=True)
+        finals = np.zeros((len(firsts), trials), dtype=np.int64)
+        for team, packed in zip(teams, strip["points"].to_pylist()):
+            finals[team] += np.frombuffer(packed, f"u{len(packed) // trials}")
+        return strip.select(TEAM_SEASON).take(firsts), np.hstack([finals, -finals])
+
+    def lead(strip: pa.Table) -> pa.Table:
+        teams, scores = scores_of(strip)
+        best = scores.max(axis=0)
+        league = {name: pa.repeat(teams[name][0], len(best)) for name in LEAGUE_SEASON}
+        return pa.table({**league, "contest": np.arange(len(best)), "best": best, "tied": (scores == best).sum(axis=0)})
+
+    def share_out(strip: pa.Table, agreed: pa.Table) -> pa.Table:
+        teams, scores = scores_of(strip)
+        if agreed.num_rows:
+            best, tied = (agreed.sort_by("contest")[name].to_numpy() for name in ("best", "tied"))
+        else:
+            best = scores.max(axis=0)
+            tied = (scores == best).sum(axis=0)
+        first, last = (shares.mean(axis=1) for shares in np.hsplit((scores == best) / tied, 2))
+        return teams.append_column("p_first", [first]).append_column("p_last", [last])
+
+    def by_strip(how: str) -> GroupedData:
+        strip = bucket_of(F.coalesce("strips", F.lit(1)), "team_api_id")
+        return _played_out(sides.join(large, LEAGUE_SEASON, how).withColumn("strip", strip), trials).groupBy(_STRIP)
+
+    agreed = (
+        by_strip("inner")
+        .applyInArrow(lead, f"{_ddl(sides, LEAGUE_SEASON)}, contest bigint, best bigint, tied bigint")
+        .groupBy(*LEAGUE_SEASON, "contest", "best")
+        .agg(F.sum("tied").alias("tied"))
+        .groupBy(*LEAGUE_SEASON, "contest")
+        .agg(F.max("best").alias("best"), F.max_by("tied", "best").alias("tied"))
+        .join(large, LEAGUE_SEASON)
+        .withColumn("strip", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
     )
-    return teams.join(placed.groupBy(TEAM_SEASON).agg(*chances), TEAM_SEASON)
+    strips = by_strip("left").cogroup(agreed.groupBy(_STRIP))
+    return strips.applyInArrow(share_out, f"{_ddl(sides, TEAM_SEASON)}, p_first double, p_last double")
+
+
+def _ddl(rows: DataFrame, names: list[str]) -> str:
+    return rows.select(names).schema.toNullable().toDDL()
