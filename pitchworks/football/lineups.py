@@ -58,11 +58,15 @@ def lineup_strength(matches: DataFrame, snapshots: DataFrame, days_before: int =
         F.explode_outer(F.array_compact("lineup")).alias("player_api_id"),
     )
     ratings = daily_ratings(snapshots).drop("potential")
+    # The join deals slots out by player, so summing up within its tasks would hold a group for nearly
+    # every slot. A match's slots are brought together first.
     return (
         as_of_join(slots, ratings, ["player_api_id"], "day")
+        .select("match_id", "side", "team_api_id", F.isnotnull("player_api_id").alias("filled"), "overall_rating")
+        .repartition("match_id")
         .groupBy("match_id", "side", "team_api_id")
         .agg(
-            F.count("player_api_id").cast("int").alias("players"),
+            F.count_if("filled").cast("int").alias("players"),
             F.count("overall_rating").cast("int").alias("rated"),
             F.avg("overall_rating").alias("mean_rating"),
             F.max("overall_rating").alias("best_rating"),
