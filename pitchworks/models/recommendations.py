@@ -12,7 +12,7 @@ from pitchworks.functions.dates import start_millis
 from pitchworks.listening.audience import user_events
 from pitchworks.listening.charts import TRACK, track_plays
 from pitchworks.models.common import SEED, Fitted, measure
-from pitchworks.operators.neighbours import draw_centres, nearest_cells
+from pitchworks.operators.neighbours import draw_centres, largest_products, nearest_cells
 from pitchworks.operators.ordered import number_rows
 from pitchworks.operators.ranking import top_k
 from pitchworks.operators.reshape import literal_rows, repeat_rows, union_all
@@ -55,7 +55,7 @@ def recommend_tracks(
     known = pairs.where("known").select(_PAIR)
     model = _learn_tastes(known)
     popular = checkpoint(_popular_unheard(users, known, tracks.count(), count))
-    candidates = _near_taste(model, probes).join(known.union(popular), _PAIR, "left_anti").unionByName(popular)
+    candidates = _near_taste(model, known, probes, count).unionByName(popular).distinct()
     best = checkpoint(
         top_k(model.transform(candidates), ["user"], [F.desc("prediction"), "item"], count, "rec_rank")
     )
@@ -85,19 +85,30 @@ def _learn_tastes(known: DataFrame) -> ALSModel:
     return als.fit(known.withColumn("rating", F.lit(1.0)))
 
 
-def _near_taste(model: ALSModel, probes: int) -> DataFrame:
-    """For each user, every track in the `probes` cells whose direction is nearest to the user's taste."""
+def _near_taste(model: ALSModel, known: DataFrame, probes: int, count: int) -> DataFrame:
+    """Each user's `count` best unheard tracks in the `probes` cells whose direction is nearest to the user's taste."""
 
-    def directions(factors: DataFrame, name: str) -> DataFrame:
+    def directions(factors: DataFrame) -> DataFrame:
         length = F.sqrt(F.aggregate("features", F.lit(1e-30), lambda total, value: total + value * value))
         vector = F.transform("features", lambda value: value / F.col("length"))
-        return checkpoint(factors.withColumn("length", length).select(F.col("id").alias(name), vector.alias("vector")))
+        return checkpoint(factors.withColumn("length", length).select("id", "features", vector.alias("vector")))
 
-    users, tracks = directions(model.userFactors, "user"), directions(model.itemFactors, "item")
+    users, tracks = directions(model.userFactors), directions(model.itemFactors)
     centres = draw_centres(tracks)
-    residents = tracks.select("item", nearest_cells(tracks, centres, 1)[0].alias("cell"))
-    searchers = users.select("user", F.explode(nearest_cells(users, centres, probes)).alias("cell"))
-    return searchers.join(stored(residents), "cell").select(_PAIR)
+
+    def in_cells(factors: DataFrame, cells: int) -> DataFrame:
+        cell = F.explode(nearest_cells(factors, centres, cells))
+        return factors.select(F.col("id").cast("long"), "features", cell).toDF("point", "vector", "cell")
+
+    residents = stored(in_cells(tracks, 1))
+    homes = residents.select(F.col("point").alias("item"), "cell")
+    searchers = stored(
+        in_cells(users, probes)
+        .join(known.join(homes, "item").withColumnRenamed("user", "point"), ["point", "cell"], "left")
+        .groupBy("point", "cell")
+        .agg(F.first("vector").alias("vector"), F.collect_list("item").alias("barred"))
+    )
+    return largest_products(searchers, residents, count).select("point", "neighbour").toDF(*_PAIR)
 
 
 def _popular_unheard(users: DataFrame, known: DataFrame, tracks: int, count: int) -> DataFrame:

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from pitchworks.functions.columns import bucket_of
 from pitchworks.operators.ranking import top_k
+from pitchworks.operators.reshape import union_all
 from pitchworks.session import checkpoint
 
 # Bounds both broadcasts, which hold one row per cell: some 10 MB for vectors of a few dozen doubles.
 MAX_CELLS = 32_768
 MIN_CELL_POINTS = 256
 
+_PRODUCTS_AT_ONCE = 1 << 17
+
 
 def nearest_neighbours(
     points: DataFrame, count: int, probes: int = 8, tile_points: int = 16_384
@@ -47,6 +50,49 @@ def nearest_neighbours(
     )
 
 
+def largest_products(searchers: DataFrame, residents: DataFrame, count: int, tile_points: int = 16_384) -> DataFrame:
+    """`point`, `rank`, `neighbour` and `product`: each searcher's `count` best residents by dot product.
+
+    Both sides have `point`, `vector` (floats) and `cell`, and are read twice. A searcher has a row for
+    each cell that it searches, with the residents that it may not get as array `barred`. Ties go to
+    the lower id. Only a searcher's best `count` of a tile leave the task.
+    """
+
+    def search(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("point")
+        ids, resident = tile["point"].to_numpy().astype(np.int64), tile["resident"].to_numpy()
+        vectors = tile["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        homes, askers = ids[resident], ids[~resident]
+        known, asked = vectors[resident].T.copy(), vectors[~resident]
+        barred = tile["barred"].filter(~resident).combine_chunks()
+        keep, step = min(count, len(homes)), _PRODUCTS_AT_ONCE // (len(homes) + 1) + 1
+        picks, best = (np.empty((len(askers), keep), dtype=kind) for kind in (np.int64, np.float32))
+        for start in range(0, len(askers) if keep else 0, step):
+            some = slice(start, start + step)
+            # Added up in order, unlike a matrix product, so that equal vectors tie wherever they stand.
+            products = np.zeros((len(asked[some]), len(homes)), dtype=np.float32)
+            for own, others in zip(asked[some].T, known):
+                products += own[:, None] * others
+            rows, unwanted = np.arange(len(products)), barred[some].flatten().to_numpy()
+            owners = np.repeat(rows, barred[some].value_lengths().to_numpy())
+            places = np.searchsorted(homes, unwanted) % len(homes)
+            here = homes[places] == unwanted
+            products[owners[here], places[here]] = -np.inf
+            for rank in range(keep):
+                top = products.argmax(axis=1)
+                picks[some, rank], best[some, rank] = homes[top], products[rows, top]
+                products[rows, top] = -np.inf
+        pairs = pa.table({"point": np.repeat(askers, keep), "neighbour": picks.ravel(), "product": best.ravel()})
+        return pairs.filter(best.ravel() > -np.inf)
+
+    visits = union_all([residents.withColumn("resident", F.lit(True)), searchers.withColumn("resident", F.lit(False))])
+    tiles = _tiles(visits, tile_points).groupBy("cell", "row", "column")
+    found = tiles.applyInArrow(search, "point bigint, neighbour bigint, product float")
+    return top_k(found, ["point"], [F.desc("product"), "neighbour"], count, "rank").select(
+        "point", "rank", "neighbour", "product"
+    )
+
+
 def draw_centres(points: DataFrame) -> np.ndarray:
     """About the square root of the number of `points` of their distinct vectors, and at most `MAX_CELLS`."""
     total = points.count()
@@ -88,9 +134,7 @@ def _tiles(visits: DataFrame, tile_points: int) -> DataFrame:
         "cell",
         F.when(resident, own).otherwise(F.col("other")).alias("row"),
         F.when(resident, F.col("other")).otherwise(own).alias("column"),
-        "point",
-        "vector",
-        "resident",
+        *visits.drop("cell").columns,
     )
 
 
