@@ -32,6 +32,9 @@ Position = int | Receipts | None
 GRACE_SECONDS = 3600
 TARGET_FILE_BYTES = 128 << 20
 
+# A writer holds a whole row group in memory, and one task reads it.
+_MERGED_ROW_GROUP_BYTES = 16 << 20
+
 _SUPERSEDED = "superseded/"
 
 
@@ -156,14 +159,38 @@ class Table:
 
     def merge_small_files(self, file_bytes: int = TARGET_FILE_BYTES, grace_seconds: float = GRACE_SECONDS) -> None:
         """Rewrite each partition whose files average under half of `file_bytes`, and `clean_up`."""
-        for partition in sorted(self.partitions()):
-            folders = [f"{self.path}/{name}" for name in self._current()["folders"] if _partition_of(name) == partition]
-            files = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
-            count, size = files.agg(F.count("*"), F.sum("length")).first()
-            if count > 1 and 2 * size < count * file_bytes:
-                self.replace_partitions(self.read([partition]).repartition(size // file_bytes or 1), [partition])
+        current, partitions = self._current(), sorted(self.partitions())
+        merged = concurrently(self.spark, [partial(self._merged, partition, file_bytes) for partition in partitions])
+        folders = [folder for own in merged for folder in own]
+        if set(folders) != set(current["folders"]):
+            self._publish(current, StructType.fromJson(current["schema"]), None, folders=folders)
         self.clean_up(grace_seconds)
 
+    def _merged(self, partition: str, file_bytes: int) -> list[str]:
+        """The folders of a partition if it is compact, or else a new one with its rows in fewer files.
+
+        The rows stream straight into the partition's folder. A shuffle or a partitioned write would sort
+        them first, at over ten times their stored size.
+        """
+        current = self._current()
+        folders = [folder for folder in current["folders"] if _partition_of(folder) == partition]
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        count, size = files.agg(F.count("*"), F.sum("length")).first()
+        if count <= 1 or 2 * size >= count * file_bytes:
+            return folders
+        rows, wanted = self.read([partition]), size // file_bytes or 1
+        if current["superseded"] and rows.isEmpty():
+            return []
+        too_few_tasks = wanted > 1 and rows.rdd.getNumPartitions() < wanted
+        rows = rows.repartition(wanted) if too_few_tasks else rows.coalesce(wanted)
+        write, name = self._new_folder(), folders[0].partition("/")[2]
+        folder = f"{write}/{name}" if name else write
+        writer = (rows.drop(name.partition("=")[0]) if name else rows).write
+        writer.option("parquet.block.size", _MERGED_ROW_GROUP_BYTES).parquet(f"{self.path}/{folder}")
+        self._written |= dict.fromkeys([folder, write])
+        return [folder]
+
     def clean_up(self, grace_seconds: float = GRACE_SECONDS) -> None:
         """Remove the folders that this object wrote and that the table has not needed for `grace_seconds`.
 
@@ -174,8 +201,11 @@ class Table:
                 remove_folder(self.spark, f"{self.path}/{folder}")
                 del self._written[folder]
 
+    def _new_folder(self, prefix: str = "") -> str:
+        return f"{prefix}write=w{self._known['number'] + 1:09d}-{uuid.uuid4().hex}"
+
     def _write(self, rows: DataFrame, partition_by: str | None, prefix: str = "") -> list[str]:
-        folder = f"{prefix}write=w{self._known['number'] + 1:09d}-{uuid.uuid4().hex}"
+        folder = self._new_folder(prefix)
         path = f"{self.path}/{folder}"
         rows.write.parquet(path, partitionBy=partition_by)
         folders = [f"{folder}/{name}" for name in subfolders(self.spark, path)] if partition_by else [folder]
