@@ -16,7 +16,8 @@ from pitchworks.functions.cleansing import as_loaded
 from pitchworks.functions.columns import all_present, fingerprint, flag
 from pitchworks.functions.dates import month_end, utc_day, utc_second
 from pitchworks.listening import star
-from pitchworks.operators.joins import lookup, not_matching
+from pitchworks.operators.joins import lookup, not_matching, presort
+from pitchworks.operators.reshape import union_all
 from pitchworks.plans.loads import load_table, partition_sizes, set_aside_name, upsert
 from pitchworks.schemas import STAGING_EVENTS, USERS
 from pitchworks.session import stored, tidily
@@ -110,9 +111,11 @@ class DailySongplays:
 
         usable = plays.where(star.is_identifiable())
         days = partition_sizes(usable, _play_date())
-        new, resent = _first_deliveries(_distinct_events(usable, _FACT_INPUT), self.fact.read(days))
+        new, resent = _new_plays(usable, self.fact.read(days))
         # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-        self.fact.replace_keys(self._fact_rows(new).hint("rebalance", "play_date"), resent, position)
+        rows = self._fact_rows(new).hint("rebalance", "play_date")
+        # The play id does not compress, so it is worked out only after the last shuffle.
+        self.fact.replace_keys(rows.withColumn("playid", F.md5(star.play_key())), resent, position)
         for table in (self.fact, self.set_aside):
             table.compact()
 
@@ -125,10 +128,13 @@ def _play_date() -> Column:
     return utc_second("ts").cast("date")
 
 
+def _event_key() -> Column:
+    return fingerprint(STAGING_EVENTS.columns).alias("event_key")
+
+
 def _distinct_events(events: DataFrame, columns: list[str]) -> DataFrame:
     """Each event once: `event_key` over all of its log fields, `columns`, and its first `log_date`."""
-    key = fingerprint(STAGING_EVENTS.columns).alias("event_key")
-    return events.groupBy(key, *columns).agg(F.min("log_date").alias("log_date"))
+    return events.groupBy(_event_key(), *columns).agg(F.min("log_date").alias("log_date"))
 
 
 def _first_deliveries(events: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -138,6 +144,23 @@ def _first_deliveries(events: DataFrame, held: DataFrame) -> tuple[DataFrame, Da
     return first.drop("held_since"), first.where(F.isnotnull("held_since")).select("event_key")
 
 
+def _new_plays(plays: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `_first_deliveries` of the distinct plays.
+
+    Repeats are found among the keys alone, so a play that comes once is neither shuffled nor stored here.
+    """
+    keyed = plays.select("*", _event_key())
+    keys = union_all([keyed.select("event_key", F.lit(True).alias("is_new")), held.select("event_key", "log_date")])
+    repeated = stored(
+        keys.groupBy("event_key")
+        .agg(F.count("*").alias("copies"), F.max("is_new").alias("is_new"), F.min("log_date").alias("log_date"))
+        .where("is_new AND copies > 1")
+    )
+    doubtful, single = presort(keyed, repeated, "event_key")
+    first, resent = _first_deliveries(_distinct_events(doubtful, _FACT_INPUT), repeated)
+    return first.union(single.select(first.columns)), resent
+
+
 def daily_load_report(fact: DataFrame) -> DataFrame:
     """Per day of `DailySongplays`: its rows, matched and late rows, play ids and listeners."""
     return fact.groupBy("play_date").agg(

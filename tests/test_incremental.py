@@ -154,3 +154,13 @@ def test_resent_plays_are_dropped_and_late_ones_join_their_day(spark, warehouse,
     assert_rows(report, [(dt.date(2018, 11, 1), 2, 2, 1, 1, 1), (dt.date(2018, 11, 2), 1, 1, 0, 1, 1)])
     assert plays.set_aside.read().count() == 1
     assert sum(folder.endswith("2018-11-02") for folder in plays.fact.folders()) == 1
+
+
+def test_only_repeated_plays_pass_through_working_tables(spark, warehouse):
+    plays = incremental.DailySongplays(warehouse, as_loaded(frame(spark, STAGING_SONGS, [song()])))
+    plays.add(frame(spark, STAGING_EVENTS, [play(0), play(1, log_date=DECEMBER)]))
+    batch = [*map(play, range(100)), play(2, log_date=DECEMBER)]
+    with mock.patch.object(incremental, "stored", wraps=incremental.stored) as stored:
+        plays.add(frame(spark, STAGING_EVENTS, batch))
+    assert max(call.args[0].count() for call in stored.call_args_list) == 3
+    assert_rows(plays.fact.read().select("userid", "log_date"), [(user, dt.date(2018, 11, 1)) for user in range(100)])
