Parse each record once in csv_infer_schemas

Symptom: Exploring CSV files went through every record three times: to find the header, to infer the types and to count the filled values.
Evidence: At ten times sf0.1, for 1.0 million records, it read 7,236,570 rows in 59 file scans and 124 stages, took 102 CPU seconds and held up to 34 MB in a task.
Fix: One plain count per column and kind of value now gives both the types and the filled counts, and the header is read from the first line of the first file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1608 -> 871 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.35 -> 12.67 GB, longest task 36 -> 12 s, peak JVM execution memory of a task 67 -> 34 MB; at 6 GB of input CPU 6990 -> 3662 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 57.24 -> 78.44 GB, longest task 97 -> 18 s, peak JVM execution memory of a task 67 -> 37 MB; with hot keys, at 1 GB of input CPU 1507 -> 999 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.36 -> 12.64 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchworks.quality.profiles import column_kinds
 from pitchworks.session import concurrently
-from pitchworks.sources.csv import read_inferred
+from pitchworks.sources.csv import FILLED, read_inferred
 from pitchworks.sources.records import STANDARD_CSV, CsvFormat
 
 
@@ -26,4 +26,5 @@ def explore_files(
         for name, rows in tables.items():
             print(name)
             rows.show(show_rows)
-    return column_kinds(tables)
+    filled = {name: [field.metadata[FILLED] for field in rows.schema] for name, rows in tables.items()}
+    return column_kinds(tables, filled)

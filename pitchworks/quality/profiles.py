@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,17 +108,25 @@ def load_losses(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFra
     return cells.report(counts, ("string", "double"))
 
 
-def column_kinds(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each column's place, filled values and broad kind, for tables read without a schema."""
+def column_kinds(tables: Mapping[str, DataFrame], filled: Mapping[str, Sequence[int]] | None = None) -> DataFrame:
+    """Each column's place, filled values and broad kind, for tables read without a schema.
+
+    A table is not read if `filled` already holds the number of values in each of its columns.
+    """
+
+    def counted(table: str, rows: DataFrame) -> DataFrame:
+        if filled and table in filled:
+            return literal_rows(rows.sparkSession, [(filled[table],)], "counts array<bigint>")
+        counts = ", ".join(f"count({quoted(name)})" for name in rows.columns)
+        return rows.selectExpr(f"array({counts}) AS counts")
 
     def describe(table: str, rows: DataFrame) -> DataFrame:
         def per_column(values: list[str]) -> Column:
             return F.lit(values)[F.col("pos")]
 
-        counts = ", ".join(f"count({quoted(name)})" for name in rows.columns)
         kind = per_column([_kind_of(field.dataType) for field in rows.schema])
         return (
-            rows.selectExpr(f"array({counts}) AS counts")
+            counted(table, rows)
             .select(F.posexplode("counts").alias("pos", "filled"))
             .select(
                 F.lit(table).alias("table_name"),

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchworks.functions.cleansing import coerce
 from pitchworks.functions.columns import quoted
-from pitchworks.sources.records import STANDARD_CSV, CsvFormat, read_lines, records_of
+from pitchworks.sources.records import STANDARD_CSV, CsvFormat, first_record, read_lines, records_of
 
 # The types that a column can be inferred to have, each with the texts that it adds to those before it.
 _NUMBERS = {
@@ -19,6 +19,10 @@ _NUMBERS = {
     "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity",
 }
 _INFERRED = {**_NUMBERS, "boolean": "(?i)true|false"}
+_KINDS = [*_INFERRED, "string"]
+
+# The key in an inferred column's metadata for the number of values that the files held in it.
+FILLED = "filled"
 
 
 def _fields(records: DataFrame, names: list[str], csv_format: CsvFormat) -> DataFrame:
@@ -44,9 +48,11 @@ def read_inferred(spark: SparkSession, path: str, csv_format: CsvFormat = STANDA
     """Read with names from the header and types from a first pass over every record.
 
     A column is a number or a boolean if all its values are, and else text. Empty fields are null.
+    The same pass counts each column's values, for `FILLED` in its metadata.
     """
-    records = records_of(read_lines(spark.read, path, csv_format), csv_format)
-    opening = records.agg(F.min_by("raw_record", "place")).first()[0] or '""'
+    lines = read_lines(spark.read, path, csv_format)
+    records = records_of(lines, csv_format)
+    opening = first_record(lines, records, csv_format) or '""'
     first = next(csv.reader([opening], delimiter=csv_format.delimiter))
     folded = [name.lower() for name in first]
     names = [
@@ -57,12 +63,19 @@ def read_inferred(spark: SparkSession, path: str, csv_format: CsvFormat = STANDA
 
     cells = texts.selectExpr("posexplode(array(*)) AS (at, text)").where(F.col("text") != "")
     kind = F.coalesce(
-        *(F.when(F.col("text").rlike(rf"\A(?:{pattern})\z"), kind) for kind, pattern in _INFERRED.items()),
-        F.lit("string"),
+        *(F.when(F.col("text").rlike(rf"\A(?:{pattern})\z"), no) for no, pattern in enumerate(_INFERRED.values())),
+        F.lit(_KINDS.index("string")),
     )
-    seen = dict(cells.groupBy("at").agg(F.collect_set(kind)).collect())
-    casts = (f"CAST(nullif({quoted(name)}, '') AS {_widest(seen.get(at, []))})" for at, name in enumerate(names))
-    return texts.selectExpr(*casts).toDF(*names)
+    seen = {name: {} for name in names}
+    for at, no, count in cells.groupBy("at", kind).count().collect():
+        seen[names[at]][_KINDS[no]] = count
+    return texts.select(*(_typed(name, seen[name]) for name in names))
+
+
+def _typed(name: str, counts: dict[str, int]) -> Column:
+    """A text column as the type that fits all its values, given how many there are of each kind."""
+    cast = F.expr(f"CAST(nullif({quoted(name)}, '') AS {_widest(list(counts))})")
+    return cast.alias(name, metadata={FILLED: sum(counts.values())})
 
 
 def _widest(kinds: list[str]) -> str:

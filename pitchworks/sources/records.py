@@ -112,6 +112,21 @@ def records_of(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
     )
 
 
+def first_record(lines: DataFrame, records: DataFrame, csv_format: CsvFormat) -> str | None:
+    """The first of the `records` in `lines`, if there is one.
+
+    Only one line is read, unless that line opens a quote or the first file is empty.
+    """
+    line = F.col("value")
+    # `file_path` spells a URL that has no host with one slash.
+    first_file = min(lines.inputFiles(), default="").replace(":///", ":/", 1)
+    opening = lines.where((F.col("file_path") == first_file) & (F.col("split") == 0))
+    top = opening.select(csv_format.opens(line).alias("opens"), csv_format.records(line)[0].alias("record")).first()
+    if top and not top.opens:
+        return top.record
+    return records.agg(F.min_by("raw_record", "place")).first()[0]
+
+
 def _odd_lines(lines: DataFrame) -> DataFrame:
     """The odd lines, each with its `turn` in its split. A quote is open after one if `turn` + `parity` is odd.
 
