@@ -14,7 +14,7 @@ from pitchworks.quality.checks import not_empty_report, require_not_empty
 from pitchworks.schemas import FOOTBALL_EXPORTS, FOOTBALL_TABLES, LEAGUE, MATCH, POINTS, TEAM, TableSpec
 from pitchworks.session import concurrently
 from pitchworks.sources.records import STANDARD_CSV, CsvFormat
-from pitchworks.sources.warehouse import Warehouse
+from pitchworks.sources.warehouse import CountingWarehouse
 
 
 def refresh_football(
@@ -36,7 +36,7 @@ def refresh_football(
     again with the `run_id` of a stopped run, it does only the unfinished tasks. Each task that
     writes a table is recorded under that table's name.
     """
-    warehouse = Warehouse(spark, target)
+    warehouse = CountingWarehouse(spark, target)
     run = RunLog(warehouse, "refresh_football", run_id, retries)
 
     def load(spec: TableSpec) -> None:
@@ -48,7 +48,8 @@ def refresh_football(
         write_points(warehouse, matches, leagues, teams, season_prefix, strict)
 
     def check() -> None:
-        require_not_empty(not_empty_report(spark, warehouse.read_all(FOOTBALL_TABLES)))
+        tables = warehouse.read_all(FOOTBALL_TABLES)
+        require_not_empty(not_empty_report(spark, tables, warehouse.known_counts(FOOTBALL_TABLES)))
 
     with run.started(take_over):
         run.once("create_tables", partial(warehouse.create, FOOTBALL_TABLES))
