@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from pitchworks.functions.cleansing import coerce
 from pitchworks.functions.columns import quoted
-from pitchworks.sources.records import STANDARD_CSV, CsvFormat, first_record, read_lines, records_of
+from pitchworks.sources.records import STANDARD_CSV, CsvFormat, first_record, read_lines, records_of, top_line
 
 # The types that a column can be inferred to have, each with the texts that it adds to those before it.
 _NUMBERS = {
@@ -40,7 +40,8 @@ def read_declared(
     Fields are read as text and cleansed before they are cast, so a blank number is null. A stray or
     unclosed quote, a wrong number of fields or a malformed number fails the action that reads it.
     """
-    texts = _fields(records_of(read_lines(spark.read, path, csv_format), csv_format), schema.names, csv_format)
+    lines = read_lines(spark.read, path, csv_format)
+    texts = _fields(records_of(lines, csv_format, top_line(lines, csv_format)), schema.names, csv_format)
     return texts.withColumns({field.name: coerce(field.name, field.dataType) for field in schema})
 
 

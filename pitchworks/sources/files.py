@@ -21,6 +21,19 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def first_bytes(spark: SparkSession, url: str, count: int) -> bytes:
+    """Up to `count` bytes from the start of one of a frame's `inputFiles`; none if it is compressed."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(url))
+    if getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings).getCodec(location):
+        return b""
+    stream = location.getFileSystem(settings).open(location)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has itself written in this run."""
     files, folder = _locate(spark, path)

@@ -6,15 +6,18 @@ spoils one record and reading goes on with the next line.
 
 Only a line with an odd number of quotes can open or close a record of several lines. Each split pairs
 up its own such lines, one summary row for each split carries an open quote across the cuts, and
-only the lines between a pair are shuffled.
+only the lines between a pair are shuffled. That takes a stored, numbered copy of the lines, which
+files can do without if no record spans lines and their header is known by its text.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
+from operator import xor
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -22,10 +25,14 @@ from pitchworks.functions.columns import flag, quoted
 from pitchworks.operators.joins import BROADCAST_ROWS, broadcast_if_few, presort
 from pitchworks.operators.reshape import literal_rows
 from pitchworks.session import stored
+from pitchworks.sources.files import first_bytes
 
 # A quote that stays open for more lines than this is taken for one that never closes.
 MAX_RECORD_LINES = 100_000
 
+# How far into a file `top_line` looks. A longer header is found by numbering the lines.
+_TOP_BYTES = 1 << 16
+
 _SPLIT = ["file_path", "split"]
 _WITHIN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 
@@ -89,25 +96,36 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str, csv_format
     return lines.select("value", "_metadata.file_path", F.col("_metadata.file_block_start").alias("split"))
 
 
-def records_of(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
+def top_line(lines: DataFrame, csv_format: CsvFormat) -> str | None:
+    """The first line of the first file, if that file's first bytes hold it as plain text. Runs no job."""
+    first_file = min(lines.inputFiles(), default=None)
+    start = first_bytes(lines.sparkSession, first_file, _TOP_BYTES) if first_file else b""
+    line, ended, _ = start.partition(csv_format.line_end.encode())
+    try:
+        return line.decode("utf-8-sig") if ended else None
+    except UnicodeDecodeError:
+        return None
+
+
+def records_of(lines: DataFrame, csv_format: CsvFormat, top: str | None = None) -> DataFrame:
     """`file_path`, `place`, `is_header` and `raw_record` for the records in what `read_lines` read.
 
-    `place` rises in the order of the records of a file.
+    `place` rises in the order of the records of a file. Given their `top_line`, files that need no
+    numbered copy are read where they lie, so they must stay as they are while the frame is in use.
     """
     line = F.col("value")
     is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
     marks = F.when(is_odd, F.struct(csv_format.opens(line).alias("opens"), csv_format.closes(line).alias("closes")))
-    # Spark may cut files differently each time that it reads them, so they are read only once.
-    lines = stored(lines.withColumns({"row": F.monotonically_increasing_id(), "odd": marks}))
-    splits, line_count, any_open = _number_splits(lines)
-    numbered = lines.join(splits, _SPLIT).withColumn("line", F.col("row") + F.col("shift"))
-    texts = numbered.select("file_path", "file_start", "line", "value")
-    if any_open:
-        texts = _glue(texts, _lines_within_quotes(numbered), line_count, csv_format.line_end)
+    lines = lines.withColumns({"row": F.monotonically_increasing_id(), "odd": marks})
+    sizes = _split_sizes(lines, top) if top is not None and csv_format.header_lines <= 1 else []
+    if sizes and all(_is_plain(size, csv_format) for size in sizes):
+        texts = lines.withColumns({"line": F.struct(*_SPLIT, "row"), "lines_above": flag(~_is_top(top))})
+    else:
+        texts = _numbered_texts(*_stored_with_sizes(lines, sizes), csv_format.line_end)
     return texts.select("*", F.posexplode(csv_format.records(line)).alias("part", "raw_record")).select(
         "file_path",
         F.struct("line", "part").alias("place"),
-        (F.col("line") - F.col("file_start") + F.col("part") < csv_format.header_lines).alias("is_header"),
+        (F.col("lines_above") + F.col("part") < csv_format.header_lines).alias("is_header"),
         "raw_record",
     )
 
@@ -127,6 +145,59 @@ def first_record(lines: DataFrame, records: DataFrame, csv_format: CsvFormat) ->
     return records.agg(F.min_by("raw_record", "place")).first()[0]
 
 
+def _is_top(top: str | None) -> Column:
+    return (F.col("split") == 0) & (F.col("value") == top)
+
+
+def _layout() -> Column:
+    """A checksum of which row ids fall in which split."""
+    return F.bit_xor(F.xxhash64(*_SPLIT, "row")).alias("layout")
+
+
+def _split_sizes(lines: DataFrame, top: str | None = None) -> list[Row]:
+    """For each split: its row ids, whether a line opens a quote, and where it holds the line `top`."""
+    sizes = lines.groupBy(_SPLIT).agg(
+        F.min("row").alias("first_row"),
+        F.count("*").alias("lines"),
+        _layout(),
+        F.bool_or("odd.opens").alias("opens"),
+        F.min_by(_is_top(top), "row").alias("starts_with_top"),
+        F.count_if(_is_top(top)).alias("tops"),
+    )
+    return sizes.collect()
+
+
+def _is_plain(size: Row, csv_format: CsvFormat) -> bool:
+    """Whether each record of a split ends on its own line, and `_is_top` finds its header and nothing else."""
+    has_header = csv_format.header_lines > 0 and size.split == 0
+    return not size.opens and (not has_header or (size.starts_with_top and size.tops == 1))
+
+
+def _stored_with_sizes(lines: DataFrame, sizes: list[Row]) -> tuple[DataFrame, list[Row]]:
+    """A copy of the lines in which their row ids stay fixed, and its `_split_sizes`.
+
+    Spark may cut files differently each time that it reads them. Earlier `sizes` hold only if it did not.
+    """
+    if sizes:
+        copied = Observation()
+        lines = stored(lines.observe(copied, _layout()))
+        if copied.get["layout"] == reduce(xor, (size.layout for size in sizes)):
+            return lines, sizes
+    else:
+        lines = stored(lines)
+    return lines, _split_sizes(lines)
+
+
+def _numbered_texts(lines: DataFrame, sizes: list[Row], line_end: str) -> DataFrame:
+    """Texts of whole records, each with the number of its first `line` and the `lines_above` it in its file."""
+    splits, line_count, any_open = _number_splits(lines, sizes)
+    numbered = lines.join(splits, _SPLIT).withColumn("line", F.col("row") + F.col("shift"))
+    texts = numbered.select("file_path", "file_start", "line", "value")
+    if any_open:
+        texts = _glue(texts, _lines_within_quotes(numbered), line_count, line_end)
+    return texts.withColumn("lines_above", F.col("line") - F.col("file_start"))
+
+
 def _odd_lines(lines: DataFrame) -> DataFrame:
     """The odd lines, each with its `turn` in its split. A quote is open after one if `turn` + `parity` is odd.
 
@@ -139,14 +210,13 @@ def _odd_lines(lines: DataFrame) -> DataFrame:
     return numbered.withColumn("parity", parity.over(so_far))
 
 
-def _number_splits(lines: DataFrame) -> tuple[DataFrame, int, bool]:
+def _number_splits(lines: DataFrame, sizes: list[Row]) -> tuple[DataFrame, int, bool]:
     """One row for each split, the number of lines, and whether any line opens a quote.
 
     `shift` turns a row id into a line number that runs through all files, `file_start` is that of the
     file's first line, and `open_line` that of the line whose quote is still open when the split starts.
     """
-    sizes = lines.groupBy(_SPLIT).agg(F.min("row"), F.count("*"), F.bool_or("odd.opens")).collect()
-    any_open, endings = any(size[-1] for size in sizes), {}
+    any_open, endings = any(size.opens for size in sizes), {}
     if any_open and any(size["split"] for size in sizes):
         last = _odd_lines(lines).groupBy(_SPLIT).agg(F.max(F.struct("turn", "parity", "row")))
         endings = {(path, split): ending for path, split, ending in last.collect()}
@@ -154,7 +224,7 @@ def _number_splits(lines: DataFrame) -> tuple[DataFrame, int, bool]:
     splits, line = [], 0
     for path, parts in groupby(sorted(sizes), lambda size: size["file_path"]):
         file_start, open_line = line, None
-        for _, split, first_row, count, _ in parts:
+        for _, split, first_row, count, *_ in parts:
             splits.append((path, split, line - first_row, file_start, open_line))
             if (path, split) in endings:
                 turn, parity, row = endings[path, split]
