@@ -18,9 +18,9 @@ from pitchworks.schemas import (
     TIME,
     USERS,
 )
-from pitchworks.session import concurrently
+from pitchworks.session import concurrently, stored, tidily
 from pitchworks.sources.records import STANDARD_CSV, CsvFormat
-from pitchworks.sources.warehouse import Warehouse
+from pitchworks.sources.warehouse import CountingWarehouse, Warehouse
 
 
 def set_up_listening(spark: SparkSession, target: str) -> None:
@@ -42,7 +42,7 @@ def refresh_listening(
     The fact is always replaced. Dimensions are reloaded, or else appended to. Rows that lack a
     required value are set aside; with `strict` they stop the run before the star is touched.
     """
-    warehouse = Warehouse(spark, target)
+    warehouse = CountingWarehouse(spark, target)
     for spec in LISTENING_TABLES:
         if not warehouse.table(spec.name).exists():
             raise FileNotFoundError(f"Table {spec.name} is missing; set up {target} first")
@@ -64,13 +64,19 @@ def refresh_listening(
         star.write_songplays(warehouse, events, catalogue)
         load_dimension(TIME, star.times(warehouse.read(SONGPLAYS.name)))
 
+    def load_users() -> None:
+        # Stored, or the dimension and its set-aside table would each scan the much larger event log.
+        with tidily(spark):
+            load_dimension(USERS, stored(star.users(events)))
+
     concurrently(
         spark,
         [
             load_fact_then_time,
-            partial(load_dimension, USERS, star.users(events)),
+            load_users,
             partial(load_dimension, SONGS, star.songs(catalogue)),
             partial(load_dimension, ARTISTS, star.artists(catalogue)),
         ],
     )
-    require_not_empty(not_empty_report(spark, warehouse.read_all(LISTENING_TABLES)))
+    tables = warehouse.read_all(LISTENING_TABLES)
+    require_not_empty(not_empty_report(spark, tables, warehouse.known_counts(LISTENING_TABLES)))

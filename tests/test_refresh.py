@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import csv
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from pitchworks.cli import main
 from pitchworks.plans.football_refresh import refresh_football
@@ -126,6 +128,39 @@ def test_the_listening_refresh_replaces_the_fact_and_reloads_or_appends_dimensio
     assert warehouse.read("songplays_set_aside").count() == 1
 
 
+def test_the_listening_refresh_finds_users_once_and_reads_no_table_to_count_it(spark, warehouse, tmp_path):
+    export(tmp_path, STAGING_EVENTS, [play(), play(), play(None), play(None), play(2, ts=None, level=" "), {}])
+    export(tmp_path, STAGING_SONGS, [song(), song(), song(song_id=None, title=None)])
+    set_up_listening(spark, warehouse.path)
+    with (
+        patch("pitchworks.plans.listening_refresh.require_not_empty") as gate,
+        patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes,
+    ):
+        refresh_listening(spark, str(tmp_path), warehouse.path)
+
+    inputs = ["".join(call.args[0]._df.inputFiles()) for call in writes.call_args_list]
+    # The fact, the plays that are set aside, and the users.
+    assert sum("/staging_events/" in files for files in inputs) == 3
+    [report] = gate.call_args.args
+    assert not report.inputFiles()
+    sizes = [(name, rows.count()) for name, rows in warehouse.read_all(LISTENING_TABLES).items()]
+    assert_rows(report.select("table_name", "row_count"), sizes)
+    assert_rows(warehouse.read("users").select("userid", "level"), [(1, "free"), (2, None)])
+    assert_rows(warehouse.read("users_set_aside").select("userid", "level"), [(None, "free")])
+
+
+@pytest.mark.parametrize(
+    ("events", "catalogue", "empty"),
+    [([], [], "staging_events"), ([play(None)], [song()], "songplays"), ([play()], [song(song_id=None)], "songs")],
+)
+def test_the_listening_refresh_names_the_first_empty_table(spark, warehouse, tmp_path, events, catalogue, empty):
+    export(tmp_path, STAGING_EVENTS, events)
+    export(tmp_path, STAGING_SONGS, catalogue)
+    set_up_listening(spark, warehouse.path)
+    with pytest.raises(DataQualityError, match=f"Table {empty} is empty"):
+        refresh_listening(spark, str(tmp_path), warehouse.path)
+
+
 def test_queries_are_listed_and_run_by_name(spark, folders, tmp_path, capsys):
     main(["list"])
     assert "league_standings" in capsys.readouterr().out
