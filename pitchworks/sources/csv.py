Infer from plain CSV files without a copy in csv_infer_schemas

Symptom: Exploring a CSV file copied its lines to Parquet, scanned the copy to number them, and ran one more job just for the header.
Evidence: At ten times sf0.1, for 1.0 million records, it read 4,641,011 rows in 48 file scans and 85 stages, used 0.60 GB of disk and took 59 CPU seconds.
Fix: The header now comes from the file's first bytes, which also lets files whose records span no lines be inferred and shown where they lie.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1608 -> 871 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.35 -> 12.67 GB, longest task 36 -> 12 s, peak JVM execution memory of a task 67 -> 34 MB; at 6 GB of input CPU 6990 -> 3662 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 57.24 -> 78.44 GB, longest task 97 -> 18 s, peak JVM execution memory of a task 67 -> 37 MB; with hot keys, at 1 GB of input CPU 1507 -> 999 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.36 -> 12.64 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -52,8 +52,9 @@ def read_inferred(spark: SparkSession, path: str, csv_format: CsvFormat = STANDA
     The same pass counts each column's values, for `FILLED` in its metadata.
     """
     lines = read_lines(spark.read, path, csv_format)
-    records = records_of(lines, csv_format)
-    opening = first_record(lines, records, csv_format) or '""'
+    top = top_line(lines, csv_format)
+    records = records_of(lines, csv_format, top)
+    opening = first_record(lines, records, csv_format, top) or '""'
     first = next(csv.reader([opening], delimiter=csv_format.delimiter))
     folded = [name.lower() for name in first]
     names = [

@@ -130,18 +130,21 @@ def records_of(lines: DataFrame, csv_format: CsvFormat, top: str | None = None)
     )
 
 
-def first_record(lines: DataFrame, records: DataFrame, csv_format: CsvFormat) -> str | None:
+def first_record(lines: DataFrame, records: DataFrame, csv_format: CsvFormat, top: str | None = None) -> str | None:
     """The first of the `records` in `lines`, if there is one.
 
-    Only one line is read, unless that line opens a quote or the first file is empty.
+    Only one line is read, and none given the `top_line`, unless that line opens a quote or the first file is empty.
     """
     line = F.col("value")
-    # `file_path` spells a URL that has no host with one slash.
-    first_file = min(lines.inputFiles(), default="").replace(":///", ":/", 1)
-    opening = lines.where((F.col("file_path") == first_file) & (F.col("split") == 0))
-    top = opening.select(csv_format.opens(line).alias("opens"), csv_format.records(line)[0].alias("record")).first()
-    if top and not top.opens:
-        return top.record
+    if top is None:
+        # `file_path` spells a URL that has no host with one slash.
+        first_file = min(lines.inputFiles(), default="").replace(":///", ":/", 1)
+        opening = lines.where((F.col("file_path") == first_file) & (F.col("split") == 0))
+    else:
+        opening = literal_rows(lines.sparkSession, [(top,)], "value string")
+    first = opening.select(csv_format.opens(line).alias("opens"), csv_format.records(line)[0].alias("record")).first()
+    if first and not first.opens:
+        return first.record
     return records.agg(F.min_by("raw_record", "place")).first()[0]
 
 

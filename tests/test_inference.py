@@ -9,7 +9,7 @@ from pitchworks.plans.explore import explore_files
 from pitchworks.quality.profiles import column_kinds
 from pitchworks.session import configured
 from pitchworks.sources.csv import read_inferred
-from pitchworks.sources.records import STANDARD_CSV, first_record, read_lines, records_of
+from pitchworks.sources.records import STANDARD_CSV, first_record, read_lines, records_of, top_line
 from tests.comparing import assert_rows
 from tests.helpers import plan_of
 
@@ -30,6 +30,23 @@ def test_columns_are_described_without_reading_the_records_again(spark, tmp_path
     assert_rows(column_kinds({"c": read_inferred(spark, str(path))}), expected)
 
 
+def test_plain_files_are_inferred_and_shown_without_a_copy(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text('id,name\n1,"a,b"\n,\n2, \n')
+    rows = read_inferred(spark, str(tmp_path))
+    assert "Scan parquet" not in plan_of(rows) and "Exchange" not in plan_of(rows)
+    assert_rows(rows, [(1, "a,b"), (None, None), (2, " ")] * 2)
+
+
+@pytest.mark.parametrize("header", ["id,é\r", "id,name\r0,z", "\ufeffid,name", "", 'id,"long\nname"', 'i"d,name'])
+def test_the_top_line_gives_the_same_header_as_a_scan(spark, tmp_path, header):
+    (tmp_path / "c.csv").write_bytes(f"{header}\n1,a\n".encode())
+    lines = read_lines(spark.read, str(tmp_path), STANDARD_CSV)
+    top, records = top_line(lines, STANDARD_CSV), records_of(lines, STANDARD_CSV)
+    unreadable = lines.withColumn("value", F.raise_error("scanned for the header"))
+    assert first_record(unreadable, records, STANDARD_CSV, top) == first_record(lines, records, STANDARD_CSV)
+
+
 @pytest.mark.parametrize(("content", "name"), [("", "_c0"), ("\n", "_c0"), ("id\n", "id")])
 def test_a_file_without_records_has_an_empty_column(spark, tmp_path, content, name):
     (tmp_path / "c.csv").write_text(content)
